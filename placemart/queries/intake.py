@@ -19,39 +19,38 @@ def read_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each run's range, and which of them it skips."""
-    runs, files = runs_and_files(spark, data_dir)
+    runs, files = _runs_and_files(spark, data_dir)
     lists = intake.open_lists(files)
     return intake.select_records(intake.with_ranges(runs, lists), lists).select("run_id", "row_no", "csv_path", "skipped")
 
 
 def build_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the review requests of all review runs."""
-    return write_items(request_items.review_items(*runs_and_files(spark, data_dir)), "row_no", scratch_folder(spark))
+    return write_items(request_items.review_items(*_runs_and_files(spark, data_dir)), "row_no", scratch_folder(spark))
 
 
 def build_facility_search_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the map searches of all facility runs."""
-    items = request_items.facility_search_items(*runs_and_files(spark, data_dir))
+    items = request_items.facility_search_items(*_runs_and_files(spark, data_dir))
     return write_items(items, "row_no", scratch_folder(spark))
 
 
 def build_serp_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the ranking requests of all relevance runs."""
-    return write_items(request_items.rank_search_items(*runs_and_files(spark, data_dir)), "index", scratch_folder(spark))
+    return write_items(request_items.rank_search_items(*_runs_and_files(spark, data_dir)), "index", scratch_folder(spark))
 
 
 def validate_intake_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each planned run against its list, and count the rows and items that it would send."""
-    return validate_runs(*runs_and_files(spark, data_dir), scratch_folder(spark))
+    return validate_runs(*_runs_and_files(spark, data_dir), scratch_folder(spark))
 
 
 def intake_crawl_coverage(spark: SparkSession, data_dir: str, stale_before: datetime = defaults.STALE_BEFORE) -> DataFrame:
     """Per review run, how many requests are for new, stale or fresh facilities, or would be paid twice."""
-    items = request_items.review_items(*runs_and_files(spark, data_dir))
+    items = request_items.review_items(*_runs_and_files(spark, data_dir))
     # A review's winner is its latest fetch, so sightings tell a facility's last fetch without deduplication.
     return request_items.crawl_coverage(items, views.review_sightings(spark, data_dir), stale_before)
 
 
-def runs_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The planned runs and the lists that they name."""
+def _runs_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, INTAKE_RUNS), read_input(spark, data_dir, INTAKE_FILES)

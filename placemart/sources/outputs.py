@@ -12,7 +12,7 @@ from placemart.sources.versions import VersionedFolder, new_write_name
 from placemart.tables import mart_named
 
 _TIMESTAMPS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_CSV_DIALECT = {"header": True, "escape": '"', **_TIMESTAMPS}
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', **_TIMESTAMPS}
 _CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "lineSep": "\n",

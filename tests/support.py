@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placemart.sources.warehouse import Warehouse
+from placemart.tables import RAW_REVIEWS, Table
+
 
 class Tables:
     """A folder of input tables: ``path`` for Spark, and ``tables[name]`` as a list of dicts."""
@@ -58,6 +62,21 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def raw_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return frame(spark, RAW_REVIEWS.schema, rows)
+
+
+def add_raw(warehouse: Warehouse, table: Table, rows: Iterable[dict]) -> None:
+    warehouse.append(table, frame(warehouse.spark, f"{table.schema}, {table.bookkeeping}", rows))
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -100,6 +119,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_writing(warehouse: Warehouse, table: Table) -> Iterator[None]:
+    """Make a job die just as it comes to write this table."""
+    write = warehouse._write
+
+    def write_or_stop(target, *arguments):
+        if target == table:
+            raise InterruptedError(f"stopped before {table.name}")
+        return write(target, *arguments)
+
+    with mock.patch.object(warehouse, "_write", write_or_stop):
+        yield
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple((name, _comparable(inner)) for name, inner in sorted(value.items()))
