@@ -1,0 +1,194 @@
+"""Run a warehouse job or a query from the command line."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import SparkSession
+
+from placemart.plans import gates, incremental, ingest, refresh, relevance, upkeep
+from placemart.queries.catalog import QUERIES
+from placemart.session import build_session
+from placemart.sources import files
+from placemart.sources.outputs import export_csv
+from placemart.sources.warehouse import Warehouse
+from placemart.tables import BUCKET_OBJECTS, MARTS, RAW_TABLES, REPLAY_REQUESTS
+
+log = logging.getLogger("placemart")
+
+Options = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Returns 0 on success, 1 if a gate fails, and 2 for a bad parameter."""
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        options.run(options)
+    except (gates.GateFailed, ValueError) as error:
+        log.error("%s", error)
+        return 1 if isinstance(error, gates.GateFailed) else 2
+    return 0
+
+
+def _list(options: Options) -> None:
+    """List the queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:32} {query.__doc__}")
+
+
+def _query(options: Options) -> None:
+    """Run one query over a folder of input tables."""
+    result = QUERIES[options.name](_spark(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _attach(options: Options) -> None:
+    """Make existing Parquet rows part of a raw table, without copying them."""
+    _warehouse(options).attach(RAW_TABLES[options.kind], options.path)
+
+
+def _ingest(options: Options) -> None:
+    """Validate, land and load a folder of extractor files, and rebuild the marts."""
+    found = files.read_extract_folder(_spark(), options.folder, options.run_id, options.kind, options.extracted_at)
+    landed = ingest.ingest_files(_warehouse(options), found, options.bucket, options.loaded_at, options.rebuild)
+    log.info("%d files landed", landed.count())
+
+
+def _load(options: Options) -> None:
+    """Append a folder of payloads and sidecar manifests to the raw tables."""
+    loaded = ingest.load_objects(_warehouse(options), files.read_object_folder(_spark(), options.folder))
+    log.info("%d raw rows appended", loaded.count())
+
+
+def _replay(options: Options) -> None:
+    """Load stored objects again, as asked for in a file of JSON lines."""
+    spark, warehouse = _spark(), _warehouse(options)
+    requests = spark.read.schema(REPLAY_REQUESTS.schema).json(options.requests, mode="FAILFAST")
+    objects = files.read_object_folder(spark, options.store) if options.store else warehouse.read(BUCKET_OBJECTS)
+    ingest.replay_objects(warehouse, requests, objects, options.report, options.rebuild).groupBy("status").count().show()
+
+
+def _refresh(options: Options) -> None:
+    """Rebuild staging and marts from the raw tables."""
+    refresh.refresh(_warehouse(options), options.step, options.rank_limit)
+
+
+def _restage(options: Options) -> None:
+    """Stage again the days that got review loads since a given time."""
+    incremental.restage_days(_warehouse(options), options.since).where("rewritten").orderBy("extracted_date").show()
+
+
+def _compact(options: Options) -> None:
+    """Rewrite a raw table without its repeated loads."""
+    upkeep.compact_raw(_warehouse(options), RAW_TABLES[options.kind])
+
+
+def _targets(options: Options) -> None:
+    """Write the targets of the next search run."""
+    relevance.plan_searches(_warehouse(options), options.output, options.as_of, options.days_back, options.row_limit)
+
+
+def _relevance(options: Options) -> None:
+    """Rebuild with a rank limit, write the targets and export both facts."""
+    limits = (options.days_back, options.rank_limit, options.row_limit)
+    relevance.run_relevance(_warehouse(options), options.output, options.as_of, *limits)
+
+
+def _export(options: Options) -> None:
+    """Export a mart as CSV shards."""
+    rows = _warehouse(options).read(MARTS[options.mart])
+    log.info("shards written to %s", export_csv(rows, options.mart, options.destination))
+
+
+def _audit(options: Options) -> None:
+    """Compare the keys of a legacy CSV with those of a mart."""
+    spec = gates.KeyAudit(options.mart, options.keys, options.mart_keys, options.sample_limit, options.fail_on_diff)
+    legacy = files.read_legacy_csv(_spark(), options.legacy_csv)
+    gates.audit_mart(_warehouse(options), legacy, spec, options.report, options.rebuild).show(vertical=True, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("placemart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[Options], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    def job(name: str, run: Callable[[Options], None]) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("--root", required=True, help="the folder that holds the warehouse")
+        added.add_argument("--database", default="reviews")
+        return added
+
+    command("list", _list)
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
+
+    attach = job("attach", _attach)
+    attach.add_argument("kind", choices=RAW_TABLES)
+    attach.add_argument("path")
+
+    land = job("ingest", _ingest)
+    land.add_argument("folder")
+    land.add_argument("--run-id", required=True)
+    land.add_argument("--kind", required=True, choices=RAW_TABLES)
+    land.add_argument("--bucket", required=True, help="the gs:// URI that object names are recorded under")
+    land.add_argument("--extracted-at", type=datetime.fromisoformat, help="default: each file's modification time")
+    land.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now; a retry with the same adds no row")
+    land.add_argument("--no-rebuild", dest="rebuild", action="store_false")
+
+    job("load", _load).add_argument("folder")
+
+    replay = job("replay", _replay)
+    replay.add_argument("requests")
+    replay.add_argument("--report", required=True)
+    replay.add_argument("--store", help="a bucket of plain objects; default: the objects landed in the warehouse")
+    replay.add_argument("--rebuild", action="store_true")
+
+    rebuild = job("refresh", _refresh)
+    rebuild.add_argument("--step", choices=refresh.STEPS)
+    rebuild.add_argument("--rank-limit", type=int)
+
+    job("restage", _restage).add_argument("--since", required=True, type=datetime.fromisoformat)
+    job("compact", _compact).add_argument("kind", choices=RAW_TABLES)
+
+    whole_run = job("relevance", _relevance)
+    whole_run.add_argument("--rank-limit", type=int, default=10)
+    for search in (job("targets", _targets), whole_run):
+        search.add_argument("output")
+        search.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
+        search.add_argument("--days-back", type=int, default=30)
+        search.add_argument("--row-limit", type=int)
+
+    export = job("export", _export)
+    export.add_argument("mart", choices=MARTS)
+    export.add_argument("destination")
+
+    audit = job("audit", _audit)
+    audit.add_argument("mart", choices=MARTS)
+    audit.add_argument("legacy_csv")
+    audit.add_argument("--keys", required=True, nargs="+")
+    audit.add_argument("--mart-keys", nargs="+")
+    audit.add_argument("--report", required=True)
+    audit.add_argument("--sample-limit", type=int, default=20)
+    audit.add_argument("--rebuild", action="store_true")
+    audit.add_argument("--fail-on-diff", action="store_true")
+    return parser
+
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse(_spark(), options.root, options.database)

@@ -84,24 +84,28 @@ def _struct_type(tree: Mapping) -> str:
     return f"struct<{','.join(fields)}>"
 
 
+def scalars(struct: str, *paths: str) -> Column:
+    """The texts of the strings, numbers and booleans at these paths of a parsed, shielded object.
+
+    An array keeps the generated code small. A branch per path makes methods too long for the JVM to compile.
+    """
+    return F.expr(_scalars(struct, paths))
+
+
 def first_value(struct: str, *paths: str) -> Column:
-    """The text of the first string, number or boolean at these paths of a parsed, shielded object."""
-    return _first_scalar(struct, paths, passed_over="'{', '['")
+    """The first of ``scalars``, or null."""
+    return F.expr(f"get({_scalars(struct, paths)}, 0)")
 
 
 def first_non_empty(struct: str, *paths: str) -> Column:
-    """Like ``first_value``, but empty text counts as missing."""
-    return _first_scalar(struct, paths, passed_over="'{', '[', ''")
+    """The first of ``scalars`` that is not empty text, or null."""
+    return F.expr(f"get(array_remove({_scalars(struct, paths)}, ''), 0)")
 
 
-def _first_scalar(struct: str, paths: Iterable[str], passed_over: str) -> Column:
-    fields = [".".join(f"`{name}`" for name in (struct, *path.split("."))) for path in paths]
-    branches = (
-        f"WHEN startswith({field}, '~') THEN substr({field}, 2) "
-        f"WHEN substr({field}, 1, 1) NOT IN ({passed_over}) THEN {field}"
-        for field in fields
-    )
-    return F.expr(f"CASE {' '.join(branches)} END")
+def _scalars(struct: str, paths: Iterable[str]) -> str:
+    members = ", ".join(f"{struct}.{path}" for path in paths)
+    flat = f"filter(array({members}), member -> NOT (startswith(member, '{{') OR startswith(member, '[')))"
+    return f"transform({flat}, member -> if(startswith(member, '{MARK}'), substr(member, 2), member))"
 
 
 def canonical(nested: Column) -> Column:

@@ -1,5 +1,7 @@
 """Housekeeping on the raw layer: compaction, quarantine of what cannot be parsed, and daily sketches."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 
 from placemart.operators import coverage, monitoring, sketches
@@ -14,9 +16,10 @@ def compact_raw(warehouse: Warehouse, table: Table) -> DataFrame:
 
     Returns one row per kept load, with the number of loads that it stands for.
     """
-    loads = materialize(monitoring.distinct_loads(warehouse.read_stored(table)))
-    warehouse.replace(table, loads)
-    return loads.select(*monitoring.LOAD_IDENTITY, "load_count", "first_loaded_at", "loaded_at")
+    tallies = "text_sha256 string, load_count bigint, first_loaded_at timestamp"
+    tallied = dataclasses.replace(table, bookkeeping=f"{table.bookkeeping}, {tallies}")
+    warehouse.replace(tallied, monitoring.distinct_loads(warehouse.read_stored(table)))
+    return warehouse.read_stored(tallied).select(*monitoring.LOAD_IDENTITY, "load_count", "first_loaded_at", "loaded_at")
 
 
 def account_for_payloads(warehouse: Warehouse) -> DataFrame:
