@@ -19,7 +19,7 @@ from placemart.fetching.calls import (
 from placemart.fetching.service import FAILED_STATES, READY_STATES, ScrapeService
 from placemart.functions.json_text import json_string
 from placemart.functions.rules import OK
-from placemart.operators.request_items import check_runs, facility_search_items, review_items
+from placemart.operators.request_items import facility_search_items, review_items, screen_runs
 from placemart.parameters import require_positive
 from placemart.session import materialize
 from placemart.sources.warehouse import Warehouse
@@ -38,14 +38,15 @@ def snapshot_requests(runs: DataFrame, files: DataFrame, records_per_batch: int
         item = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
         return items.select("run_id", "row_no", F.lit(kind).alias("dataset_kind"), item.alias("item"))
 
-    items = as_json(review_items(runs, files), REVIEWS).unionByName(as_json(facility_search_items(runs, files), FACILITIES))
+    valid = screen_runs(runs, files).where(F.col("status") == OK).select(*runs.columns)
+    review_requests = as_json(review_items(valid, files), REVIEWS)
+    items = review_requests.unionByName(as_json(facility_search_items(valid, files), FACILITIES))
     batch_no = F.expr(f"(row_no - 1) div {records_per_batch} + 1 AS batch_no")
     batches = items.groupBy("run_id", "dataset_kind", batch_no).agg(
         F.count("*").alias("item_count"),
         F.expr("concat('[', array_join(sort_array(collect_list(struct(row_no, item))).item, ','), ']') AS items_json"),
     )
-    valid = batches.join(check_runs(runs, files).where(F.col("status") == OK), "run_id", "left_semi")
-    return valid.withColumn("request_key", request_key("run_id", "batch_no", "items_json"))
+    return batches.withColumn("request_key", request_key("run_id", "batch_no", "items_json"))
 
 
 def fetch_snapshots(

@@ -84,28 +84,23 @@ def _struct_type(tree: Mapping) -> str:
     return f"struct<{','.join(fields)}>"
 
 
-def scalars(struct: str, *paths: str) -> Column:
-    """The texts of the strings, numbers and booleans at these paths of a parsed, shielded object.
-
-    An array keeps the generated code small. A branch per path makes methods too long for the JVM to compile.
-    """
-    return F.expr(_scalars(struct, paths))
-
-
 def first_value(struct: str, *paths: str) -> Column:
-    """The first of ``scalars``, or null."""
-    return F.expr(f"get({_scalars(struct, paths)}, 0)")
+    """The text of the first string, number or boolean at these paths of a parsed, shielded object."""
+    return _first_scalar(struct, paths, "{0} IS NOT NULL")
 
 
 def first_non_empty(struct: str, *paths: str) -> Column:
-    """The first of ``scalars`` that is not empty text, or null."""
-    return F.expr(f"get(array_remove({_scalars(struct, paths)}, ''), 0)")
+    """Like ``first_value``, but empty text counts as missing."""
+    return _first_scalar(struct, paths, "{0} IS NOT NULL AND {0} != ''")
 
 
-def _scalars(struct: str, paths: Iterable[str]) -> str:
-    members = ", ".join(f"{struct}.{path}" for path in paths)
-    flat = f"filter(array({members}), member -> NOT (startswith(member, '{{') OR startswith(member, '[')))"
-    return f"transform({flat}, member -> if(startswith(member, '{MARK}'), substr(member, 2), member))"
+def _first_scalar(struct: str, paths: Iterable[str], present: str) -> Column:
+    """``transform`` binds the choice once and keeps it out of generated code, which would outgrow the JIT compiler."""
+    branches = " ".join(
+        f"WHEN {present.format(member)} AND NOT startswith({member}, '{{') AND NOT startswith({member}, '[') THEN {member}"
+        for member in (f"{struct}.{path}" for path in paths)
+    )
+    return F.expr(f"transform(array(CASE {branches} END), found -> if(startswith(found, '~'), substr(found, 2), found))[0]")
 
 
 def canonical(nested: Column) -> Column:
@@ -156,7 +151,7 @@ def sorted_json(document: Column) -> Column:
     """A valid document with its members sorted by name at every depth; a repeated name keeps its last value.
 
     This is the one expression here that runs in Python: Spark's variant type also sorts members, but it
-    refuses repeated names and loses digits of long numbers.
+    refuses repeated names and turns ``3.0`` into ``3``.
     """
 
     def sort_members(text: str) -> str:

@@ -18,6 +18,11 @@ def first_failure(*checks: tuple[str, Column], otherwise: Column | str | None =
     return verdict.otherwise(otherwise)
 
 
+def only_if_ok(column: str) -> str:
+    """SQL for the column where ``status`` is ``ok`` and null elsewhere, so that no refused row is half used."""
+    return f"if(status = '{OK}', {column}, NULL) AS {column}"
+
+
 def constant(value: Any, data_type: str = "array<string>") -> Column:
     """Nested lists and dicts as one literal, which Catalyst folds while it plans."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

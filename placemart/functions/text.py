@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The code points with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-SPACE = f"[{WHITE_SPACE}]"
-NOT_SPACE = f"[^{WHITE_SPACE}]"
+SPACE = r"\p{IsWhite_Space}"
+NOT_SPACE = r"\P{IsWhite_Space}"
 
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; Spark's ``trim`` knows only the ASCII space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){NOT_SPACE}(?:.*{NOT_SPACE})?", 0)
 
 
 def squeeze(text: Column | str) -> Column:
@@ -34,6 +29,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def parse_integer(text: Column) -> Column:
+    """ASCII digits with an optional sign and surrounding spaces as a 64-bit integer, else null."""
+    return F.when(text.rlike(r"\A *[+-]?\d+ *\z"), text.try_cast("bigint"))
+
+
 def without_bom(text: Column) -> Column:
     """Drop one leading byte order mark."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

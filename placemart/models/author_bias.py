@@ -4,7 +4,7 @@ Each rating is taken as the overall mean plus a facility effect plus an author e
 minimise the squared error plus ``shrinkage`` times their own squares. For given facility effects the
 best author effects follow directly. What remains is a positive definite system over the facilities,
 solved by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which needs
-one pass over the ratings and one small aggregate per step. All vectors are DataFrames.
+one matrix product and one small aggregate per step. Every vector is a column with a row per facility.
 """
 
 from pyspark.sql import DataFrame
@@ -22,51 +22,58 @@ def adjusted_ratings(ranks: DataFrame, shrinkage: float = 5.0, tolerance: float
     if shrinkage <= 0 or tolerance <= 0:
         raise ValueError("shrinkage and tolerance must be positive")
     rated = ranks.where(star_rating().isNotNull() & (F.col("author_name") != ""))
-    observations = materialize_as_table(rated.groupBy("facility_id", "author_name").agg(F.avg("rating").alias("rating")))
-    mean = observations.agg(F.avg("rating")).first()[0] or 0.0
+    ratings = materialize_as_table(rated.groupBy("facility_id", "author_name").agg(F.avg("rating").alias("rating")))
+    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    solved = _conjugate_gradients(_starting_point(ratings, mean, shrinkage), ratings, shrinkage, tolerance)
+    adjusted = (F.col("effect") + mean).alias("adjusted_rating")
+    return solved.select("facility_id", "author_count", "plain_rating", adjusted)
 
-    facilities = observations.groupBy("facility_id").agg(
-        F.count("*").alias("author_count"), F.avg("rating").alias("plain_rating")
+
+def _starting_point(ratings: DataFrame, mean: float, shrinkage: float) -> DataFrame:
+    """Facility effects of zero, with the ``residual`` that the best author effects then leave.
+
+    The system's matrix has an inverse without negative entries, so no effect is further from the optimum
+    than the largest ratio of a residual to the matrix's ``row_sum``.
+    """
+    deviation, damped_count = F.col("rating") - mean, F.count("*") + shrinkage
+    authors = ratings.groupBy("author_name").agg(
+        (F.sum(deviation) / damped_count).alias("bias"), (shrinkage / damped_count).alias("doubt")
     )
-    explained = _explained_by_authors(observations, observations.withColumn("value", F.col("rating") - mean), shrinkage)
-    state = facilities.join(explained, "facility_id").withColumns(
-        {
-            "residual": F.col("author_count") * (F.col("plain_rating") - mean) - F.col("explained"),
-            **dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)),
-        }
+    facilities = lookup(ratings, authors, ["author_name"]).groupBy("facility_id")
+    start = facilities.agg(
+        F.count("*").alias("author_count"),
+        F.avg("rating").alias("plain_rating"),
+        F.sum(deviation - F.col("bias")).alias("residual"),
+        (F.sum("doubt") + shrinkage).alias("row_sum"),
     )
-    solved = _conjugate_gradients(materialize(state.drop("explained")), observations, shrinkage, tolerance)
-    return solved.select("facility_id", "author_count", "plain_rating", (F.col("effect") + mean).alias("adjusted_rating"))
+    return materialize(start.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image"))
 
 
-def _conjugate_gradients(state: DataFrame, observations: DataFrame, shrinkage: float, tolerance: float) -> DataFrame:
-    residual, image = F.col("residual"), F.col("image")
-    guess = residual / (F.col("author_count") + shrinkage)
-    last_energy = step = None
+def _conjugate_gradients(state: DataFrame, ratings: DataFrame, shrinkage: float, tolerance: float) -> DataFrame:
+    last_energy, step = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        spread = lookup(observations, state.select("facility_id", guess.alias("value")), ["facility_id"])
-        joined = state.join(_explained_by_authors(observations, spread, shrinkage), "facility_id")
-        state = materialize(joined.withColumn("image", residual - F.col("explained")).drop("explained"))
-        energy, curvature, worst = state.agg(F.sum(residual * guess), F.sum(image * guess), F.max(F.abs(residual))).first()
-        # The system is diagonally dominant by the shrinkage, which turns a residual into an error bound.
-        if worst is None or worst <= tolerance * shrinkage:
+        guessed = state.withColumn("guess", F.expr(f"residual / (author_count + {shrinkage}D)"))
+        state = materialize(_with_image(guessed, ratings, shrinkage))
+        sums = state.selectExpr("sum(residual * guess)", "sum(image * guess)", "max(abs(residual) / row_sum)")
+        energy, curvature, error_bound = sums.first()
+        if error_bound is None or error_bound <= tolerance:
             return state
-        carry = energy / last_energy if last_energy else 0.0
-        step = energy / (curvature - (carry * energy / step if step else 0.0))
-        last_energy = energy
-        direction, direction_image = guess + carry * F.col("direction"), image + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * direction_image,
-            }
+        carry, last_energy = energy / last_energy, energy
+        step = energy / (curvature - carry * energy / step)
+        turned = _updated(
+            state, direction=f"guess + {carry}D * direction", direction_image=f"image + {carry}D * direction_image"
         )
+        state = _updated(turned, effect=f"effect + {step}D * direction", residual=f"residual - {step}D * direction_image")
     raise RuntimeError(f"facility effects did not converge in {MAX_STEPS} steps")
 
 
-def _explained_by_authors(observations: DataFrame, valued: DataFrame, shrinkage: float) -> DataFrame:
-    """Fit author effects to one ``value`` per observation, and sum those effects per facility."""
-    authors = valued.groupBy("author_name").agg((F.sum("value") / (F.count("*") + shrinkage)).alias("bias"))
-    return lookup(observations, authors, ["author_name"]).groupBy("facility_id").agg(F.sum("bias").alias("explained"))
+def _with_image(state: DataFrame, ratings: DataFrame, shrinkage: float) -> DataFrame:
+    """Multiply the matrix with ``guess``: its diagonal gives back the residual, less what the authors absorb."""
+    guesses = lookup(ratings, state.select("facility_id", "guess"), ["facility_id"])
+    authors = guesses.groupBy("author_name").agg(F.expr(f"sum(guess) / (count(*) + {shrinkage}D) AS bias"))
+    absorbed = lookup(ratings, authors, ["author_name"]).groupBy("facility_id").agg(F.expr("sum(bias) AS absorbed"))
+    return _updated(state.join(absorbed, "facility_id"), image="residual - absorbed").drop("absorbed")
+
+
+def _updated(state: DataFrame, **columns: str) -> DataFrame:
+    return state.withColumns({name: F.expr(expression) for name, expression in columns.items()})

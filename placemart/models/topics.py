@@ -36,8 +36,9 @@ PRAISE_FROM, COMPLAINT_UP_TO = 3.75, 2.5
 
 _SENTENCE_END = r"[.!?\n。！？]+"
 _STEM = r"[\p{IsHan}\p{IsKatakana}ー]++"
-# One kana that is no case particle may join two stems into a noun, as in 待ち時間 or 店内の様子.
-_JAPANESE_WORD = rf"{_STEM}(?:[\p{{IsHiragana}}&&[^はがをにへともでやな]]{_STEM})*+"
+# One kana that is no case particle may join two stems, as in 待ち時間, or end a subject, as in 予約の流れは.
+_KANA = r"[\p{IsHiragana}&&[^はがをにへともでやな]]"
+_JAPANESE_WORD = rf"{_STEM}(?:{_KANA}{_STEM})*+(?:{_KANA}(?=[はがを]))?"
 _TOKEN = rf"{SPACED_LETTER}++(?:['-]{SPACED_LETTER}++)*+|{_JAPANESE_WORD}|[\p{{IsHiragana}}\p{{P}}]++"
 _IS_WORD = r"\A[^\p{IsHiragana}\p{P}]"
 _FILLER = r"\b(?:this|next|last|every) time\b"

@@ -1,6 +1,6 @@
 """Hand-kept facility lists: their numbered records, and the range of them that each run takes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placemart.functions.csv_text import csv_cells, csv_header, csv_records
 from placemart.functions.rules import constant
 from placemart.functions.text import empty_to_null, strip, without_bom
-from placemart.operators.relational import lookup, with_costly_column
+from placemart.operators.relational import lookup, spread, with_costly_column
 
 DEFAULT_SKIP_COLUMN = "web"
 
@@ -67,27 +67,17 @@ def with_ranges(runs: DataFrame, lists: DataFrame, **list_facts: Column) -> Data
     return joined
 
 
-def select_records(ranged_runs: DataFrame, lists: DataFrame, picks: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def select_records(ranged_runs: DataFrame, lists: DataFrame, **picks: Sequence[str]) -> DataFrame:
     """One row per run of ``with_ranges`` and record in its range, with ``cells`` and ``skipped``.
 
     ``picks`` names further columns, each with the header names to pick its value from. Names are
-    resolved to positions once per run, not once per record.
+    resolved to positions once per block, not once per record.
     """
-    names = {column: constant(candidates) for column, candidates in (picks or {}).items()}
+    names = {column: constant(candidates) for column, candidates in picks.items()}
     names["skip_value"] = F.array("skip_column")
-    resolved = ranged_runs.where("selected_rows > 0").withColumns(
-        {column: _positions(candidates) for column, candidates in names.items()}
-    )
-    wanted = resolved.withColumn(
-        "block", F.expr(f"explode(sequence((first_row - 1) div {BLOCK_SIZE}, (last_row - 1) div {BLOCK_SIZE}))")
-    )
-    blocks = lists.selectExpr(
-        "csv_path",
-        f"""inline_outer(transform(sequence(0L, size(records) div {BLOCK_SIZE}),
-            n -> struct(n AS block, slice(records, n * {BLOCK_SIZE} + 1, {BLOCK_SIZE}) AS records)))""",
-    )
     records = (
-        lookup(wanted, blocks, ["csv_path", "block"], "inner")
+        _selected_blocks(ranged_runs, lists)
+        .withColumns({column: _positions(candidates) for column, candidates in names.items()})
         .selectExpr("*", "posexplode(records) AS (position, record)")
         .withColumn("row_no", F.expr(f"block * {BLOCK_SIZE} + position + 1"))
         .where("row_no BETWEEN first_row AND last_row")
@@ -102,6 +92,22 @@ def header_has(name: Column) -> Column:
     return F.exists("header", lambda column: F.lower(column) == F.lower(name))
 
 
+def _selected_blocks(ranged_runs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each run with every ``block`` of ``records`` that its range reaches into.
+
+    A few bytes of runs can stand for millions of records of one list, which Spark cannot foresee. The
+    blocks are therefore dealt out by run before their records are parsed.
+    """
+    reach = f"sequence((first_row - 1) div {BLOCK_SIZE}, (last_row - 1) div {BLOCK_SIZE})"
+    wanted = ranged_runs.where("selected_rows > 0").selectExpr("*", f"explode({reach}) AS block")
+    blocks = lists.selectExpr(
+        "csv_path",
+        f"""inline_outer(transform(sequence(0L, size(records) div {BLOCK_SIZE}),
+            n -> struct(n AS block, slice(records, n * {BLOCK_SIZE} + 1, {BLOCK_SIZE}) AS records)))""",
+    )
+    return spread(lookup(wanted, blocks, ["csv_path", "block"], "inner"), "run_id", "block")
+
+
 def _positions(names: Column) -> Column:
     """For each name the last column named exactly so, then the last so named in any case.
 

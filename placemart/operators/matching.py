@@ -9,7 +9,7 @@ them equal. No candidate is lost and no block is compared pair by pair.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.functions.text import WHITE_SPACE
+from placemart.functions.text import SPACE
 from placemart.operators.relational import lookup
 from placemart.session import materialize
 
@@ -55,7 +55,7 @@ def _with_folded(rows: DataFrame) -> DataFrame:
 
 def _fold(text: str) -> Column:
     """Ignore full-width forms, white space and case."""
-    return F.lower(F.translate(text, _FULL_WIDTH + WHITE_SPACE, _ASCII))
+    return F.lower(F.translate(F.regexp_replace(text, SPACE, ""), _FULL_WIDTH, _ASCII))
 
 
 def _both_ways(rows: DataFrame) -> DataFrame:

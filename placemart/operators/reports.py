@@ -11,6 +11,7 @@ from placemart.functions.rules import constant
 from placemart.functions.text import empty_to_null, has_content
 from placemart.functions.times import month_label, utc_date
 from placemart.operators.marts import STARS, star_counts, star_rating
+from placemart.operators.relational import lookup
 from placemart.parameters import require_positive
 
 LOW_RATINGS = (1, 2)
@@ -53,9 +54,9 @@ def rating_rollup(reviews: DataFrame, facilities: DataFrame) -> DataFrame:
     return groups.fillna("all", ["facility_type", "review_month"]).selectExpr("grain", "* EXCEPT (grain)")
 
 
-def with_facility_type(per_facility: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Add ``facility_type`` to rows summed per facility; ``unknown`` where the dimension gives none."""
-    joined = per_facility.join(facilities.select("facility_id", "facility_type"), "facility_id", "left")
+def with_facility_type(rows: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Add ``facility_type``, which is ``unknown`` where the dimension gives none."""
+    joined = lookup(rows, facilities.select("facility_id", "facility_type"), ["facility_id"])
     return joined.withColumn("facility_type", F.coalesce(empty_to_null("facility_type"), F.lit("unknown")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placemart import workflows
 from placemart.functions.paths import form_encode, suffix
-from placemart.functions.rules import OK, constant, first_failure
+from placemart.functions.rules import OK, constant, first_failure, only_if_ok
 from placemart.functions.text import SPACE, empty_to_null, strip
 from placemart.functions.times import instant
 from placemart.operators.intake import header_has, open_lists, record_cells, select_records, with_ranges
@@ -33,8 +33,10 @@ FID_EVIDENCE_RECORDS = 20
 
 def review_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     """One review request per run and usable record. A plain ``reviews`` run can do with a FID alone."""
-    picks = {"url": URL_NAMES, "fid": FID_NAMES, "facility_id": REVIEW_FACILITY_ID_NAMES}
-    items = _unskipped(runs, files, workflows.REVIEW_WORKFLOWS, picks).select(
+    records = _unskipped(
+        runs, files, *workflows.REVIEW_WORKFLOWS, url=URL_NAMES, fid=FID_NAMES, facility_id=REVIEW_FACILITY_ID_NAMES
+    )
+    items = records.select(
         "run_id",
         "row_no",
         _review_url().alias("url"),
@@ -47,51 +49,54 @@ def review_items(runs: DataFrame, files: DataFrame) -> DataFrame:
 
 def facility_search_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     """One map search per run and record, for the record's address and the run's search words."""
-    records = _unskipped(runs, files, (workflows.FACILITY,), {"address": ADDRESS_NAMES})
+    records = _unskipped(runs, files, workflows.FACILITY, address=ADDRESS_NAMES)
     return records.select("run_id", "row_no", _search_url().alias("url")).where("url IS NOT NULL")
 
 
 def rank_search_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     """One ranking request per run and record with a URL. ``index`` stays the record's number in its file."""
-    picks = {"url": URL_NAMES, "facility_id": SEARCH_FACILITY_ID_NAMES}
-    records = _unskipped(runs, files, (workflows.SERP_RELEVANCE,), picks).where("url IS NOT NULL")
-    return records.selectExpr("run_id", "row_no AS index", "url", "coalesce(facility_id, url) AS facility_id")
+    records = _unskipped(runs, files, workflows.SERP_RELEVANCE, url=URL_NAMES, facility_id=SEARCH_FACILITY_ID_NAMES)
+    items = records.selectExpr("run_id", "row_no AS index", "url", "coalesce(facility_id, url) AS facility_id")
+    return items.where("url IS NOT NULL")
 
 
-def check_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``status`` of each review or facility run and, where it is ``ok``, what the run would send."""
-    workflow = F.col("workflow_type")
-    lists = open_lists(files)
+def screen_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Each review or facility run with its range, and the ``status`` that parameters and header alone give it."""
+    workflow, skip_column = F.col("workflow_type"), F.col("skip_column")
+    is_search, takes_fids = workflow == workflows.FACILITY, workflow == workflows.REVIEWS
     early_cells = F.flatten(F.transform(F.slice("records", 1, FID_EVIDENCE_RECORDS), record_cells))
-    shows_fid = F.exists(early_cells, _is_fid)
-    ranged = materialize(with_ranges(runs.where(workflow != workflows.SERP_RELEVANCE), lists, shows_fid=shows_fid))
-
-    records = select_records(ranged, lists, {"url": URL_NAMES, "fid": FID_NAMES, "address": ADDRESS_NAMES})
-    url = F.when(workflow == workflows.FACILITY, _search_url()).otherwise(_review_url())
-    item_counts = records.where("NOT skipped").groupBy("run_id").agg(F.count(url).alias("item_count"))
-
+    paid_runs = runs.where(workflow != workflows.SERP_RELEVANCE)
+    ranged = with_ranges(paid_runs, open_lists(files), shows_fid=F.exists(early_cells, _is_fid))
     needed = (
-        F.when(workflow == workflows.FACILITY, constant(ADDRESS_NAMES))
-        .when(workflow == workflows.REVIEWS, constant(URL_NAMES + FID_NAMES))
+        F.when(is_search, constant(ADDRESS_NAMES))
+        .when(takes_fids, constant(URL_NAMES + FID_NAMES))
         .otherwise(constant(URL_NAMES))
     )
-    skip_column = F.col("skip_column")
     status = first_failure(
         ("bad_range", F.col("valid_range")),
         ("no_file", F.col("total_rows").isNotNull()),
         ("not_csv", suffix("csv_path") == ".csv"),
         ("no_header", F.col("header").isNotNull()),
         ("bad_type", workflow.isin(workflows.FACILITY, *workflows.REVIEW_WORKFLOWS)),
-        ("no_skip_column", (workflow == workflows.FACILITY) | (skip_column == "") | header_has(skip_column)),
-        ("no_needed_column", (F.size("present_columns") > 0) | ((workflow == workflows.REVIEWS) & F.col("shows_fid"))),
+        ("no_skip_column", is_search | (skip_column == "") | header_has(skip_column)),
+        ("no_needed_column", (F.size("present_columns") > 0) | (takes_fids & F.col("shows_fid"))),
         ("empty_range", F.col("selected_rows") > 0),
-        ("no_items", F.col("item_count") > 0),
     )
-    counted = ranged.join(item_counts, "run_id", "left").withColumn("present_columns", F.filter(needed, header_has))
-    figures = ("total_rows", "selected_rows", "item_count", "present_columns")
-    return counted.withColumn("status", status).selectExpr(
-        "run_id", "status", *(f"if(status = '{OK}', {name}, NULL) AS {name}" for name in figures)
+    return materialize(ranged.withColumn("present_columns", F.filter(needed, header_has)).withColumn("status", status))
+
+
+def check_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """The final ``status`` of each review or facility run and, where it is ``ok``, what the run would send."""
+    screened, passed = screen_runs(runs, files), F.col("status") == OK
+    records = select_records(
+        screened.where(passed), open_lists(files), url=URL_NAMES, fid=FID_NAMES, address=ADDRESS_NAMES
     )
+    url = F.when(F.col("workflow_type") == workflows.FACILITY, _search_url()).otherwise(_review_url())
+    item_counts = records.where("NOT skipped").groupBy("run_id").agg(F.count(url).alias("item_count"))
+    status = F.when(passed, first_failure(("no_items", F.col("item_count") > 0))).otherwise(F.col("status"))
+    judged = screened.join(item_counts, "run_id", "left").withColumn("status", status)
+    figures = ("total_rows", "selected_rows", "item_count", "present_columns")
+    return judged.selectExpr("run_id", "status", *map(only_if_ok, figures))
 
 
 def crawl_coverage(items: DataFrame, reviews: DataFrame, stale_before: datetime) -> DataFrame:
@@ -111,10 +116,10 @@ def crawl_coverage(items: DataFrame, reviews: DataFrame, stale_before: datetime)
     )
 
 
-def _unskipped(runs: DataFrame, files: DataFrame, types: tuple[str, ...], picks: dict[str, tuple[str, ...]]) -> DataFrame:
+def _unskipped(runs: DataFrame, files: DataFrame, *types: str, **picks: tuple[str, ...]) -> DataFrame:
     lists = open_lists(files)
     ranged = with_ranges(runs.where(F.col("workflow_type").isin(*types)), lists)
-    return select_records(ranged, lists, picks).where("NOT skipped")
+    return select_records(ranged, lists, **picks).where("NOT skipped")
 
 
 def _is_fid(cell: Column) -> Column:

@@ -1,12 +1,13 @@
 """Typed rows from payload objects, whose member names differ from one feed and month to the next."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.functions.json_text import first_non_empty, first_value, read_paths, scalars
+from placemart.functions.json_text import first_non_empty, first_value, read_paths
+from placemart.functions.text import parse_integer
 from placemart.functions.times import parse_date
 from placemart.operators.payloads import payload_objects
 from placemart.operators.relational import with_costly_column
@@ -38,7 +39,6 @@ RANK_MEMBERS = {
     "author_name": ("author_name", "author", "user.name", "name"),
 }
 
-_INTEGER = r"\A *[+-]?\d+ *\z"
 _ISO_DATE_LENGTH = 10
 
 
@@ -119,16 +119,10 @@ def _id_or_hash(paths: Sequence[str]) -> Column:
 
 def _rating() -> Column:
     """Only whole numbers are ratings: ``4.0`` and ``4/5`` are passed over."""
-    texts = scalars("members", *REVIEW_MEMBERS["rating"])
-    return _first_parsed(texts, lambda text: F.when(text.rlike(_INTEGER), text.try_cast("bigint")))
+    return F.coalesce(*(parse_integer(first_value("members", path)) for path in REVIEW_MEMBERS["rating"]))
 
 
 def _review_date() -> Column:
     """The first member must be a bare date; the others may go on with a time of day."""
-    bare, *timed = REVIEW_MEMBERS["review_date"]
-    dates_of_times = F.transform(scalars("members", *timed), lambda text: F.substring(text, 1, _ISO_DATE_LENGTH))
-    return _first_parsed(F.concat(scalars("members", bare), dates_of_times), parse_date)
-
-
-def _first_parsed(texts: Column, parse: Callable[[Column], Column]) -> Column:
-    return F.get(F.array_compact(F.transform(texts, parse)), 0)
+    bare, *timed = (first_value("members", path) for path in REVIEW_MEMBERS["review_date"])
+    return F.coalesce(parse_date(bare), *(parse_date(F.substring(text, 1, _ISO_DATE_LENGTH)) for text in timed))

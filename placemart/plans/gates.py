@@ -71,7 +71,7 @@ def audit_rows(legacy: DataFrame, mart: DataFrame, spec: KeyAudit, report_to: st
 
 def check_tickets(requests: DataFrame, report_to: str) -> DataFrame:
     """Write and return the request table: each ticket's command, parameters, verdict and errors."""
-    table = materialize(tickets.with_normal_params(tickets.with_errors(tickets.parse_tickets(requests))))
+    table = materialize(tickets.with_errors(tickets.parse_tickets(requests)))
     write_json(table, report_to)
     return table
 

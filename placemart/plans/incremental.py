@@ -43,9 +43,9 @@ def merge_ranks(warehouse: Warehouse, new_raw: DataFrame, rank_limit: int | None
     """
     listed = marts.within_rank_limit(rank_limit)
     incoming = marts.fact_ranks(staging.parse_ranks(new_raw))
-    touched, rows = _touched_rows(warehouse, (FACT_RANKS, RANKS_BEYOND_LIMIT), incoming)
+    touched, merged = _merge(warehouse, (FACT_RANKS, RANKS_BEYOND_LIMIT), incoming, marts.fact_ranks)
     if touched:
-        merged = materialize(marts.fact_ranks(rows))
+        merged = materialize(merged)
         warehouse.replace_partitions(RANKS_BEYOND_LIMIT, merged.where(~listed), touched)
         warehouse.replace_partitions(FACT_RANKS, merged.where(listed), touched)
 
@@ -56,9 +56,9 @@ def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Com
     ``combine`` reduces the stored and the incoming rows of a key to one. It must not depend on their
     order or on repeats; then a merge can be repeated safely after a stop.
     """
-    touched, rows = _touched_rows(warehouse, (table,), incoming)
+    touched, merged = _merge(warehouse, (table,), incoming, combine)
     if touched:
-        warehouse.replace_partitions(table, combine(rows), touched)
+        warehouse.replace_partitions(table, merged, touched)
     return touched
 
 
@@ -80,18 +80,21 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     return counted.fillna(0).select("extracted_date", "rows_before", "rows_after", "rewritten")
 
 
-def _touched_rows(warehouse: Warehouse, tables: Sequence[Table], incoming: DataFrame) -> tuple[Partitions, DataFrame]:
-    """The partitions that an incoming key lies in now or may move to, and their rows with the incoming ones.
+def _merge(
+    warehouse: Warehouse, tables: Sequence[Table], incoming: DataFrame, combine: Combine
+) -> tuple[Partitions, DataFrame]:
+    """The partitions that an incoming key lies in now or may move to, and their new content.
 
-    Finding where the keys lie reads only the key columns.
+    Finding where the keys lie reads only the key columns. Rows of other keys pass by the aggregation.
     """
-    layout = tables[0]
+    layout, key = tables[0], list(tables[0].key)
     warehouse.create(*tables)
     incoming = warehouse.with_partition(layout, materialize(incoming))
     stored = union_all(warehouse.read_stored(table) for table in tables)
-    superseded = stored.join(incoming.select(*layout.key), list(layout.key), "left_semi")
-    touched = warehouse.partitions_of(layout, superseded.unionByName(incoming))
-    return touched, stored.where(in_partitions(layout, touched)).unionByName(incoming)
+    touched = warehouse.partitions_of(layout, stored.join(incoming, key, "left_semi").unionByName(incoming))
+    affected = stored.where(in_partitions(layout, touched))
+    winners = combine(affected.join(incoming, key, "left_semi").unionByName(incoming))
+    return touched, affected.join(incoming, key, "left_anti").unionByName(warehouse.with_partition(layout, winners))
 
 
 def _rows_per_day(warehouse: Warehouse, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from placemart.plans import incremental
 from placemart.plans.refresh import replace_ranks
 from placemart.plans.upkeep import compact_raw
 from placemart.queries import defaults
-from placemart.sources.inputs import read_payloads, working_warehouse
+from placemart.sources.inputs import read_costly_input, working_warehouse
 from placemart.tables import (
     DIM_FACILITIES,
     FACT_RANKS,
@@ -71,5 +71,5 @@ def compact_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_at(spark: SparkSession, data_dir: str, table: Table, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    raw, is_earlier = read_payloads(spark, data_dir, table), F.col("loaded_at") < instant(cutoff)
+    raw, is_earlier = read_costly_input(spark, data_dir, table), F.col("loaded_at") < instant(cutoff)
     return raw.where(is_earlier), raw.where(~is_earlier)

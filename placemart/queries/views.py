@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemart.operators import marts, staging
 from placemart.operators.payloads import payload_objects
-from placemart.sources.inputs import read_payloads
+from placemart.sources.inputs import read_costly_input
 from placemart.tables import FACILITIES, RAW_FACILITIES, RAW_REVIEWS, RAW_SERP_RESPONSES, REVIEWS
 
 
 def payload_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON object in the lists of the review and facility payloads."""
-    review_objects = payload_objects(read_payloads(spark, data_dir, RAW_REVIEWS), REVIEWS)
-    return review_objects.unionByName(payload_objects(read_payloads(spark, data_dir, RAW_FACILITIES), FACILITIES))
+    review_objects = payload_objects(read_costly_input(spark, data_dir, RAW_REVIEWS), REVIEWS)
+    return review_objects.unionByName(payload_objects(read_costly_input(spark, data_dir, RAW_FACILITIES), FACILITIES))
 
 
 def review_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched copy of every review."""
-    return staging.parse_reviews(read_payloads(spark, data_dir, RAW_REVIEWS))
+    return staging.parse_reviews(read_costly_input(spark, data_dir, RAW_REVIEWS))
 
 
 def facility_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched record of every facility."""
-    return staging.parse_facilities(read_payloads(spark, data_dir, RAW_FACILITIES))
+    return staging.parse_facilities(read_costly_input(spark, data_dir, RAW_FACILITIES))
 
 
 def rank_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review in every search response."""
-    return staging.parse_ranks(read_payloads(spark, data_dir, RAW_SERP_RESPONSES))
+    return staging.parse_ranks(read_costly_input(spark, data_dir, RAW_SERP_RESPONSES))
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:

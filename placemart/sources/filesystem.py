@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark puts up to this many bytes of Parquet into one task, even when that leaves cores idle.
 _SMALLEST_SPLIT = 4 * 2**20
-_WORTH_SPREADING = 2**19
+_WORTH_SPREADING = 2**14
 
 
 class Folder:

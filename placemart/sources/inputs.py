@@ -21,8 +21,8 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
 
-def read_payloads(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An input table whose rows are about to be parsed."""
+def read_costly_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """An input table whose rows take much work each, such as payloads that are about to be parsed."""
     return read_on_all_cores(spark, input_path(data_dir, table), table.schema)
 
 

@@ -110,8 +110,10 @@ def test_url_coding_follows_urllib(spark, texts):
     assert found == [[unquote(one), quote_plus(one)] for one in texts]
 
 
-def test_white_space_is_the_unicode_property():
-    assert text.WHITE_SPACE == "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x110000)))))
+def test_strip_removes_unicode_white_space_and_nothing_else(spark):
+    spaces = "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x110000)))))
+    kept = ["", "a", f"😀{spaces}b", "\N{ZERO WIDTH SPACE}", "\x1f"]
+    assert evaluate(spark, text.strip, [spaces + middle + spaces for middle in kept]) == kept
 
 
 def test_instants_are_written_and_read_in_utc(spark):

@@ -73,7 +73,7 @@ def test_the_request_table_has_a_line_for_good_and_broken_tickets(spark, tmp_pat
     requests = frame(spark, JOB_REQUESTS.schema, [(1, '/run-reviews ```json {"workers": "2"}```'), (2, "/run-reviews ```json {```")])
     gates.check_tickets(requests, str(tmp_path))
     lines = {line["request_id"]: line for line in json_lines(current_output(spark, str(tmp_path)))}
-    assert (lines[1]["command"], lines[1]["params_json"], lines[1]["valid"]) == ("/run-reviews", '{"workers":"2"}', True)
+    assert (lines[1]["command"], lines[1]["params"], lines[1]["valid"]) == ("/run-reviews", '{"workers": "2"}', True)
     assert lines[2]["errors"] == ["request:bad_json"]
 
 
