@@ -13,7 +13,7 @@ from placemart.session import build_session
 from placemart.sources import files
 from placemart.sources.outputs import export_csv
 from placemart.sources.warehouse import Warehouse
-from placemart.tables import BUCKET_OBJECTS, MARTS, RAW_TABLES, REPLAY_REQUESTS
+from placemart.tables import LANDED_OBJECTS, MARTS, RAW_TABLES, REPLAY_REQUESTS
 
 log = logging.getLogger("placemart")
 
@@ -70,8 +70,9 @@ def _replay(options: Options) -> None:
     """Load stored objects again, as asked for in a file of JSON lines."""
     spark, warehouse = _spark(), _warehouse(options)
     requests = spark.read.schema(REPLAY_REQUESTS.schema).json(options.requests, mode="FAILFAST")
-    objects = files.read_object_folder(spark, options.store) if options.store else warehouse.read(BUCKET_OBJECTS)
-    ingest.replay_objects(warehouse, requests, objects, options.report, options.rebuild).groupBy("status").count().show()
+    objects = files.read_object_folder(spark, options.store) if options.store else warehouse.read(LANDED_OBJECTS)
+    outcomes = ingest.replay_objects(warehouse, requests, objects, options.report, options.rebuild)
+    outcomes.groupBy("status").count().show()
 
 
 def _refresh(options: Options) -> None:
@@ -79,6 +80,12 @@ def _refresh(options: Options) -> None:
     refresh.refresh(_warehouse(options), options.step, options.rank_limit)
 
 
+def _dry_run(options: Options) -> None:
+    """Check that every rebuild step can be planned, and tell how much it would read."""
+    for step, size in refresh.dry_run(_warehouse(options)).items():
+        print(f"{step:32} {size:,} bytes")
+
+
 def _restage(options: Options) -> None:
     """Stage again the days that got review loads since a given time."""
     incremental.restage_days(_warehouse(options), options.since).where("rewritten").orderBy("extracted_date").show()
@@ -110,7 +117,8 @@ def _audit(options: Options) -> None:
     """Compare the keys of a legacy CSV with those of a mart."""
     spec = gates.KeyAudit(options.mart, options.keys, options.mart_keys, options.sample_limit, options.fail_on_diff)
     legacy = files.read_legacy_csv(_spark(), options.legacy_csv)
-    gates.audit_mart(_warehouse(options), legacy, spec, options.report, options.rebuild).show(vertical=True, truncate=False)
+    report = gates.audit_mart(_warehouse(options), legacy, spec, options.report, options.rebuild)
+    report.show(vertical=True, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -144,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--kind", required=True, choices=RAW_TABLES)
     land.add_argument("--bucket", required=True, help="the gs:// URI that object names are recorded under")
     land.add_argument("--extracted-at", type=datetime.fromisoformat, help="default: each file's modification time")
-    land.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now; a retry with the same adds no row")
+    land.add_argument("--loaded-at", type=datetime.fromisoformat, help="default: now; give it to make retries safe")
     land.add_argument("--no-rebuild", dest="rebuild", action="store_false")
 
     job("load", _load).add_argument("folder")
@@ -159,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--step", choices=refresh.STEPS)
     rebuild.add_argument("--rank-limit", type=int)
 
+    job("dry-run", _dry_run)
     job("restage", _restage).add_argument("--since", required=True, type=datetime.fromisoformat)
     job("compact", _compact).add_argument("kind", choices=RAW_TABLES)
 

@@ -68,7 +68,7 @@ def call_in_waves(requests: DataFrame, call: Callable[[dict[str, Any]], str | No
                 yield pa.RecordBatch.from_pylist([{**request, **outcome, "answered_at": datetime.now(UTC)}], schema)
 
     pending = materialize(requests.drop("error"))
-    answered = StructType([*pending.schema]).add("answer", "string").add("error", "string").add("answered_at", "timestamp")
+    answered = StructType([*pending.schema, *StructType.fromDDL("answer string, error string, answered_at timestamp")])
     waves = math.ceil(pending.count() / pace.calls_per_wave)
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("request_key"), F.lit(waves)) == wave)

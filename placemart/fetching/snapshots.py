@@ -91,7 +91,9 @@ def fetch_snapshots(
 
 def _land_snapshots(warehouse: Warehouse, wave: DataFrame, bucket_uri: str) -> None:
     """A snapshot whose wait or download broke off is still paid for, so it stays started."""
-    payload = F.concat(F.lit('{"snapshot_id":'), json_string(F.col("snapshot_id")), F.lit(',"data":'), "answer", F.lit("}"))
+    payload = F.concat(
+        F.lit('{"snapshot_id":'), json_string(F.col("snapshot_id")), F.lit(',"data":'), "answer", F.lit("}")
+    )
     answers = wave.withColumns(
         {
             "payload": payload,

@@ -31,6 +31,7 @@ _NEXT_BLURRED_VALUE = rf'\G({_PLAIN_STRETCH})(?:"({_STRING_BODY})"|([-\d][-+.\de
 _NEXT_STRING_VALUE = rf'\G((?:[^"]+|"{_STRING_BODY}"\s*+:)*+)"({_STRING_BODY}")'
 _SHIELDED_VALUE = r'(?<!\\)(?:"~([-\d][^"]*)"|(")~)'
 _ESCAPE_OR_STRETCH = r"(?:\\uD...)++|\\u....|\\.|[^\\]+"
+_IS_SCALAR = "{0} IS NOT NULL AND NOT startswith({0}, '{{') AND NOT startswith({0}, '[')"
 
 
 def is_json(text: Column) -> Column:
@@ -86,21 +87,19 @@ def _struct_type(tree: Mapping) -> str:
 
 def first_value(struct: str, *paths: str) -> Column:
     """The text of the first string, number or boolean at these paths of a parsed, shielded object."""
-    return _first_scalar(struct, paths, "{0} IS NOT NULL")
+    return _first_member(struct, paths, _IS_SCALAR)
 
 
 def first_non_empty(struct: str, *paths: str) -> Column:
     """Like ``first_value``, but empty text counts as missing."""
-    return _first_scalar(struct, paths, "{0} IS NOT NULL AND {0} != ''")
+    return _first_member(struct, paths, _IS_SCALAR + " AND {0} != ''")
 
 
-def _first_scalar(struct: str, paths: Iterable[str], present: str) -> Column:
-    """``transform`` binds the choice once and keeps it out of generated code, which would outgrow the JIT compiler."""
-    branches = " ".join(
-        f"WHEN {present.format(member)} AND NOT startswith({member}, '{{') AND NOT startswith({member}, '[') THEN {member}"
-        for member in (f"{struct}.{path}" for path in paths)
-    )
-    return F.expr(f"transform(array(CASE {branches} END), found -> if(startswith(found, '~'), substr(found, 2), found))[0]")
+def _first_member(struct: str, paths: Iterable[str], condition: str) -> Column:
+    members = (f"{struct}.{path}" for path in paths)
+    choice = " ".join(f"WHEN {condition.format(member)} THEN {member}" for member in members)
+    # transform() evaluates the choice once and outside generated code, which would grow too long to be JIT-compiled.
+    return F.expr(f"transform(array(CASE {choice} END), text -> if(startswith(text, '~'), substr(text, 2), text))[0]")
 
 
 def canonical(nested: Column) -> Column:

@@ -63,7 +63,9 @@ def _conjugate_gradients(state: DataFrame, ratings: DataFrame, shrinkage: float,
         turned = _updated(
             state, direction=f"guess + {carry}D * direction", direction_image=f"image + {carry}D * direction_image"
         )
-        state = _updated(turned, effect=f"effect + {step}D * direction", residual=f"residual - {step}D * direction_image")
+        state = _updated(
+            turned, effect=f"effect + {step}D * direction", residual=f"residual - {step}D * direction_image"
+        )
     raise RuntimeError(f"facility effects did not converge in {MAX_STEPS} steps")
 
 

@@ -29,7 +29,8 @@ def predict_types(facilities: DataFrame) -> Predictions:
     most_frequent = training.groupBy("facility_type").count().orderBy(F.desc("count"), "facility_type").first()
     baseline = F.lit(most_frequent and most_frequent.facility_type).cast("string")
 
-    votes = lookup(examples.select("facility_id", F.explode("terms").alias("term")), _term_votes(training), ["term"], "inner")
+    uses = examples.select("facility_id", F.explode("terms").alias("term"))
+    votes = lookup(uses, _term_votes(training), ["term"], "inner")
     tallies = votes.groupBy("facility_id", "vote").agg(F.sum("weight").alias("weight"))
     elected = tallies.groupBy("facility_id").agg(F.expr("min(struct(-weight, vote)).vote AS vote"))
     rows = materialize(

@@ -54,7 +54,9 @@ def pair_agreement(scored: DataFrame) -> DataFrame:
     blocks = summed.groupBy(*block).agg(
         F.expr("sum(upper) * sum(lower) AS pairs"), F.expr("sum(upper * (lower_so_far - lower / 2)) AS earned")
     )
-    return blocks.selectExpr("coalesce(sum(pairs), 0) AS test_pairs", "try_divide(sum(earned), sum(pairs)) AS agreement")
+    return blocks.selectExpr(
+        "coalesce(sum(pairs), 0) AS test_pairs", "try_divide(sum(earned), sum(pairs)) AS agreement"
+    )
 
 
 def _with_depth(ranks: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from placemart.session import materialize
 def segment_by_stars(reviews: DataFrame, segments: int = 5, min_ratings: int = 5, seed: int = 1) -> DataFrame:
     """k-means on each facility's shares of one to five stars. Segments are numbered from worst to best."""
     require_positive(min_ratings=min_ratings)
-    counted = reviews.groupBy("facility_id").agg(star_counts().alias("star_counts"), F.count(star_rating()).alias("rated"))
+    counted = reviews.groupBy("facility_id").agg(
+        star_counts().alias("star_counts"), F.count(star_rating()).alias("rated")
+    )
     shares = array_to_vector(F.expr("transform(star_counts, count -> count / rated)"))
     profiles = materialize(counted.where(F.col("rated") >= min_ratings).withColumn("features", shares))
     if profiles.isEmpty():

@@ -61,7 +61,9 @@ def review_topics(reviews: DataFrame, facilities: DataFrame, topics_per_type: in
     require_positive(topics_per_type=topics_per_type)
     text = F.regexp_replace(F.lower("review_text"), _FILLER, ",")
     sentences = F.transform(F.split(text, _SENTENCE_END), lambda part: F.regexp_extract_all(part, F.lit(_TOKEN), 0))
-    texts = materialize(reviews.where(has_content("review_text")).select("facility_id", "rating", sentences.alias("sentences")))
+    texts = materialize(
+        reviews.where(has_content("review_text")).select("facility_id", "rating", sentences.alias("sentences"))
+    )
     mentions = _mentions(texts, learn_lexicon(texts)).groupBy("facility_id", "topic", "stance", "opinion").count()
     worded = with_facility_type(mentions, facilities).groupBy("facility_type", "topic", "stance", "opinion").agg(
         F.sum("count").alias("count")
@@ -86,7 +88,9 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
     if not any(overall):
         return Lexicon([], [], [])
     uses = rated.select("rating", F.explode(F.array_distinct(F.flatten("sentences"))).alias("word"))
-    words = uses.groupBy("word").agg(star_counts().alias("seen"), F.count("*").alias("uses"), F.avg("rating").alias("stars"))
+    words = uses.groupBy("word").agg(
+        star_counts().alias("seen"), F.count("*").alias("uses"), F.avg("rating").alias("stars")
+    )
     expected = {place: F.col("uses") * (overall[place] / sum(overall)) for place in range(len(STARS)) if overall[place]}
     chi_square = sum((F.col("seen")[place] - count) ** 2 / count for place, count in expected.items())
     telling = words.where(_is_content(F.col("word")) & (chi_square >= MIN_CHI_SQUARE + F.col("uses") * MIN_EFFECT))

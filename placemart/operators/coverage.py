@@ -38,7 +38,9 @@ def trace_payloads(raw: DataFrame, kind: str) -> DataFrame:
     else:
         elements = with_members(elements, {"facility_id": REVIEW_MEMBERS["facility_id"]})
         has_facility = (review_facility_id() if kind == REVIEWS else rank_facility_id()).isNotNull()
-    reason = first_failure(("not_object", F.col("element").isNotNull()), ("no_facility_id", has_facility), otherwise=None)
+    reason = first_failure(
+        ("not_object", F.col("element").isNotNull()), ("no_facility_id", has_facility), otherwise=None
+    )
     return elements.select(
         F.lit(table.name).alias("raw_table"),
         "raw_object_uri",

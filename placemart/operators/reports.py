@@ -29,7 +29,8 @@ def scorecards(reviews: DataFrame, facilities: DataFrame) -> DataFrame:
     )
     cards = facilities.select("facility_id", "facility_name", "facility_type").join(figures, "facility_id", "full")
     no_stars = constant([0] * len(STARS), "array<bigint>")
-    return cards.fillna(0, ["review_count", "text_count"]).withColumn("star_counts", F.coalesce("star_counts", no_stars))
+    counted = cards.withColumn("star_counts", F.coalesce("star_counts", no_stars))
+    return counted.fillna(0, ["review_count", "text_count"])
 
 
 def rating_rollup(reviews: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def rolling_ratings(reviews: DataFrame, window_days: int) -> DataFrame:
     """
     require_positive(window_days=window_days)
     rated = reviews.where(F.col("review_date").isNotNull() & star_rating().isNotNull())
-    daily = rated.groupBy("facility_id", "review_date").agg(F.count("*").alias("day_count"), F.sum("rating").alias("stars"))
+    daily = rated.groupBy("facility_id", "review_date").agg(
+        F.count("*").alias("day_count"), F.sum("rating").alias("stars")
+    )
     calendar = Window.partitionBy("facility_id").orderBy(F.unix_date("review_date"))
     figures = {}
     for name, reach in (("window", 1 - window_days), ("running", Window.unboundedPreceding)):

@@ -32,7 +32,9 @@ def search_targets(
     id that is itself a URL.
     """
     require_positive(row_limit=row_limit)
-    activity = recent.groupBy("facility_id").agg(F.max("extracted_at").alias("fetched_at"), F.count("*").alias("reviews"))
+    activity = recent.groupBy("facility_id").agg(
+        F.max("extracted_at").alias("fetched_at"), F.count("*").alias("reviews")
+    )
     seen_urls = sightings.where("review_url IS NOT NULL").select("facility_id", "review_url", *RECENCY)
     own_id = F.when(F.col("facility_id").startswith("http"), F.col("facility_id"))
     candidates = (

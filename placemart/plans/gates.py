@@ -52,7 +52,9 @@ class KeyAudit:
         return self.legacy_keys if self.mart_keys is None else self.mart_keys
 
 
-def audit_mart(warehouse: Warehouse, legacy: DataFrame, spec: KeyAudit, report_to: str, rebuild: bool = False) -> DataFrame:
+def audit_mart(
+    warehouse: Warehouse, legacy: DataFrame, spec: KeyAudit, report_to: str, rebuild: bool = False
+) -> DataFrame:
     """Audit a stored mart against legacy rows, optionally rebuilding the marts first."""
     if rebuild:
         refresh(warehouse)

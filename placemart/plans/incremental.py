@@ -69,7 +69,9 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     """
     warehouse.create(STAGED_REVIEWS)
     raw = of_kind(warehouse.read_stored(RAW_REVIEWS), REVIEWS)
-    days = materialize(raw.groupBy("extracted_date").agg((F.max("loaded_at") >= instant(loaded_since)).alias("rewritten")))
+    days = materialize(
+        raw.groupBy("extracted_date").agg((F.max("loaded_at") >= instant(loaded_since)).alias("rewritten"))
+    )
     touched = warehouse.partitions_of(STAGED_REVIEWS, days.where("rewritten"))
     before = _rows_per_day(warehouse, "rows_before")
     if touched:

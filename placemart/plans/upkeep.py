@@ -19,7 +19,9 @@ def compact_raw(warehouse: Warehouse, table: Table) -> DataFrame:
     tallies = "text_sha256 string, load_count bigint, first_loaded_at timestamp"
     tallied = dataclasses.replace(table, bookkeeping=f"{table.bookkeeping}, {tallies}")
     warehouse.replace(tallied, monitoring.distinct_loads(warehouse.read_stored(table)))
-    return warehouse.read_stored(tallied).select(*monitoring.LOAD_IDENTITY, "load_count", "first_loaded_at", "loaded_at")
+    return warehouse.read_stored(tallied).select(
+        *monitoring.LOAD_IDENTITY, "load_count", "first_loaded_at", "loaded_at"
+    )
 
 
 def account_for_payloads(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placemart.fetching.snapshots import snapshot_requests
 from placemart.operators import intake, request_items
 from placemart.plans.intake import validate_runs, write_items
 from placemart.queries import defaults, views
@@ -21,7 +22,8 @@ def select_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each run's range, and which of them it skips."""
     runs, files = _runs_and_files(spark, data_dir)
     lists = intake.open_lists(files)
-    return intake.select_records(intake.with_ranges(runs, lists), lists).select("run_id", "row_no", "csv_path", "skipped")
+    selected = intake.select_records(intake.with_ranges(runs, lists), lists)
+    return selected.select("run_id", "row_no", "csv_path", "skipped")
 
 
 def build_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,13 @@ def build_facility_search_items(spark: SparkSession, data_dir: str) -> DataFrame
 
 def build_serp_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the ranking requests of all relevance runs."""
-    return write_items(request_items.rank_search_items(*_runs_and_files(spark, data_dir)), "index", scratch_folder(spark))
+    items = request_items.rank_search_items(*_runs_and_files(spark, data_dir))
+    return write_items(items, "index", scratch_folder(spark))
+
+
+def plan_snapshot_requests(spark: SparkSession, data_dir: str, records_per_batch: int = 50) -> DataFrame:
+    """The paid requests that the valid runs would send, each with its body, for approval before any is sent."""
+    return snapshot_requests(*_runs_and_files(spark, data_dir), records_per_batch)
 
 
 def validate_intake_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,9 @@ def validate_intake_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_runs(*_runs_and_files(spark, data_dir), scratch_folder(spark))
 
 
-def intake_crawl_coverage(spark: SparkSession, data_dir: str, stale_before: datetime = defaults.STALE_BEFORE) -> DataFrame:
+def intake_crawl_coverage(
+    spark: SparkSession, data_dir: str, stale_before: datetime = defaults.STALE_BEFORE
+) -> DataFrame:
     """Per review run, how many requests are for new, stale or fresh facilities, or would be paid twice."""
     items = request_items.review_items(*_runs_and_files(spark, data_dir))
     # A review's winner is its latest fetch, so sightings tell a facility's last fetch without deduplication.

@@ -18,7 +18,9 @@ def payload_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review extract run: what it loaded, what it found first, and how much of the fact it supplies."""
-    return monitoring.run_contributions(read_input(spark, data_dir, RAW_REVIEWS), views.review_sightings(spark, data_dir))
+    return monitoring.run_contributions(
+        read_input(spark, data_dir, RAW_REVIEWS), views.review_sightings(spark, data_dir)
+    )
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,9 @@ def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_load_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the worst delay between fetching and loading, per raw table and month."""
-    feeds = (read_input(spark, data_dir, table).withColumn("raw_table", F.lit(table.name)) for table in RAW_TABLES.values())
+    feeds = (
+        read_input(spark, data_dir, table).withColumn("raw_table", F.lit(table.name)) for table in RAW_TABLES.values()
+    )
     return sketches.load_lag_percentiles(union_all(feeds))
 
 

@@ -31,7 +31,9 @@ def build_serp_targets(
     return write_targets(targets, scratch_folder(spark), row_limit).targets
 
 
-def build_serp_targets_limited(spark: SparkSession, data_dir: str, row_limit: int = defaults.TARGET_BUDGET) -> DataFrame:
+def build_serp_targets_limited(
+    spark: SparkSession, data_dir: str, row_limit: int = defaults.TARGET_BUDGET
+) -> DataFrame:
     """Only the first targets, to stay within a budget of paid requests."""
     return build_serp_targets(spark, data_dir, row_limit=row_limit)
 

@@ -19,7 +19,9 @@ def rating_rollup_by_type_and_month(spark: SparkSession, data_dir: str) -> DataF
 
 def top_facilities_by_type(spark: SparkSession, data_dir: str, places: int = 10, min_ratings: int = 5) -> DataFrame:
     """The best-rated facilities of each type."""
-    return reports.best_of_each_type(views.reviews(spark, data_dir), views.facilities(spark, data_dir), places, min_ratings)
+    return reports.best_of_each_type(
+        views.reviews(spark, data_dir), views.facilities(spark, data_dir), places, min_ratings
+    )
 
 
 def facility_rolling_rating(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:

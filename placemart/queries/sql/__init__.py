@@ -13,7 +13,11 @@ _SOURCE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 
 def statement(name: str) -> str:
     """The SQL of one file as a complete statement, with the files it builds on as common table expressions."""
-    texts = {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in files(__package__).iterdir() if path.name.endswith(".sql")}
+    texts = {
+        path.name.removesuffix(".sql"): path.read_text("utf-8")
+        for path in files(__package__).iterdir()
+        if path.name.endswith(".sql")
+    }
     needs, unvisited = {}, [name]
     while unvisited:
         current = unvisited.pop()

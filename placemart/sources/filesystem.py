@@ -1,5 +1,6 @@
 """The few file system calls that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 _SMALLEST_SPLIT = 4 * 2**20
 _WORTH_SPREADING = 2**14
 
+# HDFS refuses to rename onto an existing file; a local disk does not, so threads take turns.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def byte_size(self) -> int:
@@ -25,11 +29,15 @@ class Folder:
         """The sorted names directly inside; none if the folder does not exist."""
         if not self._system.exists(self._path):
             return []
-        return sorted(path.getName() for path in self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path)))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of that name."""
+        return self._system.exists(self._new_path(self._path, name))
 
     def read_text(self, name: str) -> str:
         """The content of one small UTF-8 file."""
-        stream = self._system.open(self._hadoop.Path(self._path, name))
+        stream = self._system.open(self._new_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -37,15 +45,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add one small file. It appears whole or not at all, and never takes the place of another."""
-        draft = self._hadoop.Path(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._hadoop.Path(self._path, name)
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        with _RENAMING:
+            renamed = not self.has(name) and self._system.rename(draft, self._new_path(self._path, name))
+        if not renamed:
+            failure = FileExistsError if self.has(name) else OSError
+            raise failure(f"cannot create {name} in {self._path}")
 
 
 def read_on_all_cores(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -28,23 +28,35 @@ class Version:
 
 
 class VersionedFolder:
-    """The home of one table or export. It takes one writer at a time and any number of readers."""
+    """The home of one table or export. Of two writers that start from the same version, only one succeeds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
+        published = [name for name in self._versions.names() if name.endswith(".json")]
+        self._last_seen = self._load(published[-1]) if published else Version()
 
     def current(self) -> Version:
-        """The version that was published last."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(published[-1]))) if published else Version()
+        """The version that was published last, by anyone."""
+        version = self._last_seen
+        while self._versions.has(successor := _file_name(version.number + 1)):
+            version = self._last_seen = self._load(successor)
+        return version
 
     def publish(self, base: Version, **changes) -> None:
-        """Make ``base`` with these changes current. Fails if another writer has published since."""
+        """Make ``base`` with these changes current. Raises ``FileExistsError`` if it is current no longer."""
         version = replace(base, number=base.number + 1, **changes)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
+
+    def _load(self, name: str) -> Version:
+        return Version(**json.loads(self._versions.read_text(name)))
 
 
 def new_write_name(base: Version) -> str:
     """A folder name for the write that follows ``base``; a retry never meets the files of a failed try."""
     return f"{WRITE_PREFIX}v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,12 +1,13 @@
 """A database of partitioned, sorted Parquet tables under one folder."""
 
 from collections.abc import Collection
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemart.functions.times import utc_date
+from placemart.functions.times import month_start, utc_date
 from placemart.parameters import require_identifier, require_positive
 from placemart.session import tune_for_partitioned_tables
 from placemart.sources.filesystem import Folder, read_on_all_cores
@@ -54,7 +55,8 @@ class Warehouse:
         """Create the tables that are missing, empty, and leave the others alone."""
         for table in tables:
             if not self.exists(table):
-                self._publish(table, Version())
+                with suppress(FileExistsError):
+                    self._publish(table, Version())
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of a table. The data is neither copied nor ever changed."""
@@ -77,8 +79,7 @@ class Warehouse:
             reader = self.spark.read.schema(", ".join(map(" ".join, fields.items()))).option("basePath", home.path)
             rows = reader.parquet(*(f"{home.path}/{folder}" for folder in folders)).selectExpr(*fields)
         else:
-            nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in fields.items())
-            rows = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            rows = no_rows(self.spark, table)
         for path in version.attached:
             attached = self.with_partition(table, read_on_all_cores(self.spark, path, table.schema))
             if partitions is not None:
@@ -97,10 +98,19 @@ class Warehouse:
         self._publish(table, self.version(table), folders=[], attached=[])
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows`` to the table, creating it if it is missing, unless that batch was added before."""
+        """Add ``rows`` to the table, creating it if it is missing, unless that batch was added before.
+
+        Several jobs may append at once: one that is overtaken publishes its folders on top of the other's.
+        """
         base = self.version(table)
-        if not _has_batch(base, batch):
-            self._publish(table, base, batch, folders=base.folders + self._write(table, rows, base))
+        if _has_batch(base, batch):
+            return
+        added = self._write(table, rows, base)
+        while not _has_batch(base, batch):
+            with suppress(FileExistsError):
+                self._publish(table, base, batch, folders=base.folders + added)
+                return
+            base = self.version(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
         """Put ``rows`` in the place of these partitions, even of those for which no row is left."""
@@ -119,13 +129,22 @@ class Warehouse:
         """``rows`` with the table's partition column, derived where they do not bring it along."""
         if table.partition is None or table.partition.column in rows.columns:
             return rows
-        if table.partition is Partition.FACILITY_SHARD:
-            value = F.pmod(F.hash("facility_id"), F.lit(self._facility_shards))
-        elif table.partition is Partition.EXTRACTED_DATE:
-            value = utc_date("extracted_at")
-        else:
-            raise ValueError(f"rows of {table.name} need the column {table.partition.column}")
-        return rows.withColumn(table.partition.column, value)
+        derivations = {
+            Partition.FACILITY_SHARD: lambda: F.pmod(F.hash("facility_id"), F.lit(self._facility_shards)),
+            Partition.EXTRACTED_DATE: lambda: utc_date("extracted_at"),
+            Partition.EXTRACTED_MONTH: lambda: month_start(utc_date("extracted_at")),
+        }
+        return rows.withColumn(table.partition.column, derivations[table.partition]())
+
+    def repack(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered over many folders. Its rows stay the same."""
+        self.replace(table, self.read_stored(table))
+
+    def byte_size(self, table: Table) -> int:
+        """The size of the table's current files."""
+        version = self.version(table)
+        paths = [f"{self._home(table).path}/{folder}" for folder in version.folders] + version.attached
+        return sum(Folder(self.spark, path).byte_size() for path in paths)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to expire while no writer runs."""
@@ -160,6 +179,12 @@ class Warehouse:
         return [f"{write}/{name}" for name in names if name.startswith(f"{table.partition.column}=")]
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """The table's stored columns without any row, in a form that Catalyst optimises away."""
+    nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.stored_fields.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def in_partitions(table: Table, partitions: Partitions) -> Column:
     """A filter on the partition column that prunes all but these partitions."""
     names = ", ".join(f"'{value or _NULL_PARTITION}'" for value in partitions) or "NULL"

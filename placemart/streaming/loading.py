@@ -29,7 +29,8 @@ def land_arriving_files(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         named = land_files(warehouse, arrived, bucket_uri)
-        append_raw(warehouse, as_raw_rows(named, bucket_uri, source_system, F.current_timestamp()), "source_file", batch)
+        rows = as_raw_rows(named, bucket_uri, source_system, F.current_timestamp())
+        append_raw(warehouse, rows, "source_file", batch)
 
     return start_stream(warehouse, name, files, apply, every)
 
@@ -78,4 +79,5 @@ def _with_described_manifests(warehouse: Warehouse, halves: DataFrame, plans: Da
 
 def _without_partner(halves: DataFrame, present: DataFrame) -> DataFrame:
     partner = F.when(is_manifest(), payload_uri_of("object_uri")).otherwise(manifest_uri_of("object_uri"))
-    return halves.withColumn("partner", partner).join(present.selectExpr("object_uri AS partner"), "partner", "left_anti")
+    partners = present.selectExpr("object_uri AS partner")
+    return halves.withColumn("partner", partner).join(partners, "partner", "left_anti")

@@ -29,4 +29,6 @@ def maintain_ranks(
 ) -> StreamingQuery:
     """Merge each batch of search responses into the rank fact, removing reviews that drop beyond the limit."""
     require_positive(rank_limit=rank_limit)
-    return start_stream(warehouse, FACT_RANKS.name, raw, lambda rows, _: merge_ranks(warehouse, rows, rank_limit), every)
+    return start_stream(
+        warehouse, FACT_RANKS.name, raw, lambda rows, _: merge_ranks(warehouse, rows, rank_limit), every
+    )

@@ -73,7 +73,9 @@ def alert_on_low_ratings(
     """
     require_positive(threshold=threshold)
     sightings = parse_reviews(raw).where(F.col("rating").isin(*LOW_RATINGS) & F.col("review_date").isNotNull())
-    bad = sightings.withColumns({"review_month": month_start(F.col("review_date")), "first_seen_at": F.col("extracted_at")})
+    bad = sightings.withColumns(
+        {"review_month": month_start(F.col("review_date")), "first_seen_at": F.col("extracted_at")}
+    )
 
     def apply(arrived: DataFrame, _: Batch) -> None:
         months = upsert(warehouse, BAD_REVIEWS, _first_sightings(arrived), _first_sightings)
@@ -93,6 +95,8 @@ def _alerts(bad_reviews: DataFrame, threshold: int) -> DataFrame:
     """Both the count and the first few rows of a group are cut down before they are shuffled."""
     group = list(LOW_RATING_ALERTS.key)
     counts = bad_reviews.groupBy(*group).agg(F.count("*").alias("bad_review_count"))
-    numbered = bad_reviews.withColumn("number", F.row_number().over(Window.partitionBy(*group).orderBy("first_seen_at")))
+    numbered = bad_reviews.withColumn(
+        "number", F.row_number().over(Window.partitionBy(*group).orderBy("first_seen_at"))
+    )
     reached = numbered.where(F.col("number") == threshold).select(*group, F.col("first_seen_at").alias("reached_at"))
     return counts.join(reached, group)

@@ -59,9 +59,7 @@ EXTRACT_FILES = Table(
     "extract_files",
     "source_file string, source_run_id string, dataset_kind string, extracted_at timestamp, file_bytes binary",
 )
-BUCKET_OBJECTS = Table(
-    "bucket_objects", "object_uri string, object_bytes binary, written_at timestamp", cluster_by=("object_uri",)
-)
+BUCKET_OBJECTS = Table("bucket_objects", "object_uri string, object_bytes binary, written_at timestamp")
 REPLAY_REQUESTS = Table(
     "replay_requests", "replay_id bigint, raw_uri string, manifest_uri string, requested_at timestamp"
 )
@@ -84,6 +82,10 @@ JOB_REQUESTS = Table(
 )
 RELEASE_EVIDENCE = Table("release_evidence", "evidence_id bigint, evidence_json string, submitted_at timestamp")
 
+# Landed files and their manifests. They are rows, because a billion tiny files cost more to list than to read.
+
+LANDED_OBJECTS = Table("landed_objects", BUCKET_OBJECTS.schema, Partition.EXTRACTED_MONTH, cluster_by=("object_uri",))
+
 # Raw layer: one row per load of one landed object, in the table of its dataset kind. Its origin is the
 # file or manifest that it was loaded from.
 

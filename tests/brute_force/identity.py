@@ -17,7 +17,9 @@ def groups_of(linked_sets) -> dict[str, set[str]]:
 def identities(raw):
     records = (texts(item, f"{marts.IDS} url google_map_url maps_url") for item, _ in marts.objects(raw, "facilities"))
     groups = groups_of(set(aliases) - {""} for aliases in records)
-    return [{"alias_id": alias, "canonical_id": min(group), "group_size": len(group)} for alias, group in groups.items()]
+    return [
+        {"alias_id": alias, "canonical_id": min(group), "group_size": len(group)} for alias, group in groups.items()
+    ]
 
 
 def unified(raw_reviews, raw_facilities):
@@ -39,7 +41,10 @@ def edit_distance(left: str, right: str) -> int:
 
 def _folded(row):
     narrow = {code: code - 0xFEE0 for code in range(0xFF01, 0xFF5F)}
-    return [regex.sub(r"\p{White_Space}", "", (row[name] or "").translate(narrow)).lower() for name in ("facility_name", "address")]
+    return [
+        regex.sub(r"\p{White_Space}", "", (row[name] or "").translate(narrow)).lower()
+        for name in ("facility_name", "address")
+    ]
 
 
 def matches(legacy, facilities):

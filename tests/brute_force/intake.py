@@ -15,7 +15,9 @@ def lists(files):
     opened = {}
     for file in files:
         header, *records = list(csv.reader(io.StringIO(no_bom(file["csv_text"]), newline=""))) or [[]]
-        opened[file["csv_path"]] = header, [(cells + [""] * len(header))[: len(header)] for cells in records if cells and header]
+        opened[file["csv_path"]] = header, [
+            (cells + [""] * len(header))[: len(header)] for cells in records if cells and header
+        ]
     return opened
 
 
@@ -35,7 +37,11 @@ def _range(run):
 
 def _pick(record, candidates):
     columns = list(zip(record["header"], record["cells"]))
-    tried = [[cell for name, cell in columns if fold(name) == fold(wanted)][-1:] for wanted in candidates for fold in (str, str.lower)]
+    tried = [
+        [cell for name, cell in columns if fold(name) == fold(wanted)][-1:]
+        for wanted in candidates
+        for fold in (str, str.lower)
+    ]
     return strip(filled(sum(tried, [])) or "") or None
 
 
@@ -80,7 +86,10 @@ def checked_runs(runs, files):
         workflow, key = run["workflow_type"], (run["run_id"],)
         header, rows = opened.get(run["csv_path"], ([], []))
         lowered = [name.lower() for name in header]
-        needed = {"facility": names.ADDRESS_NAMES, "reviews": names.URL_NAMES + names.FID_NAMES}.get(workflow, names.URL_NAMES)
+        needed = {
+            "facility": names.ADDRESS_NAMES,
+            "reviews": names.URL_NAMES + names.FID_NAMES,
+        }.get(workflow, names.URL_NAMES)
         present = [name for name in needed if name.lower() in lowered]
         skip = "web" if run["skip_column"] is None else run["skip_column"].lower()
         status = verdict(
@@ -94,6 +103,11 @@ def checked_runs(runs, files):
             empty_range=not in_range[key],
             no_items=not sent[key],
         )
-        figures = {"total_rows": len(rows), "selected_rows": len(in_range[key]), "item_count": len(sent[key]), "present_columns": present}
+        figures = {
+            "total_rows": len(rows),
+            "selected_rows": len(in_range[key]),
+            "item_count": len(sent[key]),
+            "present_columns": present,
+        }
         if workflow != "serp_relevance":
             yield {"run_id": run["run_id"], "status": status} | (figures if status == "ok" else {})

@@ -65,7 +65,9 @@ def facility_sightings(raw):
 def rank_sightings(raw):
     for item, row in objects(raw, "serp_relevance"):
         request = at(row["document"], "request")
-        if facility := filled(texts(item, IDS) + texts(request, "facility_id") + texts(item, "url") + texts(request, "url")):
+        if facility := filled(
+            texts(item, IDS) + texts(request, "facility_id") + texts(item, "url") + texts(request, "url")
+        ):
             yield _review_basics(item, row) | {
                 "facility_id": facility,
                 "rank_position": row["element_no"],
@@ -95,5 +97,8 @@ def facilities(raw):
 
 
 def ranks(raw, limit=float("inf")):
-    winners = (max(copies, key=recency) for copies in grouped(rank_sightings(raw), "facility_id review_id rank_source").values())
+    winners = (
+        max(copies, key=recency)
+        for copies in grouped(rank_sightings(raw), "facility_id review_id rank_source").values()
+    )
     return [row for row in winners if row["rank_position"] <= limit]

@@ -31,7 +31,8 @@ def landed_files(files):
         if file["status"] == "ok":
             time, digest, kind = file["extracted_at"], sha256(file["file_bytes"]), extension(file["source_file"])
             run = re.sub(r"[^\w.]", "-", file["source_run_id"]).strip("-_.")[:120]
-            name = f"raw/{file['dataset_kind']}/{time:%Y/%m/%d}/source_run_id={run}/{time:%Y%m%dT%H%M%SZ}_{digest[:12]}{kind}"
+            folder = f"raw/{file['dataset_kind']}/{time:%Y/%m/%d}/source_run_id={run}"
+            name = f"{folder}/{time:%Y%m%dT%H%M%SZ}_{digest[:12]}{kind}"
             yield file | {
                 "object_name": name,
                 "content_type": "text/csv" if kind == ".csv" else "application/json",
@@ -53,12 +54,16 @@ def _instant(text):
 
 def _plan(content, uri=None):
     manifest = loads(utf8(content))
-    kind, bucket, name = (strip(first(texts(manifest, path)) or "") for path in ("dataset_kind", "bucket", "object_name"))
+    kind, bucket, name = (
+        strip(first(texts(manifest, path)) or "") for path in ("dataset_kind", "bucket", "object_name")
+    )
     row = {
         "target_table": TABLE_OF.get(kind),
         "dataset_kind": kind,
         "source_run_id": first(texts(manifest, "source_run_id")),
-        "raw_object_uri": filled([uri, *texts(manifest, "gcs_uri raw_object_uri"), bucket and name and f"gs://{bucket}/{name}"]),
+        "raw_object_uri": filled(
+            [uri, *texts(manifest, "gcs_uri raw_object_uri"), bucket and name and f"gs://{bucket}/{name}"]
+        ),
         "payload_sha256": first(texts(manifest, "sha256")) or "",
         "extracted_at": first(map(_instant, texts(manifest, "extracted_at"))),
         "source_system": "scrape_api",
@@ -73,7 +78,11 @@ def _plan(content, uri=None):
 
 
 def load_plans(objects):
-    return [{"manifest_uri": row["object_uri"], **_plan(row["object_bytes"])} for row in objects if row["object_uri"].endswith(SIDECAR)]
+    return [
+        {"manifest_uri": row["object_uri"], **_plan(row["object_bytes"])}
+        for row in objects
+        if row["object_uri"].endswith(SIDECAR)
+    ]
 
 
 def loaded_rows(objects, loaded_at=None):
@@ -91,7 +100,9 @@ def replays(requests, objects):
         sidecar = request["manifest_uri"] or request["raw_uri"] + SIDECAR
         parts = [re.fullmatch(r"(?s)(gs://[^/]+/)(.+)", uri) for uri in (request["raw_uri"], sidecar)]
         payload, manifest = (found and store.get(found[1] + unquote(found[2])) for found in parts)
-        status = verdict(bad_uri=None in parts, not_found=None in (payload, manifest), bad_payload=utf8(payload or b"") is None)
+        status = verdict(
+            bad_uri=None in parts, not_found=None in (payload, manifest), bad_payload=utf8(payload or b"") is None
+        )
         outcome = _plan(manifest, request["raw_uri"]) if status == "ok" else {"status": status}
         if outcome["status"] == "ok":
             outcome |= {"raw_payload": utf8(payload), "loaded_at": request["requested_at"]}
@@ -100,7 +111,11 @@ def replays(requests, objects):
 
 def verified(objects):
     payloads = {row["object_uri"]: row["object_bytes"] for row in objects if not row["object_uri"].endswith(SIDECAR)}
-    manifests = {row["object_uri"].removesuffix(SIDECAR): row["object_bytes"] for row in objects if row["object_uri"] not in payloads}
+    manifests = {
+        row["object_uri"].removesuffix(SIDECAR): row["object_bytes"]
+        for row in objects
+        if row["object_uri"] not in payloads
+    }
     for uri in payloads | manifests:
         size, digest = (len(payloads[uri]), sha256(payloads[uri])) if uri in payloads else (None, None)
         manifest = loads(utf8(manifests.get(uri, b"")))

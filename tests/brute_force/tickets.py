@@ -49,11 +49,17 @@ def _count_statuses(ticket):
     for name, value in _set_params(ticket, "counts").items():
         whole = re.fullmatch("[+-]?[0-9]+", strip(str(value)))
         number = int(whole[0]) if whole else 0
-        yield name, verdict(not_integer=not whole, not_positive=number < 1, too_large=name == "max_parallel_jobs" and number > 3)
+        yield name, verdict(
+            not_integer=not whole, not_positive=number < 1, too_large=name == "max_parallel_jobs" and number > 3
+        )
 
 
 def path_checks(tickets):
-    return [ticket | {"parameter": name, "status": status} for ticket in parsed(tickets) for name, status in _path_statuses(ticket)]
+    return [
+        ticket | {"parameter": name, "status": status}
+        for ticket in parsed(tickets)
+        for name, status in _path_statuses(ticket)
+    ]
 
 
 def validated(tickets):
@@ -84,7 +90,9 @@ def _evidence_findings(record):
         return isinstance(at(record, path), str) and re.fullmatch(pattern, at(record, path), re.S)
 
     digits, store, home = r"\s*\d+\s*", "gs://.*", r"https://code\.example/team/reviews.*"
-    holds = {name: name in record for name in ("preflight", "issueops", "extract", "load_transform", "compatibility_audit")}
+    holds = {
+        name: name in record for name in ("preflight", "issueops", "extract", "load_transform", "compatibility_audit")
+    }
     holds |= {f"{name}.run_id": fits(f"{name}.run_id", digits) for name in holds if name != "issueops"}
     patterns = {
         "extract.raw_payload_gcs_uri": store,
@@ -101,10 +109,15 @@ def _evidence_findings(record):
         holds[f"exports.{mart}"] = mart in record["exports"]
         if mart in record["exports"]:
             patterns |= {f"exports.{mart}.run_id": digits, f"exports.{mart}.gcs_uri": store}
-    transform, commands, exceptions = "load_transform.transform_run_id", at(record, "issueops.commands"), record.get("exceptions")
+    transform, commands, exceptions = "load_transform.transform_run_id", at(
+        record, "issueops.commands"
+    ), record.get("exceptions")
     doubts = {"exceptions": isinstance(exceptions, list) and exceptions, transform: not fits(transform, r".*\S.*")}
     holds |= {path: fits(path, pattern) for path, pattern in patterns.items()}
-    holds |= {path: at(record, path) is True for path in ("compatibility_audit.run_transform", "compatibility_audit.fail_on_diff")}
+    holds |= {
+        path: at(record, path) is True
+        for path in ("compatibility_audit.run_transform", "compatibility_audit.fail_on_diff")
+    }
     holds["issueops.commands"] = isinstance(commands, list) and all(name in commands for name in COMMANDS)
     holds["exceptions"] = isinstance(exceptions, list | None)
     holds[transform] = doubts[transform] or fits(transform, digits)

@@ -44,7 +44,11 @@ def at(value, path: str):
 def texts(value, paths: str) -> list[str]:
     """The scalar members at these space-separated paths, as text."""
     found = (at(value, path) for path in paths.split())
-    return [member if isinstance(member, str) else compact(member) for member in found if isinstance(member, str | Number | bool)]
+    return [
+        member if isinstance(member, str) else compact(member)
+        for member in found
+        if isinstance(member, str | Number | bool)
+    ]
 
 
 def first(values):

@@ -28,7 +28,20 @@ BROKEN_JSON = [
     "review_id,facility_id\ng,odd\n",
 ]
 LISTLESS_JSON = ["null", "7", '"[]"', "{}", "[]", '{"data":[]}', f'{{"data":{GOOD}}}', '{"data":"[{}]"}']
-RATINGS = ["4", '"4"', '" 4 "', '"+04"', "-0", "4.0", "4e0", '"4/5"', "true", '{"v":4}', '"\\t4"', "9223372036854775808"]
+RATINGS = [
+    "4",
+    '"4"',
+    '" 4 "',
+    '"+04"',
+    "-0",
+    "4.0",
+    "4e0",
+    '"4/5"',
+    "true",
+    '{"v":4}',
+    '"\\t4"',
+    "9223372036854775808",
+]
 DATES = ["2026-4-3", "2026-02-30", "2026-04", "2026-04-03T10:00:00", " 2026-04-03", "0000-01-01", "1500-01-01"]
 TEXTS = ["", " ", "{x}", "[1]", "~", "~4.5", 'a "{ b\r\n\\ c ', "😀 \x1f \x7f é", "#hash", "\\N", "null", "\r", '""']
 IDLESS = {"fid": "odd", "text": "寿司 😀 \x1b / \\uD83D", "{k": [None, {"~": "~"}], "score": 0.5}
@@ -43,7 +56,9 @@ REVIEW_PAYLOADS = [
     '[{"id":"nested","input":{"fid":{"x":1},"url":"http://in"},"url":"http://out","text":{"a":1},"comment":"c"}]',
     '[{"ID":"upper","input":[{"fid":"x"}],"fid":"odd","Text":"t"},{"id":"homeless","input":null}]',
     '[{"id":"escaped","fid":"odd","text":"' + "\\u" + '007b}"}, "' + "\\u" + '007B}"]',
-    "[" + ",".join(f'{{"id":"r{n}","fid":"odd","rating":{text},"review_rating":2}}' for n, text in enumerate(RATINGS)) + "]",
+    "[" + ",".join(
+        f'{{"id":"r{n}","fid":"odd","rating":{text},"review_rating":2}}' for n, text in enumerate(RATINGS)
+    ) + "]",
     [{"id": f"d{n}", "fid": "odd", "review_date": text} for n, text in enumerate(DATES)],
     [{"id": f"s{n}", "fid": "odd", "timestamp": text, "date": "2026-04-09 x"} for n, text in enumerate(DATES)],
     [{"id": text or "empty", "fid": "odd", "text": text, "review": "other"} for text in TEXTS],
@@ -82,7 +97,10 @@ SEARCH_PAYLOADS = [
 
 FILES = [
     *((f"broken{n}.json", "1", text.encode()) for n, text in enumerate(BROKEN_JSON)),
-    *((f"list{n}.csv", "1", text.encode()) for n, text in enumerate(["", BOM, "\na", f' ,"{WIDE_SPACE}\n"\na', '"""', ',a'])),
+    *(
+        (f"list{n}.csv", "1", text.encode())
+        for n, text in enumerate(["", BOM, "\na", f' ,"{WIDE_SPACE}\n"\na', '"""', ',a'])
+    ),
     ("scalar.JSON", "走 行/²😀_", f"{BOM} 1 ".encode()),
     ("long.json", "--" + "x" * 119 + "--y", f"[{GOOD}]".encode()),
     ("copy/a.json", "a b", b'[{"id":"landed","fid":"odd"}]'),
@@ -103,7 +121,9 @@ def manifest(name: str, **changes) -> bytes:
 TIMES = ["2026-04-03T09:15:00.25+09:00", "2026-04-03 09:15", "20260403T091500Z", "2026-04-03", "2026-02-30T00:00:00", 5]
 MANIFESTS = {
     "a b+é%.json": BOM.encode() + manifest("a b+é%.json", byte_size=24, sha256="ABC"),
-    "located.json": manifest("", gcs_uri="", bucket=" odd ", object_name=f"{WIDE_SPACE}n", dataset_kind=" facilities\n"),
+    "located.json": manifest(
+        "", gcs_uri="", bucket=" odd ", object_name=f"{WIDE_SPACE}n", dataset_kind=" facilities\n"
+    ),
     "foreign.json": manifest("", gcs_uri="s3://odd/x", raw_object_uri="gs://odd/x", byte_size=24.0),
     "nowhere.json": manifest("", gcs_uri=None, bucket="odd", source_run_id=1.5),
     "kind.json": manifest("kind.json", dataset_kind="Reviews", byte_size="24"),
@@ -116,7 +136,10 @@ MANIFESTS = {
 OBJECTS = {
     **{name: f"[{GOOD}]".encode() for name in MANIFESTS},
     **{f"{name}.manifest.json": content for name, content in MANIFESTS.items()},
-    **{f"{name}.manifest.json": manifest(name) for name in ("empty.json", "binary.json", "gone.json", "kind.json.manifest.json")},
+    **{
+        f"{name}.manifest.json": manifest(name)
+        for name in ("empty.json", "binary.json", "gone.json", "kind.json.manifest.json")
+    },
     "empty.json": b"",
     "binary.json": b"\xff",
     "alone.json": b"[]",
@@ -132,7 +155,8 @@ REPLAYS = [
 ]
 
 LISTS = {
-    "quotes.csv": f'{BOM}id,web,note\r\n1,"http://a,b","x\r\ny"\r\n\r\n2,"say ""hi"""tail"s,\\\r \r""\n,,\n3,a"b,c,d\n4,"open\n5,x',
+    "quotes.csv": f'{BOM}id,web,note\r\n1,"http://a,b","x\r\ny"\r\n\r\n2,"say ""hi"""tail"s,\\\r'
+    + ' \r""\n,,\n3,a"b,c,d\n4,"open\n5,x',
     "cases.CSV": f"WEB,web,Web,GoogleMap,ID\nA,B,C,,1\nA,,C,,2\nA,,,,3\nA,B,C,{WIDE_SPACE},4\nA, B ,C,, \n",
     "fids.csv": "name,code,other\nx, 0XAB:0xcd ,0x1:0x2\ny,0x:0x1,\n",
     "late_fid.csv": "name\n" + "x\n" * 20 + "0x1:0x2\n",
@@ -166,7 +190,15 @@ RUNS = [
     ),
 ]
 
-PATHS = ["results/a.csv", f"{WIDE_SPACE}.\\settings//b.CSV", "/results/a.csv", "results/../a.csv", "other/a*.txt", "./", " "]
+PATHS = [
+    "results/a.csv",
+    f"{WIDE_SPACE}.\\settings//b.CSV",
+    "/results/a.csv",
+    "results/../a.csv",
+    "other/a*.txt",
+    "./",
+    " ",
+]
 PATHS += ["results/.csv", "results/a.", "results/a.b.c*", "results/v1.2/a/", "results", "", None, 5, ["results/a.csv"]]
 COUNTS = [1, "+3", f" 4{WIDE_SPACE}", 0, "-2", 3.0, True, "3.0", "1_0", " ", 10**30, "", [], {}]
 BODIES = [
@@ -175,12 +207,16 @@ BODIES = [
     "/run-reviews then /run-facility",
     '/run-reviews ```json {"open": 1}',
     *(f"/run-reviews-sequential ```JSON{block}``` ```json {{}}```" for block in ("", "[]", "{} x", "{'a':1}", "NaN")),
-    f'/run-reviews\r\n```json{WIDE_SPACE}{{"workers":0,"é":{{"b":1,"a":[{{"d":1,"c":"~"}}]}},"workers":2,"😀":1,"ｚ":1}}\r\n```',
+    f'/run-reviews\r\n```json{WIDE_SPACE}{{"workers":0,"é":{{"b":1,"a":[{{"d":1,"c":"~"}}]}},'
+    + '"workers":2,"😀":1,"ｚ":1}\r\n```',
     *(
         f"{command}\n```json\n{json.dumps(params)}\n```"
         for command in ("/run-facility", "/run-reviews", "/run-reviews-relevance")
         for params in (
-            *({"output_file": path, "custom_settings": {"review_file": path, "address_csv_path": path}} for path in PATHS),
+            *(
+                {"output_file": path, "custom_settings": {"review_file": path, "address_csv_path": path}}
+                for path in PATHS
+            ),
             *({"workers": count, "max_parallel_jobs": count, "custom_settings": count} for count in COUNTS),
         )
     ),
@@ -192,7 +228,8 @@ EVIDENCE = [
     '{"preflight":null,"exports":[],"exceptions":{},"extract":"text","issueops":{"commands":"/run-reviews"}}',
     '{"exports":"{}","exceptions":"[]","load_transform":{"transform_run_id":"x","raw_load_job_id":" ","run_id":5}}',
     '{"exports":{"fact_reviews":null,"dim_facilities":{"run_id":" 7\\n","gcs_uri":"gs://"}},"exceptions":[ ]}',
-    '{"compatibility_audit":{"run_transform":"true","fail_on_diff":true},"exceptions":[null],"issueops":{"commands":[1]}}',
+    '{"compatibility_audit":{"run_transform":"true","fail_on_diff":true}}',
+    '{"exceptions":[null],"issueops":{"commands":[1]}}',
     '{"preflight":{"summary_url":"https://code.example/team/reviews/actions/runs/1/"},"extract":{},"extract":[]}',
 ]
 
@@ -207,7 +244,13 @@ ODD_ROWS = {
     "raw_facilities": _raw_rows(FACILITY_PAYLOADS, "facilities"),
     "raw_serp_responses": _raw_rows(SEARCH_PAYLOADS, "serp_relevance"),
     "extract_files": [
-        {"source_file": path, "source_run_id": run, "dataset_kind": "reviews", "extracted_at": day(1), "file_bytes": content}
+        {
+            "source_file": path,
+            "source_run_id": run,
+            "dataset_kind": "reviews",
+            "extracted_at": day(1),
+            "file_bytes": content,
+        }
         for path, run, content in FILES
     ],
     "bucket_objects": [
@@ -226,7 +269,9 @@ ODD_ROWS = {
         for name in ("cafe odd", f"CAFE{WIDE_SPACE}Ｏd", " ", None)
         for address in ("1-2-3main", "1-2-3 Ma😀n!", "9-9-9 Main", None)
     ],
-    "job_requests": [{"request_id": -n, "request_body": body, "created_at": day(0)} for n, body in enumerate(BODIES, 1)],
+    "job_requests": [
+        {"request_id": -n, "request_body": body, "created_at": day(0)} for n, body in enumerate(BODIES, 1)
+    ],
     "release_evidence": [
         {"evidence_id": -n, "evidence_json": text, "submitted_at": day(0)} for n, text in enumerate(EVIDENCE, 1)
     ],

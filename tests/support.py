@@ -55,7 +55,9 @@ def ranking_row(review_ids: Iterable[str], fetched: float, facility="f", loaded=
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

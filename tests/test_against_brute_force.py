@@ -28,14 +28,22 @@ def reviews_after_replay(tables):
     added = [row for row in store.replays(tables["replay_requests"], tables["bucket_objects"]) if row["status"] == "ok"]
     before = {(row["facility_id"], row["review_id"]): row for row in marts.reviews(tables["raw_reviews"])}
     for row in marts.reviews(tables["raw_reviews"] + added):
-        old, content = before.get((row["facility_id"], row["review_id"]), {}), "rating review_text review_date extracted_at"
-        changed, reloaded = values.only(old, content) != values.only(row, content), old.get("loaded_at") != row["loaded_at"]
+        old, content = before.get(
+            (row["facility_id"], row["review_id"]), {}
+        ), "rating review_text review_date extracted_at"
+        changed, reloaded = values.only(
+            old, content
+        ) != values.only(row, content), old.get("loaded_at") != row["loaded_at"]
         yield row | {"effect": values.verdict(new=not old, changed=changed, reloaded=reloaded, same=True)}
 
 
 def unloaded(tables):
     loaded = {(name, row["raw_object_uri"]) for name in store.TABLE_OF.values() for row in tables[name]}
-    return [row for row in store.loaded_rows(tables["bucket_objects"]) if (row["target_table"], row["raw_object_uri"]) not in loaded]
+    return [
+        row
+        for row in store.loaded_rows(tables["bucket_objects"])
+        if (row["target_table"], row["raw_object_uri"]) not in loaded
+    ]
 
 
 def items_of(*types):
@@ -106,7 +114,9 @@ def test_envelopes_hold_the_fetched_response(spark, dirty):
     for row in dirty["raw_serp_responses"]:
         text = values.no_bom(row["raw_payload"])
         request, response = values.at(values.loads(text), "request"), values.at(values.loads(text, False), "response")
-        url, facility = values.filled(values.texts(request, "url")), values.filled(values.texts(request, "facility_id url"))
+        url, facility = values.filled(values.texts(request, "url")), values.filled(
+            values.texts(request, "facility_id url")
+        )
         if row["dataset_kind"] == "serp_relevance" and url and response is not None:
             envelope = {"request": {"url": url, "zone": "serp_api2", "facility_id": facility}, "response": response}
             origin = values.only(row, "raw_object_uri extracted_at")

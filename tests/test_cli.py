@@ -18,7 +18,11 @@ def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, t
     assert run("ingest {0}/in --run-id 1 --kind reviews --bucket gs://b --extracted-at 2026-04-01T00:00") == 0
 
     warehouse = Warehouse(spark, str(tmp_path))
-    request = {"replay_id": 1, "raw_uri": warehouse.read(RAW_REVIEWS).first().raw_object_uri, "requested_at": "2026-05-01T00:00:00Z"}
+    request = {
+        "replay_id": 1,
+        "raw_uri": warehouse.read(RAW_REVIEWS).first().raw_object_uri,
+        "requested_at": "2026-05-01T00:00:00Z",
+    }
     write_files(tmp_path, {"requests.json": json.dumps(request).encode()})
     assert run("replay {0}/requests.json --report {0}/replayed") == 0
     assert warehouse.read(RAW_REVIEWS).count() == 2
@@ -26,7 +30,9 @@ def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, t
     assert warehouse.read(RAW_REVIEWS).count() == 1
 
     assert run("targets {0}/targets --as-of 2026-04-02") == 0
-    assert json_lines(current_output(spark, f"{tmp_path}/targets")) == [{"index": 1, "facility_id": "http://shop", "url": "http://shop"}]
+    assert json_lines(current_output(spark, f"{tmp_path}/targets")) == [
+        {"index": 1, "facility_id": "http://shop", "url": "http://shop"}
+    ]
     assert run("export fact_reviews {0}/out.csv") == 0
     audit = "audit fact_reviews %s --keys review_id --report {0}/audit --fail-on-diff"
     assert run(audit % current_output(spark, f"{tmp_path}/out.csv")) == 0

@@ -5,8 +5,6 @@ import json
 import time
 from collections import Counter
 
-import pytest
-
 from placemart.fetching.calls import FETCH_LOG, Pace
 from placemart.fetching.searches import fetch_searches
 from placemart.fetching.service import HttpScrapeService
@@ -79,13 +77,17 @@ def test_a_second_run_pays_only_for_failed_snapshots(spark, warehouse, tmp_path)
 
 def test_searches_keep_to_their_pace_and_resume(spark, warehouse, tmp_path):
     urls, bill = ["page", "refused", *(f"u{n}" for n in range(8))], tmp_path / "bill"
-    targets = frame(spark, "index bigint, facility_id string, url string", [(n, f"f{n}", url) for n, url in enumerate(urls)])
+    targets = frame(
+        spark, "index bigint, facility_id string, url string", [(n, f"f{n}", url) for n, url in enumerate(urls)]
+    )
 
     def run(troubled):
         pace = Pace(max_parallel=2, calls_per_wave=5)
         return fetch_searches(warehouse, targets, scripted_service(bill, troubled), "run 1", BUCKET, pace=pace)
 
-    assert tuples_of(run(troubled=True).where("status != 'landed'"), "url", "error") == [("refused", "ConnectionError: refused")]
+    assert tuples_of(run(troubled=True).where("status != 'landed'"), "url", "error") == [
+        ("refused", "ConnectionError: refused")
+    ]
     assert tuples_of(run(troubled=False), "status") == [("landed",)] * 10
     with stop_before_writing(warehouse, FETCH_LOG):
         run(troubled=False)

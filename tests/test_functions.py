@@ -48,7 +48,9 @@ def evaluate(spark, function, inputs, data_type="string"):
 def spaced_and_escaped(value) -> str:
     """The same JSON value with white space everywhere and every character of its strings escaped."""
     if isinstance(value, dict):
-        return "{\n" + " ,".join(f"{spaced_and_escaped(name)}\t: {spaced_and_escaped(item)}" for name, item in value.items()) + " }"
+        return "{\n" + " ,".join(
+            f"{spaced_and_escaped(name)}\t: {spaced_and_escaped(item)}" for name, item in value.items()
+        ) + " }"
     if isinstance(value, list):
         return "[ " + ",\r\n".join(map(spaced_and_escaped, value)) + " ]"
     if isinstance(value, str):
@@ -61,7 +63,9 @@ def spaced_and_escaped(value) -> str:
 def test_canonical_text_and_members_survive_any_spelling(spark, objects):
     def read(document):
         element = json_text.read_paths(json_text.shield(document), arrays=["data"])["data"][0]
-        return F.struct(json_text.canonical(element).alias("text"), json_text.read_paths(element, ["a", "b.a"]).alias("m"))
+        return F.struct(
+            json_text.canonical(element).alias("text"), json_text.read_paths(element, ["a", "b.a"]).alias("m")
+        )
 
     documents = [f'{{"data":[{spell(item)}]}}' for item in objects for spell in (values.compact, spaced_and_escaped)]
     rows = frame(spark, "value string", [(document,) for document in documents]).select(read(F.col("value")).alias("r"))
@@ -71,7 +75,11 @@ def test_canonical_text_and_members_survive_any_spelling(spark, objects):
 
 
 @in_batches
-@given(batches_of(st.lists(st.sampled_from([*"{}[],: '", '"end"', "true", "1", "-", "NaN", "{}", "[]"]), max_size=5).map("".join)))
+@given(
+    batches_of(
+        st.lists(st.sampled_from([*"{}[],: '", '"end"', "true", "1", "-", "NaN", "{}", "[]"]), max_size=5).map("".join)
+    )
+)
 def test_is_json_accepts_exactly_one_strict_value(spark, texts):
     assert evaluate(spark, json_text.is_json, texts) == [values.loads(one) is not values.UNREADABLE for one in texts]
 
@@ -87,13 +95,17 @@ def test_tagging_tells_strings_from_what_they_resemble(spark):
 
 
 def test_long_texts_do_not_exhaust_the_regex_stack(spark):
-    element = json.dumps({"text": '"\n😀' * 50_000, "list": [1, "a"] * 50_000, "n": 0.5}, ensure_ascii=False, separators=(",", ":"))
+    element = json.dumps(
+        {"text": '"\n😀' * 50_000, "list": [1, "a"] * 50_000, "n": 0.5}, ensure_ascii=False, separators=(",", ":")
+    )
 
     def restore(document):
         return json_text.canonical(json_text.read_paths(json_text.shield(document), ["a"])["a"])
 
     assert evaluate(spark, restore, [f'{{"a":{element}}}']) == [element]
-    assert evaluate(spark, lambda value: F.size(csv_text.csv_header(value)), ['"' + 'a""' * 50_000 + '"' + "," * 50_000]) == [50_001]
+    assert evaluate(
+        spark, lambda value: F.size(csv_text.csv_header(value)), ['"' + 'a""' * 50_000 + '"' + "," * 50_000]
+    ) == [50_001]
 
 
 @in_batches
@@ -104,7 +116,11 @@ def test_csv_records_and_cells_follow_the_csv_module(spark, texts):
 
 
 @in_batches
-@given(batches_of(st.lists(st.sampled_from([*"%+ *~_./é😀g", "%20", "%2b", "%7E", "%C3%A9", "%2"]), max_size=6).map("".join)))
+@given(
+    batches_of(
+        st.lists(st.sampled_from([*"%+ *~_./é😀g", "%20", "%2b", "%7E", "%C3%A9", "%2"]), max_size=6).map("".join)
+    )
+)
 def test_url_coding_follows_urllib(spark, texts):
     found = evaluate(spark, lambda value: F.array(paths.percent_decode(value), paths.form_encode(value)), texts)
     assert found == [[unquote(one), quote_plus(one)] for one in texts]

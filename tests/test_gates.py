@@ -70,7 +70,9 @@ def test_a_null_key_is_missing_but_not_distinct_and_equal_sides_pass(spark, tmp_
 
 
 def test_the_request_table_has_a_line_for_good_and_broken_tickets(spark, tmp_path):
-    requests = frame(spark, JOB_REQUESTS.schema, [(1, '/run-reviews ```json {"workers": "2"}```'), (2, "/run-reviews ```json {```")])
+    requests = frame(
+        spark, JOB_REQUESTS.schema, [(1, '/run-reviews ```json {"workers": "2"}```'), (2, "/run-reviews ```json {```")]
+    )
     gates.check_tickets(requests, str(tmp_path))
     lines = {line["request_id"]: line for line in json_lines(current_output(spark, str(tmp_path)))}
     assert (lines[1]["command"], lines[1]["params"], lines[1]["valid"]) == ("/run-reviews", '{"workers": "2"}', True)
@@ -92,7 +94,9 @@ def test_release_warnings_fail_only_on_request(spark, medium, tmp_path):
 def test_items_from_a_folder_are_written_in_file_order_without_nulls(spark, tmp_path):
     lists = {"urls.csv": "web\n" + "".join(f"http://{n}\n" for n in range(200)), "fids.csv": "施設ID,施設FID\n7,0xa:0xb\n"}
     folder = write_files(tmp_path / "lists", {name: text.encode() for name, text in lists.items()})
-    runs = frame(spark, INTAKE_RUNS.schema, [(n, f"file:{folder}/{name}", "reviews", "") for n, name in enumerate(lists)])
+    runs = frame(
+        spark, INTAKE_RUNS.schema, [(n, f"file:{folder}/{name}", "reviews", "") for n, name in enumerate(lists)]
+    )
     intake.write_items(request_items.review_items(runs, read_intake_folder(spark, folder)), "row_no", str(tmp_path))
     *by_url, by_fid = json_lines(current_output(spark, f"{tmp_path}/items.json"))
     assert by_url == [{"run_id": 0, "row_no": n + 1, "url": f"http://{n}", "days_limit": 10} for n in range(200)]
@@ -121,7 +125,9 @@ def test_a_relevance_run_reports_its_targets_and_exports(spark, warehouse, tmp_p
         *({"id": "c", "fid": facility} for facility in ("g", "http://own", "no url")),
     ]
     add_raw(warehouse, RAW_REVIEWS, [raw_row(reviews)])
-    add_raw(warehouse, RAW_FACILITIES, [raw_row([{"fid": "f", "url": "http://dim"}, {"fid": "g", "url": ""}], "facilities")])
+    add_raw(
+        warehouse, RAW_FACILITIES, [raw_row([{"fid": "f", "url": "http://dim"}, {"fid": "g", "url": ""}], "facilities")]
+    )
     add_raw(warehouse, RAW_SERP_RESPONSES, [ranking_row("ba", fetched=1)])
     run = relevance.run_relevance(warehouse, str(tmp_path), date(2026, 4, 3), days_back=2, rank_limit=1)
 

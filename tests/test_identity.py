@@ -31,8 +31,12 @@ def test_matching_loses_no_candidate_however_blocks_are_split(spark, crowded_blo
         fields = ("Chain Store", words) if chance.random() < 0.7 else (words, "Mall")
         return dict(zip(("facility_id", "facility_name", "address"), (name, *fields)))
 
-    known, legacy = [facility(f"f{n}") for n in range(200)], [facility(None if n % 2 else f"f{n + 180}") for n in range(200)]
+    known, legacy = [facility(f"f{n}") for n in range(200)], [
+        facility(None if n % 2 else f"f{n + 180}") for n in range(200)
+    ]
     schema = "facility_id string, facility_name string, address string"
     expected = list(matches(legacy, known))
     assert {row["edit_count"] for row in expected} == {0, 1, 2, None}
-    assert_same_rows(match_facilities(frame(spark, schema, legacy), frame(spark, schema, known), crowded_block), expected)
+    assert_same_rows(
+        match_facilities(frame(spark, schema, legacy), frame(spark, schema, known), crowded_block), expected
+    )

@@ -69,7 +69,9 @@ def test_relevance_scores_order_held_out_pairs_and_never_see_their_positions(spa
 
 def test_pair_agreement_equals_a_count_over_all_pairs(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("ffg"), "list", day(0), chance.randint(1, 40), chance.randint(-3, 9) / 7000) for _ in range(150)]
+    rows = [
+        (chance.choice("ffg"), "list", day(0), chance.randint(1, 40), chance.randint(-3, 9) / 7000) for _ in range(150)
+    ]
     pairs = [(high, low) for high, low in itertools.permutations(rows, 2) if high[0] == low[0] and high[3] < low[3]]
     earned = sum((high[4] > low[4]) + (high[4] == low[4]) / 2 for high, low in pairs)
     schema = "facility_id string, rank_source string, extracted_at timestamp, rank_position bigint, score double"
@@ -90,17 +92,28 @@ def test_segments_are_tight_and_ordered_by_rating(reviews):
 
 def test_adjusted_ratings_equal_the_dense_least_squares_solution(spark):
     chance = random.Random(4)
-    ratings = [(max(chance.randint(-9, 19), 0), max(chance.randint(-20, 59), 0), chance.randint(1, 5)) for _ in range(400)]
-    ignored = [{"facility_id": "0", "author_name": name, "rating": stars} for name, stars in (("", 1), (None, 1), ("1", 80))]
-    rows = [{"facility_id": str(facility), "author_name": str(author), "rating": stars} for facility, author, stars in ratings]
+    ratings = [
+        (max(chance.randint(-9, 19), 0), max(chance.randint(-20, 59), 0), chance.randint(1, 5)) for _ in range(400)
+    ]
+    ignored = [
+        {"facility_id": "0", "author_name": name, "rating": stars} for name, stars in (("", 1), (None, 1), ("1", 80))
+    ]
+    rows = [
+        {"facility_id": str(facility), "author_name": str(author), "rating": stars}
+        for facility, author, stars in ratings
+    ]
 
     pairs = sorted({rating[:2] for rating in ratings})
     observed = np.array([np.mean([rating[2] for rating in ratings if rating[:2] == pair]) for pair in pairs])
     design = np.array([np.eye(80)[facility] + np.eye(80)[20 + author] for facility, author in pairs])
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(80), design.T @ (observed - observed.mean()))
 
-    found = dict(tuples_of(adjusted_ratings(frame(spark, FACT_RANKS.schema, rows + ignored)), "facility_id", "adjusted_rating"))
-    assert found == pytest.approx({str(facility): observed.mean() + effects[facility] for facility, _ in pairs}, abs=1e-6)
+    found = dict(
+        tuples_of(adjusted_ratings(frame(spark, FACT_RANKS.schema, rows + ignored)), "facility_id", "adjusted_rating")
+    )
+    assert found == pytest.approx(
+        {str(facility): observed.mean() + effects[facility] for facility, _ in pairs}, abs=1e-6
+    )
 
 
 def test_topics_recover_what_was_planted_in_both_languages(spark):
@@ -117,6 +130,8 @@ def test_topics_recover_what_was_planted_in_both_languages(spark):
         rows.append((str(number), kind, stars, text))
     facilities = frame(spark, DIM_FACILITIES.schema, [("clinic", "clinic"), ("inn", "inn")])
     topics = rows_of(review_topics(frame(spark, FACT_REVIEWS.schema, rows), facilities))
-    one_sided = {(row["facility_type"], row["topic"], row["net_sentiment"]) for row in topics if abs(row["net_sentiment"]) > 0.9}
+    one_sided = {
+        (row["facility_type"], row["topic"], row["net_sentiment"]) for row in topics if abs(row["net_sentiment"]) > 0.9
+    }
     assert one_sided == {(kind, topic, (stars - 3) / 2) for (kind, stars), names in planted.items() for topic in names}
     assert {row["usual_complaint"] for row in topics} == {"dreadful", "残念", None}

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from placemart.operators.relational import latest, lookup, time_span, with_global_index, with_neighbours, with_running_total
+from placemart.operators.relational import (
+    latest,
+    lookup,
+    time_span,
+    with_global_index,
+    with_neighbours,
+    with_running_total,
+)
 from tests.support import assert_same_rows, day, executed_plan, frame, settings, tuples_of
 
 
@@ -19,7 +26,11 @@ def events(spark):
     """One key with many rows in each span of time, one with few, and one with a single row."""
     chance = random.Random(1)
     sizes = {"hot": 600, "cold": 5, "single": 1}
-    rows = [(key, day(tick / 50_000), chance.randrange(3)) for key, size in sizes.items() for tick in chance.sample(range(9000), size)]
+    rows = [
+        (key, day(tick / 50_000), chance.randrange(3))
+        for key, size in sizes.items()
+        for tick in chance.sample(range(9000), size)
+    ]
     return frame(spark, "key string, at timestamp, value bigint", rows)
 
 
@@ -58,7 +69,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     }
     with settings(spark, scaled_down):
         plans = [
-            executed_plan(joined.groupBy("key").agg(F.max(F.col("value") - F.col("count")).alias("top")).agg(F.max("top")))
+            executed_plan(
+                joined.groupBy("key").agg(F.max(F.col("value") - F.col("count")).alias("top")).agg(F.max("top"))
+            )
             for joined in (lookup(rows, sizes, ["key"]), rows.join(sizes, "key", "left"))
         ]
     assert ["skew=true" in plan for plan in plans] == [True, False]

@@ -28,9 +28,12 @@ def sightings(medium):
 @pytest.fixture(scope="module")
 def many(spark):
     """300,000 different reviews on two days. One facility has a third of them, one 0.5% and one 0.39%."""
-    facility = "CASE WHEN id < 100000 THEN 'third' WHEN id < 101500 THEN 'hot' WHEN id < 102670 THEN 'warm' ELSE string(id) END"
     return spark.range(300_000).selectExpr(
-        "id", f"{facility} AS facility_id", "string(id) AS review_id", "timestamp_seconds(id % 2 * 86400) AS extracted_at"
+        "id",
+        """CASE WHEN id < 100000 THEN 'third' WHEN id < 101500 THEN 'hot' WHEN id < 102670 THEN 'warm'
+            ELSE string(id) END AS facility_id""",
+        "string(id) AS review_id",
+        "timestamp_seconds(id % 2 * 86400) AS extracted_at",
     )
 
 
@@ -39,7 +42,10 @@ def test_distinct_counts_per_period(spark, medium, sightings):
     for grain, pattern in (("day", "%Y-%m-%d"), ("month", "%Y-%m"), ("total", "all")):
         for row in sightings:
             expected.setdefault((grain, row["extracted_at"].strftime(pattern)), []).append(row)
-    found = {(grain, period): rest for grain, period, *rest in monitoring.approx_distinct_reviews(spark, medium.path).collect()}
+    found = {
+        (grain, period): rest
+        for grain, period, *rest in monitoring.approx_distinct_reviews(spark, medium.path).collect()
+    }
     assert found == {
         period: [len(rows), near(len(keys_of(rows))), near(len({row["facility_id"] for row in rows}))]
         for period, rows in expected.items()
@@ -69,7 +75,11 @@ def test_lag_percentiles_are_lags_of_about_the_right_rank(spark, medium):
     found = rows_of(monitoring.approx_load_lag_percentiles(spark, medium.path))
     assert len({row["raw_table"] for row in found}) == 3
     for row in found:
-        loads = [load for load in medium[row["raw_table"]] if load["extracted_at"].date().replace(day=1) == row["extracted_month"]]
+        loads = [
+            load
+            for load in medium[row["raw_table"]]
+            if load["extracted_at"].date().replace(day=1) == row["extracted_month"]
+        ]
         lags = sorted((load["loaded_at"] - load["extracted_at"]) // load["loaded_at"].resolution for load in loads)
         assert (row["load_count"], row["max_lag"]) == (len(lags), lags[-1])
         for percent in (50, 95, 99):
@@ -79,11 +89,18 @@ def test_lag_percentiles_are_lags_of_about_the_right_rank(spark, medium):
 
 def test_hot_facilities_of_the_given_tables(spark, medium, sightings):
     counts, total = Counter(row["facility_id"] for row in sightings), len(sightings)
-    found = {name: (estimate, rows) for name, estimate, rows in monitoring.approx_hot_facilities(spark, medium.path).collect()}
+    found = {
+        name: (estimate, rows)
+        for name, estimate, rows in monitoring.approx_hot_facilities(spark, medium.path).collect()
+    }
     assert {name for name in counts if counts[name] >= total * 0.005} <= found.keys()
-    assert found == {name: (pytest.approx(counts[name], abs=total / 1000), total) for name in found if counts[name] >= total * 0.004}
+    assert found == {
+        name: (pytest.approx(counts[name], abs=total / 1000), total) for name in found if counts[name] >= total * 0.004
+    }
 
 
 def test_hot_facilities_among_more_than_the_sketch_can_track(many):
-    found = {row.facility_id: row.count_estimate for row in sketches.hot_facilities(many.repartition(8), 0.005).collect()}
+    found = {
+        row.facility_id: row.count_estimate for row in sketches.hot_facilities(many.repartition(8), 0.005).collect()
+    }
     assert found == {"third": pytest.approx(100_000, abs=300), "hot": pytest.approx(1500, abs=300)}

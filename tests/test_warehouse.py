@@ -10,10 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from placemart.plans import refresh
+from placemart.session import in_parallel
 from placemart.sources.outputs import current_output, export_csv, read_csv_export
 from placemart.sources.versions import VersionedFolder
 from placemart.sources.warehouse import Batch, Warehouse
-from placemart.tables import FACT_RANKS, FACT_REVIEWS, RAW_REVIEWS, RAW_SERP_RESPONSES, STAGED_RANKS, STAGED_REVIEWS, Partition, Table
+from placemart.tables import (
+    FACT_RANKS,
+    FACT_REVIEWS,
+    RAW_REVIEWS,
+    RAW_SERP_RESPONSES,
+    STAGED_RANKS,
+    STAGED_REVIEWS,
+    Partition,
+    Table,
+)
 from tests.support import add_raw, assert_same_rows, day, frame, ranking_row, raw_row, tuples_of
 
 NOTES = Table("notes", "name string, review_date date", Partition.REVIEW_DATE, cluster_by=("name",))
@@ -56,6 +66,13 @@ def test_a_named_batch_is_appended_once(spark, warehouse):
     assert warehouse.read(NOTES).count() == 4
 
 
+def test_appends_at_the_same_time_all_count_and_can_be_repacked(spark, warehouse):
+    in_parallel(spark, *(lambda name=name: warehouse.append(NOTES, notes(spark, (name, MONDAY))) for name in "abcd"))
+    warehouse.repack(NOTES)
+    assert tuples_of(warehouse.read(NOTES)) == [(name, MONDAY) for name in "abcd"]
+    assert len(warehouse.version(NOTES).folders) == 1
+
+
 def test_replacing_partitions_empties_them_and_spares_the_rest(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, ("a", MONDAY), ("b", TUESDAY), ("c", None)))
     before = warehouse.read(NOTES)
@@ -102,6 +119,12 @@ def test_bad_parameters_are_refused_before_any_table_exists(warehouse):
     assert not Path(warehouse.path).exists()
 
 
+def test_a_dry_run_sizes_each_step_and_builds_nothing(warehouse):
+    add_raw(warehouse, RAW_REVIEWS, [raw_row([{"id": "r", "fid": "f"}])])
+    assert [step for step, size in refresh.dry_run(warehouse).items() if size > 0] == [STAGED_REVIEWS.name]
+    assert not warehouse.exists(FACT_REVIEWS)
+
+
 def test_the_rank_limit_cuts_the_fact_and_not_staging(warehouse):
     add_raw(warehouse, RAW_SERP_RESPONSES, [ranking_row("ab", fetched=1), ranking_row("cda", fetched=2)])
     refresh.finalize_ranks(warehouse, 2)
@@ -111,8 +134,14 @@ def test_the_rank_limit_cuts_the_fact_and_not_staging(warehouse):
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     alphabet = ',"\\\r\n \t#a\x00😀\N{ZERO WIDTH NO-BREAK SPACE}'
-    texts = [None, "x" * 100_000, *("".join(letters) for size in range(4) for letters in itertools.product(alphabet, repeat=size))]
-    rows = frame(spark, FACT_REVIEWS.schema, [(one, "007", n, one, MONDAY, day(1 / 7), None) for n, one in enumerate(texts)])
+    texts = [
+        None,
+        "x" * 100_000,
+        *("".join(letters) for size in range(4) for letters in itertools.product(alphabet, repeat=size)),
+    ]
+    rows = frame(
+        spark, FACT_REVIEWS.schema, [(one, "007", n, one, MONDAY, day(1 / 7), None) for n, one in enumerate(texts)]
+    )
     folder = export_csv(rows.repartition(3), FACT_REVIEWS.name, f"{tmp_path}/reviews.csv")
     assert_same_rows(read_csv_export(spark, FACT_REVIEWS.name, f"{tmp_path}/reviews.csv"), rows)
 
