@@ -1,6 +1,6 @@
 """The star schema: one row per review, per facility and per ranked review.
 
-Each function keeps the columns that decided the winner, and its order is total. Its output can
+Each reduction keeps the columns that decided the winner, and its order is total. Its output can
 therefore go through it again together with new sightings, which gives the same rows as a full
 rebuild however the input was split, ordered or repeated. Merges and streams rely on that.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.operators.relational import latest
+from placemart.operators.staging import parse_facilities, parse_ranks, parse_reviews
 from placemart.parameters import require_positive
 from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS
 
@@ -24,13 +25,8 @@ def fact_reviews(sightings: DataFrame) -> DataFrame:
     return latest(sightings.selectExpr(*FACT_REVIEWS.all_columns), FACT_REVIEWS.key, RECENCY)
 
 
-def dim_facilities(sightings: DataFrame) -> DataFrame:
+def dim_facilities(versions: DataFrame) -> DataFrame:
     """Each facility with its latest attributes, its first sighting and its last load."""
-    return combine_facilities(sightings.selectExpr("*", "extracted_at AS first_seen_at", "loaded_at AS updated_at"))
-
-
-def combine_facilities(versions: DataFrame) -> DataFrame:
-    """Reduce several dimension rows of a facility to one."""
     return latest(
         versions.selectExpr(*DIM_FACILITIES.all_columns),
         DIM_FACILITIES.key,
@@ -50,8 +46,24 @@ def fact_ranks(sightings: DataFrame) -> DataFrame:
     return latest(ordered, FACT_RANKS.key, _RANK_RECENCY).drop("prominence")
 
 
+def reviews_from_raw(raw: DataFrame) -> DataFrame:
+    """The review fact of these raw rows."""
+    return fact_reviews(parse_reviews(raw))
+
+
+def facilities_from_raw(raw: DataFrame) -> DataFrame:
+    """The facility dimension of these raw rows. Each sighting starts out as a dimension row of its own."""
+    sightings = parse_facilities(raw)
+    return dim_facilities(sightings.selectExpr("*", "extracted_at AS first_seen_at", "loaded_at AS updated_at"))
+
+
+def ranks_from_raw(raw: DataFrame) -> DataFrame:
+    """The rank fact of these raw rows, at any depth."""
+    return fact_ranks(parse_ranks(raw))
+
+
 def within_rank_limit(rank_limit: int | None) -> Column:
-    """Whether a rank is deep enough to keep. Apply it to latest ranks, so that no older rank resurfaces."""
+    """Whether a rank is high enough to keep. Apply it to latest ranks, so that no older rank resurfaces."""
     require_positive(rank_limit=rank_limit)
     return F.lit(True) if rank_limit is None else F.col("rank_position") <= rank_limit
 

@@ -1,15 +1,17 @@
 """Bringing stored tables up to date with new raw rows, rewriting only the partitions that they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.functions.times import instant
 from placemart.operators import marts, staging
 from placemart.operators.payloads import of_kind
 from placemart.operators.relational import union_all
+from placemart.parameters import require_positive
 from placemart.session import materialize
 from placemart.sources.warehouse import Partitions, Warehouse, in_partitions
 from placemart.tables import (
@@ -23,43 +25,103 @@ from placemart.tables import (
     Table,
 )
 
-Combine = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def merge_reviews(warehouse: Warehouse, new_raw: DataFrame) -> None:
-    """Upsert raw review rows into the review fact. An older extract that arrives late changes nothing."""
-    upsert(warehouse, FACT_REVIEWS, marts.fact_reviews(staging.parse_reviews(new_raw)), marts.fact_reviews)
+@dataclass(frozen=True)
+class IncrementalMart:
+    """A stored mart that takes in new raw rows and stays equal to a full rebuild.
+
+    ``build`` turns raw rows into mart rows; ``combine`` and ``shelves`` are those of ``upsert``.
+    """
+
+    warehouse: Warehouse
+    table: Table
+    build: Step
+    combine: Step
+    shelves: Mapping[Table, Column] | None = None
+
+    def merge(self, new_raw: DataFrame, batches_per_rewrite: int = 1) -> None:
+        """Upsert raw rows. Merging the same rows again, or an older extract late, changes nothing.
+
+        A small batch can touch every partition of a huge table. With ``batches_per_rewrite`` above 1, a
+        batch is only appended to a backlog, which is merged in once it holds that many.
+        """
+        require_positive(batches_per_rewrite=batches_per_rewrite)
+        if batches_per_rewrite == 1:
+            upsert(self.warehouse, self.table, self.build(new_raw), self.combine, self.shelves)
+            return
+        self.warehouse.append(self._backlog, self.build(new_raw))
+        if len(self.warehouse.version(self._backlog).folders) >= batches_per_rewrite:
+            self.flush()
+
+    def flush(self) -> None:
+        """Merge the backlog into the mart now. No other job may be merging into this mart meanwhile."""
+        upsert(self.warehouse, self.table, self.combine(self._waiting_rows()), self.combine, self.shelves)
+        self.warehouse.clear(self._backlog)
+
+    def read(self) -> DataFrame:
+        """The mart with its backlog applied, for readers that cannot wait for the next rewrite."""
+        shelves, waiting = _shelves(self.warehouse, self.table, self.shelves), self._waiting_rows()
+        stored = union_all(map(self.warehouse.read_stored, shelves))
+        current = _overlay(self.warehouse, self.table, stored, waiting, self.combine)
+        return current.where(shelves[self.table]).select(*self.table.columns)
+
+    @property
+    def _backlog(self) -> Table:
+        return replace(self.table, name=f"{self.table.name}_backlog", partition=None)
+
+    def _waiting_rows(self) -> DataFrame:
+        self.warehouse.create(self._backlog)
+        return self.warehouse.with_partition(self.table, self.warehouse.read_stored(self._backlog))
 
 
-def merge_facilities(warehouse: Warehouse, new_raw: DataFrame) -> None:
-    """Upsert raw facility rows into the dimension, keeping each facility's first sighting."""
-    upsert(warehouse, DIM_FACILITIES, marts.dim_facilities(staging.parse_facilities(new_raw)), marts.combine_facilities)
+def review_mart(warehouse: Warehouse) -> IncrementalMart:
+    """The review fact. A review whose date changes moves to its new partition."""
+    return IncrementalMart(warehouse, FACT_REVIEWS, marts.reviews_from_raw, marts.fact_reviews)
 
 
-def merge_ranks(warehouse: Warehouse, new_raw: DataFrame, rank_limit: int | None = None) -> None:
-    """Merge search responses into the rank fact, deleting reviews whose latest rank is beyond the limit.
+def facility_mart(warehouse: Warehouse) -> IncrementalMart:
+    """The facility dimension. A late record can move a facility's first sighting but not its attributes."""
+    return IncrementalMart(warehouse, DIM_FACILITIES, marts.facilities_from_raw, marts.dim_facilities)
+
+
+def rank_mart(warehouse: Warehouse, rank_limit: int | None = None) -> IncrementalMart:
+    """The rank fact, from which a review is deleted once its latest rank is beyond the limit.
 
     Use the limit that the fact was built with; changing it takes a rebuild.
     """
     listed = marts.within_rank_limit(rank_limit)
-    incoming = marts.fact_ranks(staging.parse_ranks(new_raw))
-    touched, merged = _merge(warehouse, (FACT_RANKS, RANKS_BEYOND_LIMIT), incoming, marts.fact_ranks)
-    if touched:
-        merged = materialize(merged)
-        warehouse.replace_partitions(RANKS_BEYOND_LIMIT, merged.where(~listed), touched)
-        warehouse.replace_partitions(FACT_RANKS, merged.where(listed), touched)
+    shelves = {RANKS_BEYOND_LIMIT: ~listed, FACT_RANKS: listed}
+    return IncrementalMart(warehouse, FACT_RANKS, marts.ranks_from_raw, marts.fact_ranks, shelves)
 
 
-def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Combine) -> Partitions:
-    """Merge rows into a keyed table, and return the partitions that were rewritten.
+def upsert(
+    warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Step, shelves: Mapping[
+        Table, Column
+    ] | None = None
+) -> Partitions:
+    """Merge rows with unique keys into a table, and return the partitions that were rewritten.
 
-    ``combine`` reduces the stored and the incoming rows of a key to one. It must not depend on their
-    order or on repeats; then a merge can be repeated safely after a stop.
+    Those are the ones that an incoming key lies in now or may move to; finding them reads only the key
+    columns. ``combine`` reduces the stored and the incoming rows of a key to one. It must not depend on
+    their order or on repeats, and then a merge can be repeated safely after a stop. ``shelves`` divides
+    the rows by a condition among several tables of the same layout.
     """
-    touched, merged = _merge(warehouse, (table,), incoming, combine)
-    if touched:
-        warehouse.replace_partitions(table, merged, touched)
-    return touched
+    shelves = _shelves(warehouse, table, shelves)
+    merged, touched = incoming, set()
+    if any(warehouse.version(shelf).folders for shelf in shelves):
+        stored = union_all(map(warehouse.read_stored, shelves))
+        incoming = warehouse.with_partition(table, materialize(incoming))
+        superseded = stored.join(incoming, list(table.key), "left_semi")
+        touched = warehouse.partitions_of(table, superseded.unionByName(incoming))
+        merged = _overlay(warehouse, table, stored.where(in_partitions(table, touched)), incoming, combine)
+    if len(shelves) > 1:
+        merged = materialize(merged)
+    written = [
+        warehouse.replace_partitions(shelf, merged.where(belongs), touched) for shelf, belongs in shelves.items()
+    ]
+    return touched.union(*written)
 
 
 def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
@@ -68,10 +130,8 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     Returns each day's staged rows before and after, and whether it was rewritten.
     """
     warehouse.create(STAGED_REVIEWS)
-    raw = of_kind(warehouse.read_stored(RAW_REVIEWS), REVIEWS)
-    days = materialize(
-        raw.groupBy("extracted_date").agg((F.max("loaded_at") >= instant(loaded_since)).alias("rewritten"))
-    )
+    loads = of_kind(warehouse.read_stored(RAW_REVIEWS), REVIEWS).groupBy("extracted_date")
+    days = materialize(loads.agg((F.max("loaded_at") >= instant(loaded_since)).alias("rewritten")))
     touched = warehouse.partitions_of(STAGED_REVIEWS, days.where("rewritten"))
     before = _rows_per_day(warehouse, "rows_before")
     if touched:
@@ -82,21 +142,17 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     return counted.fillna(0).select("extracted_date", "rows_before", "rows_after", "rewritten")
 
 
-def _merge(
-    warehouse: Warehouse, tables: Sequence[Table], incoming: DataFrame, combine: Combine
-) -> tuple[Partitions, DataFrame]:
-    """The partitions that an incoming key lies in now or may move to, and their new content.
+def _shelves(warehouse: Warehouse, table: Table, given: Mapping[Table, Column] | None) -> Mapping[Table, Column]:
+    shelves = given or {table: F.lit(True)}
+    warehouse.create(*shelves)
+    return shelves
 
-    Finding where the keys lie reads only the key columns. Rows of other keys pass by the aggregation.
-    """
-    layout, key = tables[0], list(tables[0].key)
-    warehouse.create(*tables)
-    incoming = warehouse.with_partition(layout, materialize(incoming))
-    stored = union_all(warehouse.read_stored(table) for table in tables)
-    touched = warehouse.partitions_of(layout, stored.join(incoming, key, "left_semi").unionByName(incoming))
-    affected = stored.where(in_partitions(layout, touched))
-    winners = combine(affected.join(incoming, key, "left_semi").unionByName(incoming))
-    return touched, affected.join(incoming, key, "left_anti").unionByName(warehouse.with_partition(layout, winners))
+
+def _overlay(warehouse: Warehouse, table: Table, stored: DataFrame, incoming: DataFrame, combine: Step) -> DataFrame:
+    """Only the rows of incoming keys go through ``combine``; all others pass by its shuffle."""
+    key = list(table.key)
+    winners = combine(stored.join(incoming, key, "left_semi").unionByName(incoming))
+    return stored.join(incoming, key, "left_anti").unionByName(warehouse.with_partition(table, winners))
 
 
 def _rows_per_day(warehouse: Warehouse, name: str) -> DataFrame:

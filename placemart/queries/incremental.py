@@ -6,55 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.functions.times import instant
-from placemart.operators import marts, staging
+from placemart.operators import staging
 from placemart.operators.changes import merge_actions
 from placemart.plans import incremental
-from placemart.plans.refresh import replace_ranks
 from placemart.plans.upkeep import compact_raw
 from placemart.queries import defaults
 from placemart.sources.inputs import read_costly_input, working_warehouse
-from placemart.tables import (
-    DIM_FACILITIES,
-    FACT_RANKS,
-    FACT_REVIEWS,
-    RAW_FACILITIES,
-    RAW_REVIEWS,
-    RAW_SERP_RESPONSES,
-    STAGED_REVIEWS,
-    Table,
-)
+from placemart.tables import RAW_FACILITIES, RAW_REVIEWS, RAW_SERP_RESPONSES, STAGED_REVIEWS, Table
 
 
 def merge_fact_reviews(spark: SparkSession, data_dir: str, cutoff: datetime = defaults.MERGE_CUTOFF) -> DataFrame:
     """The merged review fact, each row with what the merge did to it."""
-    warehouse = working_warehouse(spark)
-    earlier, later = _split_at(spark, data_dir, RAW_REVIEWS, cutoff)
-    warehouse.replace(FACT_REVIEWS, marts.fact_reviews(staging.parse_reviews(earlier)))
-    base = warehouse.read(FACT_REVIEWS)
-    incremental.merge_reviews(warehouse, later)
-    return merge_actions(base, warehouse.read(FACT_REVIEWS), FACT_REVIEWS)
+    mart = incremental.review_mart(working_warehouse(spark))
+    return _merged(mart, *_split_at(spark, data_dir, RAW_REVIEWS, cutoff))
 
 
 def merge_dim_facilities(spark: SparkSession, data_dir: str, cutoff: datetime = defaults.MERGE_CUTOFF) -> DataFrame:
     """The merged dimension, each row with what the merge did to it."""
-    warehouse = working_warehouse(spark)
-    earlier, later = _split_at(spark, data_dir, RAW_FACILITIES, cutoff)
-    warehouse.replace(DIM_FACILITIES, marts.dim_facilities(staging.parse_facilities(earlier)))
-    base = warehouse.read(DIM_FACILITIES)
-    incremental.merge_facilities(warehouse, later)
-    return merge_actions(base, warehouse.read(DIM_FACILITIES), DIM_FACILITIES)
+    mart = incremental.facility_mart(working_warehouse(spark))
+    return _merged(mart, *_split_at(spark, data_dir, RAW_FACILITIES, cutoff))
 
 
 def merge_relevance_ranks(
     spark: SparkSession, data_dir: str, cutoff: datetime = defaults.MERGE_CUTOFF, rank_limit: int = defaults.RANK_LIMIT
 ) -> DataFrame:
     """The merged rank fact and the rows that left it, each with what the merge did to it."""
-    warehouse = working_warehouse(spark)
-    earlier, later = _split_at(spark, data_dir, RAW_SERP_RESPONSES, cutoff)
-    replace_ranks(warehouse, marts.fact_ranks(staging.parse_ranks(earlier)), rank_limit)
-    base = warehouse.read(FACT_RANKS)
-    incremental.merge_ranks(warehouse, later, rank_limit)
-    return merge_actions(base, warehouse.read(FACT_RANKS), FACT_RANKS)
+    mart = incremental.rank_mart(working_warehouse(spark), rank_limit)
+    return _merged(mart, *_split_at(spark, data_dir, RAW_SERP_RESPONSES, cutoff))
 
 
 def restage_late_days(spark: SparkSession, data_dir: str, cutoff: datetime = defaults.RESTAGE_CUTOFF) -> DataFrame:
@@ -70,6 +48,13 @@ def compact_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw(working_warehouse(spark, data_dir, RAW_REVIEWS), RAW_REVIEWS)
 
 
+def _merged(mart: incremental.IncrementalMart, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    mart.merge(earlier)
+    base = mart.warehouse.read(mart.table)
+    mart.merge(later)
+    return merge_actions(base, mart.warehouse.read(mart.table), mart.table)
+
+
 def _split_at(spark: SparkSession, data_dir: str, table: Table, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     raw, is_earlier = read_costly_input(spark, data_dir, table), F.col("loaded_at") < instant(cutoff)
     return raw.where(is_earlier), raw.where(~is_earlier)

@@ -4,21 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.operators.relational import union_all
+from placemart.plans.incremental import IncrementalMart, facility_mart, rank_mart, review_mart
 from placemart.queries import defaults
 from placemart.sources.inputs import stream_input, working_warehouse
 from placemart.sources.warehouse import Warehouse
 from placemart.streaming import loading, marts, monitors
-from placemart.tables import (
-    BUCKET_OBJECTS,
-    DIM_FACILITIES,
-    EXTRACT_FILES,
-    FACT_RANKS,
-    FACT_REVIEWS,
-    RAW_FACILITIES,
-    RAW_REVIEWS,
-    RAW_SERP_RESPONSES,
-    RAW_TABLES,
-)
+from placemart.tables import BUCKET_OBJECTS, EXTRACT_FILES, RAW_FACILITIES, RAW_REVIEWS, RAW_SERP_RESPONSES, RAW_TABLES
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, bucket_uri: str = defaults.BUCKET_URI) -> DataFrame:
@@ -37,23 +28,18 @@ def stream_load_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review fact as kept by the stream, which equals a full rebuild."""
-    warehouse = working_warehouse(spark)
-    marts.maintain_reviews(warehouse, stream_input(spark, data_dir, RAW_REVIEWS)).awaitTermination()
-    return warehouse.read(FACT_REVIEWS)
+    return _caught_up(review_mart(working_warehouse(spark)), stream_input(spark, data_dir, RAW_REVIEWS))
 
 
 def stream_dim_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility dimension as kept by the stream, which equals a full rebuild."""
-    warehouse = working_warehouse(spark)
-    marts.maintain_facilities(warehouse, stream_input(spark, data_dir, RAW_FACILITIES)).awaitTermination()
-    return warehouse.read(DIM_FACILITIES)
+    return _caught_up(facility_mart(working_warehouse(spark)), stream_input(spark, data_dir, RAW_FACILITIES))
 
 
 def stream_relevance_ranks(spark: SparkSession, data_dir: str, rank_limit: int = defaults.RANK_LIMIT) -> DataFrame:
     """The limited rank fact as kept by the stream, which equals a full rebuild."""
-    warehouse = working_warehouse(spark)
-    marts.maintain_ranks(warehouse, stream_input(spark, data_dir, RAW_SERP_RESPONSES), rank_limit).awaitTermination()
-    return warehouse.read(FACT_RANKS)
+    mart = rank_mart(working_warehouse(spark), rank_limit)
+    return _caught_up(mart, stream_input(spark, data_dir, RAW_SERP_RESPONSES))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +57,11 @@ def stream_low_rating_alerts(spark: SparkSession, data_dir: str, threshold: int
     return warehouse.read(monitors.LOW_RATING_ALERTS)
 
 
+def _caught_up(mart: IncrementalMart, raw: DataFrame) -> DataFrame:
+    marts.maintain(mart, raw).awaitTermination()
+    return mart.warehouse.read(mart.table)
+
+
 def _raw_rows(warehouse: Warehouse) -> DataFrame:
     return union_all(
         warehouse.read_stored(table).withColumn("target_table", F.lit(table.name)) for table in RAW_TABLES.values()

@@ -36,7 +36,7 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility dimension."""
-    return marts.dim_facilities(facility_sightings(spark, data_dir))
+    return marts.facilities_from_raw(read_costly_input(spark, data_dir, RAW_FACILITIES))
 
 
 def ranks(spark: SparkSession, data_dir: str, rank_limit: int | None = None) -> DataFrame:

@@ -112,13 +112,15 @@ class Warehouse:
                 return
             base = self.version(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
-        """Put ``rows`` in the place of these partitions, even of those for which no row is left."""
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> Partitions:
+        """Drop these partitions and add ``rows``, in one step. Returns the partitions that received rows."""
         base = self.version(table)
         if base.attached:
             raise ValueError(f"{table.name} has attached data, which can only be replaced as a whole")
         kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
-        self._publish(table, base, folders=kept + self._write(table, rows, base))
+        added = self._write(table, rows, base)
+        self._publish(table, base, folders=kept + added)
+        return set(map(_partition_of, added))
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str | None]:
         """The partitions that ``rows`` belong to: at most one per calendar day or per shard."""

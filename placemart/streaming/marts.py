@@ -1,34 +1,23 @@
-"""Keeping the marts current from streams of raw loads.
-
-The stored table is the only state. Winners go by extraction time, not by arrival, so no watermark is
-needed, no row is too late, and a batch that is applied twice changes nothing.
-"""
+"""Keeping the marts current from streams of raw loads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from placemart.parameters import require_positive
-from placemart.plans.incremental import merge_facilities, merge_ranks, merge_reviews
-from placemart.sources.warehouse import Warehouse
+from placemart.plans.incremental import IncrementalMart
 from placemart.streaming.runner import start_stream
-from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS
-
-
-def maintain_reviews(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert each batch of raw review rows into the review fact."""
-    return start_stream(warehouse, FACT_REVIEWS.name, raw, lambda rows, _: merge_reviews(warehouse, rows), every)
 
 
-def maintain_facilities(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert each batch of raw facility rows into the dimension."""
-    return start_stream(warehouse, DIM_FACILITIES.name, raw, lambda rows, _: merge_facilities(warehouse, rows), every)
-
-
-def maintain_ranks(
-    warehouse: Warehouse, raw: DataFrame, rank_limit: int | None = None, every: str | None = None
+def maintain(
+    mart: IncrementalMart, raw: DataFrame, every: str | None = None, batches_per_rewrite: int = 1
 ) -> StreamingQuery:
-    """Merge each batch of search responses into the rank fact, removing reviews that drop beyond the limit."""
-    require_positive(rank_limit=rank_limit)
+    """Merge each batch of raw rows into the mart.
+
+    The stored table is the only state. Winners go by extraction time, not by arrival, so no watermark is
+    needed, no row is too late, and a batch that is applied twice changes nothing.
+    """
+    require_positive(batches_per_rewrite=batches_per_rewrite)
+    mart.warehouse.create(mart.table)
     return start_stream(
-        warehouse, FACT_RANKS.name, raw, lambda rows, _: merge_ranks(warehouse, rows, rank_limit), every
+        mart.warehouse, mart.table.name, raw, lambda rows, _: mart.merge(rows, batches_per_rewrite), every
     )

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the tables that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,6 +57,19 @@ def empty(data_root, tmp_path_factory) -> Tables:
     return Tables(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The result of each selected ``query`` of a test module over its ``tables``, as a future.
+
+    On small tables a query mostly waits for Spark's scheduler, so several run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, tables.path).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), facility_shards=4)

@@ -92,21 +92,24 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def tables(dirty):
+    return dirty
+
+
 def assert_matches(result, expected):
-    columns = result.columns
-    expected = [{name: row.get(name) for name in columns} for row in expected]
-    assert expected
-    assert_same_rows(result, expected)
+    assert result.num_rows > 0
+    assert_same_rows(result.to_pylist(), [{name: row.get(name) for name in result.column_names} for row in expected])
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_equals_brute_force(spark, dirty, query):
-    assert_matches(query(spark, dirty.path), EXPECTED[query](dirty))
+def test_query_equals_brute_force(results, tables, query):
+    assert_matches(results[query].result(), EXPECTED[query](tables))
 
 
 def test_streamed_files_are_loaded_once_each(spark, dirty):
     loaded = streams.stream_land_files(spark, dirty.path).where("loaded_at IS NOT NULL")
-    assert_matches(loaded.drop("loaded_at"), store.landed_files(dirty["extract_files"]))
+    assert_matches(loaded.drop("loaded_at").toArrow(), store.landed_files(dirty["extract_files"]))
 
 
 def test_envelopes_hold_the_fetched_response(spark, dirty):
