@@ -121,6 +121,13 @@ def _audit(options: Options) -> None:
     report.show(vertical=True, truncate=False)
 
 
+def _sql(options: Options) -> None:
+    """Show the result of a Spark SQL statement over the marts."""
+    warehouse = _warehouse(options)
+    warehouse.register_views(*filter(warehouse.exists, MARTS.values()))
+    warehouse.spark.sql(options.statement).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("placemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -179,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
         search.add_argument("--days-back", type=int, default=30)
         search.add_argument("--row-limit", type=int)
 
+    job("sql", _sql).add_argument("statement")
+
     export = job("export", _export)
     export.add_argument("mart", choices=MARTS)
     export.add_argument("destination")

@@ -67,7 +67,7 @@ def call_in_waves(requests: DataFrame, call: Callable[[dict[str, Any]], str | No
                     outcome = {"error": f"{type(error).__name__}: {error}"}
                 yield pa.RecordBatch.from_pylist([{**request, **outcome, "answered_at": datetime.now(UTC)}], schema)
 
-    pending = materialize(requests.drop("error"))
+    pending = materialize(requests.drop("answer", "error", "answered_at"))
     answered = StructType([*pending.schema, *StructType.fromDDL("answer string, error string, answered_at timestamp")])
     waves = math.ceil(pending.count() / pace.calls_per_wave)
     for wave in range(waves):

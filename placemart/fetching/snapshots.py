@@ -60,8 +60,9 @@ def fetch_snapshots(
 ) -> DataFrame:
     """Start, await, land and load a snapshot for each of ``snapshot_requests``; return how far each got.
 
-    Snapshot ids are logged before anything waits for them. Running again therefore skips landed batches,
-    goes on waiting for started ones, and pays anew only for those that failed.
+    A wave is landed before the next is started, and its snapshot ids are logged before anything waits for
+    them. Running again therefore skips landed batches, goes on waiting for started ones, and pays anew
+    only for those that failed.
     """
     requests = materialize(requests)
 
@@ -76,14 +77,16 @@ def fetch_snapshots(
             time.sleep(poll_seconds)
         return service.download_snapshot(request["snapshot_id"]) if state in READY_STATES else None
 
-    unsent = with_progress(warehouse, requests).where(F.col("status").isNull() | (F.col("status") == FAILED))
-    for wave in call_in_waves(unsent, start, pace):
-        status = F.when(F.col("snapshot_id").isNotNull(), STARTED).otherwise(FAILED)
-        log_outcomes(warehouse, wave.withColumn("snapshot_id", F.col("answer")), status)
+    def await_and_land(started: DataFrame) -> None:
+        for wave in call_in_waves(started.drop("items_json"), collect, pace):
+            _land_snapshots(warehouse, wave, bucket_uri)
 
-    started = with_progress(warehouse, requests.drop("items_json")).where(F.col("status") == STARTED)
-    for wave in call_in_waves(started, collect, pace):
-        _land_snapshots(warehouse, wave, bucket_uri)
+    progress, status, accepted = with_progress(warehouse, requests), F.col("status"), F.col("snapshot_id").isNotNull()
+    await_and_land(progress.where(status == STARTED))
+    for wave in call_in_waves(progress.where(status.isNull() | (status == FAILED)), start, pace):
+        sent = wave.withColumn("snapshot_id", F.col("answer"))
+        log_outcomes(warehouse, sent, F.when(accepted, STARTED).otherwise(FAILED))
+        await_and_land(sent.where(accepted))
 
     outcome = ("status", "snapshot_id", "object_name", "error")
     return with_progress(warehouse, requests).select("run_id", "batch_no", "dataset_kind", "item_count", *outcome)

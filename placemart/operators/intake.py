@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placemart.functions.csv_text import csv_cells, csv_header, csv_records
 from placemart.functions.rules import constant
 from placemart.functions.text import empty_to_null, strip, without_bom
-from placemart.operators.relational import lookup, spread, with_costly_column
+from placemart.operators.relational import lookup, with_costly_column
 
 DEFAULT_SKIP_COLUMN = "web"
 
@@ -105,7 +105,7 @@ def _selected_blocks(ranged_runs: DataFrame, lists: DataFrame) -> DataFrame:
         f"""inline_outer(transform(sequence(0L, size(records) div {BLOCK_SIZE}),
             n -> struct(n AS block, slice(records, n * {BLOCK_SIZE} + 1, {BLOCK_SIZE}) AS records)))""",
     )
-    return spread(lookup(wanted, blocks, ["csv_path", "block"], "inner"), "run_id", "block")
+    return lookup(wanted, blocks, ["csv_path", "block"], "inner").hint("rebalance", "run_id", "block")
 
 
 def _positions(names: Column) -> Column:

@@ -55,11 +55,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("packed_key", packed).join(right, "packed_key", how).drop("packed_key")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions, and keep Spark from merging those again by their size in bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def time_span(time: str) -> Column:
     """The piece of a timeline that an instant falls into."""
     return period_number(time, SPAN_SECONDS)

@@ -56,9 +56,11 @@ class IncrementalMart:
             self.flush()
 
     def flush(self) -> None:
-        """Merge the backlog into the mart now. No other job may be merging into this mart meanwhile."""
+        """Merge the backlog into the mart now."""
+        self.warehouse.create(self._backlog)
+        merged_up_to = self.warehouse.version(self._backlog)
         upsert(self.warehouse, self.table, self.combine(self._waiting_rows()), self.combine, self.shelves)
-        self.warehouse.clear(self._backlog)
+        self.warehouse.clear(self._backlog, merged_up_to)
 
     def read(self) -> DataFrame:
         """The mart with its backlog applied, for readers that cannot wait for the next rewrite."""
@@ -110,7 +112,8 @@ def upsert(
     """
     shelves = _shelves(warehouse, table, shelves)
     merged, touched = incoming, set()
-    if any(warehouse.version(shelf).folders for shelf in shelves):
+    bases = {shelf: warehouse.version(shelf) for shelf in shelves}
+    if any(base.folders for base in bases.values()):
         stored = union_all(map(warehouse.read_stored, shelves))
         incoming = warehouse.with_partition(table, materialize(incoming))
         superseded = stored.join(incoming, list(table.key), "left_semi")
@@ -119,7 +122,8 @@ def upsert(
     if len(shelves) > 1:
         merged = materialize(merged)
     written = [
-        warehouse.replace_partitions(shelf, merged.where(belongs), touched) for shelf, belongs in shelves.items()
+        warehouse.replace_partitions(shelf, merged.where(belongs), touched, bases[shelf])
+        for shelf, belongs in shelves.items()
     ]
     return touched.union(*written)
 

@@ -18,10 +18,10 @@ def compact_raw(warehouse: Warehouse, table: Table) -> DataFrame:
     """
     tallies = "text_sha256 string, load_count bigint, first_loaded_at timestamp"
     tallied = dataclasses.replace(table, bookkeeping=f"{table.bookkeeping}, {tallies}")
-    warehouse.replace(tallied, monitoring.distinct_loads(warehouse.read_stored(table)))
-    return warehouse.read_stored(tallied).select(
-        *monitoring.LOAD_IDENTITY, "load_count", "first_loaded_at", "loaded_at"
-    )
+    base = warehouse.version(table)
+    warehouse.replace(tallied, monitoring.distinct_loads(warehouse.read_stored(table)), base=base)
+    kept = warehouse.read_stored(tallied)
+    return kept.select(*monitoring.LOAD_IDENTITY, "load_count", "first_loaded_at", "loaded_at")
 
 
 def account_for_payloads(warehouse: Warehouse) -> DataFrame:
@@ -44,5 +44,7 @@ def sketch_days(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     table = sketches.DAILY_SKETCHES
     warehouse.create(table)
     fresh = materialize(sketches.daily_sketches(sightings))
-    warehouse.replace(table, fresh.unionByName(warehouse.read(table).join(fresh, "extracted_date", "left_anti")))
+    base = warehouse.version(table)
+    other_days = warehouse.read(table).join(fresh, "extracted_date", "left_anti")
+    warehouse.replace(table, fresh.unionByName(other_days), base=base)
     return sketches.distinct_estimates(warehouse.read(table))

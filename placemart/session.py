@@ -2,16 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session suited to these jobs. Any other session gives the same results."""
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session tuned for these jobs. They give the same results in a default session of any time zone."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -20,7 +21,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
     }
-    builder = SparkSession.builder.appName("placemart").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("placemart").config(map={**defaults, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -37,6 +38,22 @@ def tune_for_partitioned_tables(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -12,6 +12,7 @@ from placemart.sources.versions import VersionedFolder, new_write_name
 from placemart.tables import mart_named
 
 _TIMESTAMPS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Quotes are doubled. Left at its default, the character that escapes an escape is NUL, and would be lost.
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', **_TIMESTAMPS}
 _CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
@@ -26,16 +27,10 @@ CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4()
 
 def export_csv(rows: DataFrame, mart: str, destination: str) -> str:
     """Export the rows of a mart as CSV shards with a header each, and return the folder of the shards."""
-    check_export(mart, destination)
-    writer = rows.selectExpr(*mart_named(mart).columns).write.format("csv").options(**_CSV_WRITE_OPTIONS)
-    return _publish(rows.sparkSession, writer, destination)
-
-
-def check_export(mart: str, destination: str) -> None:
-    """Refuse a table that is no mart and a destination that does not end in ``.csv``."""
-    mart_named(mart)
     if not destination.lower().endswith(".csv"):
         raise ValueError(f"an export destination must end in .csv, got {destination!r}")
+    writer = rows.selectExpr(*mart_named(mart).columns).write.format("csv").options(**_CSV_WRITE_OPTIONS)
+    return _publish(rows.sparkSession, writer, destination)
 
 
 def read_csv_export(spark: SparkSession, mart: str, destination: str) -> DataFrame:
@@ -64,6 +59,13 @@ def current_output(spark: SparkSession, destination: str) -> str:
     return f"{home.path}/{folders[0]}"
 
 
+def superseded_outputs(spark: SparkSession, destination: str) -> list[str]:
+    """The folders of earlier and failed writes, for a retention job to expire while no writer runs."""
+    home = _home(spark, destination)
+    current = home.current().folders
+    return [f"{home.path}/{name}" for name in home.writes() if name not in current]
+
+
 def _home(spark: SparkSession, destination: str) -> VersionedFolder:
     """A destination such as ``reviews-*.csv`` names the folder ``reviews.csv``; Spark numbers the shards."""
     return VersionedFolder(spark, destination.replace("-*", "").replace("*", "shards"))

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from placemart.sources.filesystem import Folder
 
-WRITE_PREFIX = "write="
+_WRITE_PREFIX = "write="
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._folder = Folder(spark, self.path)
         self._versions = Folder(spark, f"{self.path}/_versions")
         published = [name for name in self._versions.names() if name.endswith(".json")]
         self._last_seen = self._load(published[-1]) if published else Version()
@@ -49,13 +50,17 @@ class VersionedFolder:
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._last_seen = version
 
+    def writes(self) -> list[str]:
+        """The folders of all writes so far: current, superseded and failed."""
+        return [name for name in self._folder.names() if name.startswith(_WRITE_PREFIX)]
+
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read_text(name)))
 
 
 def new_write_name(base: Version) -> str:
     """A folder name for the write that follows ``base``; a retry never meets the files of a failed try."""
-    return f"{WRITE_PREFIX}v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+    return f"{_WRITE_PREFIX}v{base.number + 1}-{uuid.uuid4().hex[:12]}"
 
 
 def _file_name(number: int) -> str:

@@ -11,7 +11,7 @@ from placemart.functions.times import month_start, utc_date
 from placemart.parameters import require_identifier, require_positive
 from placemart.session import tune_for_partitioned_tables
 from placemart.sources.filesystem import Folder, read_on_all_cores
-from placemart.sources.versions import WRITE_PREFIX, Version, VersionedFolder, new_write_name
+from placemart.sources.versions import Version, VersionedFolder, new_write_name
 from placemart.tables import Partition, Table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -29,6 +29,9 @@ class Batch(NamedTuple):
 class Warehouse:
     """Reads and writes the tables of ``placemart.tables``. Every write takes effect whole or not at all.
 
+    A job that rewrites a table from its own content passes the version it started from as ``base``. The
+    write then fails with ``FileExistsError`` rather than undo what another job has written meanwhile.
+
     Tables without a natural date are split into ``facility_shards`` by a hash of the facility, so that
     a merge rewrites only the shards it touches. The default is one per core. The number may change
     between runs, because merges look up where a row lies and do not compute it.
@@ -87,15 +90,20 @@ class Warehouse:
             rows = rows.unionByName(attached, allowMissingColumns=True)
         return rows
 
-    def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
+    def register_views(self, *tables: Table) -> None:
+        """Let ``spark.sql`` see these tables, as they are now, under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
+    def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, base: Version | None = None) -> None:
         """Make ``rows`` the whole content of the table, unless that batch was written before."""
-        base = self.version(table)
+        base = base or self.version(table)
         if not _has_batch(base, batch):
             self._publish(table, base, batch, folders=self._write(table, rows, base), attached=[])
 
-    def clear(self, table: Table) -> None:
+    def clear(self, table: Table, base: Version | None = None) -> None:
         """Make the table empty."""
-        self._publish(table, self.version(table), folders=[], attached=[])
+        self._publish(table, base or self.version(table), folders=[], attached=[])
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to the table, creating it if it is missing, unless that batch was added before.
@@ -112,9 +120,11 @@ class Warehouse:
                 return
             base = self.version(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> Partitions:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Partitions, base: Version | None = None
+    ) -> Partitions:
         """Drop these partitions and add ``rows``, in one step. Returns the partitions that received rows."""
-        base = self.version(table)
+        base = base or self.version(table)
         if base.attached:
             raise ValueError(f"{table.name} has attached data, which can only be replaced as a whole")
         kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
@@ -140,7 +150,8 @@ class Warehouse:
 
     def repack(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered over many folders. Its rows stay the same."""
-        self.replace(table, self.read_stored(table))
+        base = self.version(table)
+        self.replace(table, self.read_stored(table), base=base)
 
     def byte_size(self, table: Table) -> int:
         """The size of the table's current files."""
@@ -151,8 +162,7 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to expire while no writer runs."""
         home, current = self._home(table), set(self.version(table).folders)
-        writes = [name for name in Folder(self.spark, home.path).names() if name.startswith(WRITE_PREFIX)]
-        folders = (folder for write in writes for folder in self._folders_of(table, write))
+        folders = (folder for write in home.writes() for folder in self._folders_of(table, write))
         return [f"{home.path}/{folder}" for folder in folders if folder not in current]
 
     def _home(self, table: Table) -> VersionedFolder:

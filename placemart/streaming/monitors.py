@@ -12,10 +12,13 @@ from placemart.operators.reports import LOW_RATINGS
 from placemart.operators.staging import parse_reviews
 from placemart.parameters import require_positive
 from placemart.plans.incremental import upsert
+from placemart.session import settings
 from placemart.sources.warehouse import Batch, Warehouse
 from placemart.streaming.runner import start_stream
 from placemart.tables import Partition, Table
 
+STATE_PARTITIONS = 4
+
 LOAD_METRICS = Table(
     "load_metrics",
     """raw_table string, hour_start timestamp, load_count bigint, late_count bigint, empty_count bigint,
@@ -60,7 +63,9 @@ def monitor_loads(warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: s
         upsert(warehouse, LOAD_METRICS, monthly, lambda rows: latest(rows, LOAD_METRICS.key, ["load_count"]))
 
     warehouse.create(LOAD_METRICS)
-    return start_stream(warehouse, LOAD_METRICS.name, totals, apply, every, output_mode="update")
+    # A stream keeps the partition count it starts with, and commits a state file per partition in every batch.
+    with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start_stream(warehouse, LOAD_METRICS.name, totals, apply, every, output_mode="update")
 
 
 def alert_on_low_ratings(

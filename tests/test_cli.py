@@ -10,7 +10,7 @@ from placemart.tables import RAW_REVIEWS
 from tests.support import json_lines, write_files
 
 
-def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, tmp_path):
+def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, tmp_path, capsys):
     def run(command: str) -> int:
         return main([*command.format(tmp_path).split(), "--root", str(tmp_path)])
 
@@ -39,6 +39,9 @@ def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, t
     assert run(audit % "{0}/old.csv") == 1
     assert run("refresh --rank-limit 0") == 2
 
+    main(["sql", "SELECT concat('id ', review_id) FROM fact_reviews", "--root", str(tmp_path)])
+    assert "id 007" in capsys.readouterr().out
+
 
 def test_queries_are_listed_and_run_by_name(spark, medium, tmp_path, capsys):
     assert main(["list"]) == 0

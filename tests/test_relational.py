@@ -14,7 +14,8 @@ from placemart.operators.relational import (
     with_neighbours,
     with_running_total,
 )
-from tests.support import assert_same_rows, day, executed_plan, frame, settings, tuples_of
+from placemart.session import settings
+from tests.support import assert_same_rows, day, executed_plan, frame, tuples_of
 
 
 def timeline():

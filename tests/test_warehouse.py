@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placemart.plans import refresh
 from placemart.session import in_parallel
-from placemart.sources.outputs import current_output, export_csv, read_csv_export
+from placemart.sources.outputs import current_output, export_csv, read_csv_export, superseded_outputs
 from placemart.sources.versions import VersionedFolder
 from placemart.sources.warehouse import Batch, Warehouse
 from placemart.tables import (
@@ -162,6 +162,7 @@ def test_an_export_replaces_the_last_one_unless_it_fails(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         export_csv(failing(rows.repartition(2), "review_id"), FACT_REVIEWS.name, destination)
     assert tuples_of(read_csv_export(spark, FACT_REVIEWS.name, destination), "review_id") == [("second",)]
+    assert superseded_outputs(spark, destination)[0].startswith(f"{tmp_path}/reviews.CSV/write=v1-")
 
 
 @pytest.mark.parametrize(("table", "file"), [("raw_reviews", "a.csv"), ("fact_reviews", "a.json")])
