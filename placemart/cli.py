@@ -21,13 +21,13 @@ Options = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns 0 on success, 1 if a gate fails, and 2 for a bad parameter."""
+    """Returns 0 on success, 1 if a gate fails, and 2 for a bad parameter or a missing table."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except (gates.GateFailed, ValueError) as error:
+    except (gates.GateFailed, ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1 if isinstance(error, gates.GateFailed) else 2
     return 0

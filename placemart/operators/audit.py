@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.functions.json_text import minimal_escapes
-from placemart.functions.text import squeeze
+from placemart.functions.text import empty_to_null, squeeze, strip
 from placemart.functions.times import parse_date
 from placemart.operators.relational import lookup
 from placemart.session import materialize
@@ -59,6 +59,29 @@ def one_sided_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def key_repairs(legacy: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each legacy review key that the fact lacks, the likely ``cause`` and the fact's key, if only one fits.
+
+    ``respelled``: both ids fit once padding, case and leading zeros are ignored. ``other_facility``: only the
+    review id does. ``ambiguous``: several keys fit. ``no_review_id`` and ``absent``: none does.
+    """
+    key = ["facility_id", "review_id"]
+    loose = {"loose_facility": _loose_id("facility_id"), "loose_review": _loose_id("review_id")}
+    keys = materialize(rows_per_key(legacy, reviews, key, key).withColumns(loose))
+    known = keys.where("mart_rows > 0 AND loose_review IS NOT NULL")
+    fitting = F.struct(F.count("*").alias("count"), F.min(F.struct(*key)).alias("key"))
+    by_both = lookup(keys.where("mart_rows = 0"), known.groupBy(*loose).agg(fitting.alias("by_both")), list(loose))
+    by_either = lookup(by_both, known.groupBy("loose_review").agg(fitting.alias("by_review")), ["loose_review"])
+    return by_either.withColumn("fit", F.coalesce("by_both", "by_review")).selectExpr(
+        *key,
+        "legacy_rows",
+        """CASE WHEN loose_review IS NULL THEN 'no_review_id' WHEN fit IS NULL THEN 'absent'
+            WHEN fit.count > 1 THEN 'ambiguous' WHEN by_both IS NULL THEN 'other_facility'
+            ELSE 'respelled' END AS cause""",
+        *(f"if(fit.count = 1, fit.key.{name}, NULL) AS suggested_{name}" for name in key),
+    )
+
+
 def value_differences(legacy: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per legacy file, how many rows match a review and how many of those differ in rating, date or text.
 
@@ -88,6 +111,11 @@ def value_differences(legacy: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _loose_id(column: str) -> Column:
+    """An id without what spreadsheets change; null if it is blank."""
+    return empty_to_null(F.regexp_replace(F.lower(strip(column)), r"\A0+(\d)", "$1"))
+
+
 def _key_text(keys: Sequence[str]) -> Column:
     """A single key as it is, several as one compact JSON object."""
     if len(keys) == 1:

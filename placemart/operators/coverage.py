@@ -1,12 +1,20 @@
 """Accounting for every raw row and list element, so that nothing vanishes unseen on the way to staging."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placemart.functions.json_text import first_value
 from placemart.functions.rules import first_failure
 from placemart.functions.times import utc_date
-from placemart.operators.payloads import explode_elements, is_object, with_list
-from placemart.operators.staging import REVIEW_MEMBERS, rank_facility_id, review_facility_id, with_members
+from placemart.operators.payloads import explode_elements, is_object, payload_objects, with_list
+from placemart.operators.staging import (
+    REVIEW_MEMBERS,
+    parsed_rating,
+    parsed_review_date,
+    rank_facility_id,
+    review_facility_id,
+    with_members,
+)
 from placemart.tables import FACILITIES, RAW_TABLES, REVIEWS
 
 PARSED = "parsed"
@@ -69,3 +77,24 @@ def unparsed_payloads(trace: DataFrame) -> DataFrame:
 def dropped_elements(trace: DataFrame) -> DataFrame:
     """The place of each list element that yields no staged row, with the ``reason``."""
     return trace.where("reason IS NOT NULL").drop("outcome", "unparsed")
+
+
+def unreadable_values(raw: DataFrame) -> DataFrame:
+    """The ratings and dates that reviews do carry but staging turns into null, grouped by their ``shape``.
+
+    In a shape every run of digits is a 9, so ``3 weeks ago`` and ``12 weeks ago`` are one finding.
+    """
+
+    def loss(field: str, parsed: Column) -> Column:
+        written = first_value("members", *REVIEW_MEMBERS[field])
+        return F.struct(F.lit(field).alias("field"), F.when(parsed.isNull(), written).alias("written"))
+
+    objects = with_members(payload_objects(raw, REVIEWS), REVIEW_MEMBERS)
+    losses = F.array(loss("rating", parsed_rating()), loss("review_date", parsed_review_date()))
+    lost = objects.select("extracted_at", F.inline(losses)).where("written IS NOT NULL")
+    return lost.groupBy("field", F.regexp_replace("written", r"\d+", "9").alias("shape")).agg(
+        F.count("*").alias("object_count"),
+        F.min("written").alias("example"),
+        F.min("extracted_at").alias("first_seen_at"),
+        F.max("extracted_at").alias("last_seen_at"),
+    )

@@ -1,10 +1,10 @@
-"""Health of the feeds: repeated loads, what each run contributed, drifting members and orphaned ids."""
+"""Health of the feeds: repeated and damaged loads, what fetches contribute, drifting members and orphaned ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemart.functions.json_text import json_type, tag_strings
-from placemart.functions.text import without_bom
+from placemart.functions.text import BYTE_ORDER_MARK, empty_to_null, without_bom
 from placemart.functions.times import month_start, utc_date
 from placemart.operators.marts import RECENCY
 from placemart.operators.relational import latest, lookup
@@ -24,6 +24,37 @@ def distinct_loads(raw: DataFrame) -> DataFrame:
     return latest(hashed, LOAD_IDENTITY, ["loaded_at"], load_count=F.count("*"), first_loaded_at=F.min("loaded_at"))
 
 
+def damaged_loads(loads: DataFrame) -> DataFrame:
+    """The objects of each ``raw_table`` with a load whose text contradicts its checksum.
+
+    Loading drops a byte order mark that the checksum covers, so the text may match with or without one.
+    An object needs a replay unless another of its loads is intact.
+    """
+    text, claimed = without_bom(F.coalesce("raw_payload", F.lit(""))), F.lower(empty_to_null("payload_sha256"))
+    intact = (claimed == F.sha2(text, 256)) | (claimed == F.sha2(F.concat(F.lit(BYTE_ORDER_MARK), text), 256))
+    objects = loads.withColumn("intact", intact).groupBy("raw_table", "raw_object_uri")
+    counted = objects.agg(
+        F.expr("count(*) AS load_count"),
+        F.expr("count_if(NOT intact) AS damaged_count"),
+        F.expr("count_if(intact) = 0 AS needs_replay"),
+    )
+    return counted.where("damaged_count > 0")
+
+
+def fetch_yield(sightings: DataFrame) -> DataFrame:
+    """Per facility and month, how many reviews were paid for and how many of them had never been seen.
+
+    A review counts once per fetch time, so replays and repeated loads, which cost nothing, are left out.
+    """
+    review, period = ["facility_id", "review_id"], ["facility_id", "extracted_month"]
+    fetches = sightings.withColumn("extracted_month", month_start(utc_date("extracted_at")))
+    monthly = fetches.groupBy(*review, "extracted_month").agg(F.count_distinct("extracted_at").alias("fetches"))
+    is_new = F.col("extracted_month") == F.min("extracted_month").over(Window.partitionBy(*review))
+    fetched, new = F.sum("fetches"), F.count_if("is_new")
+    periods = monthly.withColumn("is_new", is_new).groupBy(*period)
+    return periods.agg(fetched.alias("fetched_count"), new.alias("new_count"), (new / fetched).alias("new_share"))
+
+
 def run_contributions(raw: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per extract run: what it loaded, which reviews it was first to find, and which it supplies to the fact."""
     review = ["facility_id", "review_id"]

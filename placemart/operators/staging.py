@@ -49,9 +49,9 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
         {
             "review_id": _id_or_hash(REVIEW_MEMBERS["review_id"]),
             "facility_id": review_facility_id(),
-            "rating": _rating(),
+            "rating": parsed_rating(),
             "review_text": first_value("members", *REVIEW_MEMBERS["review_text"]),
-            "review_date": _review_date(),
+            "review_date": parsed_review_date(),
             "review_url": first_non_empty("members", *REVIEW_MEMBERS["review_url"]),
             "raw_review_json": F.col("object_json"),
         }
@@ -84,7 +84,7 @@ def parse_ranks(raw: DataFrame) -> DataFrame:
             "rank_position": F.col("element_no"),
             "review_text": first_value("members", *RANK_MEMBERS["review_text"]),
             "author_name": first_value("members", *RANK_MEMBERS["author_name"]),
-            "rating": _rating(),
+            "rating": parsed_rating(),
             "request_url": first_value("request", "url"),
             "zone_name": first_value("request", "zone"),
             "raw_rank_json": F.col("object_json"),
@@ -113,16 +113,16 @@ def rank_facility_id() -> Column:
     )
 
 
-def _id_or_hash(paths: Sequence[str]) -> Column:
-    return F.coalesce(first_non_empty("members", *paths), "content_hash")
-
-
-def _rating() -> Column:
+def parsed_rating() -> Column:
     """Only whole numbers are ratings: ``4.0`` and ``4/5`` are passed over."""
     return F.coalesce(*(parse_integer(first_value("members", path)) for path in REVIEW_MEMBERS["rating"]))
 
 
-def _review_date() -> Column:
+def parsed_review_date() -> Column:
     """The first member must be a bare date; the others may go on with a time of day."""
     bare, *timed = (first_value("members", path) for path in REVIEW_MEMBERS["review_date"])
     return F.coalesce(parse_date(bare), *(parse_date(F.substring(text, 1, _ISO_DATE_LENGTH)) for text in timed))
+
+
+def _id_or_hash(paths: Sequence[str]) -> Column:
+    return F.coalesce(first_non_empty("members", *paths), "content_hash")

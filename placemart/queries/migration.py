@@ -33,6 +33,11 @@ def list_missing_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.one_sided_keys(counts, key)
 
 
+def explain_missing_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each legacy review key is missing from the fact, and which key of the fact it probably means."""
+    return audit.key_repairs(read_input(spark, data_dir, LEGACY_REVIEWS), views.review_sightings(spark, data_dir))
+
+
 def audit_review_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per legacy file, how many reviews disagree with the fact in rating, date or text."""
     return audit.value_differences(read_input(spark, data_dir, LEGACY_REVIEWS), views.reviews(spark, data_dir))

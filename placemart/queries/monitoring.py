@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemart.operators import monitoring, sketches
+from placemart.operators import coverage, monitoring, sketches
 from placemart.operators.relational import union_all
 from placemart.plans import upkeep
 from placemart.queries import views
-from placemart.sources.inputs import read_input, working_warehouse
+from placemart.sources.inputs import read_costly_input, read_input, working_warehouse
 from placemart.tables import RAW_REVIEWS, RAW_TABLES
 
 
@@ -16,6 +16,21 @@ def payload_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.account_for_payloads(working_warehouse(spark, data_dir, *RAW_TABLES.values()))
 
 
+def profile_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of ratings and dates that become null, by frequency, to see which are worth supporting."""
+    return coverage.unreadable_values(read_costly_input(spark, data_dir, RAW_REVIEWS))
+
+
+def find_damaged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects whose text in a raw table contradicts its checksum, and whether they need a replay."""
+    return monitoring.damaged_loads(_all_loads(spark, data_dir))
+
+
+def facility_fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility and month, the share of fetched reviews that were new, to see where to fetch less often."""
+    return monitoring.fetch_yield(views.review_sightings(spark, data_dir))
+
+
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review extract run: what it loaded, what it found first, and how much of the fact it supplies."""
     return monitoring.run_contributions(
@@ -41,12 +56,15 @@ def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_load_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the worst delay between fetching and loading, per raw table and month."""
-    feeds = (
-        read_input(spark, data_dir, table).withColumn("raw_table", F.lit(table.name)) for table in RAW_TABLES.values()
-    )
-    return sketches.load_lag_percentiles(union_all(feeds))
+    return sketches.load_lag_percentiles(_all_loads(spark, data_dir))
 
 
 def approx_hot_facilities(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The facilities that each take at least ``min_share`` of the fetched reviews, and so of the bill."""
     return sketches.hot_facilities(views.review_sightings(spark, data_dir), min_share)
+
+
+def _all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(
+        read_input(spark, data_dir, table).withColumn("raw_table", F.lit(table.name)) for table in RAW_TABLES.values()
+    )

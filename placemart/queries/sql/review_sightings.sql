@@ -6,10 +6,6 @@ SELECT *,
         lambda v: v != ''
     )[1] AS facility_id,
     coalesce(m['text'], m['review_text'], m['review'], m['comment']) AS review_text,
-    list_filter(
-        [m['review_date'], left(m['timestamp'], 10), left(m['date'], 10)],
-        lambda v: regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2}') AND try_cast(v AS DATE) IS NOT NULL
-    )[1]::DATE AS review_date,
     coalesce(nullif(m['input.url'], ''), nullif(m['url'], '')) AS review_url,
     struct_pack(extracted_at, loaded_at, source_run_id, raw_object_uri, element_no, content_hash) AS recency
 FROM review_objects

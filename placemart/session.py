@@ -19,6 +19,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A payload can take a megabyte, which is too much for the default of 4096 rows per batch.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
         "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("placemart").config(map={**defaults, **(overrides or {})})

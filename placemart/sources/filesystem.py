@@ -21,6 +21,12 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute URI of an existing path."""
+        if not self._system.exists(self._path):
+            raise FileNotFoundError(f"{self._path} does not exist")
+        return self._system.makeQualified(self._path).toString()
+
     def byte_size(self) -> int:
         """The size of everything under the path, which may also be a single file."""
         return self._system.getContentSummary(self._path).getLength()

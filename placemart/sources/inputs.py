@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemart.parameters import require_positive
 from placemart.session import scratch_folder
+from placemart.sources.files import ANY_FILE_AGE
 from placemart.sources.filesystem import read_on_all_cores
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import Table
@@ -42,7 +43,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: Table, batches: int
 
 def stream_folder(spark: SparkSession, path: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return reader.parquet(path)
 
 
 def working_warehouse(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Warehouse:

@@ -63,9 +63,9 @@ class Warehouse:
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of a table. The data is neither copied nor ever changed."""
-        base = self.version(table)
-        if path not in base.attached:
-            self._publish(table, base, attached=[*base.attached, path])
+        base, uri = self.version(table), Folder(self.spark, path).uri()
+        if uri not in base.attached:
+            self._publish(table, base, attached=[*base.attached, uri])
 
     def read(self, table: Table) -> DataFrame:
         """The declared columns of the table as it is now. Later writes do not affect the result."""
@@ -75,7 +75,7 @@ class Warehouse:
         """All stored columns, bookkeeping included, of the whole table or of some partitions."""
         home, version = self._home(table), self.version(table)
         if version.number == 0:
-            raise LookupError(f"table {table.name} does not exist in {self.path}")
+            raise FileNotFoundError(f"table {table.name} does not exist in {self.path}")
         fields = table.stored_fields
         folders = [folder for folder in version.folders if partitions is None or _partition_of(folder) in partitions]
         if folders:

@@ -19,8 +19,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch: at intervals of ``every``, or until the input present now is used up.
 
-    Progress is kept in the warehouse under ``name``, so starting again resumes. Spark repeats a batch that
-    was cut short; ``apply`` must either be idempotent or pass the ``Batch`` on to its appends.
+    Progress is kept in the warehouse under ``name``: the same name resumes, and only a new one starts over.
+    Spark repeats a batch that was cut short, so ``apply`` must either be idempotent or pass the ``Batch``
+    on to its appends.
     """
     require_identifier(name, "a stream name")
     trigger = {"processingTime": every} if every else {"availableNow": True}
