@@ -21,16 +21,21 @@ MARK = "~"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The group loops are possessive, so Java runs them without recursion however long the document is.
+# Patterns over valid JSON. Their group loops are possessive, so Java runs them without recursion however
+# long the document is, and \G makes each match start where the last one ended, outside any string.
 _STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _BETWEEN_VALUES = r"[ \n\r\t,:{}\[\]truefalsn]*"
+# Plain values come through from_json unharmed: strings that start with none of { [ ~, escaped or not,
+# and integers and numbers such as 4.5.
 _PLAIN_STRING = rf'"(?![{{\[~]|\\u00(?:5[bB]|7[bBeE])){_STRING_BODY}"'
-_PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
-_PLAIN_STRETCH = rf"(?>{_BETWEEN_VALUES})(?:(?:{_PLAIN_STRING}|{_PLAIN_INTEGER}){_BETWEEN_VALUES})*+"
+_PLAIN_NUMBER = r"(?:\d\.\d|0|-?[1-9]\d*+)(?![.eE\d])"
+_PLAIN_STRETCH = rf"(?>{_BETWEEN_VALUES})(?:(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}){_BETWEEN_VALUES})*+"
 _NEXT_BLURRED_VALUE = rf'\G({_PLAIN_STRETCH})(?:"({_STRING_BODY})"|([-\d][-+.\deE]*+))'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]+|"{_STRING_BODY}"\s*+:)*+)"({_STRING_BODY}")'
+# A quote that is not escaped and stands before a ~ can only open a string.
 _SHIELDED_VALUE = r'(?<!\\)(?:"~([-\d][^"]*)"|(")~)'
 _ESCAPE_OR_STRETCH = r"(?:\\uD...)++|\\u....|\\.|[^\\]+"
+
 _IS_SCALAR = "{0} IS NOT NULL AND NOT startswith({0}, '{{') AND NOT startswith({0}, '[')"
 
 
@@ -53,9 +58,11 @@ def opens_with(text: Column, bracket: str) -> Column:
 def shield(document: Column) -> Column:
     """Mark the values of a valid document that ``from_json`` would blur.
 
-    ``4.50`` becomes ``"~4.50"``, and a string that starts with ``{``, ``[`` or ``~`` gains a ``~``.
+    ``4.50`` becomes ``"~4.50"``, and a string that starts with ``{``, ``[`` or ``~`` gains a ``~``. Most
+    documents have no such value, and testing for that costs less than half as much as rewriting them.
     """
-    return F.regexp_replace(document, _NEXT_BLURRED_VALUE, '$1"~$2$3"')
+    marked = F.regexp_replace(document, _NEXT_BLURRED_VALUE, '$1"~$2$3"')
+    return F.when(document.rlike(rf"\A{_PLAIN_STRETCH}\z"), document).otherwise(marked)
 
 
 def tag_strings(document: Column) -> Column:
@@ -85,18 +92,17 @@ def _struct_type(tree: Mapping) -> str:
     return f"struct<{','.join(fields)}>"
 
 
-def first_value(struct: str, *paths: str) -> Column:
-    """The text of the first string, number or boolean at these paths of a parsed, shielded object."""
-    return _first_member(struct, paths, _IS_SCALAR)
+def first_value(*members: str) -> Column:
+    """The text of the first string, number or boolean among these columns, parsed from a shielded object."""
+    return _first_member(members, _IS_SCALAR)
 
 
-def first_non_empty(struct: str, *paths: str) -> Column:
+def first_non_empty(*members: str) -> Column:
     """Like ``first_value``, but empty text counts as missing."""
-    return _first_member(struct, paths, _IS_SCALAR + " AND {0} != ''")
+    return _first_member(members, _IS_SCALAR + " AND {0} != ''")
 
 
-def _first_member(struct: str, paths: Iterable[str], condition: str) -> Column:
-    members = (f"{struct}.{path}" for path in paths)
+def _first_member(members: Iterable[str], condition: str) -> Column:
     choice = " ".join(f"WHEN {condition.format(member)} THEN {member}" for member in members)
     # transform() evaluates the choice once and outside generated code, which would grow too long to be JIT-compiled.
     return F.expr(f"transform(array(CASE {choice} END), text -> if(startswith(text, '~'), substr(text, 2), text))[0]")

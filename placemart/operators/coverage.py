@@ -86,7 +86,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     """
 
     def loss(field: str, parsed: Column) -> Column:
-        written = first_value("members", *REVIEW_MEMBERS[field])
+        written = first_value(*REVIEW_MEMBERS[field])
         return F.struct(F.lit(field).alias("field"), F.when(parsed.isNull(), written).alias("written"))
 
     objects = with_members(payload_objects(raw, REVIEWS), REVIEW_MEMBERS)

@@ -38,7 +38,7 @@ def stored_responses(raw: DataFrame) -> DataFrame:
     """
     documents = with_document(of_kind(raw, SERP_RELEVANCE))
     parsed = with_costly_column(documents, "parts", read_paths(F.col("document"), [*REQUEST_PATHS, "response"]))
-    scalar = first_value("parts", "response")
+    scalar = first_value("parts.response")
     # Only a scalar response is parsed again, to tell the text "404" from the number 404.
     text = string_value(read_paths(tag_strings(without_bom(F.col("raw_payload"))), ["response"])["response"])
     response_json = (
@@ -49,8 +49,8 @@ def stored_responses(raw: DataFrame) -> DataFrame:
     responses = parsed.where("parts.response IS NOT NULL").select(
         "raw_object_uri",
         "extracted_at",
-        first_non_empty("parts", "request.url").alias("url"),
-        first_value("parts", "request.facility_id").alias("facility_id"),
+        first_non_empty("parts.request.url").alias("url"),
+        first_value("parts.request.facility_id").alias("facility_id"),
         response_json.alias("response_json"),
     )
     return responses.where("url IS NOT NULL")

@@ -21,7 +21,7 @@ _CONTENT_HASH = r"\A[0-9a-f]{64}\z"
 def facility_identities(raw: DataFrame) -> DataFrame:
     """Every id and URL in the raw facility records, with the least one that any chain of records links it to."""
     objects = with_members(payload_objects(raw, FACILITIES), {"alias": ALIAS_MEMBERS})
-    aliases = F.array(*(first_non_empty("members", name) for name in ALIAS_MEMBERS))
+    aliases = F.array(*(first_non_empty(name) for name in ALIAS_MEMBERS))
     # Linking each alias to the record's least one connects as much as linking every pair would.
     stars = objects.select(F.array_min(aliases).alias("parent"), aliases.alias("aliases"))
     links = materialize(stars.select(F.explode_outer("aliases").alias("node"), "parent").dropna().distinct())

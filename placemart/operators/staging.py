@@ -10,7 +10,6 @@ from placemart.functions.json_text import first_non_empty, first_value, read_pat
 from placemart.functions.text import parse_integer
 from placemart.functions.times import parse_date
 from placemart.operators.payloads import payload_objects
-from placemart.operators.relational import with_costly_column
 from placemart.tables import FACILITIES, REVIEWS, SERP_RELEVANCE, STAGED_RANKS, STAGED_REVIEWS
 
 # The members that may hold each column, most trusted first.
@@ -50,9 +49,9 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
             "review_id": _id_or_hash(REVIEW_MEMBERS["review_id"]),
             "facility_id": review_facility_id(),
             "rating": parsed_rating(),
-            "review_text": first_value("members", *REVIEW_MEMBERS["review_text"]),
+            "review_text": first_value(*REVIEW_MEMBERS["review_text"]),
             "review_date": parsed_review_date(),
-            "review_url": first_non_empty("members", *REVIEW_MEMBERS["review_url"]),
+            "review_url": first_non_empty(*REVIEW_MEMBERS["review_url"]),
             "raw_review_json": F.col("object_json"),
         }
     )
@@ -67,7 +66,7 @@ def parse_facilities(raw: DataFrame) -> DataFrame:
         "raw_object_uri",
         "element_no",
         _id_or_hash(FACILITY_MEMBERS["facility_id"]).alias("facility_id"),
-        *(first_value("members", *paths).alias(name) for name, paths in FACILITY_ATTRIBUTES.items()),
+        *(first_value(*paths).alias(name) for name, paths in FACILITY_ATTRIBUTES.items()),
         "extracted_at",
         "loaded_at",
         "content_hash",
@@ -82,11 +81,11 @@ def parse_ranks(raw: DataFrame) -> DataFrame:
             "facility_id": rank_facility_id(),
             "review_id": _id_or_hash(RANK_MEMBERS["review_id"]),
             "rank_position": F.col("element_no"),
-            "review_text": first_value("members", *RANK_MEMBERS["review_text"]),
-            "author_name": first_value("members", *RANK_MEMBERS["author_name"]),
+            "review_text": first_value(*RANK_MEMBERS["review_text"]),
+            "author_name": first_value(*RANK_MEMBERS["author_name"]),
             "rating": parsed_rating(),
-            "request_url": first_value("request", "url"),
-            "zone_name": first_value("request", "zone"),
+            "request_url": first_value("request.url"),
+            "zone_name": first_value("request.zone"),
             "raw_rank_json": F.col("object_json"),
         }
     )
@@ -94,35 +93,30 @@ def parse_ranks(raw: DataFrame) -> DataFrame:
 
 
 def with_members(objects: DataFrame, members: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Parse each ``element`` once into the struct ``members``."""
-    return with_costly_column(objects, "members", read_paths(F.col("element"), chain(*members.values())))
+    """Add a column for each of these members of ``element``. Being a generator, ``inline`` parses only once."""
+    return objects.select("*", F.inline(F.array(read_paths(F.col("element"), chain(*members.values())))))
 
 
 def review_facility_id() -> Column:
-    """The facility of a fetched review, from its parsed ``members``."""
-    return first_non_empty("members", *REVIEW_MEMBERS["facility_id"])
+    """The facility of a fetched review."""
+    return first_non_empty(*REVIEW_MEMBERS["facility_id"])
 
 
 def rank_facility_id() -> Column:
     """The facility of a ranked review. Any id, the item's or the request's, beats any URL."""
-    return F.coalesce(
-        first_non_empty("members", *FACILITY_IDS),
-        first_non_empty("request", "facility_id"),
-        first_non_empty("members", "url"),
-        first_non_empty("request", "url"),
-    )
+    return first_non_empty(*FACILITY_IDS, "request.facility_id", "url", "request.url")
 
 
 def parsed_rating() -> Column:
     """Only whole numbers are ratings: ``4.0`` and ``4/5`` are passed over."""
-    return F.coalesce(*(parse_integer(first_value("members", path)) for path in REVIEW_MEMBERS["rating"]))
+    return F.coalesce(*(parse_integer(first_value(path)) for path in REVIEW_MEMBERS["rating"]))
 
 
 def parsed_review_date() -> Column:
     """The first member must be a bare date; the others may go on with a time of day."""
-    bare, *timed = (first_value("members", path) for path in REVIEW_MEMBERS["review_date"])
+    bare, *timed = (first_value(path) for path in REVIEW_MEMBERS["review_date"])
     return F.coalesce(parse_date(bare), *(parse_date(F.substring(text, 1, _ISO_DATE_LENGTH)) for text in timed))
 
 
 def _id_or_hash(paths: Sequence[str]) -> Column:
-    return F.coalesce(first_non_empty("members", *paths), "content_hash")
+    return F.coalesce(first_non_empty(*paths), "content_hash")

@@ -45,8 +45,9 @@ def landed_files(files):
 
 
 def _instant(text):
+    """``fromisoformat`` alone would also take a bare date, and a stray character before the zone."""
     try:
-        moment = datetime.fromisoformat(text if len(text) > len("2026-01-01") else "")
+        moment = datetime.fromisoformat(text if re.fullmatch(r"[\d-]+[T ][\d:.,]*\d(Z|[-+][\d:]+)?", text) else "")
     except ValueError:
         return None
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

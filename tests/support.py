@@ -98,6 +98,12 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert not unexpected and not missing, f"unexpected: {unexpected[:2]}\nmissing: {missing[:2]}"
 
 
+def assert_matches(result: pa.Table, expected: Iterable[dict]) -> None:
+    """Compare a non-empty result with rows that may have further fields, and that leave null fields out."""
+    assert result.num_rows > 0
+    assert_same_rows(result.to_pylist(), [{name: row.get(name) for name in result.column_names} for row in expected])
+
+
 def json_lines(folder: str) -> list:
     """The documents in a folder of JSON lines, in file order."""
     return [json.loads(line) for path in sorted(Path(folder).glob("part-*")) for line in path.read_bytes().splitlines()]

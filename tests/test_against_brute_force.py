@@ -10,7 +10,7 @@ from tests.brute_force import identity as plain_identity
 from tests.brute_force import intake as plain_intake
 from tests.brute_force import marts, store, values
 from tests.brute_force import tickets as plain_tickets
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches, assert_same_rows, rows_of
 
 
 def manifests(tables):
@@ -97,11 +97,6 @@ def tables(dirty):
     return dirty
 
 
-def assert_matches(result, expected):
-    assert result.num_rows > 0
-    assert_same_rows(result.to_pylist(), [{name: row.get(name) for name in result.column_names} for row in expected])
-
-
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_equals_brute_force(results, tables, query):
     assert_matches(results[query].result(), EXPECTED[query](tables))

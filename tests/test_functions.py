@@ -69,7 +69,7 @@ def test_canonical_text_and_members_survive_any_spelling(spark, objects):
 
     documents = [f'{{"data":[{spell(item)}]}}' for item in objects for spell in (values.compact, spaced_and_escaped)]
     rows = frame(spark, "value string", [(document,) for document in documents]).select(read(F.col("value")).alias("r"))
-    found = rows_of(rows.select("r.*").select("text", json_text.first_value("m", "a", "b.a").alias("member")))
+    found = rows_of(rows.select("r.*").select("text", json_text.first_value("m.a", "m.b.a").alias("member")))
     expected = [{"text": values.compact(item), "member": values.first(values.texts(item, "a b.a"))} for item in objects]
     assert found[::2] == found[1::2] == expected
 
@@ -84,6 +84,14 @@ def test_is_json_accepts_exactly_one_strict_value(spark, texts):
     assert evaluate(spark, json_text.is_json, texts) == [values.loads(one) is not values.UNREADABLE for one in texts]
 
 
+def test_short_decimals_keep_their_spelling_without_a_mark(spark):
+    numbers = "[" + ",".join(f"{tenths // 10}.{tenths % 10}" for tenths in range(100)) + "]"
+    found = evaluate(
+        spark, lambda value: json_text.read_paths(json_text.shield(value), ["a"])["a"], [f'{{"a":{numbers}}}']
+    )
+    assert found == [numbers]
+
+
 def test_tagging_tells_strings_from_what_they_resemble(spark):
     members = {'"4"': "string", "4": "number", "1e999": "number", '"true"': "string", "false": "boolean"}
     members |= {'"{}"': "string", '{"a" : "b"}': "object", '["x"]': "array", "null": "null", '""': "string"}
