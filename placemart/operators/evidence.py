@@ -12,24 +12,29 @@ from placemart.operators.relational import with_costly_column
 from placemart.tables import MARTS
 from placemart.workflows import COMMANDS
 
-# The checklist. Each pattern must match the whole tagged value, in which a string starts with "~".
-SECTIONS = ("preflight", "issueops", "extract", "load_transform", "compatibility_audit")
+# Forms that a whole tagged value must have. A string starts with "~".
 RUN_ID = rf"~{SPACE}*\p{{Nd}}+{SPACE}*"
 STORE_URI = "~gs://.*"
 FILLED_IN = f"~{SPACE}*{NOT_SPACE}.*"
+TRUE = "true"
+
+# The release checklist: its sections, the form of each member, and the texts that must be given exactly.
+SECTIONS = ("preflight", "issueops", "extract", "load_transform", "compatibility_audit")
 CHECKLIST = {
     "preflight.run_id": RUN_ID,
-    "preflight.dry_run_artifact": r"~work-bigquery-dry-run\.json",
-    "issueops.approved_comment": "~/承認",
     "extract.run_id": RUN_ID,
     "extract.raw_payload_gcs_uri": STORE_URI,
     "extract.raw_manifest_gcs_uri": STORE_URI,
     "load_transform.run_id": RUN_ID,
     "load_transform.raw_load_job_id": FILLED_IN,
     "compatibility_audit.run_id": RUN_ID,
-    "compatibility_audit.artifact": r"~compatibility-audit\.json",
-    "compatibility_audit.run_transform": "true",
-    "compatibility_audit.fail_on_diff": "true",
+    "compatibility_audit.run_transform": TRUE,
+    "compatibility_audit.fail_on_diff": TRUE,
+}
+EXACT_TEXTS = {
+    "preflight.dry_run_artifact": "work-bigquery-dry-run.json",
+    "issueops.approved_comment": "/承認",
+    "compatibility_audit.artifact": "compatibility-audit.json",
 }
 REPOSITORY_LINKS = {"preflight.summary_url": "/actions/runs/", "issueops.issue_url": "/issues/"}
 EXPORT_CHECKLIST = {"run_id": RUN_ID, "gcs_uri": STORE_URI}
@@ -40,8 +45,10 @@ TRANSFORM_RUN = "load_transform.transform_run_id"
 
 def check_evidence(records: DataFrame, repository_url: str) -> DataFrame:
     """Each record's failing paths as ``errors``, and the paths that need a second look as ``warnings``."""
-    patterns = CHECKLIST | {
-        path: rf"~(?={re.escape(repository_url)}).*{page}\p{{Nd}}+" for path, page in REPOSITORY_LINKS.items()
+    patterns = {
+        **CHECKLIST,
+        **{path: MARK + re.escape(text) for path, text in EXACT_TEXTS.items()},
+        **{path: rf"~(?={re.escape(repository_url)}).*{page}\p{{Nd}}+" for path, page in REPOSITORY_LINKS.items()},
     }
     export_paths = [f"exports.{mart}.{name}" for mart in MARTS for name in EXPORT_CHECKLIST]
     opened = _open(records, [*patterns, *export_paths, TRANSFORM_RUN, "exceptions"])
