@@ -5,54 +5,24 @@ MapReduce and Beyond" (2014): they never add to the number of links, and a chain
 logarithm of its length in passes. No step gathers the neighbours of a node, so hubs do no harm.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemart.operators.relational import lookup
 from placemart.session import materialize_as_table
 
-LINKS_PER_TASK = 1_000_000
-
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Point every node at the least node of its component.
 
     ``links`` holds distinct pairs ``node``, ``parent`` with ``parent < node``, and is read several times.
     The result has the same columns and one row for each node that is not the least of its component.
     """
-    links = materialize_as_table(_shortcut_within_tasks(links, links_per_task))
     while not _are_stars(links):
         links = materialize_as_table(_small_star(_large_star(links)))
     return links
 
 
-def _shortcut_within_tasks(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Cut the links into slices of bounded size and turn what is connected inside a slice into a star."""
-
-    def shortcut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch[["node", "parent"]].to_numpy() for batch in batches]
-        if not pairs:
-            return
-        codes, names = pd.factorize(np.concatenate(pairs).ravel(), sort=True)
-        own = np.arange(len(names))
-        root, ends = own.copy(), codes.reshape(-1, 2)
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pd.DataFrame({"node": names[root != own], "parent": names[root[root != own]]})
-
-    slices = max(math.ceil(links.count() / links_per_task), 1)
-    return links.repartitionByRange(slices, "parent", "node").mapInPandas(shortcut, links.schema).distinct()
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's least parent."""
     above = links.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")

@@ -10,7 +10,7 @@ from placemart.operators.marts import RECENCY
 from placemart.operators.payloads import payload_objects
 from placemart.operators.relational import latest, lookup
 from placemart.operators.staging import FACILITY_ATTRIBUTES, FACILITY_IDS, with_members
-from placemart.session import materialize
+from placemart.session import materialize, materialize_as_table
 from placemart.tables import FACILITIES, FACT_REVIEWS
 
 ALIAS_MEMBERS = (*FACILITY_IDS, *FACILITY_ATTRIBUTES["google_map_url"])
@@ -24,7 +24,7 @@ def facility_identities(raw: DataFrame) -> DataFrame:
     aliases = F.array(*(first_non_empty(name) for name in ALIAS_MEMBERS))
     # Linking each alias to the record's least one connects as much as linking every pair would.
     stars = objects.select(F.array_min(aliases).alias("parent"), aliases.alias("aliases"))
-    links = materialize(stars.select(F.explode_outer("aliases").alias("node"), "parent").dropna().distinct())
+    links = materialize_as_table(stars.select(F.explode_outer("aliases").alias("node"), "parent").dropna().distinct())
     roots = connected_components(links.where("node != parent"))
     every_alias = links.select("node").distinct().join(roots, "node", "left")
     resolved = every_alias.selectExpr("node AS alias_id", "coalesce(parent, node) AS canonical_id")

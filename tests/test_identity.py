@@ -10,14 +10,13 @@ from tests.brute_force.identity import groups_of, matches
 from tests.support import assert_same_rows, frame, tuples_of
 
 
-@pytest.mark.parametrize("links_per_task", [25, 10_000])
-def test_components_of_a_shuffled_chain_a_hub_and_a_random_graph(spark, links_per_task):
+def test_components_of_a_shuffled_chain_a_hub_and_a_random_graph(spark):
     chance = random.Random(3)
     chain = chance.sample([f"chain{n}" for n in range(150)], 150)
     pairs = [*zip(chain, chain[1:]), *(("😀 hub", f"ｚ spoke{n}") for n in range(40))]
     pairs += [(f"node{chance.randrange(90)}", f"node{chance.randrange(90)}") for _ in range(50)]
     links = {(max(pair), min(pair)) for pair in pairs if pair[0] != pair[1]}
-    found = connected_components(frame(spark, "node string, parent string", links), links_per_task)
+    found = connected_components(frame(spark, "node string, parent string", links))
     expected = {(name, min(group)) for name, group in groups_of(links).items() if name != min(group)}
     assert tuples_of(found) == sorted(expected, key=repr)
 
