@@ -1,8 +1,9 @@
 """Connected components of a graph of any size and shape.
 
 The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014): they never add to the number of links, and a chain needs about a
-logarithm of its length in passes. No step gathers the neighbours of a node, so hubs do no harm.
+MapReduce and Beyond" (2014), under which a chain needs about a logarithm of its length in passes. Leaves
+are set aside before each pass, so the many small components drop out early and only the few long chains
+are shuffled again. No step gathers the neighbours of a node, so hubs do no harm.
 """
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,29 @@ from placemart.session import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Point every node at the least node of its component.
+    """Each linked ``node`` with its ``root``, the least node of its component.
 
     ``links`` holds distinct pairs ``node``, ``parent`` with ``parent < node``, and is read several times.
-    The result has the same columns and one row for each node that is not the least of its component.
     """
-    while not _are_stars(links):
-        links = materialize_as_table(_small_star(_large_star(links)))
-    return links
+    deputies = []
+    while not links.isEmpty():
+        deputies.append(_deputies(links))
+        links = materialize_as_table(_small_star(_large_star(_without_leaves(links, deputies[-1]))))
+    roots = links.withColumnRenamed("parent", "root")
+    for earlier in reversed(deputies):
+        resolved = lookup(earlier, roots.withColumnRenamed("node", "deputy"), ["deputy"])
+        roots = resolved.selectExpr("node", "coalesce(root, deputy) AS root")
+    return roots
+
+
+def _deputies(links: DataFrame) -> DataFrame:
+    """The node that stands for each node from here on: a leaf's only parent, or else the node itself."""
+    ends = links.selectExpr("stack(2, node, parent, parent, parent) AS (node, target)")
+    return ends.groupBy("node").agg(F.expr("if(count(*) = 1, min(target), node) AS deputy"))
+
+
+def _without_leaves(links: DataFrame, deputies: DataFrame) -> DataFrame:
+    return lookup(links, deputies.where("node = deputy"), ["node"], "left_semi")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,10 +50,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     rehung = lookup(links, least, ["node"], "inner")
     return rehung.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    ends = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (name, parents, is_parent)")
-    roles = ends.groupBy("name").agg((F.sum("parents") + F.max("is_parent")).alias("roles"))
-    return roles.where("roles > 1").isEmpty()

@@ -27,11 +27,9 @@ def facility_identities(raw: DataFrame) -> DataFrame:
     links = materialize_as_table(stars.select(F.explode_outer("aliases").alias("node"), "parent").dropna().distinct())
     roots = connected_components(links.where("node != parent"))
     every_alias = links.select("node").distinct().join(roots, "node", "left")
-    resolved = every_alias.selectExpr("node AS alias_id", "coalesce(parent, node) AS canonical_id")
-    followers = roots.groupBy(F.col("parent").alias("canonical_id")).count()
-    return lookup(resolved, followers, ["canonical_id"]).selectExpr(
-        "alias_id", "canonical_id", "coalesce(count, 0) + 1 AS group_size"
-    )
+    resolved = materialize(every_alias.selectExpr("node AS alias_id", "coalesce(root, node) AS canonical_id"))
+    sizes = resolved.groupBy("canonical_id").agg(F.count("*").alias("group_size"))
+    return lookup(resolved, sizes, ["canonical_id"])
 
 
 def unified_reviews(reviews: DataFrame, identities: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_random_graph(spark):
     pairs += [(f"node{chance.randrange(90)}", f"node{chance.randrange(90)}") for _ in range(50)]
     links = {(max(pair), min(pair)) for pair in pairs if pair[0] != pair[1]}
     found = connected_components(frame(spark, "node string, parent string", links))
-    expected = {(name, min(group)) for name, group in groups_of(links).items() if name != min(group)}
+    expected = {(name, min(group)) for name, group in groups_of(links).items()}
     assert tuples_of(found) == sorted(expected, key=repr)
 
 
