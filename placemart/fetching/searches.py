@@ -16,6 +16,7 @@ from placemart.fetching.calls import (
 from placemart.fetching.service import ScrapeService
 from placemart.functions.json_text import is_json, json_string
 from placemart.operators.envelopes import DEFAULT_ZONE, wrap_responses
+from placemart.parameters import require_bucket
 from placemart.session import materialize
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import SERP_RELEVANCE
@@ -35,6 +36,7 @@ def fetch_searches(
     Returns every target's outcome. Running again under the same ``source_run_id`` asks only for the
     targets that have not landed.
     """
+    require_bucket(bucket_uri)
     if not any(character.isalnum() for character in source_run_id):
         raise ValueError("source_run_id needs a letter or a number, or no response could be landed")
     labelled = targets.withColumns({"source_run_id": F.lit(source_run_id), "dataset_kind": F.lit(SERP_RELEVANCE)})

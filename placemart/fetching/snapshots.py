@@ -20,7 +20,7 @@ from placemart.fetching.service import FAILED_STATES, READY_STATES, ScrapeServic
 from placemart.functions.json_text import json_string
 from placemart.functions.rules import OK
 from placemart.operators.request_items import facility_search_items, review_items, screen_runs
-from placemart.parameters import require_positive
+from placemart.parameters import require_bucket, require_positive
 from placemart.session import materialize
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import FACILITIES, REVIEWS
@@ -64,6 +64,9 @@ def fetch_snapshots(
     them. Running again therefore skips landed batches, goes on waiting for started ones, and pays anew
     only for those that failed.
     """
+    require_bucket(bucket_uri)
+    if max_wait_seconds < 0 or poll_seconds <= 0:
+        raise ValueError("max_wait_seconds must not be negative, and poll_seconds must be positive")
     requests = materialize(requests)
 
     def start(request: dict) -> str:

@@ -1,6 +1,7 @@
 """Hand-kept facility lists: their numbered records, and the range of them that each run takes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from placemart.functions.csv_text import csv_cells, csv_header, csv_records
 from placemart.functions.rules import constant
 from placemart.functions.text import empty_to_null, strip, without_bom
 from placemart.operators.relational import lookup, with_costly_column
+from placemart.tables import INTAKE_RUNS
 
 DEFAULT_SKIP_COLUMN = "web"
 
@@ -44,6 +46,13 @@ def list_records(lists: DataFrame) -> DataFrame:
     )
 
 
+def one_run_per_list(files: DataFrame, label: str, parameters: Mapping[str, Any]) -> DataFrame:
+    """Rows like ``intake_runs``, with the same parameters for every list and ids that follow from label and path."""
+    own = {"run_id": F.shiftrightunsigned(F.xxhash64(F.lit(label), "csv_path"), 1), "csv_path": F.col("csv_path")}
+    values = {name: F.lit(parameters.get(name)) for name in INTAKE_RUNS.columns} | own
+    return files.select(*(values[name].cast(kind).alias(name) for name, kind in INTAKE_RUNS.stored_fields.items()))
+
+
 def with_ranges(runs: DataFrame, lists: DataFrame, **list_facts: Column) -> DataFrame:
     """Give each run its list's ``header`` and ``total_rows``, any further facts, and its record range.
 

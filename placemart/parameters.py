@@ -2,6 +2,8 @@
 
 import re
 
+from placemart.functions.paths import STORE_SCHEME
+
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -16,3 +18,9 @@ def require_positive(**values: int | None) -> None:
     for name, value in values.items():
         if value is not None and value < 1:
             raise ValueError(f"{name} must be at least 1, got {value}")
+
+
+def require_bucket(uri: str) -> None:
+    """Refuse a bucket under which no manifest could be loaded or replayed later."""
+    if not re.match(f"{STORE_SCHEME}[^/]", uri):
+        raise ValueError(f"a bucket must be given as {STORE_SCHEME}NAME, got {uri!r}")

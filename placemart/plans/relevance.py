@@ -4,13 +4,13 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from placemart.operators.targets import recent_reviews, reviews_with_relevance, search_targets
 from placemart.parameters import require_positive
 from placemart.plans.refresh import refresh
 from placemart.session import in_parallel
-from placemart.sources.outputs import export_csv, write_json
+from placemart.sources.outputs import current_output, export_csv, write_json
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS, STAGED_REVIEWS
 
@@ -43,6 +43,11 @@ def write_targets(targets: DataFrame, destination: str, row_limit: int | None =
     return written
 
 
+def read_targets(spark: SparkSession, destination: str) -> DataFrame:
+    """The targets, or the ranking items of intake lists, that were last written to a destination."""
+    return spark.read.schema("index bigint, facility_id string, url string").json(current_output(spark, destination))
+
+
 def plan_searches(
     warehouse: Warehouse, destination: str, as_of: date, days_back: int, row_limit: int | None = None
 ) -> TargetList:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     """The time zone is deliberately far from UTC and off the full hour: no result may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -1,4 +1,4 @@
-"""A warehouse's life from the command line: ingest, replay, compact, export, audit."""
+"""A warehouse's life from the command line: fetch, ingest, replay, compact, export, audit."""
 
 import json
 
@@ -6,8 +6,8 @@ from placemart.cli import main
 from placemart.queries.catalog import QUERIES
 from placemart.sources.outputs import current_output
 from placemart.sources.warehouse import Warehouse
-from placemart.tables import RAW_REVIEWS
-from tests.support import json_lines, write_files
+from placemart.tables import FACT_RANKS, FACT_REVIEWS, RAW_REVIEWS
+from tests.support import json_lines, tuples_of, write_files
 
 
 def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, tmp_path, capsys):
@@ -43,6 +43,32 @@ def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, t
     assert "id 007" in capsys.readouterr().out
 
 
+def test_a_list_is_fetched_and_searched_through_a_service_that_is_a_folder(spark, tmp_path):
+    def run(command: str) -> int:
+        return main(command.format(tmp_path).split())
+
+    # The token and the service's answers are made up for the test.
+    contents = {
+        "token": b"made-up-token\n",
+        "shops.csv": b"id,web\nf,http://shop\n",
+        "service/datasets/v3/trigger?dataset_id=d&format=json": b'{"snapshot_id": "s"}',
+        "service/datasets/v3/progress/s": b'{"status": "ready"}',
+        "service/datasets/v3/snapshot/s?format=json": b'[{"id": "r", "fid": "f"}]',
+    }
+    write_files(tmp_path, contents)
+    paid = "--run-id 1 --service-url file://{0}/service --token-file {0}/token --bucket gs://b --output {0} --root {0}"
+    assert run(f"fetch reviews {{0}}/shops.csv --dataset-id d --start-row 2 {paid}") == 1
+    assert json_lines(current_output(spark, f"{tmp_path}/validation.json"))[0]["status"] == "empty_range"
+    assert run(f"fetch reviews {{0}}/shops.csv --dataset-id d {paid}") == 0
+
+    assert run("items serp_relevance {0}/shops.csv --output {0}") == 0
+    assert run(f"search {{0}}/items.json {paid}") == 1
+    write_files(tmp_path, {"service/request": b'{"reviews": [{"id": "r"}]}'})
+    assert run(f"search {{0}}/items.json {paid}") == run("refresh --root {0}") == 0
+    for mart in (FACT_REVIEWS, FACT_RANKS):
+        assert tuples_of(Warehouse(spark, str(tmp_path)).read(mart), "facility_id", "review_id") == [("f", "r")]
+
+
 def test_queries_are_listed_and_run_by_name(spark, medium, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
