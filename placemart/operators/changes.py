@@ -1,34 +1,44 @@
-"""What a merge or a replay did to a mart, key by key."""
+"""What a merge or a replay did to a mart, key by key. Rows are compared as structs, where null equals null."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemart.operators.marts import fact_reviews
+from placemart.operators.relational import lookup
+from placemart.session import materialize
 from placemart.tables import FACT_REVIEWS, Table
 
 
 def merge_actions(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     """Each row with its ``action``: inserted, updated, kept or deleted. A deleted row shows its old values."""
-    return _side_by_side(before, after, table).selectExpr(
+    both = _packed(before, table, "old").join(_packed(after, table, "new"), list(table.key), "full")
+    return both.withColumn("row", F.coalesce("new", "old")).selectExpr(
         "row.*",
         """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
             WHEN old = new THEN 'kept' ELSE 'updated' END AS action""",
     )
 
 
-def replay_effects(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each review with its ``effect``: new, changed, reloaded (only its load time differs) or same."""
+def replay_effects(reviews: DataFrame, sightings: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Each review with its ``effect``: new, changed, reloaded (only its load time differs) or same.
+
+    ``reviews`` was built from ``sightings``, which include the ``replayed`` ones. Only for the reviews that
+    those touch is the earlier winner worked out again.
+    """
+    key, columns = list(FACT_REVIEWS.key), FACT_REVIEWS.all_columns
+    replayed = materialize(replayed.select(*columns))
+    touched = replayed.select(*key, F.lit(True).alias("touched")).distinct()
+    earlier = lookup(sightings.select(*columns), touched, key, "left_semi").exceptAll(replayed)
+    before = touched.join(_packed(fact_reviews(earlier), FACT_REVIEWS, "old"), key, "left")
     old, new = F.col("old"), F.col("new")
     effect = (
-        F.when(old.isNull(), "new")
-        .when(old.dropFields("loaded_at") != new.dropFields("loaded_at"), "changed")
-        .when(old != new, "reloaded")
-        .otherwise("same")
+        F.when(F.col("touched").isNull() | (old == new), "same")
+        .when(old.isNull(), "new")
+        .when(old.dropFields("loaded_at") == new.dropFields("loaded_at"), "reloaded")
+        .otherwise("changed")
     )
-    return _side_by_side(before, after, FACT_REVIEWS).where(new.isNotNull()).select("row.*", effect.alias("effect"))
+    return _packed(reviews, FACT_REVIEWS, "new").join(before, key, "left").select("new.*", effect.alias("effect"))
 
 
-def _side_by_side(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    """Each key's ``old`` and ``new`` row as structs, within which null equals null, and the later ``row``."""
-    key, row = list(table.key), F.struct(*table.columns)
-    both = before.select(*key, row.alias("old")).join(after.select(*key, row.alias("new")), key, "full")
-    return both.withColumn("row", F.coalesce("new", "old"))
+def _packed(rows: DataFrame, table: Table, name: str) -> DataFrame:
+    return rows.select(*table.key, F.struct(*table.columns).alias(name))

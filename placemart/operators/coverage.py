@@ -15,7 +15,7 @@ from placemart.operators.staging import (
     review_facility_id,
     with_members,
 )
-from placemart.tables import FACILITIES, RAW_TABLES, REVIEWS
+from placemart.tables import DROPPED_ELEMENTS, FACILITIES, RAW_TABLES, REVIEWS
 
 PARSED = "parsed"
 
@@ -23,8 +23,9 @@ PARSED = "parsed"
 def trace_payloads(raw: DataFrame, kind: str) -> DataFrame:
     """Read a raw table as staging does, but keep what staging leaves out.
 
-    One row per list element, or per raw row that has none. ``outcome`` tells what became of the payload
-    and ``reason`` why the element was dropped, if it was. ``unparsed`` is the raw row, if it has no list.
+    Each raw row gives one row for its first element, or without an element if it has none, and one for each
+    further element that is dropped. ``outcome`` tells what became of the payload and ``reason`` why the
+    element was dropped, if it was. ``unparsed`` is the whole raw row, if it yields no element.
     """
     table = RAW_TABLES[kind]
     outcome = first_failure(
@@ -38,7 +39,11 @@ def trace_payloads(raw: DataFrame, kind: str) -> DataFrame:
     parsed = F.col("outcome") == PARSED
     judged = with_list(raw, kind).withColumn("outcome", outcome)
     payloads = judged.withColumns(
-        {"elements": F.when(parsed, F.col("elements")), "unparsed": F.when(~parsed, F.struct(*table.columns))}
+        {
+            "elements": F.when(parsed, F.col("elements")),
+            "list_size": F.when(parsed, F.size("elements")).otherwise(0),
+            "unparsed": F.when(~parsed, F.struct(*table.columns)),
+        }
     )
     elements = explode_elements(payloads).withColumn("element", F.when(is_object(F.col("element")), F.col("element")))
     if kind == FACILITIES:
@@ -49,23 +54,27 @@ def trace_payloads(raw: DataFrame, kind: str) -> DataFrame:
     reason = first_failure(
         ("not_object", F.col("element").isNotNull()), ("no_facility_id", has_facility), otherwise=None
     )
-    return elements.select(
+    traced = elements.select(
         F.lit(table.name).alias("raw_table"),
         "raw_object_uri",
         "extracted_at",
         "outcome",
         "unparsed",
+        "list_size",
         "element_no",
+        F.expr("coalesce(element_no, 1) = 1 AS is_first"),
         F.when(parsed, reason).alias("reason"),
     )
+    return traced.where("is_first OR reason IS NOT NULL")
 
 
 def daily_coverage(trace: DataFrame) -> DataFrame:
     """Raw rows, list elements and staged rows per raw table, day of extraction and outcome."""
+    elements = F.expr("sum(if(is_first, list_size, 0))")
     return trace.groupBy("raw_table", utc_date("extracted_at").alias("extracted_date"), "outcome").agg(
-        F.expr("count_if(coalesce(element_no, 1) = 1) AS payload_count"),
-        F.expr("count(element_no) AS element_count"),
-        F.expr("count(element_no) - count(reason) AS staged_count"),
+        F.count_if("is_first").alias("payload_count"),
+        elements.alias("element_count"),
+        (elements - F.count("reason")).alias("staged_count"),
     )
 
 
@@ -76,7 +85,7 @@ def unparsed_payloads(trace: DataFrame) -> DataFrame:
 
 def dropped_elements(trace: DataFrame) -> DataFrame:
     """The place of each list element that yields no staged row, with the ``reason``."""
-    return trace.where("reason IS NOT NULL").drop("outcome", "unparsed")
+    return trace.where("reason IS NOT NULL").select(*DROPPED_ELEMENTS.columns)
 
 
 def unreadable_values(raw: DataFrame) -> DataFrame:
