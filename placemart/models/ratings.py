@@ -32,7 +32,9 @@ def predict_ratings(reviews: DataFrame) -> Predictions:
 
     if counts:
         baseline = sum(stars * count for stars, count in counts.items()) / sum(counts.values())
-        model = NaiveBayes(labelCol="rating").fit(training)
+        # Each partition sends a full set of term counts, so there should be no more of them than cores.
+        cores = reviews.sparkSession.sparkContext.defaultParallelism
+        model = NaiveBayes(labelCol="rating").fit(training.coalesce(cores))
         scored = model.transform(examples).withColumn("chances", vector_to_array("probability"))
         expected = sum(F.col("chances")[place] * stars for place, stars in enumerate(sorted(counts)))
         predicted = scored.withColumn("predicted_rating", F.round(expected, 6))

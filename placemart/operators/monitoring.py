@@ -91,10 +91,9 @@ def member_drift(objects: DataFrame) -> DataFrame:
     entries = objects.withColumn("extracted_month", month_start(utc_date("extracted_at"))).select(
         *month, "extracted_at", F.explode(F.array_append(members, None)).alias("member")
     )
+    name, kind = F.col("member.key").alias("member_name"), json_type(F.col("member.value")).alias("json_type")
     counts = materialize(
-        entries.groupBy(
-            *month, F.col("member.key").alias("member_name"), json_type(F.col("member.value")).alias("json_type")
-        ).agg(
+        entries.groupBy(*month, name, kind).agg(
             F.count("*").alias("object_count"),
             F.min("extracted_at").alias("first_seen_at"),
             F.max("extracted_at").alias("last_seen_at"),

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placemart.functions.times import month_label, month_start, utc_date
@@ -11,7 +11,9 @@ from placemart.tables import Table
 # 2**14 registers or entries per sketch give a standard error of about 0.8%.
 SKETCH_BITS = 14
 # Percentiles are off by at most one in this many ranks.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2000
+# Every task that reads input emits a sketch. They are merged in this many lanes first, not all by one task.
+MERGE_LANES = 256
 
 DAILY_SKETCHES = Table(
     "daily_review_sketches",
@@ -47,10 +49,14 @@ def key_overlap(legacy: DataFrame, sightings: DataFrame) -> DataFrame:
         sightings.selectExpr("facility_id", "review_id", "false AS is_legacy")
     )
     is_legacy, complete = F.col("is_legacy"), F.expr("facility_id IS NOT NULL AND review_id IS NOT NULL")
-    sketches = keys.agg(
+    lanes = _by_lane(keys).agg(
         F.theta_sketch_agg(F.when(is_legacy & complete, _review_key()), SKETCH_BITS).alias("legacy"),
         F.theta_sketch_agg(F.when(~is_legacy, _review_key()), SKETCH_BITS).alias("mart"),
-        F.count_if(~complete).alias("legacy_null_key_rows"),
+        F.count_if(~complete).alias("incomplete"),
+    )
+    sketches = lanes.agg(
+        *(F.theta_union_agg(side, SKETCH_BITS).alias(side) for side in ("legacy", "mart")),
+        F.expr("coalesce(sum(incomplete), 0) AS legacy_null_key_rows"),
     )
     legacy_size, mart_size = F.theta_sketch_estimate("legacy"), F.theta_sketch_estimate("mart")
     shared = F.theta_sketch_estimate(F.theta_intersection("legacy", "mart"))
@@ -84,11 +90,20 @@ def hot_facilities(sightings: DataFrame, min_share: float) -> DataFrame:
     if not 1e-4 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0001 and 1, got {min_share}")
     error = min_share / 10
-    top = f"approx_top_k(facility_id, {math.ceil(1 / (min_share - 2 * error))}, {math.ceil(3.5 / error)})"
-    counted = sightings.selectExpr(f"{top} AS top", "count(*) AS total_rows")
+    tracked, most_listed = math.ceil(3.5 / error), math.ceil(1 / (min_share - 2 * error))
+    lanes = _by_lane(sightings).agg(
+        F.expr(f"approx_top_k_accumulate(facility_id, {tracked}) AS sketch"), F.count("*").alias("rows")
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_listed})"
+    # Spark cannot combine zero sketches. With a constant group, empty input forms no group to combine.
+    counted = lanes.groupBy(F.lit(True)).agg(F.expr(f"{top} AS top"), F.sum("rows").alias("total_rows"))
     listed = counted.selectExpr("inline(top) AS (facility_id, count_estimate)", "total_rows")
     return listed.where(F.col("count_estimate") >= F.col("total_rows") * (min_share - error))
 
 
+def _by_lane(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane")
+
+
 def _review_key() -> Column:
     return F.xxhash64("facility_id", "review_id")

@@ -12,7 +12,7 @@ from placemart.operators.relational import latest, lookup, with_global_index
 from placemart.parameters import require_positive
 
 # Up to this limit each task passes on only its own best targets, and nothing is sorted in full.
-_TOP_K_LIMIT = 100_000
+_TOP_K_LIMIT = 1000
 
 
 def recent_reviews(reviews: DataFrame, as_of: date, days_back: int) -> DataFrame:

@@ -26,6 +26,7 @@ from placemart.tables import (
 )
 
 Step = Callable[[DataFrame], DataFrame]
+Shelves = Mapping[Table, Column]
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class IncrementalMart:
     table: Table
     build: Step
     combine: Step
-    shelves: Mapping[Table, Column] | None = None
+    shelves: Shelves | None = None
 
     def merge(self, new_raw: DataFrame, batches_per_rewrite: int = 1) -> None:
         """Upsert raw rows. Merging the same rows again, or an older extract late, changes nothing.
@@ -99,9 +100,7 @@ def rank_mart(warehouse: Warehouse, rank_limit: int | None = None) -> Incrementa
 
 
 def upsert(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Step, shelves: Mapping[
-        Table, Column
-    ] | None = None
+    warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Step, shelves: Shelves | None = None
 ) -> Partitions:
     """Merge rows with unique keys into a table, and return the partitions that were rewritten.
 
@@ -146,7 +145,7 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     return counted.fillna(0).select("extracted_date", "rows_before", "rows_after", "rewritten")
 
 
-def _shelves(warehouse: Warehouse, table: Table, given: Mapping[Table, Column] | None) -> Mapping[Table, Column]:
+def _shelves(warehouse: Warehouse, table: Table, given: Shelves | None) -> Shelves:
     shelves = given or {table: F.lit(True)}
     warehouse.create(*shelves)
     return shelves

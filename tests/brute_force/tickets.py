@@ -109,9 +109,8 @@ def _evidence_findings(record):
         holds[f"exports.{mart}"] = mart in record["exports"]
         if mart in record["exports"]:
             patterns |= {f"exports.{mart}.run_id": digits, f"exports.{mart}.gcs_uri": store}
-    transform, commands, exceptions = "load_transform.transform_run_id", at(
-        record, "issueops.commands"
-    ), record.get("exceptions")
+    transform = "load_transform.transform_run_id"
+    commands, exceptions = at(record, "issueops.commands"), record.get("exceptions")
     doubts = {"exceptions": isinstance(exceptions, list) and exceptions, transform: not fits(transform, r".*\S.*")}
     holds |= {path: fits(path, pattern) for path, pattern in patterns.items()}
     holds |= {

@@ -56,9 +56,7 @@ REVIEW_PAYLOADS = [
     '[{"id":"nested","input":{"fid":{"x":1},"url":"http://in"},"url":"http://out","text":{"a":1},"comment":"c"}]',
     '[{"ID":"upper","input":[{"fid":"x"}],"fid":"odd","Text":"t"},{"id":"homeless","input":null}]',
     '[{"id":"escaped","fid":"odd","text":"' + "\\u" + '007b}"}, "' + "\\u" + '007B}"]',
-    "[" + ",".join(
-        f'{{"id":"r{n}","fid":"odd","rating":{text},"review_rating":2}}' for n, text in enumerate(RATINGS)
-    ) + "]",
+    *(f'[{{"id":"r{n}","fid":"odd","rating":{text},"review_rating":2}}]' for n, text in enumerate(RATINGS)),
     [{"id": f"d{n}", "fid": "odd", "review_date": text} for n, text in enumerate(DATES)],
     [{"id": f"s{n}", "fid": "odd", "timestamp": text, "date": "2026-04-09 x"} for n, text in enumerate(DATES)],
     [{"id": text or "empty", "fid": "odd", "text": text, "review": "other"} for text in TEXTS],

@@ -28,12 +28,9 @@ def reviews_after_replay(tables):
     added = [row for row in store.replays(tables["replay_requests"], tables["bucket_objects"]) if row["status"] == "ok"]
     before = {(row["facility_id"], row["review_id"]): row for row in marts.reviews(tables["raw_reviews"])}
     for row in marts.reviews(tables["raw_reviews"] + added):
-        old, content = before.get(
-            (row["facility_id"], row["review_id"]), {}
-        ), "rating review_text review_date extracted_at"
-        changed, reloaded = values.only(
-            old, content
-        ) != values.only(row, content), old.get("loaded_at") != row["loaded_at"]
+        old = before.get((row["facility_id"], row["review_id"]), {})
+        changed = any(old.get(name) != row[name] for name in ("rating", "review_text", "review_date", "extracted_at"))
+        reloaded = old.get("loaded_at") != row["loaded_at"]
         yield row | {"effect": values.verdict(new=not old, changed=changed, reloaded=reloaded, same=True)}
 
 

@@ -48,9 +48,8 @@ def evaluate(spark, function, inputs, data_type="string"):
 def spaced_and_escaped(value) -> str:
     """The same JSON value with white space everywhere and every character of its strings escaped."""
     if isinstance(value, dict):
-        return "{\n" + " ,".join(
-            f"{spaced_and_escaped(name)}\t: {spaced_and_escaped(item)}" for name, item in value.items()
-        ) + " }"
+        members = (f"{spaced_and_escaped(name)}\t: {spaced_and_escaped(item)}" for name, item in value.items())
+        return "{\n" + " ,".join(members) + " }"
     if isinstance(value, list):
         return "[ " + ",\r\n".join(map(spaced_and_escaped, value)) + " ]"
     if isinstance(value, str):
@@ -111,9 +110,8 @@ def test_long_texts_do_not_exhaust_the_regex_stack(spark):
         return json_text.canonical(json_text.read_paths(json_text.shield(document), ["a"])["a"])
 
     assert evaluate(spark, restore, [f'{{"a":{element}}}']) == [element]
-    assert evaluate(
-        spark, lambda value: F.size(csv_text.csv_header(value)), ['"' + 'a""' * 50_000 + '"' + "," * 50_000]
-    ) == [50_001]
+    header = '"' + 'a""' * 50_000 + '"' + "," * 50_000
+    assert evaluate(spark, lambda value: F.size(csv_text.csv_header(value)), [header]) == [50_001]
 
 
 @in_batches

@@ -133,6 +133,8 @@ def test_a_relevance_run_reports_its_targets_and_exports(spark, warehouse, tmp_p
 
     assert run.target_list.count == 3
     assert [line["url"] for line in json_lines(run.target_list.location)] == ["http://dim", "http://seen", "http://own"]
+    for limit, count in ((2, 2), (5000, 3)):
+        assert relevance.plan_searches(warehouse, f"{tmp_path}/few", date(2026, 4, 3), 2, limit).count == count
     ranked = tuples_of(run.reviews, "target_index", "review_id", "rank_position")
     assert ranked == [(1, "a", None), (1, "b", 1), (2, "c", None), (3, "c", None)]
     sizes = {mart: read_csv_export(spark, mart, f"{tmp_path}/{mart}.csv").count() for mart in run.exports}

@@ -55,6 +55,16 @@ def test_recent_reviews_prune_old_partitions(spark, warehouse):
     assert recent.count() == 2
 
 
+def test_results_outlive_everything_that_an_executor_holds(spark, dirty):
+    history = reports.facility_attribute_history(spark, dirty.path)
+    before = history.collect()
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert before and sorted(history.collect()) == sorted(before)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://cluster"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})

@@ -87,6 +87,14 @@ def test_lag_percentiles_are_lags_of_about_the_right_rank(spark, medium):
             assert row[f"p{percent}_lag"] in lags[max(low - 1, 0) : high]
 
 
+def test_lag_percentiles_beyond_the_size_of_the_summary(many):
+    loads = many.repartition(16).selectExpr(
+        "*", "'t' AS raw_table", "timestampadd(MICROSECOND, id, extracted_at) AS loaded_at"
+    )
+    found = sketches.load_lag_percentiles(loads).select("p50_lag", "p95_lag", "p99_lag").first()
+    assert tuple(found) == pytest.approx((150_000, 285_000, 297_000), abs=1500)
+
+
 def test_hot_facilities_of_the_given_tables(spark, medium, sightings):
     counts, total = Counter(row["facility_id"] for row in sightings), len(sightings)
     found = {
