@@ -14,16 +14,20 @@ from placemart.session import materialize
 
 def segment_by_stars(reviews: DataFrame, segments: int = 5, min_ratings: int = 5, seed: int = 1) -> DataFrame:
     """k-means on each facility's shares of one to five stars. Segments are numbered from worst to best."""
-    require_positive(min_ratings=min_ratings)
+    require_positive(segments=segments, min_ratings=min_ratings)
     counted = reviews.groupBy("facility_id").agg(
         star_counts().alias("star_counts"), F.count(star_rating()).alias("rated")
     )
     shares = array_to_vector(F.expr("transform(star_counts, count -> count / rated)"))
     profiles = materialize(counted.where(F.col("rated") >= min_ratings).withColumn("features", shares))
-    if profiles.isEmpty():
+    # Most facilities have few ratings and share their profile with many others, so each is fitted once, weighted.
+    points = materialize(profiles.groupBy("features").count())
+    k = points.limit(segments).count()
+    if k < 2:
         return profiles.selectExpr("facility_id", "star_counts", "0L AS segment")
 
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(profiles)
+    # k-means fails if its random start draws fewer than k points, which k sampling steps all but rule out.
+    model = KMeans(k=k, weightCol="count", initSteps=k, seed=seed, maxIter=50, tol=1e-3).fit(points)
     mean_stars = np.array(model.clusterCenters()) @ np.array(STARS)
     numbers = constant(mean_stars.argsort().argsort().tolist(), "array<bigint>")
     return model.transform(profiles).select("facility_id", "star_counts", numbers[F.col("prediction")].alias("segment"))

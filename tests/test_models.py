@@ -90,6 +90,20 @@ def test_segments_are_tight_and_ordered_by_rating(reviews):
     assert (np.diff(centres @ np.arange(1, 6)) > 0).all()
 
 
+@pytest.mark.parametrize(("stars", "expected"), [((4,), [0]), ((4, 4), [0, 0]), ((5, 1, 5, 3), [2, 0, 2, 1])])
+def test_segments_of_fewer_profiles_than_segments(spark, stars, expected):
+    rows = [(str(n), f"f{facility}", rating) for facility, rating in enumerate(stars) for n in range(5 + facility)]
+    found = tuples_of(segment_by_stars(frame(spark, FACT_REVIEWS.schema, rows)), "facility_id", "segment")
+    assert [segment for _, segment in found] == expected
+
+
+@pytest.mark.parametrize("positions", [(1,), (1, 2), (1, 2, 3, 3)])
+def test_relevance_scores_are_finite_when_nothing_tells_reviews_apart(spark, positions):
+    rows = [{"facility_id": "a", "review_id": str(n), "rank_position": place} for n, place in enumerate(positions)]
+    scored = tuples_of(score_relevance(frame(spark, FACT_RANKS.schema, rows)).rows, "split", "score")
+    assert len(set(scored)) == 1 and scored[0][0] == "train" and np.isfinite(scored[0][1])
+
+
 def test_adjusted_ratings_equal_the_dense_least_squares_solution(spark):
     chance = random.Random(4)
     ratings = [
