@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark puts up to this many bytes of Parquet into one task, even when that leaves cores idle.
 _SMALLEST_SPLIT = 4 * 2**20
+# Below this size a shuffle costs more than the idle cores do.
 _WORTH_SPREADING = 2**14
 
 # HDFS refuses to rename onto an existing file; a local disk does not, so threads take turns.
