@@ -51,8 +51,9 @@ def is_json(text: Column) -> Column:
 
 
 def opens_with(text: Column, bracket: str) -> Column:
-    """Whether the first token of a JSON text is that bracket."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+    """Whether the first token of a JSON text is that bracket. A pattern, which decodes it all, is the last resort."""
+    starts_at_once = text.startswith("{") | text.startswith("[")
+    return F.when(starts_at_once, text.startswith(bracket)).otherwise(text.rlike(rf"\A\s*\{bracket}"))
 
 
 def shield(document: Column) -> Column:
