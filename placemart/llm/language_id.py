@@ -4,6 +4,7 @@ Each language has a zstandard raw-content dictionary. A text is compressed in sh
 one long frame the text's own past would soon drown the dictionary and every margin would shrink with the length.
 """
 
+import string
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -26,7 +27,10 @@ MAX_LANGUAGES = 500
 
 _PASSAGE_BYTES = 512
 _PIECE_BYTES = 2048
-_LEVEL = 3
+_LEVEL = 5
+# zstandard stores a very short input as it is unless it gains much. This tail makes it always compress.
+_TAIL = bytes(64)
+_NO_LANGUAGE = (string.punctuation + string.digits).replace("'", "").encode()
 
 
 def fit_dictionaries(docs: DataFrame, dictionary_bytes: int = 2**17) -> dict[str, bytes]:
@@ -71,8 +75,8 @@ class _Compressors:
     def sizes(self, texts: pa.Array) -> np.ndarray:
         """The compressed size of each text (column) under each dictionary (row), of which there are at least two."""
         self._digested = self._digested or [_compressor(content) for content in self._contents]
-        cut = [_cut(text, _PIECE_BYTES) for text in encoded(texts)]
-        pieces = Ragged.of_sizes([piece for text in cut for piece in text], [len(text) for text in cut])
+        cut = [_cut(text, _PIECE_BYTES) for text in _plain(texts)]
+        pieces = Ragged.of_sizes([piece + _TAIL for text in cut for piece in text], [len(text) for text in cut])
         compressed = (map(compressor.compress, pieces.values) for compressor in self._digested)
         return np.array([pieces.sums(np.fromiter(map(len, frames), np.int64)) for frames in compressed])
 
@@ -92,6 +96,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _plain(texts: pa.Array) -> list[bytes]:
+    """Case, digits and punctuation say little about the language, but would dominate the matches of some texts."""
+    return [text.translate(None, _NO_LANGUAGE) for text in encoded(pc.utf8_lower(texts))]
+
+
 def _cut(text: bytes, size: int) -> list[bytes]:
     return [text[start : start + size] for start in range(0, len(text), size)]
 
@@ -100,7 +109,7 @@ def _draw_passages(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     """This task's winner for each slot of each language."""
     winners = {}
     for portion in in_portions(batches):
-        for language, text in zip(portion["lang"].to_pylist(), encoded(portion["text"]), strict=True):
+        for language, text in zip(portion["lang"].to_pylist(), _plain(portion["text"]), strict=True):
             for passage in _cut(text, _PASSAGE_BYTES):
                 lot, slot = divmod(xxhash.xxh3_64_intdigest(passage) >> 1, slots)
                 holder = winners.get((language, slot))
