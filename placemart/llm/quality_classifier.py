@@ -24,6 +24,8 @@ from placemart.parameters import require_positive
 _SHARD_EXAMPLES = 2048
 # The first features are not hashed: a bias, words that repeat the one before, and the order of a text's length.
 _BIAS, _STUTTER, _FIRST_LENGTH, _FIRST_HASHED = 0, 1, 2, 64
+# One feature learns as fast as each of a text's many n-grams, so it needs a larger value to keep up with them.
+_STUTTER_SCALE = 8
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def _features(texts: pa.Array, features: int, max_ngram: int) -> list[tuple[Ragg
     stutters[words.starts[words.sizes > 0]] = False
     parts = [
         (Ragged.of_sizes(_BIAS * ones, ones), ones),
-        (Ragged.of_sizes(_STUTTER * ones, ones), words.sums(stutters) * shares),
+        (Ragged.of_sizes(_STUTTER * ones, ones), _STUTTER_SCALE * words.sums(stutters) * shares),
         (Ragged.of_sizes(_FIRST_LENGTH + np.frexp(words.sizes)[1].astype(np.int64), ones), ones),
     ]
     for width in range(1, max_ngram + 1):
