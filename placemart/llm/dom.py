@@ -2,8 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
-from html import escape
-from html.parser import HTMLParser
+from html import escape, unescape
 from typing import NamedTuple
 
 import xxhash
@@ -14,7 +13,7 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 # Elements whose content a reader does not see as text.
-_UNSEEN = frozenset("audio button iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio button iframe noscript object select svg template video".split())
 # The open elements that the start of another ends, because their end tags are optional.
 _ENDS = {
     "li": {"li"},
@@ -27,6 +26,17 @@ _ENDS = {
 # Like a browser, the tree stops nesting at some depth. Deeper elements become siblings, and no text is lost.
 _MAX_DEPTH = 200
 _DIGITS = re.compile(r"\d+")
+# Whatever is left open runs to the end of the page, so no text makes the search fail and start over.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|textarea|title)(?![^\s/>]).*?(?:</\1[^>]*+>?|\Z)
+           | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are beyond any code point already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
 
 
 @dataclass(eq=False, slots=True)
@@ -34,13 +44,17 @@ class Element:
     """A block element. Its ``shape`` is a hash of its label and of the different shapes among its children."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: "Element | None"
     children: list["Element"] = field(default_factory=list)
     label: str = ""
     shape: int = 0
     slot: int = 0
 
+    def names(self) -> str:
+        """The element's id and classes."""
+        return f"{self.attributes.get('id', '')} {self.attributes.get('class', '')}"
+
     def patterns(self) -> list["Element"]:
         """One child of each shape: a list of any length is one repeated pattern."""
         return list({child.shape: child for child in self.children}.values())
@@ -72,13 +86,19 @@ class Page(NamedTuple):
 
 def parse_page(html: str | None) -> Page:
     """Read any text as HTML. Tags that are never closed end with their parent, and stray end tags are ignored."""
-    reader = _PageReader()
-    reader.feed((html or "").removeprefix("﻿"))
-    reader.close()
+    reader, position = _PageReader(), 0
+    html = _LONG_REFERENCE.sub(r"&#\1", html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["closing"]:
+            reader.close_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open_tag(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
     reader.end_block()
     for element in reversed(reader.page.elements):
-        names = f"{element.attributes.get('id') or ''} {element.attributes.get('class') or ''}"
-        element.label = f"{element.tag} {_DIGITS.sub('', names)}"
+        element.label = f"{element.tag} {_DIGITS.sub('', element.names())}"
         element.shape = _hash(element.label, *dict.fromkeys(child.shape for child in element.children))
     return reader.page
 
@@ -143,17 +163,16 @@ def _hash(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest(repr(parts).encode())
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     def __init__(self):
-        super().__init__()
         self.page = Page([Element("", {}, None)], [])
         self._open = self.page.elements[:1]
         self._unseen: list[str] = []
         self._texts: list[str] = []
         self._in_link, self._link_chars = False, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN:
+    def open_tag(self, tag: str, attributes: str) -> None:
+        if tag in _UNSEEN and not attributes.endswith("/"):
             self._unseen.append(tag)
         elif self._unseen:
             return
@@ -165,12 +184,13 @@ class _PageReader(HTMLParser):
             self.end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()) or len(self._open) > _MAX_DEPTH:
                 self._open.pop()
-            element = Element(tag, dict(attrs), self._open[-1])
+            given = {name.lower(): unescape(value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes)}
+            element = Element(tag, given, self._open[-1])
             element.parent.children.append(element)
             self.page.elements.append(element)
             self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if self._unseen:
             if tag in _UNSEEN and tag in self._unseen:
                 while self._unseen.pop() != tag:
@@ -184,13 +204,12 @@ class _PageReader(HTMLParser):
                 while self._open.pop().tag != tag:
                     pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._texts.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+    def add_text(self, text: str) -> None:
+        if text and not self._unseen:
+            self._texts.append(unescape(text))
+            self._link_chars += len(self._texts[-1].strip()) if self._in_link else 0
 
     def end_block(self) -> None:
-        """Close the current run of text."""
         if text := " ".join("".join(self._texts).split()):
             self.page.blocks.append(TextBlock(self._open[-1], text, 2 * self._link_chars > len(text)))
         self._texts, self._link_chars = [], 0

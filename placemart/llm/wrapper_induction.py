@@ -61,7 +61,9 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     counts = different.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").count()
     repeated = lookup(counts.where("count > 1"), sizes, ["host"], "inner")
     constant = repeated.where(F.col("count") >= induction.min_share * F.col("pages"))
-    constants = constant.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(block, count))) AS constants"))
+    constants = constant.groupBy("host").agg(
+        F.expr("map_from_entries(collect_list(struct(block, count))) AS constants")
+    )
     return store(patterns.join(sizes, "host").join(constants, "host", "left"))
 
 
@@ -69,8 +71,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, induction: Inductio
     """Add the ``text`` of each page's article, and ``n_template_blocks``, the blocks that its wrapper removed.
 
     Blocks are in page order, one per line, with character references decoded and white space collapsed; ``<br>`` starts
-    a block. A null or empty ``html`` gives an empty text. A page without a host, or whose host has no wrapper, is judged
-    by its own markup. Repeated rows get equal texts. Columns of the same names are replaced.
+    a block. A null or empty ``html`` gives an empty text. A page without a host, or whose host has no wrapper, is
+    judged by its own markup. Repeated rows get equal texts. Columns of the same names are replaced.
     """
     name = unused_name()
     wrapper = F.col(name)
@@ -132,7 +134,9 @@ def _main_blocks(page: Page, constant_shares: Mapping[int, float], induction: In
     if 2 * sum(len(block.text) for block in standing) < sum(len(block.text) for block in body):
         template.update(standing)
     if not _declares_article(article):
-        body = [block for block in visible if not block.mostly_links or article in (block.element, block.element.parent)]
+        body = [
+            block for block in visible if not block.mostly_links or article in (block.element, block.element.parent)
+        ]
     return [block for block in body if block not in template], sum(block in template for block in page.blocks)
 
 
@@ -170,7 +174,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     attributes = element.attributes
     words = {element.tag}
     if attributes:
-        names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('id') or ''} {attributes.get('class') or ''}")
+        names = _DESCRIPTIVE_CLASS.sub("", element.names())
         words.update(word.lower() for word in _NAME_WORD.findall(names))
     return (
         element.tag in _FURNITURE_TAGS
@@ -178,5 +182,5 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
         or ("header" in words and not in_article)
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
-        or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        or "display:none" in attributes.get("style", "").replace(" ", "")
     )
