@@ -24,8 +24,8 @@ from placemart.parameters import require_positive
 _SHARD_EXAMPLES = 2048
 # The first features are not hashed: a bias, words that repeat the one before, and the order of a text's length.
 _BIAS, _STUTTER, _FIRST_LENGTH, _FIRST_HASHED = 0, 1, 2, 64
-# One feature learns as fast as each of a text's many n-grams, so it needs a larger value to keep up with them.
-_STUTTER_SCALE = 8
+# A text's n-grams of one length share this value, against 1 for the bias, so that words decide more than the prior.
+_TEXT_VALUE = 16
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Training:
     max_ngram: int = 2
     epochs: int = 3
     alpha: float = 1.0
-    beta: float = 0.01
+    beta: float = 0.1
     l1: float = 1e-4
     l2: float = 1e-4
 
@@ -57,7 +57,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     both labels is two examples. Without examples all weights are 0. The model does not depend on the order of the rows.
     """
     require_positive(max_examples=training.max_examples, hashed_features=training.features - _FIRST_HASHED)
-    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr("doc_id", "int(label) AS label").distinct()
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr(
+        "doc_id", "int(label) AS label"
+    ).distinct()
     drawn = usable.withColumn("lot", F.xxhash64("doc_id", "label")).orderBy("lot").limit(training.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = store(labelled.selectExpr("xxhash64(lot, text) AS lot", "label", "string(text) AS text").distinct())
@@ -66,8 +68,12 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     state = np.zeros((2, training.features))
     for epoch in range(training.epochs):
         shared = docs.sparkSession.sparkContext.broadcast(state)
-        shuffled = examples.withColumn("lot", F.xxhash64("lot", F.lit(epoch))).withColumn("shard", F.pmod("lot", shards))
-        changes = shuffled.groupBy("shard").applyInArrow(_shard_trainer(shared, training), "feature bigint, z double, n double")
+        shuffled = examples.withColumn("lot", F.xxhash64("lot", F.lit(epoch))).withColumn(
+            "shard", F.pmod("lot", shards)
+        )
+        changes = shuffled.groupBy("shard").applyInArrow(
+            _shard_trainer(shared, training), "feature bigint, z double, n double"
+        )
         total = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         state[:, total["feature"].to_numpy()] += np.array([total["z"].to_numpy(), total["n"].to_numpy()]) / shards
         shared.destroy()
@@ -91,12 +97,12 @@ def _features(texts: pa.Array, features: int, max_ngram: int) -> list[tuple[Ragg
     """
     words = split_words(texts, lower_case=False)
     ones = np.ones(len(texts), np.int64)
-    shares = 1 / np.maximum(words.sizes, 1)
+    shares = _TEXT_VALUE / np.maximum(words.sizes, 1)
     stutters = ~run_starts(words.values)
     stutters[words.starts[words.sizes > 0]] = False
     parts = [
         (Ragged.of_sizes(_BIAS * ones, ones), ones),
-        (Ragged.of_sizes(_STUTTER * ones, ones), _STUTTER_SCALE * words.sums(stutters) * shares),
+        (Ragged.of_sizes(_STUTTER * ones, ones), words.sums(stutters) * shares),
         (Ragged.of_sizes(_FIRST_LENGTH + np.frexp(words.sizes)[1].astype(np.int64), ones), ones),
     ]
     for width in range(1, max_ngram + 1):
