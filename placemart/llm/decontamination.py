@@ -1,10 +1,10 @@
 """Find the passages of a corpus that come from a benchmark, by a prefix-filtered set join.
 
-Each window of an item is a set of shingles, ordered from rare to frequent in the corpus. A passage that holds ``needed``
-of its ``n`` shingles must hold one of the first ``n - needed + 1``, so only those are joined with the corpus: for
-exact occurrences, just the rarest. Where that shingle stands in the window and in the text fixes the one passage of
-the window's size to verify. Texts are never shuffled, and the benchmark is never broadcast: tasks get a Bloom filter
-of bounded size, whose false hits the join discards.
+Each window of an item is a set of shingles, ordered from rare to frequent in the corpus. A passage that holds
+``needed`` of its ``n`` shingles must hold one of the first ``n - needed + 1``, so only those are joined with the
+corpus: for exact occurrences, just the rarest. Where that shingle stands in the window and in the text fixes the one
+passage of the window's size to verify. Texts are never shuffled, and the benchmark is never broadcast: tasks get a
+Bloom filter of bounded size, whose false hits the join discards.
 """
 
 from collections.abc import Iterator, Sequence
@@ -61,16 +61,21 @@ def find_contamination(
     text = F.col("text").cast("string")
     texts = docs.select(F.struct(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("content")).alias("row"), text)
     items = benchmark.select(F.col("item_id").cast("string"), text)
-    windows = items.mapInArrow(partial(_cut_windows, rule), "item_id string, words array<bigint>, shingles array<bigint>")
+    windows = items.mapInArrow(
+        partial(_cut_windows, rule), "item_id string, words array<bigint>, shingles array<bigint>"
+    )
     windows = store(windows.withColumn("window", F.xxhash64("words")))
     widths = [width for width, in windows.selectExpr("size(words) - size(shingles) + 1").distinct().collect()]
 
     prefixes = store(_prefixes(windows.drop("item_id").dropDuplicates(["window"]), texts, widths, rule))
     schema = f"{column_type(texts, 'row')}, n_words bigint, shingle bigint, position bigint, nearby array<bigint>"
-    scanned = store(texts.mapInArrow(partial(_probe, BloomFilter.shared(prefixes.select("shingle")), widths, rule), schema))
+    probe = partial(_probe, BloomFilter.shared(prefixes.select("shingle")), widths, rule)
+    scanned = store(texts.mapInArrow(probe, schema))
     hits = store(_hits(_occurrences(scanned.where("shingle IS NOT NULL"), prefixes, rule)))
 
-    found = lookup(hits.selectExpr("row", "explode(windows) AS window"), windows.select("window", "item_id"), ["window"])
+    found = lookup(
+        hits.selectExpr("row", "explode(windows) AS window"), windows.select("window", "item_id"), ["window"]
+    )
     listed = hits.join(found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "row")
     share = Fraction(rule.min_hit_share).limit_denominator(10**6)
     return lookup(scanned.where("shingle IS NULL").select("row", "n_words"), listed, ["row"]).selectExpr(
@@ -91,7 +96,9 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: list[int], rule: Con
     share = Fraction(rule.min_containment).limit_denominator(10**6)
     spare = f"size(shingles) * {share.denominator - share.numerator}L DIV {share.denominator} AS spare"
     shingles = windows.selectExpr("window", "words", spare, "posexplode(shingles) AS (offset, shingle)")
-    rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset"))
+    rarity = F.row_number().over(
+        Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    )
     ranked = lookup(shingles, frequencies, ["shingle"]).withColumn("rarity", rarity)
     return ranked.where("rarity <= spare + 1 AND frequency > 0").drop("rarity", "frequency")
 
@@ -138,7 +145,9 @@ def _cut_windows(rule: ContaminationRule, batches: Iterator[pa.RecordBatch]) ->
         )
 
 
-def _count_shingles(wanted: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(
+    wanted: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.zeros(0, np.uint64)]
         for portion in in_portions([batch]):

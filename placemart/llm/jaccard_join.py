@@ -2,7 +2,8 @@
 
 Order all shingles from rare to frequent. Two sets that must share ``overlap`` shingles share at least ``m`` among their
 first ``size - overlap + m``. Each set picks its own ``m`` by estimated cost, and a pair is verified only if it shares
-as many prefix shingles as the smaller of the two demands (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+as many prefix shingles as the smaller of the two demands (Wang, Li and Feng, "Can We Beat the Prefix Filtering?",
+2012).
 
 Exact frequencies do most of the work before any join: a shingle of one text alone matches nothing, and a text whose
 prefix has no other kind drops out. Equal sets are one record. Prefix matches are also tested against a parity bitmap
@@ -49,7 +50,7 @@ _RECORD = {
 
 
 class JaccardJoin:
-    """Links the rows of ``docs`` whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Links the rows whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words is one shingle. A text that is
     null or has no words has an empty set and links with nothing, not even its like. Each row is judged by its own
@@ -121,7 +122,9 @@ class JaccardJoin:
         )
         in_reach = _within_prefix("one", self._overlap("one.size", "smallest"), F.col("one.matches"))
         contested = store(lookup(postings, shingles.where("groups > 1"), ["shingle"], "inner").where(in_reach))
-        index = contested.selectExpr("shingle", "pmod(xxhash64(one.node), slices) AS slice", "one AS other", "root AS home")
+        index = contested.selectExpr(
+            "shingle", "pmod(xxhash64(one.node), slices) AS slice", "one AS other", "root AS home"
+        )
         probes = contested.where("root != largest").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
         return self._verified(probes.join(index, ["shingle", "slice"]).where("home = largest OR home < root"))
 
@@ -143,8 +146,8 @@ class JaccardJoin:
         both = lookup(candidates, shared, ["node"], "inner")
         both = lookup(both, shared.toDF("parent", "parent_size", "parent_shingles"), ["parent"], "inner")
         common = F.size(F.array_intersect("shingles", "parent_shingles"))
-        jaccard = common / (F.col("size") + F.col("parent_size") - common)
-        return both.where(common >= self._overlap("size", "parent_size")).select("node", "parent", jaccard.alias("jaccard"))
+        jaccard = (common / (F.col("size") + F.col("parent_size") - common)).alias("jaccard")
+        return both.where(common >= self._overlap("size", "parent_size")).select("node", "parent", jaccard)
 
     def _overlap(self, size: str, other_size: str) -> Column:
         """The fewest shingles that linked sets of these sizes share, in whole numbers so that ties are exact."""
@@ -195,8 +198,8 @@ def _record(shingles: np.ndarray, frequencies: np.ndarray, own: int, basic_prefi
     matches = choose_matches(frequencies[order], basic_prefix)
     _, prefix, rest = np.split(shingles[order], [own, basic_prefix + matches - 1])
     bits = 64 * _BITMAP_WORDS
-    parities = np.bincount(shingles[frequencies > 1] % bits, minlength=bits) % 2
-    return {"matches": matches, "own": own, "prefix": prefix, "rest": rest, "bitmap": np.packbits(parities).view(np.int64)}
+    bitmap = np.packbits(np.bincount(shingles[frequencies > 1] % bits, minlength=bits) % 2).view(np.int64)
+    return {"matches": matches, "own": own, "prefix": prefix, "rest": rest, "bitmap": bitmap}
 
 
 def _postings(records: DataFrame, *columns: str) -> DataFrame:

@@ -21,7 +21,12 @@ _NAMES = (
     ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License"),
     ("CC-BY-4.0", PERMISSIVE, "CC BY 4.0", "a Creative Commons Attribution 4.0"),
     ("CC-BY-NC-4.0", RESTRICTED, "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    ("CC-BY-NC-ND-4.0", RESTRICTED, "CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    (
+        "CC-BY-NC-ND-4.0",
+        RESTRICTED,
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ),
     ("CC-BY-NC-SA-4.0", RESTRICTED, "CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
     ("CC-BY-ND-4.0", RESTRICTED, "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
     ("CC-BY-SA-4.0", COPYLEFT, "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
@@ -65,7 +70,9 @@ _HEADERS = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    Template("MPL-2.0", COPYLEFT, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Template(
+        "MPL-2.0", COPYLEFT, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
     Template("Unlicense", PUBLIC_DOMAIN, "This is free and unencumbered software released into the public domain."),
 )
 

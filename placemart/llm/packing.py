@@ -164,7 +164,7 @@ def _pack_partition(
 
 def _merge_leftovers(packing: Packing, layout: pa.Schema, leftovers: pa.Table) -> pa.Table:
     """All pieces are at hand here, so the long ones go first."""
-    rows = leftovers.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
+    rows = sorted(leftovers.to_pylist(), key=lambda row: (-row["length"], row["sequence_id"], row["offset"]))
     pieces = (Piece(row["doc_id"], row["doc_tokens"], row["start"], memoryview(row["ids"])) for row in rows)
     packer, sequence_ids = BestFitPacker(packing), count((2 * rows[0]["merge"] + 1) * _ID_RANGE)
     return pa.table(_as_rows([*packer.place(pieces), *packer.drain()], sequence_ids, layout))

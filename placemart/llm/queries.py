@@ -50,7 +50,7 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compression_language(spark: SparkSession, data_dir: str, held_out_fold: int = 0) -> DataFrame:
     """Each document's language, by dictionaries that have not seen the held-out fold."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(held_out_fold).alias("held_out"))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(held_out_fold))
     identified = identify_languages(docs, fit_dictionaries(docs.where("NOT held_out")))
     return identified.selectExpr("doc_id", "held_out", "lang_pred", "lang_margin AS score", "lang_rejected AS rejected")
 
@@ -72,12 +72,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), production_encoder())
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, held_out_fold: int = 1) -> DataFrame:
     """Each document's log10 probability under a trigram model that has not seen the held-out fold."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", in_fold(held_out_fold).alias("held_out"))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(held_out_fold))
     return score_texts(docs, ~F.col("held_out"), keys=("doc_id", "held_out"))
 
 

@@ -12,7 +12,7 @@ ID_BYTES = 4
 # A worker remembers the ids of so many words of up to so many bytes, in about 150 MB, and then starts afresh.
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32
-_PROBE = "One  text,\twith\n\nit's 12 3\vkinds\fof\r\nspace . é ́x"
+_PROBE = "One  text,\twith\n\nit's 12 3\vkinds\fof\r\nspace . é \N{COMBINING ACUTE ACCENT}x"
 
 
 def tokenizer_file(name: str) -> Path:

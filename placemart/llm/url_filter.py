@@ -37,7 +37,9 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     tag = F.col("tag")
     canonical = tag.ilike("link%") & _attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
     refresh = tag.ilike("meta%") & _attribute("http-equiv").ilike("refresh")
-    target = F.when(canonical, _attribute("href")).otherwise(F.regexp_extract(_attribute("content"), _REFRESH_TARGET, 1))
+    target = F.when(canonical, _attribute("href")).otherwise(
+        F.regexp_extract(_attribute("content"), _REFRESH_TARGET, 1)
+    )
     return tags.where(canonical | refresh).select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target"))
 
 
