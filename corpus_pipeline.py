@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences: language, quality, near duplicates, contamination, packing.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and learns what it needs
-from the documents that it is given. The filters return the rows they keep unchanged, in the columns of ``documents``;
-other columns are left behind. Each row is judged by its own text, also where ids are null or repeated, and an empty
-table gives an empty one.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and learns what it
+needs from the documents that it is given. The filters return the rows they keep unchanged, in the columns of
+``documents``; other columns are left behind. Each row is judged by its own text, also where ids are null or repeated,
+and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
