@@ -11,7 +11,6 @@ apart, in one of two ways:
   then read with ``json_type`` and ``string_value``.
 """
 
-import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -35,6 +34,7 @@ _NEXT_STRING_VALUE = rf'\G((?:[^"]+|"{_STRING_BODY}"\s*+:)*+)"({_STRING_BODY}")'
 # A quote that is not escaped and stands before a ~ can only open a string.
 _SHIELDED_VALUE = r'(?<!\\)(?:"~([-\d][^"]*)"|(")~)'
 _ESCAPE_OR_STRETCH = r"(?:\\uD...)++|\\u....|\\.|[^\\]+"
+_VALUE_OR_BRACKET = rf'"{_STRING_BODY}"|[-+.\w]++|[{{}}\[\]]'
 
 _IS_SCALAR = "{0} IS NOT NULL AND NOT startswith({0}, '{{') AND NOT startswith({0}, '[')"
 
@@ -98,6 +98,11 @@ def first_value(*members: str) -> Column:
     return _first_member(members, _IS_SCALAR)
 
 
+def first_written(*members: str) -> Column:
+    """Like ``first_value``, but an object or array counts too, as compact JSON."""
+    return F.coalesce(*(F.coalesce(first_value(member), canonical(F.col(member))) for member in members))
+
+
 def first_non_empty(*members: str) -> Column:
     """Like ``first_value``, but empty text counts as missing."""
     return _first_member(members, _IS_SCALAR + " AND {0} != ''")
@@ -156,12 +161,37 @@ def string_value(tagged: Column) -> Column:
 def sorted_json(document: Column) -> Column:
     """A valid document with its members sorted by name at every depth; a repeated name keeps its last value.
 
-    This is the one expression here that runs in Python: Spark's variant type also sorts members, but it
-    refuses repeated names and turns ``3.0`` into ``3``.
+    Strings and numbers stay as written, which Spark's JSON and variant types would not leave them. The tokens are
+    folded over a stack that has the items so far of each open bracket, the innermost first.
     """
+    opened = F.array(F.array().cast("array<string>"))
+
+    def below_top(stack: Column) -> Column:
+        return F.slice(stack, 2, F.size(stack))
+
+    def with_item(stack: Column, item: Column) -> Column:
+        return F.concat(F.array(F.array_append(stack[0], item)), below_top(stack))
+
+    def read(stack: Column, token: Column) -> Column:
+        return (
+            F.when(token.isin("{", "["), F.concat(opened, stack))
+            .when(token == "]", with_item(below_top(stack), F.format_string("[%s]", F.array_join(stack[0], ","))))
+            .when(token == "}", with_item(below_top(stack), F.format_string("{%s}", _sorted_members(stack[0]))))
+            .otherwise(with_item(stack, token))
+        )
+
+    return F.aggregate(F.regexp_extract_all(document, F.lit(_VALUE_OR_BRACKET), 0), opened, read)[0][0]
+
+
+def _sorted_members(items: Column) -> Column:
+    """Names and values that take turns, as the text of an object between its braces."""
+
+    def member(name: Column, place: Column) -> Column:
+        text = F.concat(name, F.lit(":"), items[place + 1]).alias("text")
+        return F.when(place % 2 == 0, F.struct(F.get_json_object(name, "$").alias("name"), place.alias("place"), text))
 
-    def sort_members(text: str) -> str:
-        written = json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False, separators=(",", ":"))
-        return written.encode(errors="backslashreplace").decode()
+    def last_of_each_name(members: Column) -> Column:
+        return F.filter(members, lambda one, place: ~one["name"].eqNullSafe(F.get(members, place + 1)["name"]))
 
-    return F.udf(sort_members, "string", useArrow=True)(document)
+    ordered = F.sort_array(F.array_compact(F.transform(items, member)))
+    return F.array_join(F.transform(F.array(ordered), last_of_each_name)[0]["text"], ",")
