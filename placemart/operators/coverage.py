@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.functions.json_text import first_value
+from placemart.functions.json_text import first_written
 from placemart.functions.rules import first_failure
 from placemart.functions.times import utc_date
 from placemart.operators.payloads import explode_elements, is_object, payload_objects, with_list
@@ -91,11 +91,12 @@ def dropped_elements(trace: DataFrame) -> DataFrame:
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """The ratings and dates that reviews do carry but staging turns into null, grouped by their ``shape``.
 
-    In a shape every run of digits is a 9, so ``3 weeks ago`` and ``12 weeks ago`` are one finding.
+    In a shape every run of digits is a 9, so ``3 weeks ago`` and ``12 weeks ago`` are one finding. An object or array
+    is taken as its compact JSON.
     """
 
     def loss(field: str, parsed: Column) -> Column:
-        written = first_value(*REVIEW_MEMBERS[field])
+        written = first_written(*REVIEW_MEMBERS[field])
         return F.struct(F.lit(field).alias("field"), F.when(parsed.isNull(), written).alias("written"))
 
     objects = with_members(payload_objects(raw, REVIEWS), REVIEW_MEMBERS)
