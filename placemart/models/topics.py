@@ -3,31 +3,27 @@
 No dictionary of opinions or topics is given. A word expresses an opinion if the reviews that use it are
 rated unlike reviews in general. In a sentence with such a word, the phrases left between opinion words
 and function words are what the opinion is about, so one review can praise the staff and fault the price.
+A negated opinion word counts for the opposite, both when it is learned and when it is used.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.functions.text import has_content
 from placemart.models.features import SPACED_LETTER
 from placemart.operators.marts import STARS, star_counts, star_rating
-from placemart.operators.relational import with_costly_column
 from placemart.operators.reports import with_facility_type
-from placemart.parameters import require_positive
-from placemart.session import materialize
+from placemart.session import materialize_as_table
 
 # Words that name no topic.
 FUNCTION_WORDS = """
-    a about again all also an and any are as at be been but by can could did do felt for found from had has have he
-    her here his honestly i if in is it its just me more my no not of on or our quite rather really she so some
-    than that the their them then there these they this thought to too us very was we were what when which who
-    will with would you your
-    今回 前回 次回 今日 正直 本当 全体的 個人的
+    a about again all also an and any are as at be been but by can could did do does felt for found from had hardly has
+    have he her here his honestly i if in is it its just me more my never no not nothing of on or our quite rather
+    really she so some than that the their them then there these they this thought to too us very was we were what
+    when which who will with would you your
+    今回 前回 次回 今日 正直 本当 全体的 個人的 ない ありません
 """.split()
 
-LEXICON_SIZE = 2000
 # A word's ratings must differ beyond chance (chi-square, 4 degrees of freedom, p < 0.001) and by this much per use.
 MIN_CHI_SQUARE = 18.47
 MIN_EFFECT = 0.3
@@ -39,36 +35,43 @@ _STEM = r"[\p{IsHan}\p{IsKatakana}ー]++"
 # One kana that is no case particle may join two stems, as in 待ち時間, or end a subject, as in 予約の流れは.
 _KANA = r"[\p{IsHiragana}&&[^はがをにへともでやな]]"
 _JAPANESE_WORD = rf"{_STEM}(?:{_KANA}{_STEM})*+(?:{_KANA}(?=[はがを]))?"
-_TOKEN = rf"{SPACED_LETTER}++(?:['-]{SPACED_LETTER}++)*+|{_JAPANESE_WORD}|[\p{{IsHiragana}}\p{{P}}]++"
-_IS_WORD = r"\A[^\p{IsHiragana}\p{P}]"
-_FILLER = r"\b(?:this|next|last|every) time\b"
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The opinion words that were learned; at most ``LEXICON_SIZE`` in all."""
-
-    praising: list[str]
-    complaining: list[str]
-    lukewarm: list[str]
-
-
-def review_topics(reviews: DataFrame, facilities: DataFrame, topics_per_type: int = 20) -> DataFrame:
-    """The most discussed topics of each facility type, with how often and in what word they are judged.
-
-    ``net_sentiment`` runs from -1, only complaints, to 1, only praise.
+# A word in hiragana alone starts a phrase or follows a particle, and reaches up to the copula.
+_KANA_WORD = (
+    r"(?<![\p{IsHan}\p{IsKatakana}ー\p{IsHiragana}&&[^はがも]])"
+    r"\p{IsHiragana}{2,}?(?=です|でし|では|じゃ|だっ|だ?[ねよ]?(?!\p{IsHiragana}))"
+)
+_SPACED_WORD = rf"{SPACED_LETTER}++(?:['’-]{SPACED_LETTER}++)*+"
+_TOKEN = rf"({_SPACED_WORD}|{_JAPANESE_WORD}|{_KANA_WORD})|[はがも]|\p{{IsHiragana}}++|\p{{P}}++"
+_IS_KANA = r"\A\p{IsHiragana}"
+# Contractions and inflected Japanese adjectives get their plain form; fillers and intensifiers become breaks.
+_REWRITES = {
+    "(?:ca|wo)?n['’]t\\b": " not",
+    r"\b(?:this|next|last|every) time\b|とても|すごく|かなり|ちょっと|あまり|まったく": ",",
+    "かった": "い",
+    "く(?:ない|ありません)": "いではない",
+}
+# What negates a word, in the tokens before it and in those after it.
+_NEGATION_BEFORE = r"\b(?:hardly|never|no|not|nothing)(?: (?:a|all|at|be|been|really|so|that|the|too|very))*\z"
+_NEGATION_AFTER = r"\A(?:[はがも](?:あり)?|(?![はがも])\p{IsHiragana}*?)(?:ない|ません)"
+
+
+def review_topics(reviews: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Every topic of each facility type, with how often and in what word it is judged.
+
+    ``net_sentiment`` runs from -1, only complaints, to 1, only praise. A negated word is shown after ``not``.
     """
-    require_positive(topics_per_type=topics_per_type)
-    text = F.regexp_replace(F.lower("review_text"), _FILLER, ",")
-    sentences = F.transform(F.split(text, _SENTENCE_END), lambda part: F.regexp_extract_all(part, F.lit(_TOKEN), 0))
-    texts = materialize(
-        reviews.where(has_content("review_text")).select("facility_id", "rating", sentences.alias("sentences"))
-    )
-    mentions = _mentions(texts, learn_lexicon(texts)).groupBy("facility_id", "topic", "stance", "opinion").count()
+    text = F.lower("review_text")
+    for pattern, replacement in _REWRITES.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    sentences = F.transform(F.split(text, _SENTENCE_END), _tokens).alias("sentences")
+    numbered = reviews.where(has_content("review_text")).withColumn("review_no", F.monotonically_increasing_id())
+    texts = materialize_as_table(numbered.select("review_no", "facility_id", "rating", sentences))
+    lexicon = materialize_as_table(learn_lexicon(texts))
+    mentions = _mentions(texts, lexicon).groupBy("facility_id", "topic", "stance", "opinion").count()
     worded = with_facility_type(mentions, facilities).groupBy("facility_type", "topic", "stance", "opinion").agg(
         F.sum("count").alias("count")
     )
-    topics = worded.groupBy("facility_type", "topic").agg(
+    return worded.groupBy("facility_type", "topic").agg(
         F.expr("sum(count) AS mention_count"),
         F.expr("sum(if(stance > 0, count, 0)) AS praise_count"),
         F.expr("sum(if(stance < 0, count, 0)) AS complaint_count"),
@@ -76,47 +79,64 @@ def review_topics(reviews: DataFrame, facilities: DataFrame, topics_per_type: in
         F.expr("max_by(opinion, struct(count, opinion)) FILTER (WHERE stance > 0) AS usual_praise"),
         F.expr("max_by(opinion, struct(count, opinion)) FILTER (WHERE stance < 0) AS usual_complaint"),
     )
-    volume = Window.partitionBy("facility_type").orderBy(F.desc("mention_count"), "topic")
-    top = topics.withColumn("place", F.row_number().over(volume)).where(F.col("place") <= topics_per_type)
-    return top.selectExpr("facility_type", "bigint(place) AS topic_rank", "* EXCEPT (facility_type, place)")
 
 
-def learn_lexicon(texts: DataFrame) -> Lexicon:
-    """The words that say most about ``rating``, from rows with tokenised ``sentences``."""
+def learn_lexicon(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of the tokenised ``sentences`` that tells about ``rating``, with a ``polarity`` of -1, 0 or 1."""
     rated = texts.where(star_rating().isNotNull())
     overall = rated.agg(star_counts()).first()[0]
-    if not any(overall):
-        return Lexicon([], [], [])
-    uses = rated.select("rating", F.explode(F.array_distinct(F.flatten("sentences"))).alias("word"))
+    tokens = rated.select("rating", F.inline(F.array_distinct(F.flatten("sentences")))).where("word IS NOT NULL")
+    uses = tokens.withColumn("rating", F.expr(f"if(negated, {STARS[0] + STARS[-1]} - rating, rating)"))
     words = uses.groupBy("word").agg(
         star_counts().alias("seen"), F.count("*").alias("uses"), F.avg("rating").alias("stars")
     )
-    expected = {place: F.col("uses") * (overall[place] / sum(overall)) for place in range(len(STARS)) if overall[place]}
-    chi_square = sum((F.col("seen")[place] - count) ** 2 / count for place, count in expected.items())
-    telling = words.where(_is_content(F.col("word")) & (chi_square >= MIN_CHI_SQUARE + F.col("uses") * MIN_EFFECT))
-    strongest = telling.orderBy(chi_square.desc(), "word").select("word", "stars").limit(LEXICON_SIZE).collect()
-    return Lexicon(
-        praising=[word for word, stars in strongest if stars >= PRAISE_FROM],
-        complaining=[word for word, stars in strongest if stars <= COMPLAINT_UP_TO],
-        lukewarm=[word for word, stars in strongest if COMPLAINT_UP_TO < stars < PRAISE_FROM],
-    )
+    # Negation can give a word stars that no review has, so each number of stars is expected at least a little.
+    shares = [(count + 1) / (sum(overall) + len(STARS)) for count in overall]
+    expected = [F.col("uses") * share for share in shares]
+    chi_square = sum((F.col("seen")[place] - count) ** 2 / count for place, count in enumerate(expected))
+    polarity = F.when(F.col("stars") >= PRAISE_FROM, 1).when(F.col("stars") <= COMPLAINT_UP_TO, -1).otherwise(0)
+    telling = words.where(chi_square >= MIN_CHI_SQUARE + F.col("uses") * MIN_EFFECT)
+    return telling.select("word", polarity.alias("polarity"))
+
+
+def _tokens(sentence: Column) -> Column:
+    """Each token as its ``word``, which is null unless it has content, and whether it is ``negated``."""
+
+    def described(found: Column) -> Column:
+        def describe(word: Column, place: Column) -> Column:
+            before = F.concat_ws(" ", *(F.get(found["tokens"], place - back) for back in (3, 2, 1)))
+            after = F.concat_ws("", *(F.get(found["tokens"], place + ahead) for ahead in (1, 2)))
+            is_content = ~word.isin("", *FUNCTION_WORDS)
+            negated = is_content & (before.rlike(_NEGATION_BEFORE) | after.rlike(_NEGATION_AFTER))
+            return F.struct(F.when(is_content, word).alias("word"), negated.alias("negated"))
 
+        return F.transform(found["words"], describe)
 
-def _mentions(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    tokens, words = (F.regexp_extract_all(sentence, F.lit(_TOKEN), group) for group in (0, 1))
+    return F.transform(F.array(F.struct(tokens.alias("tokens"), words.alias("words"))), described)[0]
+
+
+def _mentions(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per sentence with an opinion and ``topic`` in it, with its ``stance`` of -1, 0 or 1."""
-    opinion_words = lexicon.praising + lexicon.complaining + lexicon.lukewarm
-    sentences = texts.select("facility_id", F.explode("sentences").alias("tokens"))
-    judged = with_costly_column(sentences, "opinions", F.filter("tokens", lambda token: token.isin(opinion_words)))
-    praise = F.filter("opinions", lambda word: word.isin(lexicon.praising))
-    complaints = F.filter("opinions", lambda word: word.isin(lexicon.complaining))
-    stance = F.signum(F.size(praise) - F.size(complaints)).cast("int")
-    subjects = F.transform("tokens", lambda token: F.when(~token.isin(opinion_words) & _is_content(token), token))
-    phrases = F.regexp_extract_all(F.array_join(subjects, " ", ","), F.lit("[^, ][^,]*[^, ]"), 0)
-    opinions = judged.where(F.size("opinions") > 0).withColumns(
-        {"stance": stance, "opinion": F.when(stance > 0, praise[0]).when(stance < 0, complaints[0])}
+    words = texts.select("review_no", F.explode(F.array_distinct(F.flatten("sentences")["word"])).alias("word"))
+    known = words.join(lexicon, "word").groupBy("review_no")
+    polarities = known.agg(F.map_from_entries(F.collect_list(F.struct("word", "polarity"))).alias("polarities"))
+    sentences = texts.join(polarities, "review_no").select(
+        "facility_id", "polarities", F.explode("sentences").alias("tokens")
     )
-    return opinions.select("facility_id", "stance", "opinion", F.explode(F.array_distinct(phrases)).alias("topic"))
 
+    def leaning(token: Column) -> Column:
+        return F.col("polarities")[token["word"]] * F.when(token["negated"], -1).otherwise(1)
 
-def _is_content(token: Column) -> Column:
-    return ~token.isin(FUNCTION_WORDS) & token.rlike(_IS_WORD)
+    def subject(token: Column) -> Column:
+        return F.when(leaning(token).isNull() & ~token["word"].rlike(_IS_KANA), token["word"])
+
+    leanings = F.array_compact(F.transform("tokens", leaning))
+    stance = F.signum(F.aggregate(leanings, F.lit(0), lambda total, one: total + one)).cast("int")
+    judged = sentences.where(F.size(leanings) > 0).withColumn("stance", stance)
+    decisive = F.get(F.filter("tokens", lambda token: leaning(token) == F.col("stance")), 0)
+    opinion = F.concat(F.when(decisive["negated"], "not ").otherwise(""), decisive["word"]).alias("opinion")
+    phrases = F.regexp_extract_all(
+        F.array_join(F.transform("tokens", subject), " ", ","), F.lit("[^, ]+(?: [^, ]+)*+"), 0
+    )
+    return judged.select("facility_id", "stance", opinion, F.explode(F.array_distinct(phrases)).alias("topic"))
