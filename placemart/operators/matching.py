@@ -19,28 +19,20 @@ CROWDED_BLOCK = 64
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 _FOLDED = ["folded_name", "folded_address"]
-_BLOCK = ["equal_field", "equal_text", "length"]
+_TEXTS = ["equal_field", "equal_text", "near_text"]
 
 
 def match_facilities(legacy: DataFrame, facilities: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Each legacy row whose id the dimension lacks, with the nearest facility and its ``edit_count``."""
     known = materialize(_with_folded(facilities).select("facility_id", *_FOLDED))
     unknown = _with_folded(lookup(legacy, known.select("facility_id"), ["facility_id"], "left_anti"))
-
-    entries = _both_ways(known).withColumn("length", F.length("near_text"))
-    distinct_entries = entries.groupBy(*_BLOCK, F.col("near_text").alias("known_text")).agg(
-        F.min("facility_id").alias("matched_facility_id")
-    )
-    blocks = materialize(distinct_entries.groupBy(*_BLOCK).agg((F.count("*") > crowded_block).alias("crowded")))
-    lengths = F.sequence(F.length("near_text") - MAX_EDITS, F.length("near_text") + MAX_EDITS)
-    probes = _both_ways(unknown.select(*_FOLDED).distinct()).withColumn("length", F.explode(lengths))
-
-    candidates = lookup(
-        _with_variants(lookup(probes, blocks, _BLOCK, "inner"), "near_text"),
-        _with_variants(lookup(distinct_entries, blocks, _BLOCK, "inner"), "known_text"),
-        [*_BLOCK, "variant"],
-        "inner",
+    entries = _numbered(
+        _both_ways(known).groupBy(*_TEXTS).agg(F.min("facility_id").alias("matched_facility_id")), "entry"
     )
+    probes = _numbered(_both_ways(unknown.select(*_FOLDED).distinct()), "probe")
+
+    pairs = candidate_pairs(probes, entries, crowded_block).join(probes, "probe")
+    candidates = lookup(pairs, entries.withColumnRenamed("near_text", "known_text"), ["entry", *_TEXTS[:2]], "inner")
     measured = candidates.withColumn("edit_count", F.levenshtein("near_text", "known_text", MAX_EDITS).cast("bigint"))
     nearest = F.min(F.struct("edit_count", "matched_facility_id")).alias("nearest")
     matches = measured.where("edit_count >= 0").groupBy(*_FOLDED).agg(nearest)
@@ -49,6 +41,31 @@ def match_facilities(legacy: DataFrame, facilities: DataFrame, crowded_block: in
     )
 
 
+def candidate_pairs(probes: DataFrame, entries: DataFrame, crowded_block: int) -> DataFrame:
+    """Each ``probe`` and ``entry`` that may be within ``MAX_EDITS``, once. Only numbers and hashes are joined."""
+    length = F.length("near_text")
+    filed = entries.withColumn("block", _block(length))
+    crowded = materialize(filed.groupBy("block").count().where(F.col("count") > crowded_block))
+    asking = probes.withColumn(
+        "block", F.explode(F.transform(F.sequence(length - MAX_EDITS, length + MAX_EDITS), _block))
+    )
+    few = filed.select("block", "entry").join(crowded, "block", "left_anti")
+    by_block = asking.select("block", "probe").join(few, "block").drop("block")
+
+    in_crowds = asking.join(crowded, "block", "left_semi").drop("block").distinct()
+    variants = _variants(filed.join(crowded, "block", "left_semi"), "entry")
+    by_variant = lookup(_variants(in_crowds, "probe"), variants, ["variant"], "inner").drop("variant")
+    return by_block.unionByName(by_variant.distinct())
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _block(length: Column) -> Column:
+    return F.xxhash64("equal_field", "equal_text", length)
+
+
 def _with_folded(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"folded_name": _fold("facility_name"), "folded_address": _fold("address")})
 
@@ -67,11 +84,13 @@ def _both_ways(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_variants(rows: DataFrame, text: str) -> DataFrame:
-    """One row per hashed deletion variant of the text in a crowded block, and a single row elsewhere."""
-    variants = rows.withColumns({"variant": F.when(F.col("crowded"), F.col(text)).otherwise(""), "cut": F.lit(1)})
+def _variants(rows: DataFrame, number: str) -> DataFrame:
+    """Each row's number with a hash of each of its different deletion variants."""
+    variants = rows.select(
+        number, _block(F.lit(0)).alias("seed"), F.col("near_text").alias("variant"), F.lit(1).alias("cut")
+    )
     for _ in range(MAX_EDITS):
         # Cuts go from left to right, so each set of positions comes once. A cut past the end deletes nothing.
         cuts = variants.withColumn("cut", F.expr("explode(sequence(cut, length(variant) + 1))"))
         variants = cuts.withColumn("variant", F.expr("overlay(variant PLACING '' FROM cut FOR 1)"))
-    return variants.withColumn("variant", F.xxhash64("variant")).drop("cut", "crowded")
+    return variants.select(number, F.xxhash64("seed", "variant").alias("variant")).distinct()
