@@ -11,9 +11,6 @@ from placemart.operators.marts import RECENCY
 from placemart.operators.relational import latest, lookup, with_global_index
 from placemart.parameters import require_positive
 
-# Up to this limit each task passes on only its own best targets, and nothing is sorted in full.
-_TOP_K_LIMIT = 1000
-
 
 def recent_reviews(reviews: DataFrame, as_of: date, days_back: int) -> DataFrame:
     """Reviews written at most ``days_back`` days before ``as_of``; undated ones go by their fetch day."""
@@ -45,8 +42,6 @@ def search_targets(
         .select("facility_id", "url", "fetched_at", "reviews")
     )
     priority = [F.desc("fetched_at"), F.desc("reviews"), F.asc("facility_id")]
-    if row_limit is not None and row_limit <= _TOP_K_LIMIT:
-        candidates = candidates.orderBy(*priority).limit(row_limit)
     targets = with_global_index(candidates, "index", priority).select("index", "facility_id", "url")
     return targets if row_limit is None else targets.where(F.col("index") <= row_limit)
 
