@@ -75,7 +75,9 @@ def call_in_waves(requests: DataFrame, call: Callable[[dict[str, Any]], str | No
         yield materialize(due.repartition(pace.max_parallel, "request_key").mapInArrow(ask, answered))
 
 
-def land_answers(warehouse: Warehouse, answers: DataFrame, bucket_uri: str) -> DataFrame:
+def land_answers(
+    warehouse: Warehouse, answers: DataFrame, bucket_uri: str, loaded_at: datetime | None = None
+) -> DataFrame:
     """Land and load each ``payload``, and add its ``object_name``, or an ``error`` if it was refused."""
     files = answers.where("payload IS NOT NULL").selectExpr(
         "concat(request_key, '.json') AS source_file",
@@ -84,8 +86,8 @@ def land_answers(warehouse: Warehouse, answers: DataFrame, bucket_uri: str) -> D
         "answered_at AS extracted_at",
         "binary(payload) AS file_bytes",
     )
-    landed = ingest_files(warehouse, files, bucket_uri, rebuild=False)
-    names = landed.selectExpr("substring_index(source_file, '.', 1) AS request_key", "object_name")
+    landed = ingest_files(warehouse, files, bucket_uri, loaded_at, rebuild=False)
+    names = landed.selectExpr("left(source_file, length(source_file) - length('.json')) AS request_key", "object_name")
     refused = F.when(F.col("payload").isNotNull() & F.col("object_name").isNull(), "the answer was refused at landing")
     joined = answers.drop("object_name").join(names, "request_key", "left")
     return joined.withColumn("error", F.coalesce("error", refused))

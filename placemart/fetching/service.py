@@ -11,6 +11,8 @@ from urllib.request import Request, urlopen
 READY_STATES = ("ready", "done", "completed", "success")
 FAILED_STATES = ("failed", "error", "cancelled")
 
+MAX_WAIT_SECONDS = 90 * 60
+
 
 class ScrapeService(Protocol):
     """Is sent to the executors, so it must be picklable and its module importable there.

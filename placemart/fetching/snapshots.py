@@ -2,7 +2,7 @@
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.fetching.calls import (
@@ -16,14 +16,12 @@ from placemart.fetching.calls import (
     request_key,
     with_progress,
 )
-from placemart.fetching.service import FAILED_STATES, READY_STATES, ScrapeService
+from placemart.fetching.service import FAILED_STATES, MAX_WAIT_SECONDS, READY_STATES, ScrapeService
 from placemart.functions.json_text import json_string
-from placemart.functions.rules import OK
-from placemart.operators.request_items import facility_search_items, review_items, screen_runs
+from placemart.operators.request_items import screened_items
 from placemart.parameters import require_bucket, require_positive
 from placemart.session import materialize
 from placemart.sources.warehouse import Warehouse
-from placemart.tables import FACILITIES, REVIEWS
 
 
 def snapshot_requests(runs: DataFrame, files: DataFrame, records_per_batch: int = 50) -> DataFrame:
@@ -32,15 +30,8 @@ def snapshot_requests(runs: DataFrame, files: DataFrame, records_per_batch: int
     Batches are cut by record number, so a run that restarts further down its list forms the same ones.
     """
     require_positive(records_per_batch=records_per_batch)
-
-    def as_json(items: DataFrame, kind: str) -> DataFrame:
-        fields = [name for name in items.columns if name not in ("run_id", "row_no")]
-        item = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
-        return items.select("run_id", "row_no", F.lit(kind).alias("dataset_kind"), item.alias("item"))
-
-    valid = screen_runs(runs, files).where(F.col("status") == OK).select(*runs.columns)
-    review_requests = as_json(review_items(valid, files), REVIEWS)
-    items = review_requests.unionByName(as_json(facility_search_items(valid, files), FACILITIES))
+    _, items = screened_items(runs, files)
+    items = items.withColumn("item", F.to_json("item", {"ignoreNullFields": "true"}))
     batch_no = F.expr(f"(row_no - 1) div {records_per_batch} + 1 AS batch_no")
     batches = items.groupBy("run_id", "dataset_kind", batch_no).agg(
         F.count("*").alias("item_count"),
@@ -55,7 +46,7 @@ def fetch_snapshots(
     service: ScrapeService,
     bucket_uri: str,
     pace: Pace = Pace(),
-    max_wait_seconds: float = 90 * 60,
+    max_wait_seconds: float = MAX_WAIT_SECONDS,
     poll_seconds: float = 15,
 ) -> DataFrame:
     """Start, await, land and load a snapshot for each of ``snapshot_requests``; return how far each got.
@@ -95,14 +86,18 @@ def fetch_snapshots(
     return with_progress(warehouse, requests).select("run_id", "batch_no", "dataset_kind", "item_count", *outcome)
 
 
-def _land_snapshots(warehouse: Warehouse, wave: DataFrame, bucket_uri: str) -> None:
-    """A snapshot whose wait or download broke off is still paid for, so it stays started."""
-    payload = F.concat(
+def snapshot_payload() -> Column:
+    """What is landed for a ``snapshot_id`` and its downloaded ``answer``."""
+    return F.concat(
         F.lit('{"snapshot_id":'), json_string(F.col("snapshot_id")), F.lit(',"data":'), "answer", F.lit("}")
     )
+
+
+def _land_snapshots(warehouse: Warehouse, wave: DataFrame, bucket_uri: str) -> None:
+    """A snapshot whose wait or download broke off is still paid for, so it stays started."""
     answers = wave.withColumns(
         {
-            "payload": payload,
+            "payload": snapshot_payload(),
             "source_run_id": F.col("run_id").cast("string"),
             "broke_off": F.col("error").isNotNull(),
             "error": F.coalesce("error", F.when(F.col("answer").isNull(), "the service gave the snapshot up")),

@@ -42,3 +42,24 @@ def replay_effects(reviews: DataFrame, sightings: DataFrame, replayed: DataFrame
 
 def _packed(rows: DataFrame, table: Table, name: str) -> DataFrame:
     return rows.select(*table.key, F.struct(*table.columns).alias(name))
+
+
+def facility_gains(
+    earlier_facilities: DataFrame, earlier_reviews: DataFrame, facilities: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Each facility of the dimension or the review fact, with what is new or changed against the earlier marts."""
+    content = "struct(rating, sha2(review_text, 256), review_date)"
+    earlier = earlier_reviews.selectExpr("facility_id", "review_id", f"{content} AS earlier")
+    now = reviews.selectExpr("facility_id", "review_id", f"{content} AS now")
+    counts = {
+        "review_count": "count(*)",
+        "new_review_count": "count_if(earlier IS NULL)",
+        "changed_review_count": "count_if(earlier != now)",
+    }
+    compared = now.join(earlier, ["facility_id", "review_id"], "left").groupBy("facility_id")
+    counted = compared.agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    known = facilities.join(earlier_facilities.selectExpr("facility_id", "true AS known"), "facility_id", "left")
+    described = known.selectExpr(
+        "facility_id", "facility_name", "address", "first_seen_at", "updated_at", "known IS NULL AS new_facility"
+    )
+    return described.join(counted, "facility_id", "full").fillna({"new_facility": False, **dict.fromkeys(counts, 0)})

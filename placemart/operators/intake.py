@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from placemart.functions.csv_text import csv_cells, csv_header, csv_records
 from placemart.functions.rules import constant
 from placemart.functions.text import empty_to_null, strip, without_bom
-from placemart.operators.relational import lookup, with_costly_column
+from placemart.operators.relational import lookup, sieve, with_costly_column
+from placemart.session import materialize_as_table
 from placemart.tables import INTAKE_RUNS
 
 DEFAULT_SKIP_COLUMN = "web"
@@ -32,6 +33,11 @@ def open_lists(files: DataFrame) -> DataFrame:
     )
 
 
+def open_named_lists(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """``open_lists`` of the files that these runs name, split once for all later steps."""
+    return materialize_as_table(open_lists(sieve(files, runs, ["csv_path"])))
+
+
 def record_cells(record: Column) -> Column:
     """A record's cells, cut or padded with empty text to the length of ``header``."""
     width = F.size("header")

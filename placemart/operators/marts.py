@@ -3,15 +3,20 @@
 Each reduction keeps the columns that decided the winner, and its order is total. Its output can
 therefore go through it again together with new sightings, which gives the same rows as a full
 rebuild however the input was split, ordered or repeated. Merges and streams rely on that.
+
+Catalyst cannot prune the columns inside a winning row. A reader of a few columns names them in ``only``,
+and the texts are then neither sorted nor shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.operators.relational import latest
 from placemart.operators.staging import parse_facilities, parse_ranks, parse_reviews
 from placemart.parameters import require_positive
-from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS
+from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS, Table
 
 # The sighting that is greatest in this order wins.
 RECENCY = ("extracted_at", "loaded_at", "source_run_id", "raw_object_uri", "element_no", "content_hash")
@@ -20,9 +25,9 @@ _RANK_RECENCY = ("extracted_at", "loaded_at", "prominence", "source_run_id", "ra
 STARS = range(1, 6)
 
 
-def fact_reviews(sightings: DataFrame) -> DataFrame:
+def fact_reviews(sightings: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """The most recently fetched copy of each review."""
-    return latest(sightings.selectExpr(*FACT_REVIEWS.all_columns), FACT_REVIEWS.key, RECENCY)
+    return latest(sightings.selectExpr(*_carried(FACT_REVIEWS, only)), FACT_REVIEWS.key, RECENCY)
 
 
 def dim_facilities(versions: DataFrame) -> DataFrame:
@@ -36,13 +41,13 @@ def dim_facilities(versions: DataFrame) -> DataFrame:
     )
 
 
-def fact_ranks(sightings: DataFrame) -> DataFrame:
+def fact_ranks(sightings: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """The latest known rank of each review in each kind of result list.
 
     A review that a newer response lacks keeps its old rank, so positions may repeat within a facility.
     A review listed twice in one response gets the better position.
     """
-    ordered = sightings.selectExpr(*FACT_RANKS.all_columns, "-rank_position AS prominence")
+    ordered = sightings.selectExpr(*_carried(FACT_RANKS, only), "-rank_position AS prominence")
     return latest(ordered, FACT_RANKS.key, _RANK_RECENCY).drop("prominence")
 
 
@@ -76,3 +81,8 @@ def star_rating() -> Column:
 def star_counts() -> Column:
     """An aggregate: how many rows have one, two, three, four and five stars."""
     return F.array(*(F.count_if(F.col("rating") == stars) for stars in STARS))
+
+
+def _carried(table: Table, only: Sequence[str] | None) -> list[str]:
+    deciding = {*table.key, *RECENCY, "rank_position"}
+    return [name for name in table.all_columns if only is None or name in only or name in deciding]

@@ -14,6 +14,9 @@ from placemart.session import materialize
 # A key's timeline is cut into spans of this length, which are sorted by different tasks.
 SPAN_SECONDS = 600
 
+# A sieve broadcasts at most this many numbers.
+_SIEVE_SLOTS = 2**22
+
 # monotonically_increasing_id() counts a partition's rows in its low bits and names the partition above them.
 _ROW_BITS = 33
 
@@ -55,6 +58,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("packed_key", packed).join(right, "packed_key", how).drop("packed_key")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is wanted and some others, picked without a shuffle.
+
+    Put it before a join that would shuffle a wide table for the sake of a few keys. The keys are folded into a
+    fixed number of slots, so that what is broadcast is bounded however many are wanted.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
+    return rows.join(slots, slot == F.col("wanted_slot"), "left_semi")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` whose key is wanted. Few others are shuffled."""
+    return lookup(sieve(rows, wanted, keys), wanted.select(*keys), keys, "left_semi")
+
+
 def time_span(time: str) -> Column:
     """The piece of a timeline that an instant falls into."""
     return period_number(time, SPAN_SECONDS)

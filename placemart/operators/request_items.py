@@ -10,9 +10,10 @@ from placemart.functions.paths import form_encode, suffix
 from placemart.functions.rules import OK, constant, first_failure, only_if_ok
 from placemart.functions.text import SPACE, empty_to_null, strip
 from placemart.functions.times import instant
-from placemart.operators.intake import header_has, open_lists, record_cells, select_records, with_ranges
+from placemart.operators.intake import header_has, open_named_lists, record_cells, select_records, with_ranges
 from placemart.operators.relational import lookup
 from placemart.session import materialize
+from placemart.tables import FACILITIES, REVIEWS
 
 # The header names under which a list may keep each value, most trusted first.
 URL_NAMES = ("GoogleMap", "google_map_url", "google_map", "web", "url")
@@ -36,14 +37,7 @@ def review_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     records = _unskipped(
         runs, files, *workflows.REVIEW_WORKFLOWS, url=URL_NAMES, fid=FID_NAMES, facility_id=REVIEW_FACILITY_ID_NAMES
     )
-    items = records.select(
-        "run_id",
-        "row_no",
-        _review_url().alias("url"),
-        F.coalesce("days_back", F.lit(DEFAULT_DAYS_BACK)).alias("days_limit"),
-        "facility_id",
-        _fid().alias("fid"),
-    )
+    items = records.select("run_id", "row_no", *(value.alias(name) for name, value in _review_members().items()))
     return items.where("url IS NOT NULL")
 
 
@@ -60,13 +54,63 @@ def rank_search_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     return items.where("url IS NOT NULL")
 
 
-def screen_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
+def screened_items(runs: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The review and facility runs with a first ``status``, and the items of those that pass.
+
+    An item has its ``run_id``, ``row_no`` and ``dataset_kind``, and the members of its request as the struct ``item``.
+    """
+    lists = open_named_lists(runs, files)
+    screened = _screen_runs(runs, lists)
+    picks = {"url": URL_NAMES, "fid": FID_NAMES, "facility_id": REVIEW_FACILITY_ID_NAMES, "address": ADDRESS_NAMES}
+    records = select_records(screened.where(F.col("status") == OK), lists, **picks).where("NOT skipped")
+    is_search = F.col("workflow_type") == workflows.FACILITY
+    members = {name: F.when(~is_search, value) for name, value in _review_members().items()}
+    members["url"] = members["url"].otherwise(_search_url())
+    item = F.struct(*(value.alias(name) for name, value in members.items()))
+    kind = F.when(is_search, FACILITIES).otherwise(REVIEWS)
+    items = records.select("run_id", "row_no", kind.alias("dataset_kind"), item.alias("item"))
+    return screened, items.where("item.url IS NOT NULL")
+
+
+def judge_runs(screened: DataFrame, items: DataFrame) -> DataFrame:
+    """The final ``status`` of each run of ``screened_items`` and, where it is ``ok``, what the run would send."""
+    item_counts = items.groupBy("run_id").agg(F.count("*").alias("item_count"))
+    passed = F.col("status") == OK
+    status = F.when(passed, first_failure(("no_items", F.col("item_count") > 0))).otherwise(F.col("status"))
+    judged = screened.join(item_counts, "run_id", "left").withColumn("status", status)
+    figures = ("total_rows", "selected_rows", "item_count", "present_columns")
+    return judged.selectExpr("run_id", "status", *map(only_if_ok, figures))
+
+
+def check_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Check each review or facility run against its list before it is paid for."""
+    return judge_runs(*screened_items(runs, files))
+
+
+def crawl_coverage(items: DataFrame, reviews: DataFrame, stale_before: datetime) -> DataFrame:
+    """Per run, how many review requests are for unknown, stale or fresh facilities, or repeat a URL."""
+    fetched = reviews.groupBy("facility_id").agg((F.max("extracted_at") >= instant(stale_before)).alias("is_fresh"))
+    return (
+        lookup(items, fetched, ["facility_id"])
+        .groupBy("run_id")
+        .agg(
+            F.expr("count(*) AS item_count"),
+            F.expr("count(*) - count(DISTINCT url) AS repeated_url_count"),
+            F.expr("count_if(facility_id IS NULL) AS no_id_count"),
+            F.expr("count_if(facility_id IS NOT NULL AND is_fresh IS NULL) AS unseen_count"),
+            F.expr("count_if(NOT is_fresh) AS stale_count"),
+            F.expr("count_if(is_fresh) AS fresh_count"),
+        )
+    )
+
+
+def _screen_runs(runs: DataFrame, lists: DataFrame) -> DataFrame:
     """Each review or facility run with its range, and the ``status`` that parameters and header alone give it."""
     workflow, skip_column = F.col("workflow_type"), F.col("skip_column")
     is_search, takes_fids = workflow == workflows.FACILITY, workflow == workflows.REVIEWS
     early_cells = F.flatten(F.transform(F.slice("records", 1, FID_EVIDENCE_RECORDS), record_cells))
     paid_runs = runs.where(workflow != workflows.SERP_RELEVANCE)
-    ranged = with_ranges(paid_runs, open_lists(files), shows_fid=F.exists(early_cells, _is_fid))
+    ranged = with_ranges(paid_runs, lists, shows_fid=F.exists(early_cells, _is_fid))
     needed = (
         F.when(is_search, constant(ADDRESS_NAMES))
         .when(takes_fids, constant(URL_NAMES + FID_NAMES))
@@ -85,41 +129,15 @@ def screen_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
     return materialize(ranged.withColumn("present_columns", F.filter(needed, header_has)).withColumn("status", status))
 
 
-def check_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The final ``status`` of each review or facility run and, where it is ``ok``, what the run would send."""
-    screened, passed = screen_runs(runs, files), F.col("status") == OK
-    records = select_records(
-        screened.where(passed), open_lists(files), url=URL_NAMES, fid=FID_NAMES, address=ADDRESS_NAMES
-    )
-    url = F.when(F.col("workflow_type") == workflows.FACILITY, _search_url()).otherwise(_review_url())
-    item_counts = records.where("NOT skipped").groupBy("run_id").agg(F.count(url).alias("item_count"))
-    status = F.when(passed, first_failure(("no_items", F.col("item_count") > 0))).otherwise(F.col("status"))
-    judged = screened.join(item_counts, "run_id", "left").withColumn("status", status)
-    figures = ("total_rows", "selected_rows", "item_count", "present_columns")
-    return judged.selectExpr("run_id", "status", *map(only_if_ok, figures))
-
-
-def crawl_coverage(items: DataFrame, reviews: DataFrame, stale_before: datetime) -> DataFrame:
-    """Per run, how many review requests are for unknown, stale or fresh facilities, or repeat a URL."""
-    fetched = reviews.groupBy("facility_id").agg((F.max("extracted_at") >= instant(stale_before)).alias("is_fresh"))
-    return (
-        lookup(items, fetched, ["facility_id"])
-        .groupBy("run_id")
-        .agg(
-            F.expr("count(*) AS item_count"),
-            F.expr("count(*) - count(DISTINCT url) AS repeated_url_count"),
-            F.expr("count_if(facility_id IS NULL) AS no_id_count"),
-            F.expr("count_if(facility_id IS NOT NULL AND is_fresh IS NULL) AS unseen_count"),
-            F.expr("count_if(NOT is_fresh) AS stale_count"),
-            F.expr("count_if(is_fresh) AS fresh_count"),
-        )
-    )
+def _unskipped(runs: DataFrame, files: DataFrame, *types: str, **picks: tuple[str, ...]) -> DataFrame:
+    chosen = runs.where(F.col("workflow_type").isin(*types))
+    lists = open_named_lists(chosen, files)
+    return select_records(with_ranges(chosen, lists), lists, **picks).where("NOT skipped")
 
 
-def _unskipped(runs: DataFrame, files: DataFrame, *types: str, **picks: tuple[str, ...]) -> DataFrame:
-    lists = open_lists(files)
-    ranged = with_ranges(runs.where(F.col("workflow_type").isin(*types)), lists)
-    return select_records(ranged, lists, **picks).where("NOT skipped")
+def _review_members() -> dict[str, Column]:
+    days_limit = F.coalesce("days_back", F.lit(DEFAULT_DAYS_BACK))
+    return {"url": _review_url(), "days_limit": days_limit, "facility_id": F.col("facility_id"), "fid": _fid()}
 
 
 def _is_fid(cell: Column) -> Column:

@@ -1,7 +1,7 @@
-"""Bringing stored tables up to date with new raw rows, rewriting only the partitions that they touch."""
+"""Bringing stored tables up to date with new raw rows, at a cost in writes that follows the size of the batch."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from placemart.functions.times import instant
 from placemart.operators import marts, staging
 from placemart.operators.payloads import of_kind
-from placemart.operators.relational import union_all
+from placemart.operators.relational import rows_with_keys, union_all
 from placemart.parameters import require_positive
-from placemart.session import materialize
-from placemart.sources.warehouse import Partitions, Warehouse, in_partitions
+from placemart.session import materialize, materialize_as_table
+from placemart.sources.warehouse import Warehouse
 from placemart.tables import (
     DIM_FACILITIES,
     FACT_RANKS,
@@ -28,6 +28,9 @@ from placemart.tables import (
 Step = Callable[[DataFrame], DataFrame]
 Shelves = Mapping[Table, Column]
 
+# After so many batches with changes, a table's touched partitions are rewritten to keep its readers quick.
+BATCHES_PER_REWRITE = 24
+
 
 @dataclass(frozen=True)
 class IncrementalMart:
@@ -42,41 +45,9 @@ class IncrementalMart:
     combine: Step
     shelves: Shelves | None = None
 
-    def merge(self, new_raw: DataFrame, batches_per_rewrite: int = 1) -> None:
-        """Upsert raw rows. Merging the same rows again, or an older extract late, changes nothing.
-
-        A small batch can touch every partition of a huge table. With ``batches_per_rewrite`` above 1, a
-        batch is only appended to a backlog, which is merged in once it holds that many.
-        """
-        require_positive(batches_per_rewrite=batches_per_rewrite)
-        if batches_per_rewrite == 1:
-            upsert(self.warehouse, self.table, self.build(new_raw), self.combine, self.shelves)
-            return
-        self.warehouse.append(self._backlog, self.build(new_raw))
-        if len(self.warehouse.version(self._backlog).folders) >= batches_per_rewrite:
-            self.flush()
-
-    def flush(self) -> None:
-        """Merge the backlog into the mart now."""
-        self.warehouse.create(self._backlog)
-        merged_up_to = self.warehouse.version(self._backlog)
-        upsert(self.warehouse, self.table, self.combine(self._waiting_rows()), self.combine, self.shelves)
-        self.warehouse.clear(self._backlog, merged_up_to)
-
-    def read(self) -> DataFrame:
-        """The mart with its backlog applied, for readers that cannot wait for the next rewrite."""
-        shelves, waiting = _shelves(self.warehouse, self.table, self.shelves), self._waiting_rows()
-        stored = union_all(map(self.warehouse.read_stored, shelves))
-        current = _overlay(self.warehouse, self.table, stored, waiting, self.combine)
-        return current.where(shelves[self.table]).select(*self.table.columns)
-
-    @property
-    def _backlog(self) -> Table:
-        return replace(self.table, name=f"{self.table.name}_backlog", partition=None)
-
-    def _waiting_rows(self) -> DataFrame:
-        self.warehouse.create(self._backlog)
-        return self.warehouse.with_partition(self.table, self.warehouse.read_stored(self._backlog))
+    def merge(self, new_raw: DataFrame, batches_per_rewrite: int = BATCHES_PER_REWRITE) -> None:
+        """Upsert raw rows. Merging the same rows again, or an older extract late, writes no row."""
+        upsert(self.warehouse, self.table, self.build(new_raw), self.combine, self.shelves, batches_per_rewrite)
 
 
 def review_mart(warehouse: Warehouse) -> IncrementalMart:
@@ -100,31 +71,38 @@ def rank_mart(warehouse: Warehouse, rank_limit: int | None = None) -> Incrementa
 
 
 def upsert(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, combine: Step, shelves: Shelves | None = None
-) -> Partitions:
-    """Merge rows with unique keys into a table, and return the partitions that were rewritten.
-
-    Those are the ones that an incoming key lies in now or may move to; finding them reads only the key
-    columns. ``combine`` reduces the stored and the incoming rows of a key to one. It must not depend on
-    their order or on repeats, and then a merge can be repeated safely after a stop. ``shelves`` divides
-    the rows by a condition among several tables of the same layout.
+    warehouse: Warehouse,
+    table: Table,
+    incoming: DataFrame,
+    combine: Step,
+    shelves: Shelves | None = None,
+    batches_per_rewrite: int = BATCHES_PER_REWRITE,
+) -> None:
+    """Merge rows with unique keys into a table, writing only the rows that this changes.
+
+    ``combine`` reduces the stored and the incoming rows of a key to one. It must not depend on their order or on
+    repeats, and then a merge can be repeated safely after a stop. ``shelves`` divides the rows by a condition among
+    several tables of the same layout. The table is scanned for the incoming keys, but not shuffled.
     """
-    shelves = _shelves(warehouse, table, shelves)
-    merged, touched = incoming, set()
+    require_positive(batches_per_rewrite=batches_per_rewrite)
+    shelves = shelves or {table: F.lit(True)}
+    warehouse.create(*shelves)
     bases = {shelf: warehouse.version(shelf) for shelf in shelves}
-    if any(base.folders for base in bases.values()):
-        stored = union_all(map(warehouse.read_stored, shelves))
-        incoming = warehouse.with_partition(table, materialize(incoming))
-        superseded = stored.join(incoming, list(table.key), "left_semi")
-        touched = warehouse.partitions_of(table, superseded.unionByName(incoming))
-        merged = _overlay(warehouse, table, stored.where(in_partitions(table, touched)), incoming, combine)
-    if len(shelves) > 1:
-        merged = materialize(merged)
-    written = [
-        warehouse.replace_partitions(shelf, merged.where(belongs), touched, bases[shelf])
-        for shelf, belongs in shelves.items()
-    ]
-    return touched.union(*written)
+    incoming = materialize_as_table(warehouse.with_partition(table, incoming).selectExpr(*table.stored_fields))
+    if not any(base.folders or base.changes or base.attached for base in bases.values()):
+        for shelf, belongs in shelves.items():
+            warehouse.replace(shelf, incoming.where(belongs), base=bases[shelf])
+        return
+
+    stored = union_all(warehouse.read_stored(shelf).withColumn("shelf", F.lit(shelf.name)) for shelf in shelves)
+    rivals = materialize_as_table(rows_with_keys(stored, incoming, table.key))
+    winners = warehouse.with_partition(table, combine(rivals.drop("shelf").unionByName(incoming)))
+    for shelf, belongs in shelves.items():
+        changes = _changes(table, rivals.where(F.col("shelf") == shelf.name), winners.withColumn("deleted", ~belongs))
+        warehouse.change(shelf, changes, bases[shelf])
+    for shelf in shelves:
+        if len(warehouse.version(shelf).changes) >= batches_per_rewrite:
+            warehouse.fold_changes(shelf)
 
 
 def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
@@ -145,17 +123,11 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     return counted.fillna(0).select("extracted_date", "rows_before", "rows_after", "rewritten")
 
 
-def _shelves(warehouse: Warehouse, table: Table, given: Shelves | None) -> Shelves:
-    shelves = given or {table: F.lit(True)}
-    warehouse.create(*shelves)
-    return shelves
-
-
-def _overlay(warehouse: Warehouse, table: Table, stored: DataFrame, incoming: DataFrame, combine: Step) -> DataFrame:
-    """Only the rows of incoming keys go through ``combine``; all others pass by its shuffle."""
-    key = list(table.key)
-    winners = combine(stored.join(incoming, key, "left_semi").unionByName(incoming))
-    return stored.join(incoming, key, "left_anti").unionByName(warehouse.with_partition(table, winners))
+def _changes(table: Table, stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that differ from their key's stored row, and those marked ``deleted`` that have such a row."""
+    row = F.struct(*table.all_columns)
+    compared = winners.join(stored.select(*table.key, row.alias("before")), list(table.key), "left")
+    return compared.where(~F.when(~F.col("deleted"), row).eqNullSafe(F.col("before")))
 
 
 def _rows_per_day(warehouse: Warehouse, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from placemart.operators.targets import recent_reviews, reviews_with_relevance,
 from placemart.parameters import require_positive
 from placemart.plans.refresh import refresh
 from placemart.session import in_parallel
-from placemart.sources.outputs import current_output, export_csv, write_json
+from placemart.sources.outputs import current_output, export_csv, require_free_destination, write_json
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS, STAGED_REVIEWS
 
@@ -29,7 +29,7 @@ class TargetList:
 
 @dataclass(frozen=True)
 class RelevanceRun:
-    """What a relevance run produced. ``exports`` gives the folder of each exported mart."""
+    """What a relevance run produced. ``exports`` gives the pattern of each exported mart's shards."""
 
     reviews: DataFrame
     target_list: TargetList
@@ -63,6 +63,8 @@ def run_relevance(
 ) -> RelevanceRun:
     """Rebuild the marts with the rank limit, write the targets, and export both facts under ``output_dir``."""
     require_positive(days_back=days_back, rank_limit=rank_limit, row_limit=row_limit)
+    for mart in (FACT_REVIEWS, FACT_RANKS):
+        require_free_destination(warehouse.spark, f"{output_dir}/{mart.name}.csv")
     refresh(warehouse, rank_limit=rank_limit)
     reviews, ranks = warehouse.read(FACT_REVIEWS), warehouse.read(FACT_RANKS)
     target_list, review_export, rank_export = in_parallel(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemart.queries import (
     exports,
+    fetches,
     identity,
     incremental,
     ingest,
@@ -24,6 +25,7 @@ from placemart.queries import (
 _MODULES = (
     tickets,
     intake,
+    fetches,
     ingest,
     transform,
     incremental,

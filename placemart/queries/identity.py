@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemart.operators import identity
 from placemart.queries import views
-from placemart.sources.inputs import read_costly_input
+from placemart.sources.inputs import read_input
 from placemart.tables import RAW_FACILITIES
 
 
 def resolve_facility_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility id or URL with the canonical id of all that are linked to it, through chains of any length."""
-    return identity.facility_identities(read_costly_input(spark, data_dir, RAW_FACILITIES))
+    return identity.facility_identities(read_input(spark, data_dir, RAW_FACILITIES))
 
 
 def unify_reviews_across_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

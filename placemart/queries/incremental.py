@@ -11,7 +11,7 @@ from placemart.operators.changes import merge_actions
 from placemart.plans import incremental
 from placemart.plans.upkeep import compact_raw
 from placemart.queries import defaults
-from placemart.sources.inputs import read_costly_input, working_warehouse
+from placemart.sources.inputs import read_input, working_warehouse
 from placemart.tables import RAW_FACILITIES, RAW_REVIEWS, RAW_SERP_RESPONSES, STAGED_REVIEWS, Table
 
 
@@ -56,5 +56,5 @@ def _merged(mart: incremental.IncrementalMart, earlier: DataFrame, later: DataFr
 
 
 def _split_at(spark: SparkSession, data_dir: str, table: Table, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    raw, is_earlier = read_costly_input(spark, data_dir, table), F.col("loaded_at") < instant(cutoff)
+    raw, is_earlier = read_input(spark, data_dir, table), F.col("loaded_at") < instant(cutoff)
     return raw.where(is_earlier), raw.where(~is_earlier)

@@ -9,19 +9,19 @@ from placemart.operators import intake, request_items
 from placemart.plans.intake import validate_runs, write_items
 from placemart.queries import defaults, views
 from placemart.session import scratch_folder
-from placemart.sources.inputs import read_input, read_costly_input
+from placemart.sources.inputs import read_input
 from placemart.tables import INTAKE_FILES, INTAKE_RUNS
 
 
 def read_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every list, numbered in file order, beside its header."""
-    return intake.list_records(intake.open_lists(read_costly_input(spark, data_dir, INTAKE_FILES)))
+    return intake.list_records(intake.open_lists(read_input(spark, data_dir, INTAKE_FILES)))
 
 
 def select_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each run's range, and which of them it skips."""
     runs, files = _runs_and_files(spark, data_dir)
-    lists = intake.open_lists(files)
+    lists = intake.open_named_lists(runs, files)
     selected = intake.select_records(intake.with_ranges(runs, lists), lists)
     return selected.select("run_id", "row_no", "csv_path", "skipped")
 

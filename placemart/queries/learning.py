@@ -40,11 +40,11 @@ def learn_relevance_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities with enough ratings in five segments, by the shape of those ratings."""
-    return segment_by_stars(views.reviews(spark, data_dir))
+    return segment_by_stars(views.reviews(spark, data_dir, ["rating"]))
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics most discussed at each type of facility, with how often each is praised or faulted."""
+    """Every topic discussed at each type of facility, with how often each is praised or faulted."""
     return review_topics(views.reviews(spark, data_dir), views.facilities(spark, data_dir))
 
 

@@ -29,7 +29,8 @@ def audit_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_missing_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review key that only one side has, as a repair list."""
     key = FACT_REVIEWS.key
-    counts = audit.rows_per_key(read_input(spark, data_dir, LEGACY_REVIEWS), views.reviews(spark, data_dir), key, key)
+    reviews = views.reviews(spark, data_dir, only=())
+    counts = audit.rows_per_key(read_input(spark, data_dir, LEGACY_REVIEWS), reviews, key, key)
     return audit.one_sided_keys(counts, key)
 
 
@@ -55,4 +56,4 @@ def match_legacy_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audit_reviews(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     legacy, spec = read_input(spark, data_dir, LEGACY_REVIEWS), KeyAudit(FACT_REVIEWS.name, keys)
-    return audit_rows(legacy, views.reviews(spark, data_dir), spec, scratch_folder(spark))
+    return audit_rows(legacy, views.reviews(spark, data_dir, only=()), spec, scratch_folder(spark))

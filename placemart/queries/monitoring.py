@@ -7,7 +7,7 @@ from placemart.operators import coverage, monitoring, sketches
 from placemart.operators.relational import union_all
 from placemart.plans import upkeep
 from placemart.queries import views
-from placemart.sources.inputs import read_costly_input, read_input, working_warehouse
+from placemart.sources.inputs import read_input, working_warehouse
 from placemart.tables import RAW_REVIEWS, RAW_TABLES
 
 
@@ -18,7 +18,7 @@ def payload_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of ratings and dates that become null, by frequency, to see which are worth supporting."""
-    return coverage.unreadable_values(read_costly_input(spark, data_dir, RAW_REVIEWS))
+    return coverage.unreadable_values(read_input(spark, data_dir, RAW_REVIEWS))
 
 
 def find_damaged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_facility_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility ids of the facts that the dimension lacks, and that joins would therefore lose."""
-    reviews, ranks = views.reviews(spark, data_dir), views.ranks(spark, data_dir)
+    reviews, ranks = views.reviews(spark, data_dir, only=()), views.ranks(spark, data_dir, only=())
     return monitoring.orphan_ids(reviews, ranks, views.facilities(spark, data_dir))
 
 

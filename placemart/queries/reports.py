@@ -6,6 +6,8 @@ from placemart.operators import history, reports
 from placemart.queries import defaults, views
 from placemart.session import materialize
 
+_DATED_RATING = ("rating", "review_date")
+
 
 def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per facility with its review count, stars and date range."""
@@ -14,24 +16,23 @@ def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_rollup_by_type_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume and rating by facility type and month, with subtotals."""
-    return reports.rating_rollup(views.reviews(spark, data_dir), views.facilities(spark, data_dir))
+    return reports.rating_rollup(views.reviews(spark, data_dir, _DATED_RATING), views.facilities(spark, data_dir))
 
 
 def top_facilities_by_type(spark: SparkSession, data_dir: str, places: int = 10, min_ratings: int = 5) -> DataFrame:
     """The best-rated facilities of each type."""
-    return reports.best_of_each_type(
-        views.reviews(spark, data_dir), views.facilities(spark, data_dir), places, min_ratings
-    )
+    ratings = views.reviews(spark, data_dir, ["rating"])
+    return reports.best_of_each_type(ratings, views.facilities(spark, data_dir), places, min_ratings)
 
 
 def facility_rolling_rating(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
     """Each facility's recent rating against its rating so far, for every day on which it was reviewed."""
-    return reports.rolling_ratings(views.reviews(spark, data_dir), window_days)
+    return reports.rolling_ratings(views.reviews(spark, data_dir, _DATED_RATING), window_days)
 
 
 def relevance_rank_summary(spark: SparkSession, data_dir: str, rank_limit: int = defaults.RANK_LIMIT) -> DataFrame:
     """How each facility's top-ranked reviews compare with all its reviews, and how many ranks are stale."""
-    ratings = materialize(views.reviews(spark, data_dir).select("facility_id", "review_id", "rating"))
+    ratings = materialize(views.reviews(spark, data_dir, ["rating"]).select("facility_id", "review_id", "rating"))
     return reports.rank_summaries(views.ranks(spark, data_dir, rank_limit), ratings)
 
 

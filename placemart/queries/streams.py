@@ -1,4 +1,7 @@
-"""Each stream backfilled from its input table in several batches. A query returns the stored end state."""
+"""Each stream backfilled from its input table. A query returns the stored end state.
+
+``split_into`` cuts a copy of the table into so many batches. Pass ``None`` to stream a folder of files where it lies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,49 +14,59 @@ from placemart.sources.warehouse import Warehouse
 from placemart.streaming import loading, marts, monitors
 from placemart.tables import BUCKET_OBJECTS, EXTRACT_FILES, RAW_FACILITIES, RAW_REVIEWS, RAW_SERP_RESPONSES, RAW_TABLES
 
+BATCHES = 3
+
 
-def stream_land_files(spark: SparkSession, data_dir: str, bucket_uri: str = defaults.BUCKET_URI) -> DataFrame:
+def stream_land_files(
+    spark: SparkSession, data_dir: str, bucket_uri: str = defaults.BUCKET_URI, split_into: int | None = BATCHES
+) -> DataFrame:
     """The raw rows of all valid extractor files, each with the file it came from."""
-    warehouse = working_warehouse(spark)
-    loading.land_arriving_files(warehouse, stream_input(spark, data_dir, EXTRACT_FILES), bucket_uri).awaitTermination()
+    warehouse, files = working_warehouse(spark), stream_input(spark, data_dir, EXTRACT_FILES, split_into)
+    loading.land_arriving_files(warehouse, files, bucket_uri).awaitTermination()
     return _raw_rows(warehouse).selectExpr("origin AS source_file", *RAW_REVIEWS.columns)
 
 
-def stream_load_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_raw_objects(spark: SparkSession, data_dir: str, split_into: int | None = BATCHES) -> DataFrame:
     """The raw rows of all payloads that met their manifest, each with that manifest and its table."""
-    warehouse = working_warehouse(spark)
-    loading.load_arriving_objects(warehouse, stream_input(spark, data_dir, BUCKET_OBJECTS)).awaitTermination()
+    warehouse, objects = working_warehouse(spark), stream_input(spark, data_dir, BUCKET_OBJECTS, split_into)
+    loading.load_arriving_objects(warehouse, objects).awaitTermination()
     return _raw_rows(warehouse).selectExpr("origin AS manifest_uri", "target_table", *RAW_REVIEWS.columns)
 
 
-def stream_fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_reviews(spark: SparkSession, data_dir: str, split_into: int | None = BATCHES) -> DataFrame:
     """The review fact as kept by the stream, which equals a full rebuild."""
-    return _caught_up(review_mart(working_warehouse(spark)), stream_input(spark, data_dir, RAW_REVIEWS))
+    mart = review_mart(working_warehouse(spark))
+    return _caught_up(mart, stream_input(spark, data_dir, RAW_REVIEWS, split_into))
 
 
-def stream_dim_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dim_facilities(spark: SparkSession, data_dir: str, split_into: int | None = BATCHES) -> DataFrame:
     """The facility dimension as kept by the stream, which equals a full rebuild."""
-    return _caught_up(facility_mart(working_warehouse(spark)), stream_input(spark, data_dir, RAW_FACILITIES))
+    mart = facility_mart(working_warehouse(spark))
+    return _caught_up(mart, stream_input(spark, data_dir, RAW_FACILITIES, split_into))
 
 
-def stream_relevance_ranks(spark: SparkSession, data_dir: str, rank_limit: int = defaults.RANK_LIMIT) -> DataFrame:
+def stream_relevance_ranks(
+    spark: SparkSession, data_dir: str, rank_limit: int = defaults.RANK_LIMIT, split_into: int | None = BATCHES
+) -> DataFrame:
     """The limited rank fact as kept by the stream, which equals a full rebuild."""
     mart = rank_mart(working_warehouse(spark), rank_limit)
-    return _caught_up(mart, stream_input(spark, data_dir, RAW_SERP_RESPONSES))
+    return _caught_up(mart, stream_input(spark, data_dir, RAW_SERP_RESPONSES, split_into))
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: str, split_into: int | None = BATCHES) -> DataFrame:
     """Loads, volume and lateness of the three raw feeds per hour of extraction."""
     warehouse = working_warehouse(spark)
-    feeds = {table.name: stream_input(spark, data_dir, table) for table in RAW_TABLES.values()}
+    feeds = {table.name: stream_input(spark, data_dir, table, split_into) for table in RAW_TABLES.values()}
     monitors.monitor_loads(warehouse, feeds).awaitTermination()
     return warehouse.read(monitors.LOAD_METRICS)
 
 
-def stream_low_rating_alerts(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
+def stream_low_rating_alerts(
+    spark: SparkSession, data_dir: str, threshold: int = 3, split_into: int | None = BATCHES
+) -> DataFrame:
     """One alert per facility and month with at least ``threshold`` bad reviews, and when that was reached."""
-    warehouse = working_warehouse(spark)
-    monitors.alert_on_low_ratings(warehouse, stream_input(spark, data_dir, RAW_REVIEWS), threshold).awaitTermination()
+    warehouse, raw = working_warehouse(spark), stream_input(spark, data_dir, RAW_REVIEWS, split_into)
+    monitors.alert_on_low_ratings(warehouse, raw, threshold).awaitTermination()
     return warehouse.read(monitors.LOW_RATING_ALERTS)
 
 

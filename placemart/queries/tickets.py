@@ -6,7 +6,7 @@ from placemart.operators import tickets
 from placemart.plans.gates import check_release, check_tickets
 from placemart.queries import defaults
 from placemart.session import scratch_folder
-from placemart.sources.inputs import read_costly_input
+from placemart.sources.inputs import read_input
 from placemart.tables import JOB_REQUESTS, RELEASE_EVIDENCE
 
 
@@ -22,7 +22,7 @@ def check_request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request table, and return each ticket's verdict with all its errors."""
-    checked = check_tickets(read_costly_input(spark, data_dir, JOB_REQUESTS), scratch_folder(spark))
+    checked = check_tickets(read_input(spark, data_dir, JOB_REQUESTS), scratch_folder(spark))
     return checked.select("request_id", "workflow_type", "valid", "errors")
 
 
@@ -35,8 +35,8 @@ def validate_release_evidence(
     spark: SparkSession, data_dir: str, repository_url: str = defaults.REPOSITORY_URL
 ) -> DataFrame:
     """Write and return each evidence record's failing and doubtful paths."""
-    return check_release(read_costly_input(spark, data_dir, RELEASE_EVIDENCE), repository_url, scratch_folder(spark))
+    return check_release(read_input(spark, data_dir, RELEASE_EVIDENCE), repository_url, scratch_folder(spark))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tickets.parse_tickets(read_costly_input(spark, data_dir, JOB_REQUESTS))
+    return tickets.parse_tickets(read_input(spark, data_dir, JOB_REQUESTS))

@@ -1,44 +1,48 @@
 """Staging and mart rows derived straight from the raw input tables, without storing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placemart.operators import marts, staging
 from placemart.operators.payloads import payload_objects
-from placemart.sources.inputs import read_costly_input
+from placemart.sources.inputs import read_input
 from placemart.tables import FACILITIES, RAW_FACILITIES, RAW_REVIEWS, RAW_SERP_RESPONSES, REVIEWS
 
 
 def payload_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON object in the lists of the review and facility payloads."""
-    review_objects = payload_objects(read_costly_input(spark, data_dir, RAW_REVIEWS), REVIEWS)
-    return review_objects.unionByName(payload_objects(read_costly_input(spark, data_dir, RAW_FACILITIES), FACILITIES))
+    review_objects = payload_objects(read_input(spark, data_dir, RAW_REVIEWS), REVIEWS)
+    return review_objects.unionByName(payload_objects(read_input(spark, data_dir, RAW_FACILITIES), FACILITIES))
 
 
 def review_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched copy of every review."""
-    return staging.parse_reviews(read_costly_input(spark, data_dir, RAW_REVIEWS))
+    return staging.parse_reviews(read_input(spark, data_dir, RAW_REVIEWS))
 
 
 def facility_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched record of every facility."""
-    return staging.parse_facilities(read_costly_input(spark, data_dir, RAW_FACILITIES))
+    return staging.parse_facilities(read_input(spark, data_dir, RAW_FACILITIES))
 
 
 def rank_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review in every search response."""
-    return staging.parse_ranks(read_costly_input(spark, data_dir, RAW_SERP_RESPONSES))
+    return staging.parse_ranks(read_input(spark, data_dir, RAW_SERP_RESPONSES))
 
 
-def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review fact."""
-    return marts.fact_reviews(review_sightings(spark, data_dir))
+def reviews(spark: SparkSession, data_dir: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The review fact, or its key and ``only`` some other columns."""
+    return marts.fact_reviews(review_sightings(spark, data_dir), only)
 
 
 def facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility dimension."""
-    return marts.facilities_from_raw(read_costly_input(spark, data_dir, RAW_FACILITIES))
+    return marts.facilities_from_raw(read_input(spark, data_dir, RAW_FACILITIES))
 
 
-def ranks(spark: SparkSession, data_dir: str, rank_limit: int | None = None) -> DataFrame:
-    """The rank fact, cut to ``rank_limit`` if there is one."""
-    return marts.fact_ranks(rank_sightings(spark, data_dir)).where(marts.within_rank_limit(rank_limit))
+def ranks(
+    spark: SparkSession, data_dir: str, rank_limit: int | None = None, only: Sequence[str] | None = None
+) -> DataFrame:
+    """The rank fact within ``rank_limit``, or its key, its position and ``only`` some other columns."""
+    return marts.fact_ranks(rank_sightings(spark, data_dir), only).where(marts.within_rank_limit(rank_limit))

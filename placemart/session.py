@@ -22,24 +22,15 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
         # A payload can take a megabyte, which is too much for the default of 4096 rows per batch.
         "spark.sql.parquet.columnarReaderBatchSize": "512",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # A small batch still opens a file per partition of its table, so it is worth more than one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # A table has a folder per day. Listing a few hundred is quicker than starting a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     }
     builder = SparkSession.builder.appName("placemart").config(map={**defaults, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_partitioned_tables(spark: SparkSession) -> None:
-    """Speed up tables with hundreds of partitions. Settings that the user has chosen are left alone."""
-    tuning = {
-        # List folders in one task per core, not in one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # A small batch still opens a file per partition, so it is worth more than one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    }
-    for name, value in tuning.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
@@ -80,11 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: readers prune columns and Catalyst learns the true size."""
+def materialize_as_table(rows: DataFrame, *folders_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers prune columns and folders, and Catalyst learns the true size."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*folders_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

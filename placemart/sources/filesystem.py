@@ -2,14 +2,11 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark puts up to this many bytes of Parquet into one task, even when that leaves cores idle.
-_SMALLEST_SPLIT = 4 * 2**20
-# Below this size a shuffle costs more than the idle cores do.
-_WORTH_SPREADING = 2**14
-
 # HDFS refuses to rename onto an existing file; a local disk does not, so threads take turns.
 _RENAMING = threading.Lock()
 
@@ -28,6 +25,10 @@ class Folder:
             raise FileNotFoundError(f"{self._path} does not exist")
         return self._system.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._system.mkdirs(self._path)
+
     def byte_size(self) -> int:
         """The size of everything under the path, which may also be a single file."""
         return self._system.getContentSummary(self._path).getLength()
@@ -40,11 +41,11 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds something of that name."""
-        return self._system.exists(self._new_path(self._path, name))
+        return self._system.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of one small UTF-8 file."""
-        stream = self._system.open(self._new_path(self._path, name))
+        stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -52,26 +53,42 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add one small file. It appears whole or not at all, and never takes the place of another."""
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._place(draft, name)
+
+    @contextmanager
+    def draft_folder(self) -> Iterator[str]:
+        """The name of a new hidden folder inside, which is removed with whatever is left in it when the block ends."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._child(name), True)
+
+    def adopt(self, draft: str, name: str) -> None:
+        """Give a finished file, named relative to this folder, its final name. It never takes the place of another."""
+        self._place(self._child(draft), name)
+
+    def _place(self, draft, name: str) -> None:
         with _RENAMING:
-            renamed = not self.has(name) and self._system.rename(draft, self._new_path(self._path, name))
+            renamed = not self.has(name) and self._system.rename(draft, self._child(name))
         if not renamed:
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"cannot create {name} in {self._path}")
 
+    def _child(self, name: str):
+        """The dot keeps a colon in the name from being read as the end of a scheme."""
+        return self._new_path(self._path, f"./{name}")
 
-def read_on_all_cores(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet rows that are small on disk but costly to process, such as payloads.
 
-    Data too small to give each core a split is dealt out to all of them. Anything larger is processed
-    where it is read, without a shuffle.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, path).byte_size()
-    return rows.repartition(cores) if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT else rows
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in a scan's index. The list stays in the JVM, which holds that index anyway."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")

@@ -1,13 +1,10 @@
 """Input tables kept as ``<data_dir>/<name>.parquet``, read in one go or as a stream."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from placemart.parameters import require_positive
 from placemart.session import scratch_folder
 from placemart.sources.files import ANY_FILE_AGE
-from placemart.sources.filesystem import read_on_all_cores
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import Table
 
@@ -22,23 +19,18 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
 
-def read_costly_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An input table whose rows take much work each, such as payloads that are about to be parsed."""
-    return read_on_all_cores(spark, input_path(data_dir, table), table.schema)
-
-
-def stream_input(spark: SparkSession, data_dir: str, table: Table, batches: int = 3) -> DataFrame:
-    """Backfill a stream from a stored table, in about that many batches.
+def stream_input(spark: SparkSession, data_dir: str, table: Table, split_into: int | None = None) -> DataFrame:
+    """Backfill a stream from a stored table.
 
-    A file source takes whole files, so a table with too few of them is first copied into smaller ones.
+    A file source takes whole files from a folder. For a table that is one file or a few huge ones, ``split_into``
+    streams a copy that is cut into that many batches.
     """
-    require_positive(batches=batches)
-    rows = read_input(spark, data_dir, table)
-    path, file_count = input_path(data_dir, table), len(rows.inputFiles())
-    if file_count < max(batches, 2):
-        path, file_count = scratch_folder(spark), batches * spark.sparkContext.defaultParallelism
-        rows.repartition(file_count).write.parquet(path)
-    return stream_folder(spark, path, table, math.ceil(file_count / batches))
+    require_positive(split_into=split_into)
+    if split_into is None:
+        return stream_folder(spark, input_path(data_dir, table), table)
+    path, files_per_batch = scratch_folder(spark), spark.sparkContext.defaultParallelism
+    read_input(spark, data_dir, table).repartition(split_into * files_per_batch).write.parquet(path)
+    return stream_folder(spark, path, table, files_per_batch)
 
 
 def stream_folder(spark: SparkSession, path: str, table: Table, files_per_batch: int = 1000) -> DataFrame:

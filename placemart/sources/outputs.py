@@ -1,13 +1,16 @@
 """What leaves the warehouse: sharded CSV exports and JSON reports.
 
-A destination is a folder. Writing to it again replaces its content in one step, and a failed write
-leaves the earlier content in force; ``current_output`` tells where the current files lie.
+An export's shards are plain files at the path that was asked for. The library removes no file of an earlier run, so
+a destination that holds an export is refused. A report's destination is a folder that may be written again;
+``current_output`` tells where its current files lie.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from placemart.sources.filesystem import Folder
 from placemart.sources.versions import VersionedFolder, new_write_name
 from placemart.tables import mart_named
 
@@ -26,17 +29,38 @@ CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4()
 
 
 def export_csv(rows: DataFrame, mart: str, destination: str) -> str:
-    """Export the rows of a mart as CSV shards with a header each, and return the folder of the shards."""
+    """Export the rows of a mart as CSV shards with a header each, and return the pattern that matches them.
+
+    The shards of ``reviews-*.csv`` have their number in place of the star, and those of ``reviews.csv`` lie in a
+    folder of that name. They get their names once all are written, so a job that fails before then delivers none.
+    """
+    writer = rows.selectExpr(*mart_named(mart).columns).write.options(**_CSV_WRITE_OPTIONS)
+    require_free_destination(rows.sparkSession, destination)
+    parent, pattern = _shard_pattern(destination)
+    folder = Folder(rows.sparkSession, parent)
+    with folder.draft_folder() as draft:
+        writer.csv(f"{parent}/{draft}")
+        shards = [name for name in Folder(rows.sparkSession, f"{parent}/{draft}").names() if name.startswith("part-")]
+        for number, shard in enumerate(shards):
+            folder.adopt(f"{draft}/{shard}", pattern.replace("*", f"{number:012d}"))
+    return f"{parent}/{pattern}"
+
+
+def require_free_destination(spark: SparkSession, destination: str) -> None:
+    """Refuse a destination that is no CSV path, or whose readers would see an earlier export beside a new one."""
     if not destination.lower().endswith(".csv"):
         raise ValueError(f"an export destination must end in .csv, got {destination!r}")
-    writer = rows.selectExpr(*mart_named(mart).columns).write.format("csv").options(**_CSV_WRITE_OPTIONS)
-    return _publish(rows.sparkSession, writer, destination)
+    parent, pattern = _shard_pattern(destination)
+    shard = re.compile(".*".join(map(re.escape, pattern.split("*"))), re.DOTALL)
+    if any(map(shard.fullmatch, Folder(spark, parent).names())):
+        raise FileExistsError(f"{destination} holds an earlier export; remove that or choose another destination")
 
 
 def read_csv_export(spark: SparkSession, mart: str, destination: str) -> DataFrame:
-    """The rows of the current export at a destination, with the mart's types."""
-    reader = spark.read.schema(mart_named(mart).schema).options(**CSV_READ_OPTIONS, lineSep="\n")
-    return reader.csv(current_output(spark, destination))
+    """The rows of all shards at a destination, with the mart's types. A shard with another header is an error."""
+    reader = spark.read.schema(mart_named(mart).schema).options(**CSV_READ_OPTIONS, lineSep="\n", enforceSchema=False)
+    parent, pattern = (re.sub(r"[?\[\]{}\\]", r"\\\g<0>", part) for part in _shard_pattern(destination))
+    return reader.csv(parent.replace("*", r"\*") + f"/{pattern}")
 
 
 def write_json(rows: DataFrame, destination: str) -> str:
@@ -51,8 +75,8 @@ def write_json_lines(documents: DataFrame, destination: str) -> str:
 
 
 def current_output(spark: SparkSession, destination: str) -> str:
-    """The folder that holds the current files of an export or report."""
-    home = _home(spark, destination)
+    """The folder that holds the current files of a report."""
+    home = VersionedFolder(spark, destination)
     folders = home.current().folders
     if not folders:
         raise FileNotFoundError(f"nothing was written to {destination}")
@@ -61,18 +85,19 @@ def current_output(spark: SparkSession, destination: str) -> str:
 
 def superseded_outputs(spark: SparkSession, destination: str) -> list[str]:
     """The folders of earlier and failed writes, for a retention job to expire while no writer runs."""
-    home = _home(spark, destination)
+    home = VersionedFolder(spark, destination)
     current = home.current().folders
     return [f"{home.path}/{name}" for name in home.writes() if name not in current]
 
 
-def _home(spark: SparkSession, destination: str) -> VersionedFolder:
-    """A destination such as ``reviews-*.csv`` names the folder ``reviews.csv``; Spark numbers the shards."""
-    return VersionedFolder(spark, destination.replace("-*", "").replace("*", "shards"))
+def _shard_pattern(destination: str) -> tuple[str, str]:
+    """The folder of an export's shards, and their name with a star."""
+    parent, _, name = destination.rpartition("/")
+    return (parent or ".", name) if "*" in name else (destination, "part-*.csv")
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, destination: str) -> str:
-    home = _home(spark, destination)
+    home = VersionedFolder(spark, destination)
     base = home.current()
     name = new_write_name(base)
     writer.save(f"{home.path}/{name}")

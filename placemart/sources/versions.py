@@ -18,17 +18,23 @@ _WRITE_PREFIX = "write="
 
 @dataclass(frozen=True)
 class Version:
-    """What a table or export consists of. Number 0 stands for one that does not exist yet."""
+    """What a table or report consists of. Number 0 stands for one that does not exist yet.
+
+    ``changes`` are folders of rows that take the place of earlier rows of the same key, oldest first.
+    """
 
     number: int = 0
     schema: str = ""
     folders: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
     attached: list[str] = field(default_factory=list)
+    shards: int | None = None
+    in_catalog: bool = False
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedFolder:
-    """The home of one table or export. Of two writers that start from the same version, only one succeeds."""
+    """The home of one table or report. Of two writers that start from the same version, only one succeeds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")

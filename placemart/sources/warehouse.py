@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemart.functions.times import month_start, utc_date
+from placemart.operators.relational import latest, rows_with_keys
 from placemart.parameters import require_identifier, require_positive
-from placemart.session import tune_for_partitioned_tables
-from placemart.sources.filesystem import Folder, read_on_all_cores
+from placemart.sources.catalog import define_view
+from placemart.sources.filesystem import Folder
 from placemart.sources.versions import Version, VersionedFolder, new_write_name
-from placemart.tables import Partition, Table
+from placemart.tables import NULL_PARTITION, Partition, Table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FACILITY_SHARDS = 16
 
 Partitions = Collection[str | None]
 
@@ -32,18 +33,18 @@ class Warehouse:
     A job that rewrites a table from its own content passes the version it started from as ``base``. The
     write then fails with ``FileExistsError`` rather than undo what another job has written meanwhile.
 
-    Tables without a natural date are split into ``facility_shards`` by a hash of the facility, so that
-    a merge rewrites only the shards it touches. The default is one per core. The number may change
-    between runs, because merges look up where a row lies and do not compute it.
+    Tables without a natural date are split into ``facility_shards`` folders by a hash of the facility.
+    A table keeps the number that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "reviews", facility_shards: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "reviews", facility_shards: int = FACILITY_SHARDS
+    ):
         require_identifier(database, "database")
         require_positive(facility_shards=facility_shards)
-        tune_for_partitioned_tables(spark)
-        self.spark = spark
+        self.spark, self.database = spark, database
         self.path = f"{root.rstrip('/')}/{database}"
-        self._facility_shards = facility_shards or spark.sparkContext.defaultParallelism
+        self._facility_shards = facility_shards
         self._homes: dict[str, VersionedFolder] = {}
 
     def exists(self, table: Table) -> bool:
@@ -73,22 +74,18 @@ class Warehouse:
 
     def read_stored(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """All stored columns, bookkeeping included, of the whole table or of some partitions."""
-        home, version = self._home(table), self.version(table)
+        version = self.version(table)
         if version.number == 0:
             raise FileNotFoundError(f"table {table.name} does not exist in {self.path}")
-        fields = table.stored_fields
-        folders = [folder for folder in version.folders if partitions is None or _partition_of(folder) in partitions]
-        if folders:
-            reader = self.spark.read.schema(", ".join(map(" ".join, fields.items()))).option("basePath", home.path)
-            rows = reader.parquet(*(f"{home.path}/{folder}" for folder in folders)).selectExpr(*fields)
-        else:
-            rows = no_rows(self.spark, table)
-        for path in version.attached:
-            attached = self.with_partition(table, read_on_all_cores(self.spark, path, table.schema))
-            if partitions is not None:
-                attached = attached.where(in_partitions(table, partitions))
-            rows = rows.unionByName(attached, allowMissingColumns=True)
-        return rows
+        return self._read(table, version, partitions)
+
+    def add_to_catalog(self, *tables: Table) -> None:
+        """Let every session of Spark's catalog read these tables as ``database.name``, creating those that are missing.
+
+        From then on each write, by any job, brings the name up to date.
+        """
+        for table in tables:
+            self._publish(table, self.version(table), in_catalog=True)
 
     def register_views(self, *tables: Table) -> None:
         """Let ``spark.sql`` see these tables, as they are now, under their names."""
@@ -99,11 +96,11 @@ class Warehouse:
         """Make ``rows`` the whole content of the table, unless that batch was written before."""
         base = base or self.version(table)
         if not _has_batch(base, batch):
-            self._publish(table, base, batch, folders=self._write(table, rows, base), attached=[])
+            self._publish(table, base, batch, folders=self._write(table, rows, base), changes=[], attached=[])
 
     def clear(self, table: Table, base: Version | None = None) -> None:
         """Make the table empty."""
-        self._publish(table, base or self.version(table), folders=[], attached=[])
+        self._publish(table, base or self.version(table), folders=[], changes=[], attached=[])
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to the table, creating it if it is missing, unless that batch was added before.
@@ -120,17 +117,33 @@ class Warehouse:
                 return
             base = self.version(table)
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Partitions, base: Version | None = None
-    ) -> Partitions:
-        """Drop these partitions and add ``rows``, in one step. Returns the partitions that received rows."""
-        base = base or self.version(table)
-        if base.attached:
-            raise ValueError(f"{table.name} has attached data, which can only be replaced as a whole")
-        kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
-        added = self._write(table, rows, base)
-        self._publish(table, base, folders=kept + added)
-        return set(map(_partition_of, added))
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
+        """Drop these partitions and add ``rows``, in one step."""
+        base = self.version(table)
+        if base.changes:
+            raise ValueError(f"the changes to {table.name} must be folded in before partitions are replaced")
+        self._rewrite(table, rows, partitions, base)
+
+    def change(self, table: Table, rows: DataFrame, base: Version) -> None:
+        """Let ``rows``, whose keys are unique, replace the rows of those keys, or remove them where ``deleted``.
+
+        Only ``rows`` are written. Readers lay them over the older files until ``fold_changes`` merges the two.
+        """
+        name = new_write_name(base)
+        stored = self.with_partition(table, rows).selectExpr(*table.stored_fields, "deleted")
+        numbered = stored.withColumn("change_no", F.lit(base.number).cast("bigint"))
+        numbered.hint("rebalance").write.parquet(f"{self._home(table).path}/{name}")
+        added = [] if self._read_changes(table, [name]).isEmpty() else [name]
+        self._publish(table, base, changes=base.changes + added)
+
+    def fold_changes(self, table: Table) -> None:
+        """Rewrite the partitions that changed keys lie in or move to, so that readers need no overlay."""
+        base = self.version(table)
+        if base.changes:
+            changes = self._read_changes(table, base.changes).selectExpr(*table.stored_fields)
+            superseded = rows_with_keys(self._read_files(table, base), changes, table.key)
+            touched = self.partitions_of(table, superseded.unionByName(changes))
+            self._rewrite(table, self._read(table, base, touched), touched, base)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str | None]:
         """The partitions that ``rows`` belong to: at most one per calendar day or per shard."""
@@ -142,7 +155,7 @@ class Warehouse:
         if table.partition is None or table.partition.column in rows.columns:
             return rows
         derivations = {
-            Partition.FACILITY_SHARD: lambda: F.pmod(F.hash("facility_id"), F.lit(self._facility_shards)),
+            Partition.FACILITY_SHARD: lambda: F.pmod(F.hash("facility_id"), F.lit(self._shards(table))),
             Partition.EXTRACTED_DATE: lambda: utc_date("extracted_at"),
             Partition.EXTRACTED_MONTH: lambda: month_start(utc_date("extracted_at")),
         }
@@ -156,13 +169,14 @@ class Warehouse:
     def byte_size(self, table: Table) -> int:
         """The size of the table's current files."""
         version = self.version(table)
-        paths = [f"{self._home(table).path}/{folder}" for folder in version.folders] + version.attached
-        return sum(Folder(self.spark, path).byte_size() for path in paths)
+        paths = [f"{self._home(table).path}/{folder}" for folder in version.folders + version.changes]
+        return sum(Folder(self.spark, path).byte_size() for path in paths + version.attached)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to expire while no writer runs."""
-        home, current = self._home(table), set(self.version(table).folders)
-        folders = (folder for write in home.writes() for folder in self._folders_of(table, write))
+        home, version = self._home(table), self.version(table)
+        current = {*version.folders, *version.changes}
+        folders = (folder for write in home.writes() for folder in self._folders_of(table, write) or [write])
         return [f"{home.path}/{folder}" for folder in folders if folder not in current]
 
     def _home(self, table: Table) -> VersionedFolder:
@@ -170,17 +184,64 @@ class Warehouse:
             self._homes[table.name] = VersionedFolder(self.spark, f"{self.path}/{table.name}")
         return self._homes[table.name]
 
+    def _shards(self, table: Table) -> int:
+        return self.version(table).shards or self._facility_shards
+
+    def _read(self, table: Table, version: Version, partitions: Partitions | None) -> DataFrame:
+        rows = self._read_files(table, version, partitions)
+        if not version.changes:
+            return rows
+        changes = self._read_changes(table, version.changes)
+        current = latest(changes, table.key, ["change_no"]).where("NOT deleted")
+        if partitions is not None:
+            current = current.where(in_partitions(table, partitions))
+        unchanged = rows.join(changes, list(table.key), "left_anti")
+        return unchanged.selectExpr(*table.stored_fields).union(current.selectExpr(*table.stored_fields))
+
+    def _read_files(self, table: Table, version: Version, partitions: Partitions | None = None) -> DataFrame:
+        home = self._home(table)
+        folders = [folder for folder in version.folders if partitions is None or _partition_of(folder) in partitions]
+        if folders:
+            reader = self.spark.read.schema(_stored_schema(table)).option("basePath", home.path)
+            rows = reader.parquet(*(f"{home.path}/{folder}" for folder in folders)).selectExpr(*table.stored_fields)
+        else:
+            rows = no_rows(self.spark, table)
+        for path in version.attached:
+            attached = self.with_partition(table, self.spark.read.schema(table.schema).parquet(path))
+            if partitions is not None:
+                attached = attached.where(in_partitions(table, partitions))
+            rows = rows.unionByName(attached, allowMissingColumns=True)
+        return rows
+
+    def _read_changes(self, table: Table, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{_stored_schema(table)}, deleted boolean, change_no bigint")
+        return reader.parquet(*(f"{self._home(table).path}/{folder}" for folder in folders))
+
+    def _rewrite(self, table: Table, rows: DataFrame, partitions: Partitions, base: Version) -> None:
+        if base.attached:
+            raise ValueError(f"{table.name} has attached data, which can only be replaced as a whole")
+        kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
+        self._publish(table, base, folders=kept + self._write(table, rows, base), changes=[])
+
     def _publish(self, table: Table, base: Version, batch: Batch | None = None, **changes) -> None:
         if batch:
             changes["last_batches"] = {**base.last_batches, batch.source: batch.number}
-        self._home(table).publish(base, schema=" ".join(table.schema.split()), **changes)
+        home = self._home(table)
+        home.publish(base, schema=" ".join(table.schema.split()), shards=self._shards(table), **changes)
+        if (current := home.current()).in_catalog:
+            define_view(self.spark, self.database, self.path, table, current)
 
     def _write(self, table: Table, rows: DataFrame, base: Version) -> list[str]:
-        """Write sorted files of even size. Rebalancing splits a crowded partition and needs no sampling pass."""
+        """Write sorted files of even size.
+
+        The files of a keyed table cover separate ranges, so that a lookup opens one per partition. Finding the
+        ranges takes a sampling pass, which would parse all payloads again for a log, so logs are only rebalanced.
+        """
         by = [table.partition.column] if table.partition else []
         name = new_write_name(base)
         stored = self.with_partition(table, rows).selectExpr(*table.stored_fields)
-        clustered = stored.hint("rebalance", *by).sortWithinPartitions(*by, *table.cluster_by)
+        dealt = stored.repartitionByRange(*by, *table.cluster_by) if table.key else stored.hint("rebalance", *by)
+        clustered = dealt.sortWithinPartitions(*by, *table.cluster_by)
         clustered.write.partitionBy(*by).parquet(f"{self._home(table).path}/{name}")
         return self._folders_of(table, name)
 
@@ -199,13 +260,17 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 def in_partitions(table: Table, partitions: Partitions) -> Column:
     """A filter on the partition column that prunes all but these partitions."""
-    names = ", ".join(f"'{value or _NULL_PARTITION}'" for value in partitions) or "NULL"
-    return F.expr(f"coalesce(CAST({table.partition.column} AS string), '{_NULL_PARTITION}') IN ({names})")
+    names = ", ".join(f"'{value or NULL_PARTITION}'" for value in partitions) or "NULL"
+    return F.expr(f"coalesce(CAST({table.partition.column} AS string), '{NULL_PARTITION}') IN ({names})")
+
+
+def _stored_schema(table: Table) -> str:
+    return ", ".join(map(" ".join, table.stored_fields.items()))
 
 
 def _partition_of(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else value
+    return None if value == NULL_PARTITION else value
 
 
 def _has_batch(version: Version, batch: Batch | None) -> bool:

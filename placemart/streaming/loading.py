@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placemart.functions.paths import MANIFEST_SUFFIX, manifest_uri_of, payload_uri_of
+from placemart.functions.paths import manifest_uri_of, payload_uri_of
 from placemart.operators.landing import as_raw_rows
 from placemart.operators.manifests import is_manifest, pair_with_payloads, plan_loads
-from placemart.plans.ingest import SOURCE_SYSTEM, append_raw, land_files, set_aside_manifests
-from placemart.session import in_parallel, materialize
+from placemart.operators.relational import latest, rows_with_keys
+from placemart.plans.ingest import SOURCE_SYSTEM, append_raw, by_kind, land_files, set_aside_manifests
+from placemart.session import in_parallel, materialize_as_table
 from placemart.sources.warehouse import Batch, Warehouse
 from placemart.streaming.runner import start_stream
 from placemart.tables import BUCKET_OBJECTS, Table
 
-WAITING_OBJECTS = Table("waiting_objects", BUCKET_OBJECTS.schema, cluster_by=("object_uri",))
-MANIFEST_LOG = Table("manifest_log", BUCKET_OBJECTS.schema, cluster_by=("object_uri",))
+# Every object that a stream has seen. It has its bytes here only if a later batch may still need them.
+ARRIVED_OBJECTS = Table("arrived_objects", f"{BUCKET_OBJECTS.schema}, batch string", cluster_by=("object_uri",))
 
 
 def land_arriving_files(
@@ -44,40 +45,51 @@ def load_arriving_objects(
 ) -> StreamingQuery:
     """Load each object once both its payload and its manifest have arrived, however far apart.
 
-    A stream-stream join without a watermark would hold every payload in its state for ever. Here only
-    the halves that still lack a partner are kept, in the table ``waiting_objects``.
+    A stream-stream join without a watermark would hold every payload in its state for ever. Here a half that has to
+    wait is written once. Later batches search the URIs alone, and read bytes only to complete a pair.
     """
-    warehouse.create(WAITING_OBJECTS, MANIFEST_LOG)
+    warehouse.create(ARRIVED_OBJECTS)
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        arrived = materialize(arrived)
-        halves = arrived.unionByName(warehouse.read(WAITING_OBJECTS))
-        plans = materialize(plan_loads(halves))
-        present = _with_described_manifests(warehouse, halves, plans)
+        label = f"{batch.source}/{batch.number}"
+        arrived = materialize_as_table(arrived.select(*BUCKET_OBJECTS.columns, F.lit(label).alias("batch")))
+        # A batch that was cut short may have been logged already.
+        earlier = warehouse.read(ARRIVED_OBJECTS).where(F.col("batch") != label)
+        present = arrived.unionByName(materialize_as_table(_partners_among(earlier, arrived)))
+        concerned = arrived.select(F.explode(F.array("object_uri", manifest_uri_of("object_uri"))).alias("object_uri"))
+        plans = materialize_as_table(plan_loads(present.join(concerned, "object_uri", "left_semi")))
         completed_at = F.greatest("manifest_written_at", "payload_written_at")
-        rows = materialize(pair_with_payloads(plans, present, source_system, completed_at))
+        rows = by_kind(pair_with_payloads(plans, present, source_system, completed_at))
         in_parallel(
             warehouse.spark,
             lambda: append_raw(warehouse, rows, "manifest_uri", batch),
             lambda: set_aside_manifests(warehouse, plans),
-            lambda: warehouse.append(MANIFEST_LOG, arrived.where(is_manifest()), batch),
+            lambda: warehouse.append(ARRIVED_OBJECTS, _without_used_bytes(arrived, plans), batch),
         )
-        # Written last, so that a batch cut short finds the same halves waiting when it is repeated.
-        warehouse.replace(WAITING_OBJECTS, _without_partner(halves, present), batch)
 
     return start_stream(warehouse, name, objects, apply, every)
 
 
-def _with_described_manifests(warehouse: Warehouse, halves: DataFrame, plans: DataFrame) -> DataFrame:
-    """A manifest may itself be the payload of a later one. Only then is the log of manifests read."""
-    nested = plans.where(F.col("manifest_uri").endswith(MANIFEST_SUFFIX * 2))
-    if nested.isEmpty():
-        return halves
-    wanted = nested.select(payload_uri_of("manifest_uri").alias("object_uri")).join(halves, "object_uri", "left_anti")
-    return halves.unionByName(warehouse.read(MANIFEST_LOG).join(wanted, "object_uri", "left_semi"))
+def waiting_objects(warehouse: Warehouse) -> DataFrame:
+    """The URI and upload time of each payload that still lacks its manifest, and the other way round."""
+    seen = warehouse.read(ARRIVED_OBJECTS).select("object_uri", "written_at")
+    partner = F.when(is_manifest(), payload_uri_of("object_uri")).otherwise(manifest_uri_of("object_uri"))
+    partners = seen.selectExpr("object_uri AS partner")
+    return seen.withColumn("partner", partner).join(partners, "partner", "left_anti").drop("partner")
 
 
-def _without_partner(halves: DataFrame, present: DataFrame) -> DataFrame:
-    partner = F.when(is_manifest(), payload_uri_of("object_uri")).otherwise(manifest_uri_of("object_uri"))
-    partners = present.selectExpr("object_uri AS partner")
-    return halves.withColumn("partner", partner).join(partners, "partner", "left_anti")
+def _partners_among(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier halves that arrived ones complete. A manifest may itself be the payload of another."""
+    both_roles = F.array(manifest_uri_of("object_uri"), F.when(is_manifest(), payload_uri_of("object_uri")))
+    wanted = arrived.select(F.explode(both_roles).alias("object_uri")).dropna().join(arrived, "object_uri", "left_anti")
+    batches = [
+        batch for (batch,) in rows_with_keys(earlier, wanted, ["object_uri"]).select("batch").distinct().collect()
+    ]
+    held = earlier.where(F.col("batch").isin(batches) & F.col("object_bytes").isNotNull())
+    return latest(rows_with_keys(held, wanted, ["object_uri"]), ["object_uri"], ["written_at"])
+
+
+def _without_used_bytes(arrived: DataFrame, plans: DataFrame) -> DataFrame:
+    described = plans.select(payload_uri_of("manifest_uri").alias("object_uri"), F.lit(True).alias("used"))
+    needed = F.when(is_manifest() | F.col("used").isNull(), F.col("object_bytes"))
+    return arrived.join(described, "object_uri", "left").withColumn("object_bytes", needed)

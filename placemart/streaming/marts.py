@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from placemart.parameters import require_positive
-from placemart.plans.incremental import IncrementalMart
+from placemart.plans.incremental import BATCHES_PER_REWRITE, IncrementalMart
 from placemart.streaming.runner import start_stream
 
 
 def maintain(
-    mart: IncrementalMart, raw: DataFrame, every: str | None = None, batches_per_rewrite: int = 1
+    mart: IncrementalMart, raw: DataFrame, every: str | None = None, batches_per_rewrite: int = BATCHES_PER_REWRITE
 ) -> StreamingQuery:
     """Merge each batch of raw rows into the mart.
 

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placemart.functions.times import month_start, utc_date, utc_hour
-from placemart.operators.relational import latest, union_all
+from placemart.operators.relational import latest, rows_with_keys, union_all
 from placemart.operators.reports import LOW_RATINGS
 from placemart.operators.staging import parse_reviews
 from placemart.parameters import require_positive
 from placemart.plans.incremental import upsert
-from placemart.session import settings
+from placemart.session import materialize_as_table
 from placemart.sources.warehouse import Batch, Warehouse
 from placemart.streaming.runner import start_stream
 from placemart.tables import Partition, Table
 
-STATE_PARTITIONS = 4
-
 LOAD_METRICS = Table(
     "load_metrics",
     """raw_table string, hour_start timestamp, load_count bigint, late_count bigint, empty_count bigint,
@@ -63,9 +61,7 @@ def monitor_loads(warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: s
         upsert(warehouse, LOAD_METRICS, monthly, lambda rows: latest(rows, LOAD_METRICS.key, ["load_count"]))
 
     warehouse.create(LOAD_METRICS)
-    # A stream keeps the partition count it starts with, and commits a state file per partition in every batch.
-    with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        return start_stream(warehouse, LOAD_METRICS.name, totals, apply, every, output_mode="update")
+    return start_stream(warehouse, LOAD_METRICS.name, totals, apply, every, output_mode="update")
 
 
 def alert_on_low_ratings(
@@ -83,10 +79,11 @@ def alert_on_low_ratings(
     )
 
     def apply(arrived: DataFrame, _: Batch) -> None:
-        months = upsert(warehouse, BAD_REVIEWS, _first_sightings(arrived), _first_sightings)
-        if months:
-            alerts = _alerts(warehouse.read_stored(BAD_REVIEWS, months), threshold)
-            warehouse.replace_partitions(LOW_RATING_ALERTS, alerts, months)
+        arrived = materialize_as_table(_first_sightings(arrived))
+        upsert(warehouse, BAD_REVIEWS, arrived, _first_sightings)
+        months = warehouse.read_stored(BAD_REVIEWS, warehouse.partitions_of(BAD_REVIEWS, arrived))
+        touched = rows_with_keys(months, arrived.select(*LOW_RATING_ALERTS.key).distinct(), LOW_RATING_ALERTS.key)
+        upsert(warehouse, LOW_RATING_ALERTS, _alerts(touched, threshold), _furthest_alerts)
 
     warehouse.create(LOW_RATING_ALERTS)
     return start_stream(warehouse, LOW_RATING_ALERTS.name, bad.select(*BAD_REVIEWS.columns), apply, every)
@@ -96,6 +93,12 @@ def _first_sightings(bad: DataFrame) -> DataFrame:
     return bad.groupBy(*BAD_REVIEWS.key).agg(F.min("first_seen_at").alias("first_seen_at"))
 
 
+def _furthest_alerts(alerts: DataFrame) -> DataFrame:
+    """More sightings can only raise the count, and only make the threshold reached earlier."""
+    furthest = F.max("bad_review_count").alias("bad_review_count"), F.min("reached_at").alias("reached_at")
+    return alerts.groupBy(*LOW_RATING_ALERTS.key).agg(*furthest)
+
+
 def _alerts(bad_reviews: DataFrame, threshold: int) -> DataFrame:
     """Both the count and the first few rows of a group are cut down before they are shuffled."""
     group = list(LOW_RATING_ALERTS.key)

@@ -1,8 +1,12 @@
 """The declared schema and stored layout of every input and warehouse table."""
 
+import re
 from dataclasses import dataclass
 from enum import Enum
 
+# What Spark calls the folder of the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Partition(Enum):
     """The column whose values name a table's folders."""
@@ -20,7 +24,7 @@ class Partition(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as flat DDL, and how its files are laid out.
+    """A table's columns as DDL without white space inside a type, and how its files are laid out.
 
     ``bookkeeping`` columns are stored beside the declared ones for the jobs that maintain the table,
     for example to break ties when a later batch is merged in. Ordinary readers do not see them.
@@ -50,7 +54,7 @@ class Table:
 
 
 def _fields(*schemas: str) -> dict[str, str]:
-    return dict(field.split() for schema in schemas if schema for field in schema.split(","))
+    return dict(field.split() for schema in schemas if schema for field in re.split(r",\s", schema))
 
 
 # Inputs.
@@ -81,6 +85,15 @@ JOB_REQUESTS = Table(
     "job_requests", "request_id bigint, request_body string, requested_by string, created_at timestamp"
 )
 RELEASE_EVIDENCE = Table("release_evidence", "evidence_id bigint, evidence_json string, submitted_at timestamp")
+SNAPSHOT_REPLIES = Table(
+    "snapshot_replies",
+    """reply_id bigint, url string, recorded_at timestamp, trigger_status bigint, snapshot_id string,
+    polls array<struct<after_seconds:bigint,status:string>>, download_status bigint, download_body string""",
+)
+SERP_REPLIES = Table(
+    "serp_replies",
+    "reply_id bigint, url string, recorded_at timestamp, zone_name string, http_status bigint, body string",
+)
 
 # Landed files and their manifests. They are rows, because a billion tiny files cost more to list than to read.
 
@@ -184,6 +197,7 @@ def mart_named(name: str) -> Table:
 
 REFUSED_FILES = Table("refused_files", f"{EXTRACT_FILES.schema}, status string", cluster_by=("source_file",))
 REFUSED_MANIFESTS = Table("refused_manifests", "manifest_uri string, status string", cluster_by=("manifest_uri",))
+REFUSED_RUNS = Table("refused_runs", "run_id bigint, status string", cluster_by=("run_id",))
 UNPARSED_PAYLOADS = Table(
     "unparsed_payloads", f"raw_table string, {RAW_REVIEWS.schema}, outcome string", cluster_by=("raw_object_uri",)
 )
