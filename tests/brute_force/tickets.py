@@ -2,12 +2,18 @@
 
 import json
 import re
+from decimal import Decimal
 
 from placemart.operators.tickets import RULES
 from placemart.workflows import COMMANDS
 from tests.brute_force.values import UNREADABLE, at, extension, first, loads, strip, verdict
 
 
+def exact_value(text, members=list):
+    """A JSON text's value in a form that tells any two numbers apart, and any two orders of members."""
+    return repr(json.loads(text, parse_float=Decimal, object_pairs_hook=lambda pairs: ("object", members(pairs))))
+
+
 def parsed(tickets):
     for ticket in tickets:
         body = ticket["request_body"] or ""
@@ -24,7 +30,7 @@ def parsed(tickets):
             "dataset_kind": {"": "", "/run-facility": "facilities"}.get(command, "reviews"),
             "params": params,
             "param_names": sorted(params),
-            "params_json": json.dumps(params, sort_keys=True, ensure_ascii=False, separators=(",", ":")),
+            "params_json": exact_value(strip(block) if params else "{}", lambda pairs: sorted(dict(pairs).items())),
         }
 
 

@@ -273,4 +273,6 @@ ODD_ROWS = {
     "release_evidence": [
         {"evidence_id": -n, "evidence_json": text, "submitted_at": day(0)} for n, text in enumerate(EVIDENCE, 1)
     ],
+    "snapshot_replies": [{"reply_id": -1, "url": "", "recorded_at": day(0)}],
+    "serp_replies": [{"reply_id": -1, "url": "", "recorded_at": day(0)}],
 }

@@ -79,6 +79,12 @@ def write_files(folder: Path, contents: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def write_tables(folder: Path, tables: dict[Table, Iterable[dict | tuple]]) -> str:
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(table.schema, rows), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -118,17 +124,25 @@ def executed_plan(result: DataFrame) -> str:
 @contextmanager
 def stop_before_writing(warehouse: Warehouse, table: Table) -> Iterator[None]:
     """Make a job die just as it comes to write this table."""
-    write = warehouse._write
 
-    def write_or_stop(target, *arguments):
-        if target == table:
-            raise InterruptedError(f"stopped before {table.name}")
-        return write(target, *arguments)
+    def stopping(write):
+        def write_or_stop(target, *arguments):
+            if target == table:
+                raise InterruptedError(f"stopped before {table.name}")
+            return write(target, *arguments)
 
-    with mock.patch.object(warehouse, "_write", write_or_stop):
+        return write_or_stop
+
+    with mock.patch.multiple(warehouse, _write=stopping(warehouse._write), change=stopping(warehouse.change)):
         yield
 
 
+def written_rows(warehouse: Warehouse, table: Table) -> list[dict]:
+    """The rows in all files that were ever written for a table, current or not."""
+    files = sorted(Path(warehouse.path, table.name).rglob("*.parquet"))
+    return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple((name, _comparable(inner)) for name, inner in sorted(value.items()))

@@ -4,8 +4,22 @@ import json
 
 import pytest
 
-from placemart.queries import exports, identity, ingest, intake, migration, streams, tickets, transform
-from placemart.queries.defaults import LOADED_AT
+from placemart.queries import (
+    exports,
+    fetches,
+    identity,
+    ingest,
+    intake,
+    migration,
+    relevance,
+    streams,
+    tickets,
+    transform,
+)
+from placemart.queries.defaults import LOADED_AT, MERGE_CUTOFF
+from placemart.session import in_parallel
+from placemart.tables import MARTS
+from tests.brute_force import fetches as plain_fetches
 from tests.brute_force import identity as plain_identity
 from tests.brute_force import intake as plain_intake
 from tests.brute_force import marts, store, values
@@ -18,10 +32,48 @@ def manifests(tables):
         yield file | {"extracted_at": file["extracted_at"].replace(tzinfo=None).isoformat() + "Z"}
 
 
-def reviews_after_ingest(tables):
+def landed_objects(tables):
     by_object = values.grouped(store.landed_files(tables["extract_files"]), "object_name").values()
-    added = [min(files, key=lambda file: file["source_file"]) | {"loaded_at": LOADED_AT} for files in by_object]
-    return marts.reviews(tables["raw_reviews"] + added)
+    return [min(files, key=lambda file: file["source_file"]) | {"loaded_at": LOADED_AT} for files in by_object]
+
+
+def reviews_after_ingest(tables):
+    return marts.reviews(tables["raw_reviews"] + landed_objects(tables))
+
+
+def handed_over(tables):
+    for row in landed_objects(tables):
+        if max(map(len, row["object_name"].encode().split(b"/"))) <= 255:
+            yield row | {"target_table": store.TABLE_OF[row["dataset_kind"]]}
+
+
+def described_marts(tables, rank_limit=float("inf"), before=LOADED_AT.replace(year=9999)):
+    def raw(name):
+        return [row for row in tables[name] if row["loaded_at"] < before]
+
+    built = marts.facilities(raw("raw_facilities")), marts.reviews(raw("raw_reviews")), marts.ranks(
+        raw("raw_serp_responses"), rank_limit
+    )
+    for mart, rows in zip(MARTS.values(), map(list, built), strict=True):
+        yield {
+            "table_name": mart.name,
+            "header": mart.columns,
+            "column_names": sorted(mart.columns),
+            "row_count": len(rows),
+            "facility_count": len({row["facility_id"] for row in rows}),
+            "latest_loaded_at": max(row.get("updated_at") or row["loaded_at"] for row in rows),
+        }
+
+
+def delivered(tables):
+    names = "dental_new", "dental_reviews", "relevance_rank_summary"
+    for row, name in zip(described_marts(tables, rank_limit=10), names, strict=True):
+        yield row | {"destination_uri": f"gs://raw-zone.example/exports/results/{name}-*.csv"}
+
+
+def published(tables):
+    base = [row | {"stage": "base"} for row in described_marts(tables, before=MERGE_CUTOFF)]
+    return base + [row | {"stage": "current"} for row in described_marts(tables)]
 
 
 def reviews_after_replay(tables):
@@ -60,8 +112,13 @@ EXPECTED = {
     exports.export_reviews_csv: lambda t: marts.reviews(t["raw_reviews"]),
     exports.export_facilities_csv: lambda t: marts.facilities(t["raw_facilities"]),
     exports.export_relevance_ranks_csv: lambda t: marts.ranks(t["raw_serp_responses"], 10),
+    exports.deliver_legacy_exports: delivered,
+    exports.publish_named_marts: published,
+    fetches.fetch_dataset_snapshots: plain_fetches.snapshots,
+    fetches.fetch_runs_to_marts: plain_fetches.gains,
     ingest.validate_extract_files: lambda t: store.checked_files(t["extract_files"]),
     ingest.land_raw_objects: manifests,
+    ingest.hand_over_raw_objects: handed_over,
     ingest.plan_raw_loads: lambda t: store.load_plans(t["bucket_objects"]),
     ingest.load_raw_tables: lambda t: store.loaded_rows(t["bucket_objects"], LOADED_AT),
     ingest.replay_raw_objects: lambda t: store.replays(t["replay_requests"], t["bucket_objects"]),
@@ -76,7 +133,6 @@ EXPECTED = {
     intake.build_facility_search_items: items_of("facility"),
     intake.build_serp_items: items_of("serp_relevance"),
     intake.validate_intake_runs: lambda t: plain_intake.checked_runs(t["intake_runs"], t["intake_files"]),
-    tickets.parse_job_requests: lambda t: plain_tickets.parsed(t["job_requests"]),
     tickets.check_request_paths: lambda t: plain_tickets.path_checks(t["job_requests"]),
     tickets.validate_job_requests: lambda t: plain_tickets.validated(t["job_requests"]),
     tickets.resolve_export_destinations: lambda t: plain_tickets.destinations(t["job_requests"]),
@@ -99,6 +155,22 @@ def test_query_equals_brute_force(results, tables, query):
     assert_matches(results[query].result(), EXPECTED[query](tables))
 
 
+def test_parsed_tickets_keep_the_exact_value_of_their_parameters(spark, dirty):
+    found = rows_of(tickets.parse_job_requests(spark, dirty.path))
+    expected = [values.only(row, " ".join(found[0])) for row in plain_tickets.parsed(dirty["job_requests"])]
+    assert_same_rows([row | {"params_json": plain_tickets.exact_value(row["params_json"])} for row in found], expected)
+
+
+def test_searches_land_their_recordings_and_move_the_ranks(spark, dirty):
+    queries = relevance.build_serp_targets, fetches.fetch_serp_responses, fetches.fetch_targets_to_ranks
+    targets, outcomes, ranks = in_parallel(
+        spark, *(lambda run=run: run(spark, dirty.path).toArrow() for run in queries)
+    )
+    assert_matches(outcomes, plain_fetches.searches(dirty, targets.to_pylist()))
+    assert_matches(ranks, plain_fetches.ranks_after(dirty, targets.to_pylist()))
+    assert LOADED_AT in ranks["loaded_at"].to_pylist()
+
+
 def test_streamed_files_are_loaded_once_each(spark, dirty):
     loaded = streams.stream_land_files(spark, dirty.path).where("loaded_at IS NOT NULL")
     assert_matches(loaded.drop("loaded_at").toArrow(), store.landed_files(dirty["extract_files"]))

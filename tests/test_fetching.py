@@ -5,13 +5,26 @@ import json
 import time
 from collections import Counter
 
+import pytest
+
 from placemart.fetching.calls import FETCH_LOG, Pace
+from placemart.fetching.recorded import recorded_snapshots
 from placemart.fetching.searches import fetch_searches
 from placemart.fetching.service import HttpScrapeService
 from placemart.fetching.snapshots import fetch_snapshots, snapshot_requests
 from placemart.operators.staging import parse_ranks, parse_reviews
-from placemart.tables import INTAKE_FILES, INTAKE_RUNS, RAW_REVIEWS, RAW_SERP_RESPONSES
-from tests.support import frame, rows_of, stop_before_writing, tuples_of
+from placemart.plans.extract import Fetch, run_extracts
+from placemart.tables import (
+    FACT_REVIEWS,
+    INTAKE_FILES,
+    INTAKE_RUNS,
+    RAW_REVIEWS,
+    RAW_SERP_RESPONSES,
+    REFUSED_RUNS,
+    SNAPSHOT_REPLIES,
+    STAGED_REVIEWS,
+)
+from tests.support import day, frame, rows_of, stop_before_writing, tuples_of
 
 BUCKET = "gs://bucket"
 
@@ -119,3 +132,33 @@ def test_the_http_client_authenticates_and_keeps_its_token_out_of_logs():
     ]
     assert {request.get_header("Authorization") for request in sent} == {"Bearer made-up-token"}
     assert "made-up-token" not in repr(service)
+
+
+def test_an_extract_run_names_each_failure_and_resumes_without_asking_for_what_has_landed(spark, warehouse):
+    good = {"trigger_status": 200, "snapshot_id": "s", "polls": [(9, " Done"), (30, "failed")], "download_status": 200}
+    faults = {
+        "refused": {"trigger_status": None},
+        "no_snapshot_id": {"snapshot_id": ""},
+        "timed_out": {"polls": [(None, "ready"), (5, None), (60, "running"), (5400, "ready")]},
+        "snapshot_failed": {"polls": [(30, "ready"), (9, "CANCELLED")]},
+        "download_failed": {"download_status": 404},
+        "not_json": {"download_body": "[{"},
+    }
+    recordings = [("fine", faults["refused"]), ("fine", {}), *faults.items(), (" no_reply", {})]
+    body = {"download_body": '[{"id": "r", "fid": "f"}]', "recorded_at": day(1)}
+    rows = [good | body | {"reply_id": number, "url": url} | fault for number, (url, fault) in enumerate(recordings)]
+    files = frame(spark, INTAKE_FILES.schema, [("a.csv", "\n".join(["web", "fine", "no_reply", *faults]))])
+    runs, asked = frame(spark, INTAKE_RUNS.schema, [(1, "a.csv", "reviews"), (2, "gone.csv", "reviews")]), Counter()
+
+    def answer(requests):
+        asked.update(url for url, in tuples_of(requests, "url"))
+        return recorded_snapshots(frame(spark, SNAPSHOT_REPLIES.schema, rows), requests)
+
+    with stop_before_writing(warehouse, STAGED_REVIEWS), pytest.raises(InterruptedError):
+        run_extracts(warehouse, runs, files, Fetch(answer, BUCKET))
+    outcomes = run_extracts(warehouse, runs, files, Fetch(answer, BUCKET))
+    assert dict(tuples_of(outcomes, "url", "error")) == {"fine": None} | {name: name for name in ["no_reply", *faults]}
+    assert asked == {"fine": 1} | dict.fromkeys(["no_reply", *faults], 2)
+    assert tuples_of(warehouse.read(REFUSED_RUNS)) == [(2, "no_file")]
+    assert tuples_of(warehouse.read(RAW_REVIEWS), "source_run_id", "extracted_at") == [("1-1", day(1))]
+    assert tuples_of(warehouse.read(FACT_REVIEWS), "review_id") == [("r",)]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import statistics
 
 import numpy as np
 import pytest
@@ -14,9 +15,11 @@ from placemart.models.ratings import predict_ratings
 from placemart.models.relevance import pair_agreement, score_relevance
 from placemart.models.segments import segment_by_stars
 from placemart.models.topics import review_topics
-from placemart.queries import views
+from placemart.queries import learning, views
 from placemart.session import materialize
 from placemart.tables import DIM_FACILITIES, FACT_RANKS, FACT_REVIEWS
+from tests.brute_force import marts
+from tests.brute_force.values import grouped
 from tests.support import assert_same_rows, day, frame, rows_of, tuples_of
 
 
@@ -29,14 +32,29 @@ def spoil_test_rows(rows, key, column, value):
     return rows.withColumn(column, F.when(hold_out(key) == "test", value).otherwise(F.col(column)))
 
 
+def train_and_test(result):
+    rows = rows_of(result)
+    return ([row for row in rows if row["split"] == split] for split in ("train", "test"))
+
+
+def topics_of(spark, reviews):
+    rows = frame(spark, FACT_REVIEWS.schema, [(str(number), "f", *review) for number, review in enumerate(reviews)])
+    return {
+        row["topic"]: row for row in rows_of(review_topics(rows, frame(spark, DIM_FACILITIES.schema, [("f", "inn")])))
+    }
+
+
 def test_terms_of_mixed_scripts(spark):
     found = spark.range(1).select(terms(F.lit("Café 2, 眼科医 湯!"))).first()[0]
     assert found == ["café", "2", "眼科", "科医", "湯"]
 
 
-def test_predicted_ratings_beat_the_mean_and_never_see_test_ratings(reviews):
+def test_predicted_ratings_beat_the_mean_and_never_see_test_ratings(spark, medium, reviews):
     predictions = predict_ratings(reviews)
     report = predictions.report.first()
+    train, test = train_and_test(learning.predict_missing_ratings(spark, medium.path))
+    stars, guesses = np.array([(row["rating"], row["predicted_rating"]) for row in test]).T
+    assert np.abs(stars - guesses).mean() <= 0.85 * np.abs(stars - np.mean([row["rating"] for row in train])).mean()
     assert report.test_rows >= 300 and report.model_error <= 0.85 * report.baseline_error
     assert predictions.rows.where("(predicted_rating BETWEEN 1 AND 5) IS NOT TRUE").isEmpty()
     spoiled = predict_ratings(spoil_test_rows(reviews, "review_id", "rating", 1))
@@ -54,6 +72,11 @@ def test_predicted_types_beat_the_most_frequent_one_and_never_see_test_types(spa
     predictions = predict_types(facilities)
     report = predictions.report.first()
     assert report.test_rows >= 30 and report.model_accuracy >= report.baseline_accuracy + 0.25
+    train, test = train_and_test(learning.predict_facility_types(spark, medium.path))
+    usual = statistics.mode(row["facility_type"] for row in train)
+    assert np.mean(
+        [(row["predicted_type"] == row["facility_type"]) - (usual == row["facility_type"]) for row in test]
+    ) >= 0.25
     spoiled = predict_types(spoil_test_rows(facilities, "facility_name", "facility_type", "zoo"))
     assert_same_rows(*(result.rows.select("facility_id", "predicted_type") for result in (spoiled, predictions)))
 
@@ -63,6 +86,15 @@ def test_relevance_scores_order_held_out_pairs_and_never_see_their_positions(spa
     predictions = score_relevance(ranks)
     report = predictions.report.first()
     assert report.test_pairs >= 500 and report.agreement >= 0.6
+    _, test = train_and_test(learning.learn_relevance_order(spark, medium.path))
+    lists = grouped(test, "facility_id rank_source extracted_at").values()
+    pairs = [
+        pair
+        for rows in lists
+        for pair in itertools.permutations(rows, 2)
+        if pair[0]["rank_position"] < pair[1]["rank_position"]
+    ]
+    assert np.mean([(np.sign(high["score"] - low["score"]) + 1) / 2 for high, low in pairs]) >= 0.6
     spoiled = score_relevance(spoil_test_rows(ranks, "facility_id", "rank_position", 1))
     assert_same_rows(spoiled.rows.drop("rank_position"), predictions.rows.drop("rank_position"))
 
@@ -78,8 +110,8 @@ def test_pair_agreement_equals_a_count_over_all_pairs(spark):
     assert tuple(pair_agreement(frame(spark, schema, rows)).first()) == (len(pairs), pytest.approx(earned / len(pairs)))
 
 
-def test_segments_are_tight_and_ordered_by_rating(reviews):
-    rows = rows_of(segment_by_stars(reviews))
+def test_segments_are_tight_and_ordered_by_rating(spark, medium):
+    rows = rows_of(learning.segment_facilities(spark, medium.path))
     counts, segment = np.array([row["star_counts"] for row in rows]), np.array([row["segment"] for row in rows])
     profiles = counts / counts.sum(axis=1, keepdims=True)
     assert set(segment) == set(range(5)) and counts.sum(axis=1).min() >= 5
@@ -149,3 +181,45 @@ def test_topics_recover_what_was_planted_in_both_languages(spark):
     }
     assert one_sided == {(kind, topic, (stars - 3) / 2) for (kind, stars), names in planted.items() for topic in names}
     assert {row["usual_complaint"] for row in topics} == {"dreadful", "残念", None}
+
+
+def test_each_author_counts_once_in_a_facilitys_plain_rating(spark, dirty):
+    rated = [
+        row for row in marts.ranks(dirty["raw_serp_responses"]) if row["author_name"] and row["rating"] in range(1, 6)
+    ]
+    expected = []
+    for (facility,), rows in grouped(rated, "facility_id").items():
+        means = [np.mean([row["rating"] for row in own]) for own in grouped(rows, "author_name").values()]
+        expected.append({"facility_id": facility, "author_count": len(means), "plain_rating": float(np.mean(means))})
+    assert_same_rows(learning.author_adjusted_ratings(spark, dirty.path).drop("adjusted_rating"), expected)
+
+
+def test_negation_kana_opinions_and_topics_of_one_character(spark):
+    praise = ["The room was good.", "湯はとてもすばらしいです。", "味が良かったです。"]
+    complaints = ["The room was bad.", "湯がひどい。", "味はひどかったです。"]
+    negated = ["The parking was not good.", "The lift wasn't very good.", "眺めはすばらしくない。", "朝食は良くなかった。"]
+    taught = [*((5, text) for text in praise), *((1, text) for text in complaints)]
+    topics = topics_of(spark, taught * 60 + [*((1, text) for text in negated), (5, "The soup was not bad.")] * 10)
+    expected = dict.fromkeys(["room", "湯", "味"], (60, 60)) | dict.fromkeys(["parking", "lift", "眺め", "朝食"], (0, 10))
+    counts = {name: (row["praise_count"], row["complaint_count"]) for name, row in topics.items()}
+    assert counts == expected | {"soup": (10, 0)}
+    assert [topics[name]["usual_complaint"] for name in ("parking", "味")] == ["not good", "ひどい"]
+
+
+def test_no_opinion_word_and_no_topic_is_cut(spark):
+    names = ["".join(letters) for letters in itertools.product("bcdfghjklmnpq", repeat=3)]
+    subjects = [f"{name}ness" for name in names[:24]]
+    opinions = [(1 + 4 * (number % 2), f"{name}ful") for number, name in enumerate(names)]
+    topics = topics_of(spark, [(stars, f"{subject} {word}") for stars, word in opinions for subject in subjects])
+    assert {name: row["mention_count"] for name, row in topics.items()} == dict.fromkeys(subjects, 2197)
+
+
+def test_the_sample_reviews_have_topics_in_both_languages_and_of_both_kinds(spark, medium):
+    rows = rows_of(learning.discover_review_topics(spark, medium.path))
+    assert {(row["topic"].isascii(), row["net_sentiment"] > 0) for row in rows} == set(
+        itertools.product([True, False], repeat=2)
+    )
+    assert all(
+        row["praise_count"] - row["complaint_count"] == round(row["net_sentiment"] * row["mention_count"])
+        for row in rows
+    )

@@ -6,10 +6,16 @@ from unittest import mock
 
 import pytest
 
+from placemart.operators.intake import open_lists
+from placemart.operators.landing import surplus_files
+from placemart.operators.matching import candidate_pairs
 from placemart.operators.targets import recent_reviews
+from placemart.plans.ingest import land_files
 from placemart.queries import ingest, intake, monitoring, reports, views
 from placemart.session import shared_folder
-from placemart.tables import FACT_REVIEWS
+from placemart.sources.inputs import read_input
+from placemart.sources.warehouse import Warehouse
+from placemart.tables import EXTRACT_FILES, FACT_REVIEWS
 from tests.support import day, executed_plan, frame
 
 
@@ -20,7 +26,7 @@ def key_shuffles(plan: str) -> int:
 def test_the_review_fact_parses_each_element_once_and_shuffles_once(spark, dirty):
     fact = views.reviews(spark, dirty.path)
     plan = executed_plan(fact)
-    assert key_shuffles(plan) == 1 and "partial_max" in plan and "Python" not in plan
+    assert key_shuffles(plan) == 1 and "partial_max" in plan and "Python" not in plan and "RoundRobin" not in plan
     assert "EqualTo(dataset_kind,reviews)" in plan
     validate, split, read_members = re.findall(r"from_json\(StructField\((\w+)", plan)[::-1]
     assert (validate, split, read_members) == ("end", "data", "review_id")
@@ -35,6 +41,46 @@ def test_load_lags_never_read_the_payloads(spark, dirty):
     assert "raw_payload" not in executed_plan(monitoring.approx_load_lag_percentiles(spark, dirty.path))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.facility_rolling_rating,
+        reports.top_facilities_by_type,
+        reports.rating_rollup_by_type_and_month,
+        monitoring.orphan_facility_ids,
+    ],
+)
+def test_reports_on_ratings_shuffle_no_review_text(spark, dirty, query):
+    winners = re.findall(r"partial_max\(struct\(extracted_at.*", executed_plan(query(spark, dirty.path)))
+    assert winners and not any("review_text" in winner for winner in winners)
+
+
+def test_landing_finds_duplicates_without_reading_bytes(spark, warehouse, dirty):
+    named = land_files(warehouse, read_input(spark, dirty.path, EXTRACT_FILES), "gs://bucket")
+    assert "file_bytes" not in executed_plan(surplus_files(named.withColumn("file_no", named.source_file)))
+
+
+def test_planning_requests_splits_the_lists_once(spark, dirty):
+    with mock.patch("placemart.operators.intake.open_lists", side_effect=open_lists) as split:
+        requests = intake.plan_snapshot_requests(spark, dirty.path)
+    assert split.call_count == 1 and "csv_text" not in executed_plan(requests)
+
+
+def test_texts_with_many_equal_variants_are_one_candidate_pair(spark):
+    schema = "{} bigint, equal_field string, equal_text string, near_text string"
+    probes, entries = (
+        frame(spark, schema.format(side), [(1, "name", "chain", "a" * 200)]) for side in ("probe", "entry")
+    )
+    assert candidate_pairs(probes, entries, crowded_block=0).collect() == [(1, 1)]
+
+
+def test_opening_a_warehouse_leaves_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Warehouse(session, str(tmp_path)).create(FACT_REVIEWS)
+    assert session.conf.getAll == before
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, dirty):
     assert re.search(
         r"WindowGroupLimit .*, 10, Partial", executed_plan(reports.top_facilities_by_type(spark, dirty.path))

@@ -1,6 +1,7 @@
 """Stored tables, exports and the full rebuild."""
 
 import csv
+import glob
 import itertools
 from datetime import date
 from pathlib import Path
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placemart.plans import refresh
-from placemart.session import in_parallel
-from placemart.sources.outputs import current_output, export_csv, read_csv_export, superseded_outputs
+from placemart.plans.delivery import Delivery, deliver_exports
+from placemart.session import in_parallel, settings
+from placemart.sources.outputs import current_output, export_csv, read_csv_export, superseded_outputs, write_json
 from placemart.sources.versions import VersionedFolder
 from placemart.sources.warehouse import Batch, Warehouse
 from placemart.tables import (
@@ -24,7 +26,7 @@ from placemart.tables import (
     Partition,
     Table,
 )
-from tests.support import add_raw, assert_same_rows, day, frame, ranking_row, raw_row, tuples_of
+from tests.support import add_raw, assert_same_rows, day, frame, json_lines, ranking_row, raw_row, tuples_of
 
 NOTES = Table("notes", "name string, review_date date", Partition.REVIEW_DATE, cluster_by=("name",))
 MONDAY, TUESDAY = date(2026, 4, 6), date(2026, 4, 7)
@@ -34,6 +36,12 @@ def notes(spark, *rows):
     return frame(spark, NOTES.schema, rows)
 
 
+def plain_records(pattern):
+    for shard in glob.glob(pattern):
+        with open(shard, encoding="utf-8", newline="") as lines:
+            yield from csv.DictReader(lines, strict=True)
+
+
 def failing(rows, column):
     return rows.withColumn(column, F.raise_error("made to fail").cast("string"))
 
@@ -60,6 +68,17 @@ def test_files_are_partitioned_and_sorted(spark, warehouse):
     assert tuples_of(warehouse.read_stored(NOTES, {None})) == [("z", None)]
 
 
+def test_the_files_of_a_fact_partition_cover_separate_key_ranges(spark, warehouse):
+    rows = [{"facility_id": f"f{n * 7919 % 500}", "review_id": str(n), "review_date": MONDAY} for n in range(4000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.replace(FACT_REVIEWS, frame(spark, f"{FACT_REVIEWS.schema}, {FACT_REVIEWS.bookkeeping}", rows))
+    files = [pq.ParquetFile(path).read().to_pylist() for path in Path(warehouse.path).rglob("*.parquet")]
+    keys = [
+        key for own in sorted([(row["facility_id"], row["review_id"]) for row in file] for file in files) for key in own
+    ]
+    assert len(files) > 4 and len(keys) == 4000 and keys == sorted(keys)
+
+
 def test_a_named_batch_is_appended_once(spark, warehouse):
     for batch in (Batch("feed", 0), Batch("feed", 1), Batch("feed", 1), Batch("feed", 0), Batch("other", 0), None):
         warehouse.append(NOTES, notes(spark, ("a", MONDAY)), batch)
@@ -142,27 +161,59 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     rows = frame(
         spark, FACT_REVIEWS.schema, [(one, "007", n, one, MONDAY, day(1 / 7), None) for n, one in enumerate(texts)]
     )
-    folder = export_csv(rows.repartition(3), FACT_REVIEWS.name, f"{tmp_path}/reviews.csv")
+    pattern = export_csv(rows.repartition(3), FACT_REVIEWS.name, f"{tmp_path}/reviews.csv")
     assert_same_rows(read_csv_export(spark, FACT_REVIEWS.name, f"{tmp_path}/reviews.csv"), rows)
 
-    cells = {}
-    for shard in Path(folder).glob("*.csv"):
-        with shard.open(encoding="utf-8", newline="") as lines:
-            cells |= {int(row["rating"]): row["review_text"] for row in csv.DictReader(lines, strict=True)}
+    cells = {int(row["rating"]): row["review_text"] for row in plain_records(pattern)}
     assert cells == {n: one or "" for n, one in enumerate(texts)}
 
 
-def test_an_export_replaces_the_last_one_unless_it_fails(spark, tmp_path):
-    destination = f"{tmp_path}/reviews-*.CSV"
+def test_an_export_matches_its_pattern_and_never_mixes_with_another(spark, tmp_path):
+    destination, rows = f"{tmp_path}/reviews [a]-*.CSV", frame(
+        spark, FACT_REVIEWS.schema, [("a",), ("b",)]
+    ).repartition(2)
+    (tmp_path / "reviews.CSV").write_text("a neighbour")
+    with pytest.raises(Exception, match="made to fail"):
+        export_csv(failing(rows, "review_id"), FACT_REVIEWS.name, destination)
+    assert export_csv(rows, FACT_REVIEWS.name, destination) == destination
+    with pytest.raises(FileExistsError, match="earlier export"):
+        export_csv(rows.limit(1), FACT_REVIEWS.name, destination)
+    assert tuples_of(read_csv_export(spark, FACT_REVIEWS.name, destination), "review_id") == [("a",), ("b",)]
+    records = list(plain_records(destination.replace("[", "[[]")))
+    assert sorted(row["review_id"] for row in records) == ["a", "b"] and list(records[0]) == FACT_REVIEWS.columns
+    assert (tmp_path / "reviews.CSV").read_text() == "a neighbour"
+
+
+def test_deliveries_are_checked_first_and_an_empty_mart_has_its_header(spark, tmp_path):
+    def deliver(*deliveries):
+        return deliver_exports(spark, lambda mart: frame(spark, mart.schema, []), deliveries, "gs://b", str(tmp_path))
+
+    good = Delivery("fact_reviews", "results\\old.txt")
+    unsafe = [Delivery("dim_facilities", "../up.csv"), Delivery("dim_facilities", None, "gs://other/a-*.csv")]
+    for bad in (*unsafe, Delivery("raw_reviews", "raw.csv"), good):
+        with pytest.raises(ValueError):
+            deliver(good, bad)
+    assert not list(tmp_path.iterdir())
+    report = deliver(good, Delivery("dim_facilities", "ignored.csv", "gs://b/chosen/*.csv"))
+    assert tuples_of(report, "destination_uri", "row_count") == [
+        ("gs://b/chosen/*.csv", 0),
+        ("gs://b/exports/results/old-*.csv", 0),
+    ]
+    assert [path.read_text() for path in tmp_path.glob("exports/results/old-*.csv")] == [
+        ",".join(FACT_REVIEWS.columns) + "\n"
+    ]
+
+
+def test_a_report_replaces_the_last_one_unless_it_fails(spark, tmp_path):
+    destination = f"{tmp_path}/report"
     with pytest.raises(FileNotFoundError):
         current_output(spark, destination)
     for name in ("first", "second"):
-        rows = frame(spark, FACT_REVIEWS.schema, [{"review_id": name}])
-        export_csv(rows, FACT_REVIEWS.name, destination)
+        write_json(notes(spark, (name,)), destination)
     with pytest.raises(Exception, match="made to fail"):
-        export_csv(failing(rows.repartition(2), "review_id"), FACT_REVIEWS.name, destination)
-    assert tuples_of(read_csv_export(spark, FACT_REVIEWS.name, destination), "review_id") == [("second",)]
-    assert superseded_outputs(spark, destination)[0].startswith(f"{tmp_path}/reviews.CSV/write=v1-")
+        write_json(failing(notes(spark, ("third",)).repartition(2), "name"), destination)
+    assert json_lines(current_output(spark, destination)) == [{"name": "second"}]
+    assert superseded_outputs(spark, destination)[0].startswith(f"{destination}/write=v1-")
 
 
 @pytest.mark.parametrize(("table", "file"), [("raw_reviews", "a.csv"), ("fact_reviews", "a.json")])
