@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged, run_starts
 from placemart.llm.blocks import KEY_BITS, Block, CountedCorpus
+from placemart.llm.frames import store, working_tables
 from placemart.llm.words import growing_ngrams
 from placemart.parameters import require_positive
 
@@ -92,11 +93,12 @@ def score_texts(
     """
     require_positive(order=smoothing.order)
     row = F.struct(F.struct(*keys).alias("keys"), F.coalesce(training, F.lit(False)).alias("training"))
-    corpus = CountedCorpus(docs, row, partial(_count_ngrams, smoothing.order))
-    vocabulary, tokens = corpus.size_of(0)
-    unigram_mass = tokens + smoothing.pseudo_count * (vocabulary + 1)
     schema = "n_tokens bigint, n_known bigint, base_score double, score double"
-    scored = corpus.measure(partial(_score_block, smoothing, unigram_mass), schema, smoothing.order)
+    with working_tables(docs.sparkSession) as hold:
+        corpus = CountedCorpus(docs, row, partial(_count_ngrams, smoothing.order), hold)
+        vocabulary, tokens = corpus.size_of(0)
+        unigram_mass = tokens + smoothing.pseudo_count * (vocabulary + 1)
+        scored = store(corpus.measure(partial(_score_block, smoothing, unigram_mass), schema, smoothing.order))
     train_tokens = F.lit(tokens).cast("bigint").alias("train_tokens")
     return scored.select("row.keys.*", "n_tokens", "n_known", train_tokens, "base_score", "score")
 

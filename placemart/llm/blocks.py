@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged, deal_counts, pack, run_starts, unpack, unpack_counts
-from placemart.llm.frames import column_type, in_portions, shard_count, store
+from placemart.llm.frames import Store, column_type, in_portions, shard_count
 from placemart.llm.words import split_words
 
 # A block is closed once it has so many words and texts.
@@ -40,7 +40,7 @@ Counter = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
 class CountedCorpus:
     """The ``text`` of all ``docs`` in blocks, with the corpus-wide totals of whatever ``counter`` counts in them."""
 
-    def __init__(self, docs: DataFrame, row: Column, counter: Counter):
+    def __init__(self, docs: DataFrame, row: Column, counter: Counter, store: Store):
         texts = docs.select(row.alias("row"), F.col("text").cast("string"))
         self._row_type = column_type(texts, "row")
         rows_type = column_type(texts.select(F.array("row").alias("rows")), "rows")

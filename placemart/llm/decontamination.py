@@ -9,7 +9,6 @@ Bloom filter of bounded size, whose false hits the join discards.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from placemart.llm.arrays import Ragged
 from placemart.llm.bloom import BloomFilter
 from placemart.llm.frames import column_type, in_portions, store
+from placemart.llm.shares import exact_share
 from placemart.llm.words import NOT_ALPHANUMERIC, ngrams, split_words
 from placemart.operators.relational import lookup
 from placemart.parameters import require_positive
@@ -36,8 +36,11 @@ class ContaminationRule:
 
     window_words: int = 13
     shingle_words: int = 3
-    min_containment: Fraction = Fraction(1)
-    min_hit_share: Fraction = Fraction(1, 20)
+    min_containment: float = 1.0
+    min_hit_share: float = 0.05
+
+    def __post_init__(self):
+        require_positive(window_words=self.window_words, shingle_words=self.shingle_words)
 
 
 def find_contamination(
@@ -55,9 +58,7 @@ def find_contamination(
     Null and empty texts and items have no words and hit nothing. Repeated rows get equal results. An ``item_id`` is
     listed once however many items have it; an item without one hits words but is not listed. Other columns are ignored.
     """
-    require_positive(window_words=rule.window_words, shingle_words=rule.shingle_words)
-    if not 0 < rule.min_containment <= 1:
-        raise ValueError(f"min_containment must be above 0 and at most 1, got {rule.min_containment}")
+    share = exact_share("min_hit_share", rule.min_hit_share)
     text = F.col("text").cast("string")
     texts = docs.select(F.struct(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("content")).alias("row"), text)
     items = benchmark.select(F.col("item_id").cast("string"), text)
@@ -77,7 +78,6 @@ def find_contamination(
         hits.selectExpr("row", "explode(windows) AS window"), windows.select("window", "item_id"), ["window"]
     )
     listed = hits.join(found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "row")
-    share = Fraction(rule.min_hit_share).limit_denominator(10**6)
     return lookup(scanned.where("shingle IS NULL").select("row", "n_words"), listed, ["row"]).selectExpr(
         "row.keys.*",
         "n_words",
@@ -93,7 +93,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: list[int], rule: Con
     wanted = BloomFilter.shared(windows.select(F.explode("shingles")))
     counted = texts.select("text").mapInArrow(partial(_count_shingles, wanted, widths), "shingle bigint, n bigint")
     frequencies = counted.groupBy("shingle").agg(F.sum("n").alias("frequency"))
-    share = Fraction(rule.min_containment).limit_denominator(10**6)
+    share = exact_share("min_containment", rule.min_containment)
     spare = f"size(shingles) * {share.denominator - share.numerator}L DIV {share.denominator} AS spare"
     shingles = windows.selectExpr("window", "words", spare, "posexplode(shingles) AS (offset, shingle)")
     rarity = F.row_number().over(

@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -14,13 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from placemart.llm.arrays import run_starts
-from placemart.session import scratch_folder, settings
+from placemart.session import settings, shared_folder
+from placemart.sources.filesystem import Folder
 
 # So much text is worked on at once. Its arrays then fit the processor's cache.
 PORTION_BYTES = 2**19
 # A shard of a count table is sized for so many entries, which a task merges in about 100 MB.
 SHARD_ENTRIES = 1_500_000
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a batch between its texts into ranges of about ``size`` bytes. No text is ever cut."""
@@ -71,17 +76,26 @@ def column_type(rows: DataFrame, name: str) -> str:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
+    """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
+    return _store_in(shared_folder(rows.sparkSession), rows)
 
-    The shuffle files behind the table are of no more use then, and are released at once.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``store`` for tables that only one step needs. They are removed when the block ends."""
+    shared = shared_folder(spark)
+    with Folder(spark, shared).draft_folder() as name:
+        yield partial(_store_in, f"{shared}/{name}")
 
 
 def shard_count(spark: SparkSession, entries: int) -> int:
     """Enough shards to keep each within ``SHARD_ENTRIES`` and every shuffle partition busy."""
     return max(-(-entries // SHARD_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    """The shuffle files behind a written table are of no more use, and are released at once."""
+    spark, path = rows.sparkSession, f"{folder}/placemart-{uuid.uuid4().hex}"
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

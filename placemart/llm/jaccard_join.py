@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged
 from placemart.llm.blocks import KEY_BITS, Block, CountedCorpus
-from placemart.llm.frames import store
+from placemart.llm.frames import store, working_tables
+from placemart.llm.shares import exact_share
 from placemart.llm.words import ngrams, sorted_sets
 from placemart.operators.components import connected_components
 from placemart.operators.relational import lookup
@@ -59,19 +60,19 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), width: int = 5, threshold: float = 0.8):
         require_positive(width=width)
-        if not 0 < threshold <= 1:
-            raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-        self._keys, self._threshold = keys, Fraction(threshold).limit_denominator(10**6)
-        corpus = CountedCorpus(docs, F.struct(*keys), partial(_count_shingles, width))
+        self._keys, self._threshold = keys, exact_share("threshold", threshold)
         schema = ", ".join(["size bigint", *(f"{name} {types[0]}" for name, types in _RECORD.items())])
-        described = corpus.measure(partial(_describe_sets, width, self._threshold), schema, tallies=1)
-        sets = store(described.withColumn("node", F.monotonically_increasing_id()))
-
-        records = sets.where("matches IS NOT NULL").drop("row")
-        classes = store(records.groupBy("digest").agg(F.min("node").alias("node")))
-        self._records = store(records.join(classes, "node", "left_semi").drop("digest"))
-        copies = lookup(sets.where("digest IS NOT NULL").select("row", "size", "digest"), classes, ["digest"])
-        self._members = copies.drop("digest").unionByName(sets.where("digest IS NULL").select("row", "size", "node"))
+        with working_tables(docs.sparkSession) as hold:
+            corpus = CountedCorpus(docs, F.struct(*keys), partial(_count_shingles, width), hold)
+            described = corpus.measure(partial(_describe_sets, width, self._threshold), schema, tallies=1)
+            sets = hold(described.withColumn("node", F.monotonically_increasing_id()))
+
+            records = sets.where("matches IS NOT NULL").drop("row")
+            classes = hold(records.groupBy("digest").agg(F.min("node").alias("node")))
+            self._records = store(records.join(classes, "node", "left_semi").drop("digest"))
+            copies = lookup(sets.where("digest IS NOT NULL").select("row", "size", "digest"), classes, ["digest"])
+            loners = sets.where("digest IS NULL").select("row", "size", "node")
+            self._members = store(copies.drop("digest").unionByName(loners))
 
     def members(self) -> DataFrame:
         """One row per input row: its keys, ``n_shingles``, and a ``class_id`` that rows with equal sets share."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged, deal_counts, find, mix, pack_counts, sum_by_key, unpack_counts
-from placemart.llm.frames import in_portions, shard_count, store
+from placemart.llm.frames import in_portions, shard_count, working_tables
 from placemart.llm.words import split_words
 from placemart.operators.relational import union_all
 from placemart.parameters import require_positive
@@ -127,24 +127,30 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 1e-6) ->
     if not 0 < min_share < 1:
         raise ValueError(f"min_share must lie between 0 and 1, got {min_share}")
     texts = docs.select(F.col("text").cast("string"), language_key().alias("language"))
-    counted = texts.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
-    words = store(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
-    total = words.agg(F.sum("n")).first()[0] or 0
-    min_count = max(2, math.ceil(total * min_share))
-    vocabulary = _vocabulary(words, min_count)
+    with working_tables(docs.sparkSession) as hold:
+        counted = texts.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
+        words = hold(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
+        total = words.agg(F.sum("n")).first()[0] or 0
+        min_count = max(2, math.ceil(total * min_share))
+        vocabulary = _vocabulary(words, min_count)
     if order * vocabulary.bits > 64:
         raise ValueError(f"{len(vocabulary.tokens)} tokens are too many for order {order}; raise min_share")
+    entries = _count_ngrams(texts, vocabulary, order, min_count, shard_count(docs.sparkSession, total))
+    return _estimate(vocabulary, entries, order)
 
-    shared, shards = docs.sparkSession.sparkContext.broadcast(vocabulary), shard_count(docs.sparkSession, total)
+
+def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int, shards: int) -> pa.Table:
+    """Count the longest n-grams, derive each shorter order from the one above, and gather what the model keeps."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     parts, levels = texts.mapInArrow(partial(_count_longest, shared, order, shards), _COUNTS), []
-    for length in range(order, 0, -1):
-        level = store(parts.groupBy("shard").applyInArrow(_merge_shard, _COUNTS))
-        levels.append(level.withColumn("length", F.lit(length).cast("bigint")))
-        parts = level.mapInArrow(partial(_count_shorter, length, vocabulary.bits, shards), _COUNTS)
-    schema = "length bigint, key bigint, adjusted bigint, following bigint, ngrams bigint"
-    entries = union_all(levels).mapInArrow(partial(_frequent_entries, min_count), schema)
-    entries = entries.groupBy("length", "key", "adjusted", "following").agg(F.sum("ngrams").alias("ngrams"))
-    return _estimate(vocabulary, entries.toArrow(), order)
+    with working_tables(texts.sparkSession) as hold:
+        for length in range(order, 0, -1):
+            level = hold(parts.groupBy("shard").applyInArrow(_merge_shard, _COUNTS))
+            levels.append(level.withColumn("length", F.lit(length).cast("bigint")))
+            parts = level.mapInArrow(partial(_count_shorter, length, vocabulary.bits, shards), _COUNTS)
+        schema = "length bigint, key bigint, adjusted bigint, following bigint, ngrams bigint"
+        entries = union_all(levels).mapInArrow(partial(_frequent_entries, min_count), schema)
+        return entries.groupBy("length", "key", "adjusted", "following").agg(F.sum("ngrams").alias("ngrams")).toArrow()
 
 
 def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,7 +10,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from placemart.llm.arrays import Ragged, find, mix
 from placemart.llm.frames import with_measures
 from placemart.llm.license_templates import COMMON_NOTICES, Template
+from placemart.llm.shares import exact_share
 from placemart.llm.words import NOT_ALPHANUMERIC, ngrams, split_words
 
 # The index is broadcast, and a list of templates that needs more is refused.
@@ -36,7 +36,7 @@ class ScanSettings:
     """What counts as a match, and how surely the bands must retrieve one."""
 
     shingle_words: int = 3
-    min_containment: Fraction = Fraction(4, 5)
+    min_containment: float = 0.8
     rows_per_band: int = 2
     miss_chance: float = 1e-6
 
@@ -83,13 +83,13 @@ class LicenseIndex:
     def __init__(self, templates: Sequence[Template], settings: ScanSettings):
         self._width = settings.shingle_words
         shingles = self._shingles(pa.array([template.text for template in templates], pa.string()))
-        by_stride = defaultdict(list)
+        by_stride, share = defaultdict(list), exact_share("min_containment", settings.min_containment)
         for number, template in enumerate(templates):
             own = shingles.values[shingles.span(number)]
             if not len(own):
                 raise ValueError(f"a template needs {self._width} words or more, got {template.text!r}")
             distinct, stretch = np.unique(own), len(own) * 3 // 2
-            pattern = _Pattern(template, distinct, math.ceil(settings.min_containment * len(distinct)), stretch)
+            pattern = _Pattern(template, distinct, math.ceil(share * len(distinct)), stretch)
             by_stride[1 << (stretch - 1).bit_length()].append(pattern)
         self._groups = [_BandedGroup(patterns, stride, settings) for stride, patterns in by_stride.items()]
         if shingles.values.nbytes * 2 + sum(group.band_bytes for group in self._groups) > MAX_INDEX_BYTES:

@@ -6,7 +6,6 @@ every shard of the examples runs them from the common state, and Spark averages
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged, mix, run_starts
-from placemart.llm.frames import in_portions, store, with_measures
+from placemart.llm.frames import in_portions, with_measures, working_tables
 from placemart.llm.words import ngrams, split_words
 from placemart.parameters import require_positive
 
@@ -57,26 +56,17 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     both labels is two examples. Without examples all weights are 0. The model does not depend on the order of the rows.
     """
     require_positive(max_examples=training.max_examples, hashed_features=training.features - _FIRST_HASHED)
-    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr(
-        "doc_id", "int(label) AS label"
-    ).distinct()
-    drawn = usable.withColumn("lot", F.xxhash64("doc_id", "label")).orderBy("lot").limit(training.max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = store(labelled.selectExpr("xxhash64(lot, text) AS lot", "label", "string(text) AS text").distinct())
-    shards = max(1, math.ceil(examples.count() / _SHARD_EXAMPLES))
-
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr("doc_id", "int(label) AS label")
+    lots = usable.distinct().withColumn("lot", F.xxhash64("doc_id", "label"))
+    drawn = F.broadcast(lots.orderBy("lot").limit(training.max_examples))
+    labelled = docs.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id")
     state = np.zeros((2, training.features))
-    for epoch in range(training.epochs):
-        shared = docs.sparkSession.sparkContext.broadcast(state)
-        shuffled = examples.withColumn("lot", F.xxhash64("lot", F.lit(epoch))).withColumn(
-            "shard", F.pmod("lot", shards)
-        )
-        changes = shuffled.groupBy("shard").applyInArrow(
-            _shard_trainer(shared, training), "feature bigint, z double, n double"
-        )
-        total = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
-        state[:, total["feature"].to_numpy()] += np.array([total["z"].to_numpy(), total["n"].to_numpy()]) / shards
-        shared.destroy()
+    with working_tables(docs.sparkSession) as hold:
+        examples = hold(labelled.selectExpr("xxhash64(lot, text) AS lot", "label", "text").distinct())
+        shards = max(1, math.ceil(examples.count() / _SHARD_EXAMPLES))
+        for epoch in range(training.epochs):
+            shuffled = examples.withColumn("lot", F.xxhash64("lot", F.lit(epoch)))
+            state += _mean_change(shuffled, shards, state, training)
     return QualityModel(_leader(*state, training), training.max_ngram)
 
 
@@ -122,27 +112,36 @@ def _leader(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
     return -shrunk / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
 
-def _shard_trainer(start: Broadcast, training: Training) -> Callable[[pa.Table], pa.Table]:
-    """A function that learns one shard example by example, and returns what that changed in the state."""
-
-    def train(examples: pa.Table) -> pa.Table:
-        z, n = state = start.value.copy()
-        for portion in in_portions(examples.sort_by("lot").to_batches()):
-            parts = _features(portion["text"], training.features, training.max_ngram)
-            for row, label in enumerate(portion["label"].to_pylist()):
-                entries = [lists.values[lists.span(row)] for lists, _ in parts]
-                active, places = np.unique(np.concatenate(entries), return_inverse=True)
-                x = np.bincount(places, np.repeat([values[row] for _, values in parts], [*map(len, entries)]))
-                seen = n[active]
-                weights = _leader(z[active], seen, training)
-                gradient = (_sigmoid(weights @ x) - label) * x
-                n[active] = seen + gradient**2
-                z[active] += gradient - (np.sqrt(n[active]) - np.sqrt(seen)) / training.alpha * weights
-        state -= start.value
-        changed = np.flatnonzero(state.any(axis=0))
-        return pa.table({"feature": changed, "z": z[changed], "n": n[changed]})
-
-    return train
+def _mean_change(examples: DataFrame, shards: int, state: np.ndarray, training: Training) -> np.ndarray:
+    """What one epoch adds to the sums ``z`` and ``n`` of FTRL."""
+    start = examples.sparkSession.sparkContext.broadcast(state)
+    sharded = examples.withColumn("shard", F.pmod("lot", shards)).groupBy("shard")
+    schema = "feature bigint, z double, n double"
+    changes = sharded.applyInArrow(lambda shard: _learn_shard(shard, start.value, training), schema)
+    totals = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    start.destroy()
+    change = np.zeros_like(state)
+    change[:, totals["feature"].to_numpy()] = totals["z"].to_numpy(), totals["n"].to_numpy()
+    return change / shards
+
+
+def _learn_shard(examples: pa.Table, start: np.ndarray, training: Training) -> pa.Table:
+    """Update a copy of the state example by example, and return what changed."""
+    z, n = state = start.copy()
+    for portion in in_portions(examples.sort_by("lot").to_batches()):
+        parts = _features(portion["text"], training.features, training.max_ngram)
+        for row, label in enumerate(portion["label"].to_pylist()):
+            entries = [lists.values[lists.span(row)] for lists, _ in parts]
+            active, places = np.unique(np.concatenate(entries), return_inverse=True)
+            x = np.bincount(places, np.repeat([values[row] for _, values in parts], [*map(len, entries)]))
+            seen = n[active]
+            weights = _leader(z[active], seen, training)
+            gradient = (_sigmoid(weights @ x) - label) * x
+            n[active] = seen + gradient**2
+            z[active] += gradient - (np.sqrt(n[active]) - np.sqrt(seen)) / training.alpha * weights
+    state -= start
+    changed = np.flatnonzero(state.any(axis=0))
+    return pa.table({"feature": changed, "z": z[changed], "n": n[changed]})
 
 
 def _score(model: Broadcast, texts: pa.Array) -> dict:
