@@ -6,6 +6,8 @@ needs from the documents that it is given. The filters return the rows they keep
 and an empty table gives an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,11 @@ from placemart.llm.decontamination import find_contamination
 from placemart.llm.frames import store
 from placemart.llm.jaccard_join import JaccardJoin
 from placemart.llm.language_id import fit_dictionaries, identify_languages
-from placemart.llm.packing import pack_documents
+from placemart.llm.packing import assemble_sequences, pack_documents
 from placemart.llm.perplexity_filter import judge_quality
-from placemart.llm.queries import DOCUMENT_COLUMNS, production_encoder, read_table
+from placemart.llm.queries import DOCUMENT_COLUMNS, END_ID, production_encoder, read_table
 from placemart.operators.relational import lookup
+from placemart.session import build_session
 
 # Together these tell a row from every row that is not its exact repeat.
 _ROW_KEYS = ("doc_id", "fingerprint")
@@ -77,6 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline, and write one row per padded training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.tables), pad_id=END_ID).write.parquet(options.output)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     nulls = (F.col(name).isNull() for name in DOCUMENT_COLUMNS)
     return docs.select(*DOCUMENT_COLUMNS, F.xxhash64(*DOCUMENT_COLUMNS, *nulls).alias("fingerprint"))
@@ -85,3 +97,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rejected keys are stored first, so that Spark knows their size when it chooses how to join."""
     return lookup(rows, store(rejected.select(*_ROW_KEYS).distinct()), _ROW_KEYS, "left_anti").select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
