@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from placemart.llm.frames import column_type, in_portions, store
 from placemart.llm.tokenization import ID_BYTES, Encoder
-from placemart.llm.words import encoded
 from placemart.parameters import require_positive
 
+# So much text is encoded at once.
+_ENCODED_BYTES = 2**22
 # The leftovers of so many partitions are merged by one task.
-_MERGED_PARTITIONS = 64
+_MERGED_PARTITIONS = 8
 # Each partition, and each merge, numbers its sequences within a range of this size.
 _ID_RANGE = 2**32
 
@@ -120,7 +121,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
 
     A piece has its ``doc_id``, the ``doc_tokens`` of that document, its ``start`` there, its ``ids`` and ``length``,
     a ``sequence_id`` and its ``offset`` in that sequence. Sequence ids are unique but not consecutive. At most one
-    sequence for every 64 partitions has more free places than ``max_padding``.
+    sequence for every eight partitions has more free places than ``max_padding``.
 
     A null or empty text is the end token alone. Repeated rows, and rows without an id, are packed like any other.
     Other columns are ignored.
@@ -155,8 +156,8 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     partition = TaskContext.get().partitionId()
     packer, sequence_ids = BestFitPacker(packing), count(2 * partition * _ID_RANGE)
-    for portion in in_portions(batches):
-        documents = zip(portion["doc_id"].to_pylist(), map(encoder.value.encode, encoded(portion["text"])), strict=True)
+    for portion in in_portions(batches, _ENCODED_BYTES):
+        documents = zip(portion["doc_id"].to_pylist(), encoder.value.encode(portion["text"]), strict=True)
         pieces = (Piece(doc_id, len(ids) // ID_BYTES, 0, memoryview(ids)) for doc_id, ids in documents)
         yield _as_rows(packer.place(pieces), sequence_ids, layout)
     yield _as_rows(packer.leftovers(), sequence_ids, layout, merge=partition // _MERGED_PARTITIONS)

@@ -1,18 +1,30 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
 import os
+import re
 import struct
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words of up to so many bytes, in about 150 MB, and then starts afresh.
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 32
-_PROBE = "One  text,\twith\n\nit's 12 3\vkinds\fof\r\nspace . é \N{COMBINING ACUTE ACCENT}x"
+# A worker remembers the ids of so many words of up to so many characters, in about 80 MB.
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_LENGTH = 32
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PROBE = " ".join(
+    [
+        "One  text,\twith\n\nit's 12 3\vkinds\fof\r\nspace... . \N{COMBINING ACUTE ACCENT}x",
+        *(f"{letter} {letter}a{letter}{mark}" for letter in _LETTERS for mark in _CLOSING_MARKS),
+    ]
+)
 
 
 def tokenizer_file(name: str) -> Path:
@@ -23,44 +35,79 @@ def tokenizer_file(name: str) -> Path:
 class Encoder:
     """Encodes with a ``tokenizers`` file, which only the driver needs to see, and closes each text with ``end_id``.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. With such a one, each word is
-    encoded once and then looked up, which is several times faster. Any other tokenizer gets whole texts.
+    A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands, and encoding word
+    by word is then several times faster. A probe text tells whether that holds; any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str | Path, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._end = struct.pack("<I", end_id)
+        self._end = _packed([end_id])
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text."""
-        parts = text.split() if self._drops_white_space else [text]
-        return b"".join(map(self._ids.__getitem__, parts)) + self._end
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Null is empty."""
+        return [ids + self._end for ids in self._ids_of(texts.fill_null(""))]
 
     @cached_property
-    def _ids(self) -> "_IdCache":
-        return _IdCache(Tokenizer.from_str(self._definition))
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        probe = _PROBE.encode()
-        return self._ids[probe] == b"".join(self._ids[word] for word in probe.split())
+    def _ids_of(self) -> Callable[[pa.Array], list[bytes]]:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        by_word, whole = _WordIds(tokenizer).of_texts, partial(_of_whole_texts, tokenizer)
+        return by_word if by_word(probe) == whole(probe) else whole
 
     def __getstate__(self) -> dict:
         return {"_definition": self._definition, "_end": self._end}
 
 
-class _IdCache(dict):
+class _WordIds(dict):
+    """The ids of the words seen lately.
+
+    Most of a tokenizer's time goes into normalising and splitting. To a word of Latin-1 letters those steps do no more
+    than respell each letter, so such a word is respelled by table and handed straight to the tokenizer's model.
+    """
+
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-
-    def __missing__(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): _respelled(tokenizer, letter) for letter in _LETTERS}
+
+    def of_texts(self, texts: pa.Array) -> list[bytes]:
+        """Python sees each different word of a batch once, and a plain word apart from the marks that close it."""
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.values.dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, _CLOSING_MARKS)
+        stems = pc.if_else(pc.equal(pc.utf8_ltrim(stems, _LETTERS), ""), stems, words.dictionary)
+        marks = pc.if_else(pc.equal(stems, words.dictionary), "", pc.utf8_ltrim(words.dictionary, _LETTERS))
+        ids = pc.binary_join_element_wise(self._of_words(stems), self._of_words(marks), b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"").to_pylist()
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(list(map(self.__getitem__, words.to_numpy(zero_copy_only=False))), pa.binary())
+
+    def __missing__(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        else:
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(text) <= _REMEMBERED_BYTES:
-            self[text] = packed
-        return packed
+            # Frequent words turn up early, so the later half makes room.
+            for _ in range(_REMEMBERED_WORDS // 2):
+                self.popitem()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+
+def _respelled(tokenizer: Tokenizer, letter: str) -> str:
+    normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+    return "".join(piece for piece, _ in pieces)
+
+
+def _of_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+    return [_packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

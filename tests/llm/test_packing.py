@@ -2,18 +2,22 @@
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from placemart.llm import tokenization
 from placemart.llm.packing import BestFitPacker, Packing, Piece, assemble_sequences, pack_documents
 from placemart.llm.tokenization import ID_BYTES, Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
 END_ID, PAD_ID = 2, 7
+SCRAPS = [*" \t\n\v\f\r\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}'sΣİÉßµª.,!1", "<|endoftext|>", "word", "Word"]
 
 
 def pieces_of(lengths: list[int]) -> list[Piece]:
@@ -34,14 +38,13 @@ def tokenizers(request):
     return Encoder(path, END_ID), Tokenizer.from_file(str(path))
 
 
-@settings(deadline=None, max_examples=300)
-@given(
-    st.lists(st.sampled_from([*" \t\n\v\f\r\x1c\x85\xa0\u0301'sΣ.1", "<|endoftext|>", "word"]) | st.text(max_size=4))
-)
-def test_remembered_words_give_the_ids_of_the_whole_text(tokenizers, parts):
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=4)).map("".join), min_size=1, max_size=3))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizers, texts):
     encoder, tokenizer = tokenizers
-    text = "".join(parts)
-    assert as_list(encoder.encode(text.encode())) == [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    with mock.patch.object(tokenization, "_REMEMBERED_WORDS", 1000):
+        assert list(map(as_list, encoder.encode(pa.array(texts)))) == expected
 
 
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_window_leaves_first():
@@ -71,7 +74,7 @@ def test_space_is_bounded_and_only_the_last_window_is_short(lengths, open_window
 def test_sequences_give_back_every_document(spark):
     path, rng = tokenizer_file("word_bpe_49k.json"), random.Random(3)
     texts = [*ODD_TEXTS, *(prose(seed, rng.randint(1, 150)) for seed in range(200)), prose(0, 20_000)]
-    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, "no id")], partitions=70))
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, "no id")], partitions=16))
     pieces = pack_documents(docs, Encoder(path, END_ID), Packing(length=256, open_windows=2, max_padding=4)).cache()
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, PAD_ID, 256).collect()}
 
