@@ -1,6 +1,6 @@
 """Flat numpy arrays as tasks use them: lists of lists, 64-bit hashes, and a compact form for shuffles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+PARTS = "sender bigint, shard bigint, counts binary"
+
 
 class Ragged(NamedTuple):
     """Many lists in one array: list ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -142,9 +144,22 @@ def unpack_counts(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(gaps), *counts]
 
 
-def deal_counts(shards: np.ndarray, sorted_keys: np.ndarray, *counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Split a table of counts by the shard of each key, into one packed table per shard that has any."""
+def merge_counts(parts: Iterable[pa.BinaryScalar]) -> list[np.ndarray]:
+    """The sum of packed tables of counts, as its keys and counts."""
+    columns = zip(*(unpack_counts(part.as_py()) for part in parts), strict=True)
+    return sum_by_key(*map(np.concatenate, columns))
+
+
+def deal_counts(sender: int, shards: np.ndarray, sorted_keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """Split a table of counts by the shard of each key: one row of ``PARTS`` for each shard that has any."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, stop in pairwise([*np.flatnonzero(run_starts(shards[order])), len(order)]):
-        rows = order[start:stop]
-        yield int(shards[rows[0]]), pack_counts(sorted_keys[rows], *(column[rows] for column in counts))
+    starts = np.flatnonzero(run_starts(shards[order]))
+    pieces = (order[start:stop] for start, stop in pairwise([*starts, len(order)]))
+    packed = [pack_counts(sorted_keys[rows], *(column[rows] for column in counts)) for rows in pieces]
+    return pa.record_batch(
+        {
+            "sender": np.full(len(starts), sender),
+            "shard": shards[order[starts]].astype(np.int64),
+            "counts": pa.array(packed, pa.binary()),
+        }
+    )

@@ -6,7 +6,7 @@ Models", 2003). Nothing is pruned, so the model grows with the corpus and exists
 of texts builds the part of the automaton that its words can reach, and walks it once from left to right.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -95,10 +95,11 @@ def score_texts(
     row = F.struct(F.struct(*keys).alias("keys"), F.coalesce(training, F.lit(False)).alias("training"))
     schema = "n_tokens bigint, n_known bigint, base_score double, score double"
     with working_tables(docs.sparkSession) as hold:
-        corpus = CountedCorpus(docs, row, partial(_count_ngrams, smoothing.order), hold)
+        counters = [partial(_count_ngrams, length) for length in range(1, smoothing.order + 1)]
+        corpus = CountedCorpus(docs, row, counters, hold)
         vocabulary, tokens = corpus.size_of(0)
         unigram_mass = tokens + smoothing.pseudo_count * (vocabulary + 1)
-        scored = store(corpus.measure(partial(_score_block, smoothing, unigram_mass), schema, smoothing.order))
+        scored = store(corpus.measure(partial(_score_block, smoothing, unigram_mass), schema))
     train_tokens = F.lit(tokens).cast("bigint").alias("train_tokens")
     return scored.select("row.keys.*", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
@@ -107,29 +108,35 @@ def _tokens(block: Block) -> Ragged:
     return Ragged.of_sizes(np.insert(block.words.values, block.words.offsets[1:], _END), block.words.sizes + 1)
 
 
-def _ngram_keys(tokens: Ragged, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the places where an n-gram ends and its key. It may start at the end token before its text."""
-    depths = Ragged.ranges(np.zeros_like(tokens.sizes), tokens.sizes).values.astype(np.int32)
-    for length, hashes in enumerate(growing_ngrams(np.insert(tokens.values, 0, _END), order), 1):
-        ends = np.flatnonzero(depths >= length - 2).astype(np.int32)
-        yield ends, hashes[ends + 2 - length] >> (64 - KEY_BITS)
+def _ngram_keys(tokens: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places where an n-gram ends, and its key. It may start at the end token before its text."""
+    skipped = max(length - 2, 0)
+    ends = Ragged.ranges(tokens.starts + skipped, np.maximum(tokens.sizes - skipped, 0)).values
+    *_, hashes = growing_ngrams(np.insert(tokens.values, 0, _END), length)
+    return ends, hashes[ends + 2 - length] >> (64 - KEY_BITS)
 
 
-def _count_ngrams(order: int, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _count_ngrams(length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Every n-gram of the block, with how often its training texts hold it."""
     tokens = _tokens(block)
     training = tokens.spread(block.rows.field("training").to_numpy(zero_copy_only=False))
-    for ends, keys in _ngram_keys(tokens, order):
-        flagged = np.sort(keys << 1 | training[ends])
-        starts = np.flatnonzero(run_starts(flagged >> 1))
-        yield flagged[starts] >> 1, np.add.reduceat(flagged & 1, starts)
+    ends, keys = _ngram_keys(tokens, length)
+    flagged = np.sort(keys << 1 | training[ends])
+    starts = np.flatnonzero(run_starts(flagged >> 1))
+    return flagged[starts] >> 1, np.add.reduceat(flagged & 1, starts)
+
+
+def _number_ngrams(tokens: Ragged, length: int) -> np.ndarray:
+    """For each place, the rank among the block's keys of the n-gram that ends there, or -1."""
+    ends, keys = _ngram_keys(tokens, length)
+    numbers = np.full(len(tokens.values), -1, np.int32)
+    numbers[ends] = np.unique(keys, return_inverse=True)[1]
+    return numbers
 
 
 def _score_block(smoothing: Smoothing, unigram_mass: float, block: Block, counts: list[np.ndarray]) -> dict:
     tokens = _tokens(block)
-    numbers = [np.full(len(tokens.values), -1, np.int32) for _ in counts]
-    for numbered, (ends, keys) in zip(numbers, _ngram_keys(tokens, smoothing.order), strict=True):
-        numbered[ends] = np.unique(keys, return_inverse=True)[1]
+    numbers = [_number_ngrams(tokens, length) for length in range(1, smoothing.order + 1)]
     labels = numbers[0]
     unigrams = (counts[0] + smoothing.pseudo_count) / unigram_mass
     automaton = _build_automaton(numbers, counts, unigrams, smoothing)

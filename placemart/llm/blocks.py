@@ -6,25 +6,30 @@ their hashes. A shard adds up what it got and answers with the bare totals, in t
 A block names an n-gram once however often it holds it, so no word, passage or group of copies makes a shard hot.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.llm.arrays import Ragged, deal_counts, pack, run_starts, unpack, unpack_counts
-from placemart.llm.frames import Store, column_type, in_portions, shard_count
+from placemart.llm.arrays import PARTS, Ragged, deal_counts, merge_counts, pack, run_starts, unpack, unpack_counts
+from placemart.llm.frames import Store, column_type, in_portions
+from placemart.llm.routing import Hop, plan_hops
 from placemart.llm.words import split_words
+from placemart.operators.relational import union_all
 
 # A block is closed once it has so many words and texts.
 BLOCK_TOKENS = 1_400_000
 # Counted keys have so many bits, which leaves one for callers to sort a flag along.
 KEY_BITS = 63
 
+_ANSWERS = "sender bigint, shard bigint, totals binary, types bigint, occurrences bigint"
+
 
 class Block(NamedTuple):
     """Some texts as lower-cased words between white space, and a struct that tells each text's row."""
@@ -33,14 +38,14 @@ class Block(NamedTuple):
     words: Ragged
 
 
-# Gives a block's own count tables, each as its distinct keys in ascending order and their counts.
-Counter = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Gives the distinct keys of a block in ascending order, and its own count of each.
+Counter = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 class CountedCorpus:
-    """The ``text`` of all ``docs`` in blocks, with the corpus-wide totals of whatever ``counter`` counts in them."""
+    """The ``text`` of all ``docs`` in blocks, with the corpus-wide totals of whatever the ``counters`` count."""
 
-    def __init__(self, docs: DataFrame, row: Column, counter: Counter, store: Store):
+    def __init__(self, docs: DataFrame, row: Column, counters: Sequence[Counter], store: Store):
         texts = docs.select(row.alias("row"), F.col("text").cast("string"))
         self._row_type = column_type(texts, "row")
         rows_type = column_type(texts.select(F.array("row").alias("rows")), "rows")
@@ -48,32 +53,30 @@ class CountedCorpus:
         blocks = texts.mapInArrow(partial(_cut_blocks, BLOCK_TOKENS), schema)
         self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-        shards = shard_count(docs.sparkSession, self._blocks.agg(F.sum("tokens")).first()[0] or 0)
-        address = "block bigint, tally bigint, shard bigint"
-        requests = self._blocks.mapInArrow(partial(_ask, counter, shards), f"{address}, counts binary")
-        schema = f"{address}, totals binary, types bigint, occurrences bigint"
-        self._answers = store(requests.groupBy("tally", "shard").applyInArrow(_answer, schema))
+        hops = plan_hops(docs.sparkSession, self._blocks.agg(F.sum("tokens")).first()[0] or 0)
+        requests = (self._blocks.mapInArrow(partial(_ask, counter, hops[0]), PARTS) for counter in counters)
+        answers = store(union_all(_answers(one, hops).withColumn("counter", F.lit(n)) for n, one in enumerate(requests)))
+        self._answers = [answers.where(F.col("counter") == n) for n in range(len(counters))]
 
-    def size_of(self, tally: int) -> tuple[int, int]:
-        """How many keys of one count table have a positive total, and the sum of all its totals."""
-        sums = self._answers.where(F.col("tally") == tally).agg(F.sum("types"), F.sum("occurrences")).first()
+    def size_of(self, counter: int) -> tuple[int, int]:
+        """How many keys of the counter with this index have a positive total, and the sum of all its totals."""
+        sums = self._answers[counter].agg(F.sum("types"), F.sum("occurrences")).first()
         return sums[0] or 0, sums[1] or 0
 
-    def measure(self, function: Callable[[Block, list[np.ndarray]], dict], schema: str, tallies: int) -> DataFrame:
+    def measure(self, function: Callable[[Block, list[np.ndarray]], dict], schema: str) -> DataFrame:
         """One row per text: its ``row`` and the columns of ``schema``.
 
-        ``function`` gets a block and, for each of its ``tallies`` count tables, the totals of its keys in order.
+        ``function`` gets a block and, for each counter, the totals of the block's keys in order.
         """
+        counters = range(len(self._answers))
 
         def measure_block(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            totals = [[np.zeros(0, np.uint64)] for _ in range(tallies)]
-            for answer in answers.sort_by("shard").to_pylist():
-                totals[answer["tally"]] += unpack(answer["totals"])
             block = _open_block(stored, 0)
-            totals = [np.concatenate(parts).view(np.int64) for parts in totals]
+            totals = [_totals(answers.filter(pc.field("counter") == counter)) for counter in counters]
             return pa.table({"row": block.rows, **function(block, totals)})
 
-        answered = self._blocks.groupBy("block").cogroup(self._answers.groupBy("block"))
+        answers = union_all(self._answers[counter].withColumn("counter", F.lit(counter)) for counter in counters)
+        answered = self._blocks.groupBy("block").cogroup(answers.groupBy("sender"))
         return answered.applyInArrow(measure_block, f"{self._row_type}, {schema}")
 
 
@@ -110,32 +113,54 @@ def _open_block(stored: pa.Table | pa.RecordBatch, index: int) -> Block:
     return Block(stored["rows"][index].values, Ragged.of_sizes(vocabulary[numbers.view(np.int64)], sizes))
 
 
-def _ask(counter: Counter, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards own ranges of keys, so their answers line up with the block's sorted keys."""
-    keys_per_shard = 2**KEY_BITS // shards + 1
+def _ask(counter: Counter, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, block in enumerate(batch["block"].to_pylist()):
-            for tally, (keys, counts) in enumerate(counter(_open_block(batch, index))):
-                dealt = deal_counts(keys // keys_per_shard, keys, counts)
-                requests = [{"block": block, "tally": tally, "shard": shard, "counts": part} for shard, part in dealt]
-                if requests:
-                    yield pa.RecordBatch.from_pylist(requests)
+            yield _requests(block, hop, *counter(_open_block(batch, index)))
+
+
+def _requests(sender: int, hop: Hop, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Shards own ranges of keys, so their answers line up with the sender's sorted keys."""
+    return deal_counts(sender, keys >> (KEY_BITS - hop.bits), keys, counts)
+
+
+def _answers(requests: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+    """The last hop knows the totals. A team at an earlier one asks the next for all its senders together."""
+    hop, *later = hops
+    if not later:
+        return requests.groupBy("shard").applyInArrow(lambda shard: _answer(shard, None), _ANSWERS)
 
+    def pass_on(team: pa.Table) -> pa.Table:
+        return pa.table(_requests(team["team"][0].as_py(), later[0], *merge_counts(team["counts"])))
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Each request's totals. The first answer also tells how many keys of the shard occur at all."""
+    teams = hop.by_team(requests)
+    told = _answers(teams.applyInArrow(pass_on, PARTS), later)
+    told = told.withColumn("coarse", F.shiftright("shard", later[0].bits - hop.bits)).groupBy("coarse", "sender")
+    return teams.cogroup(told).applyInArrow(_answer, _ANSWERS)
+
+
+def _answer(requests: pa.Table, told: pa.Table | None) -> pa.Table:
+    """Each request's totals. The first answer also carries a count of the keys that occur, each counted only once."""
     keys, counts = zip(*(unpack_counts(part.as_py()) for part in requests["counts"]), strict=True)
-    keys, counts = Ragged.of_sizes(np.concatenate(keys), [len(part) for part in keys]), np.concatenate(counts)
+    keys = Ragged.of_sizes(np.concatenate(keys), [len(part) for part in keys])
+    counts = np.concatenate(counts).view(np.int64)
     order = np.argsort(keys.values, kind="stable")
     fresh = run_starts(keys.values[order])
-    sums = np.add.reduceat(counts[order], np.flatnonzero(fresh))
+    sums = np.add.reduceat(counts[order], np.flatnonzero(fresh)) if told is None else _totals(told)
+    types = np.count_nonzero(sums) if told is None else pc.sum(told["types"]).as_py()
     totals = np.empty_like(counts)
     totals[order] = sums[np.cumsum(fresh) - 1]
     return pa.table(
         {
-            **{name: requests[name] for name in ("block", "tally", "shard")},
+            "sender": requests["sender"],
+            "shard": requests["shard"],
             "totals": [pack(totals[keys.span(index)]) for index in range(len(requests))],
-            "types": [np.count_nonzero(sums), *[0] * (len(requests) - 1)],
-            "occurrences": keys.sums(counts.view(np.int64)),
+            "types": [types, *[0] * (len(requests) - 1)],
+            "occurrences": keys.sums(counts),
         }
     )
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    parts = [unpack(part.as_py())[0] for part in answers.sort_by("shard")["totals"]]
+    return np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)

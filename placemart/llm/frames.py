@@ -21,8 +21,6 @@ from placemart.sources.filesystem import Folder
 
 # So much text is worked on at once. Its arrays then fit the processor's cache.
 PORTION_BYTES = 2**19
-# A shard of a count table is sized for so many entries, which a task merges in about 100 MB.
-SHARD_ENTRIES = 1_500_000
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -88,11 +86,6 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield partial(_store_in, f"{shared}/{name}")
 
 
-def shard_count(spark: SparkSession, entries: int) -> int:
-    """Enough shards to keep each within ``SHARD_ENTRIES`` and every shuffle partition busy."""
-    return max(-(-entries // SHARD_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _store_in(folder: str, rows: DataFrame) -> DataFrame:
     """The shuffle files behind a written table are of no more use, and are released at once."""
     spark, path = rows.sparkSession, f"{folder}/placemart-{uuid.uuid4().hex}"

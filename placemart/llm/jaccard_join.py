@@ -10,7 +10,7 @@ prefix has no other kind drops out. Equal sets are one record. Prefix matches ar
 of each set, whose difference bounds that of the sets from below (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -63,8 +63,8 @@ class JaccardJoin:
         self._keys, self._threshold = keys, exact_share("threshold", threshold)
         schema = ", ".join(["size bigint", *(f"{name} {types[0]}" for name, types in _RECORD.items())])
         with working_tables(docs.sparkSession) as hold:
-            corpus = CountedCorpus(docs, F.struct(*keys), partial(_count_shingles, width), hold)
-            described = corpus.measure(partial(_describe_sets, width, self._threshold), schema, tallies=1)
+            corpus = CountedCorpus(docs, F.struct(*keys), [partial(_count_shingles, width)], hold)
+            described = corpus.measure(partial(_describe_sets, width, self._threshold), schema)
             sets = hold(described.withColumn("node", F.monotonically_increasing_id()))
 
             records = sets.where("matches IS NOT NULL").drop("row")
@@ -172,8 +172,8 @@ def _shingle_sets(width: int, block: Block) -> Ragged:
     return sorted_sets(Ragged(shingles.values >> (64 - KEY_BITS), shingles.offsets))
 
 
-def _count_shingles(width: int, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    yield np.unique(_shingle_sets(width, block).values, return_counts=True)
+def _count_shingles(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_shingle_sets(width, block).values, return_counts=True)
 
 
 def _describe_sets(width: int, threshold: Fraction, block: Block, totals: list[np.ndarray]) -> dict:

@@ -15,12 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.llm.arrays import Ragged, deal_counts, find, mix, pack_counts, sum_by_key, unpack_counts
-from placemart.llm.frames import in_portions, shard_count, working_tables
+from placemart.llm.arrays import PARTS, Ragged, deal_counts, find, merge_counts, mix, sum_by_key, unpack_counts
+from placemart.llm.frames import in_portions, working_tables
+from placemart.llm.routing import Hop, plan_hops
 from placemart.llm.words import split_words
 from placemart.operators.relational import union_all
 from placemart.parameters import require_positive
@@ -31,8 +32,6 @@ _BOUNDARY, _RARE = 1, 2
 _COUNTING_BYTES = 12 * 2**20
 # For counts of 0, 1, 2 and more, where a corpus is too small or too regular for the estimate.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-# Packed tables of n-grams with three counts each: occurrences, adjusted count, and adjusted count of what follows.
-_COUNTS = "shard bigint, counts binary"
 
 
 class Vocabulary(NamedTuple):
@@ -135,19 +134,22 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 1e-6) ->
         vocabulary = _vocabulary(words, min_count)
     if order * vocabulary.bits > 64:
         raise ValueError(f"{len(vocabulary.tokens)} tokens are too many for order {order}; raise min_share")
-    entries = _count_ngrams(texts, vocabulary, order, min_count, shard_count(docs.sparkSession, total))
+    entries = _count_ngrams(texts, vocabulary, order, min_count, plan_hops(docs.sparkSession, total))
     return _estimate(vocabulary, entries, order)
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int, shards: int) -> pa.Table:
-    """Count the longest n-grams, derive each shorter order from the one above, and gather what the model keeps."""
+def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int, hops: list[Hop]) -> pa.Table:
+    """Count the longest n-grams, derive each shorter order from the one above, and gather what the model keeps.
+
+    An n-gram has three counts: its occurrences, its adjusted count, and the adjusted counts of all that follows it.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    parts, levels = texts.mapInArrow(partial(_count_longest, shared, order, shards), _COUNTS), []
+    parts, levels = texts.mapInArrow(partial(_count_longest, shared, order, hops[0]), PARTS), []
     with working_tables(texts.sparkSession) as hold:
         for length in range(order, 0, -1):
-            level = hold(parts.groupBy("shard").applyInArrow(_merge_shard, _COUNTS))
+            level = hold(_summed(parts, hops))
             levels.append(level.withColumn("length", F.lit(length).cast("bigint")))
-            parts = level.mapInArrow(partial(_count_shorter, length, vocabulary.bits, shards), _COUNTS)
+            parts = level.mapInArrow(partial(_count_shorter, length, vocabulary.bits, hops[0]), PARTS)
         schema = "length bigint, key bigint, adjusted bigint, following bigint, ngrams bigint"
         entries = union_all(levels).mapInArrow(partial(_frequent_entries, min_count), schema)
         return entries.groupBy("length", "key", "adjusted", "following").agg(F.sum("ngrams").alias("ngrams")).toArrow()
@@ -181,20 +183,29 @@ def _vocabulary(words: DataFrame, min_count: int) -> Vocabulary:
     return Vocabulary(hashes[ranking][tokens], tokens.astype(np.uint64), language_numbers[ranking], members[ranking])
 
 
-def _dealt(shards: int, keys: np.ndarray, *counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _dealt(sender: int, hop: Hop, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
     """The whole n-gram decides the shard, so the n-grams after a frequent word do not gather in one."""
-    parts = [{"shard": shard, "counts": part} for shard, part in deal_counts(mix(keys) % shards, keys, *counts)]
-    if parts:
-        yield pa.RecordBatch.from_pylist(parts)
+    return deal_counts(sender, mix(keys) >> (64 - hop.bits), keys, *counts)
+
+
+def _summed(parts: DataFrame, hops: list[Hop]) -> DataFrame:
+    """One packed table per shard of the last hop."""
+    hop, *later = hops
+
+    def pass_on(team: pa.Table) -> pa.Table:
+        return pa.table(_dealt(team["team"][0].as_py(), later[0] if later else hop, *merge_counts(team["counts"])))
+
+    merged = hop.by_team(parts).applyInArrow(pass_on, PARTS)
+    return _summed(merged, later) if later else merged
 
 
 def _count_longest(
-    vocabulary: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast, order: int, hop: Hop, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for share in in_portions(batches, _COUNTING_BYTES):
         keys = np.concatenate([_longest_keys(vocabulary.value, order, portion) for portion in in_portions([share])])
         keys, counts = np.unique(keys, return_counts=True)
-        yield from _dealt(shards, keys, counts, counts, np.zeros_like(counts))
+        yield _dealt(TaskContext.get().partitionId(), hop, keys, counts, counts, np.zeros_like(counts))
 
 
 def _longest_keys(vocabulary: Vocabulary, order: int, portion: pa.RecordBatch) -> np.ndarray:
@@ -208,21 +219,15 @@ def _longest_keys(vocabulary: Vocabulary, order: int, portion: pa.RecordBatch) -
     return keys[predicted]
 
 
-def _merge_shard(parts: pa.Table) -> pa.Table:
-    columns = zip(*(unpack_counts(part.as_py()) for part in parts["counts"]), strict=True)
-    columns = [np.concatenate(pieces) for pieces in columns]
-    return pa.table({"shard": parts["shard"][:1], "counts": [pack_counts(*sum_by_key(*columns))]})
-
-
-def _count_shorter(length: int, bits: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shorter(length: int, bits: int, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An n-gram is one more continuation of its suffix, and its adjusted count follows its history."""
     for batch in batches:
-        for table in batch["counts"]:
+        for shard, table in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
             keys, occurrences, adjusted, _ = unpack_counts(table.as_py())
             suffixes, *counts = sum_by_key(_suffixes(keys, length, bits), occurrences, np.sign(occurrences))
-            yield from _dealt(shards, suffixes, *counts, np.zeros_like(suffixes))
+            yield _dealt(shard, hop, suffixes, *counts, np.zeros_like(suffixes))
             histories, following = sum_by_key(keys >> bits, adjusted)
-            yield from _dealt(shards, histories, *[np.zeros_like(histories)] * 2, following)
+            yield _dealt(shard, hop, histories, *[np.zeros_like(histories)] * 2, following)
 
 
 def _frequent_entries(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from placemart.llm.arrays import Ragged, deal_counts, pack, unpack, unpack_counts
 from placemart.llm.frames import portions
+from placemart.llm.routing import FAN_OUT_BITS, SHARD_ENTRIES, plan_hops
 from placemart.llm.text_statistics import text_statistics
 from placemart.llm.words import NOT_ALPHANUMERIC, ngrams, sorted_sets, split_words
 from tests.llm.support import ODD_TEXTS, alphanumeric_words, ascii_lower, runs, spaced_words
@@ -99,13 +100,21 @@ def test_packed_columns_come_back_unchanged(rows):
 def test_dealt_counts_reach_their_shards_whole(counts):
     keys, values = np.array(sorted(counts.items()), np.uint64).reshape(-1, 2).T
     received = {}
-    for shard, part in deal_counts(keys % 3, keys, values):
-        own_keys, own_values = unpack_counts(part)
-        assert (own_keys % 3 == shard).all()
+    for part in deal_counts(7, keys % 3, keys, values).to_pylist():
+        own_keys, own_values = unpack_counts(part["counts"])
+        assert part["sender"] == 7 and (own_keys % 3 == part["shard"]).all()
         received |= zip(own_keys.tolist(), own_values.tolist(), strict=True)
     assert received == counts
 
 
+def test_every_hop_has_bounded_groups_and_bounded_fan_out(spark):
+    for entries in (0, 10**6, 10**9, 10**12, 10**14):
+        hops = plan_hops(spark, entries)
+        assert hops[-1].teams == 1 and all(entries / 2**hop.bits / hop.teams <= SHARD_ENTRIES for hop in hops)
+        assert all(0 < step <= FAN_OUT_BITS for step in np.diff([0, *(hop.bits for hop in hops)]))
+    assert len(hops) == 3
+
+
 def test_portions_cover_all_texts_and_cut_none():
     texts = pa.array(["a" * 30, None, "b" * 3, "c" * 3, "", "d" * 9, "e"])
     assert [texts[rows].to_pylist() for rows in portions(texts, 10)] == [

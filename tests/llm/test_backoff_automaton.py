@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from placemart.llm import blocks
+from placemart.llm import blocks, routing
 from placemart.llm.backoff_automaton import Smoothing, score_texts
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, edited, prose, spaced_words, with_clashing_columns
 
@@ -40,8 +40,9 @@ class PlainModel:
         return [len(ngrams), known, self.tokens, base, sum(math.log10(self.probability(ngram)) for ngram in ngrams)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_the_formula_however_texts_fall_into_blocks(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out_bits"), [(1, 1), (2, 2), (3, 9), (4, 9)])
+def test_scores_equal_the_formula_however_texts_fall_into_blocks(spark, monkeypatch, order, fan_out_bits):
+    monkeypatch.setattr(routing, "FAN_OUT_BITS", fan_out_bits)
     monkeypatch.setattr(blocks, "BLOCK_TOKENS", 500)
     docs = with_clashing_columns(documents(spark, ROWS, partitions=order + 1))
     scored = score_texts(docs, F.col("doc_id") % 4 != 0, smoothing=Smoothing(order)).collect()

@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, bag, documents, edited, prose, table, w
 QUESTION = prose(9000, 40)
 CLEAN = [(seed, prose(seed, 150, lang), lang) for seed, lang in enumerate(["north", "south"] * 30)]
 CLEAN += [(60, prose(60, 30_000), "north"), (None, prose(61, 150), "north"), (62, prose(62, 150), None)]
-NO_LANGUAGE = [(100, None), (101, ""), (102, "12 34 56 " * 30), (103, "日本語の文章です " * 30)]
+NO_LANGUAGE = [(100, None), (101, ""), (102, "12 34 56 " * 30), (103, "日本語の文章です " * 30, None)]
 POOR = [(200, prose(200, 10)), (201, f"{prose(201, 30)} " * 5), (5, prose(202, 100).replace(" ", "$$$ "))]
 COPIES = [CLEAN[0], (300, CLEAN[2][1]), (301, edited(CLEAN[4][1], 2, 1)), (None, CLEAN[6][1])]
 CONTAMINATED = [(400, f"{prose(400, 100)} {QUESTION}")]
