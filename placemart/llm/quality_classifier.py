@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged, mix, run_starts
-from placemart.llm.frames import in_portions, with_measures, working_tables
+from placemart.llm.frames import Store, in_portions, with_measures, working_tables
 from placemart.llm.words import ngrams, split_words
 from placemart.parameters import require_positive
 
@@ -66,7 +66,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
         shards = max(1, math.ceil(examples.count() / _SHARD_EXAMPLES))
         for epoch in range(training.epochs):
             shuffled = examples.withColumn("lot", F.xxhash64("lot", F.lit(epoch)))
-            state += _mean_change(shuffled, shards, state, training)
+            state += _mean_change(shuffled, shards, state, training, hold)
     return QualityModel(_leader(*state, training), training.max_ngram)
 
 
@@ -112,13 +112,13 @@ def _leader(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
     return -shrunk / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
 
-def _mean_change(examples: DataFrame, shards: int, state: np.ndarray, training: Training) -> np.ndarray:
+def _mean_change(examples: DataFrame, shards: int, state: np.ndarray, training: Training, store: Store) -> np.ndarray:
     """What one epoch adds to the sums ``z`` and ``n`` of FTRL."""
     start = examples.sparkSession.sparkContext.broadcast(state)
     sharded = examples.withColumn("shard", F.pmod("lot", shards)).groupBy("shard")
     schema = "feature bigint, z double, n double"
     changes = sharded.applyInArrow(lambda shard: _learn_shard(shard, start.value, training), schema)
-    totals = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    totals = store(changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))).toArrow()
     start.destroy()
     change = np.zeros_like(state)
     change[:, totals["feature"].to_numpy()] = totals["z"].to_numpy(), totals["n"].to_numpy()
