@@ -54,9 +54,9 @@ class CountedCorpus:
         self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
         hops = plan_hops(docs.sparkSession, self._blocks.agg(F.sum("tokens")).first()[0] or 0)
+        # One counter runs after the other, so that the disks hold the requests of only one.
         requests = (self._blocks.mapInArrow(partial(_ask, counter, hops[0]), PARTS) for counter in counters)
-        answers = store(union_all(_answers(one, hops).withColumn("counter", F.lit(n)) for n, one in enumerate(requests)))
-        self._answers = [answers.where(F.col("counter") == n) for n in range(len(counters))]
+        self._answers = [store(_answers(asked, hops)) for asked in requests]
 
     def size_of(self, counter: int) -> tuple[int, int]:
         """How many keys of the counter with this index have a positive total, and the sum of all its totals."""
