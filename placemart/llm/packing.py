@@ -179,6 +179,7 @@ def _as_rows(
         offset = 0
         for piece in pieces:
             place = {"length": piece.length, "sequence_id": sequence_id, "offset": offset, "merge": merge}
-            rows.append(piece._asdict() | place)
+            # Arrow never releases a memoryview that it has converted, so it gets a copy.
+            rows.append(piece._asdict() | place | {"ids": bytes(piece.ids)})
             offset += piece.length
     return pa.RecordBatch.from_pylist(rows, layout)

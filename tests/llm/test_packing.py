@@ -1,6 +1,7 @@
 """Packing as an exact round trip, and the packer's rules on plain lengths."""
 
 import random
+import sys
 from collections import defaultdict
 from unittest import mock
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from placemart.llm import tokenization
+from placemart.llm import packing, tokenization
 from placemart.llm.packing import BestFitPacker, Packing, Piece, assemble_sequences, pack_documents
 from placemart.llm.tokenization import ID_BYTES, Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -71,6 +72,13 @@ def test_space_is_bounded_and_only_the_last_window_is_short(lengths, open_window
     assert all(size >= 32 - max_padding for size in filled[:-1])
 
 
+def test_no_ids_stay_in_memory_once_their_rows_are_made():
+    ids = bytes(40)
+    before = sys.getrefcount(ids)
+    packing._as_rows([[Piece(1, 10, 0, memoryview(ids))]], iter([0]), pa.schema({"ids": pa.binary()}))
+    assert sys.getrefcount(ids) == before
+
+
 def test_sequences_give_back_every_document(spark):
     path, rng = tokenizer_file("word_bpe_49k.json"), random.Random(3)
     texts = [*ODD_TEXTS, *(prose(seed, rng.randint(1, 150)) for seed in range(200)), prose(0, 20_000)]
