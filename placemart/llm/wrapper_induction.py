@@ -51,7 +51,7 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     It has the markup of the ``pattern`` page, the number of different ``pages``, and ``constants``: how many of them
     have each constant block. There are at most ``1 / min_share`` times as many of those as a mean page has blocks.
     """
-    pages = pages.select(url_host("url").alias("host"), F.col("html").cast("string")).where("host != '' AND html != ''")
+    pages = pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
     chosen = pages.groupBy("host").agg(F.min(F.struct(F.xxhash64("html"), "html"))["html"].alias("html"))
     patterns = store(with_measures(chosen, _skeletons, "pattern string", "html").drop("html"))
     aligned = with_measures(pages.join(patterns, "host"), _fillings, "blocks array<bigint>", "html", F.col("pattern"))
@@ -160,15 +160,28 @@ def _declares_article(element: Element) -> bool:
 
 def _furniture(page: Page) -> set[Element]:
     """The elements that the markup sets apart from the content, with all that they hold except ``<main>``."""
-    furniture, in_article = set(), set()
+    furniture, in_article, frames = set(), set(), _frames(page)
     for element in page.elements:
         if _declares_article(element) or element.parent in in_article:
             in_article.add(element)
-        if element.tag != "main" and (element.parent in furniture or _is_furniture(element, element in in_article)):
+        marked = element not in frames and _is_furniture(element, element in in_article)
+        if element.tag != "main" and (marked or element.parent in furniture):
             furniture.add(element)
     return furniture
 
 
+def _frames(page: Page) -> set[Element]:
+    """The elements around a headline and most of the text. Some sites wrap that in a form or a "sidebar-layout"."""
+    chars, headed = Counter(), set()
+    for block in page.blocks:
+        chars[block.element] += len(block.text)
+    for element in reversed(page.elements[1:]):
+        chars[element.parent] += chars[element]
+        if element.tag == "h1" or element in headed:
+            headed.add(element.parent)
+    return {element for element in headed if 2 * chars[element] > chars[page.elements[0]] and element.tag != "header"}
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
     """A header inside the article is its headline."""
     attributes = element.attributes
