@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import PARTS, Ragged, deal_counts, merge_counts, pack, run_starts, unpack, unpack_counts
-from placemart.llm.frames import Store, column_type, in_portions
+from placemart.llm.frames import Store, column_type, in_portions, valid_text
 from placemart.llm.routing import Hop, plan_hops
 from placemart.llm.words import split_words
 from placemart.operators.relational import union_all
@@ -46,7 +46,7 @@ class CountedCorpus:
     """The ``text`` of all ``docs`` in blocks, with the corpus-wide totals of whatever the ``counters`` count."""
 
     def __init__(self, docs: DataFrame, row: Column, counters: Sequence[Counter], store: Store):
-        texts = docs.select(row.alias("row"), F.col("text").cast("string"))
+        texts = docs.select(row.alias("row"), valid_text())
         self._row_type = column_type(texts, "row")
         rows_type = column_type(texts.select(F.array("row").alias("rows")), "rows")
         schema = f"{rows_type}, tokens bigint, vocabulary binary, numbers binary, sizes binary"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged
 from placemart.llm.bloom import BloomFilter
-from placemart.llm.frames import column_type, in_portions, store
+from placemart.llm.frames import column_type, in_portions, store, valid_text
 from placemart.llm.shares import exact_share
 from placemart.llm.words import NOT_ALPHANUMERIC, ngrams, split_words
 from placemart.operators.relational import lookup
@@ -59,9 +59,9 @@ def find_contamination(
     listed once however many items have it; an item without one hits words but is not listed. Other columns are ignored.
     """
     share = exact_share("min_hit_share", rule.min_hit_share)
-    text = F.col("text").cast("string")
-    texts = docs.select(F.struct(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("content")).alias("row"), text)
-    items = benchmark.select(F.col("item_id").cast("string"), text)
+    row = F.struct(F.struct(*keys).alias("keys"), F.xxhash64("text").alias("content"))
+    texts = docs.select(row.alias("row"), valid_text())
+    items = benchmark.select(F.col("item_id").cast("string"), valid_text())
     windows = items.mapInArrow(
         partial(_cut_windows, rule), "item_id string, words array<bigint>, shingles array<bigint>"
     )

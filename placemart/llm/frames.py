@@ -25,6 +25,11 @@ PORTION_BYTES = 2**19
 Store = Callable[[DataFrame], DataFrame]
 
 
+def valid_text(name: str = "text") -> Column:
+    """A column as text that Arrow can take: bytes that are no UTF-8 become the replacement character."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a batch between its texts into ranges of about ``size`` bytes. No text is ever cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -59,7 +64,7 @@ def with_measures(
     # Catalyst would copy a deterministic function into every filter on its result, and so run it twice.
     function = F.arrow_udf(measure_batch, fields).asNondeterministic()
     result = unused_name()
-    measured = rows.withColumn(result, function(F.col(text).cast("string"), *inputs))
+    measured = rows.withColumn(result, function(valid_text(text), *inputs))
     return measured.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import PARTS, Ragged, deal_counts, find, merge_counts, mix, sum_by_key, unpack_counts
-from placemart.llm.frames import in_portions, working_tables
+from placemart.llm.frames import in_portions, valid_text, working_tables
 from placemart.llm.routing import Hop, plan_hops
 from placemart.llm.words import split_words
 from placemart.operators.relational import union_all
@@ -125,7 +125,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 1e-6) ->
     require_positive(order=order)
     if not 0 < min_share < 1:
         raise ValueError(f"min_share must lie between 0 and 1, got {min_share}")
-    texts = docs.select(F.col("text").cast("string"), language_key().alias("language"))
+    texts = docs.select(valid_text(), language_key().alias("language"))
     with working_tables(docs.sparkSession) as hold:
         counted = texts.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
         words = hold(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged
-from placemart.llm.frames import in_portions, with_measures
+from placemart.llm.frames import in_portions, valid_text, with_measures
 from placemart.llm.words import encoded
 from placemart.parameters import require_positive
 
@@ -42,7 +42,7 @@ def fit_dictionaries(docs: DataFrame, dictionary_bytes: int = 2**17) -> dict[str
     """
     slots = dictionary_bytes // _PASSAGE_BYTES
     require_positive(passages_per_dictionary=slots)
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), valid_text()).dropna()
     drawn = labelled.mapInArrow(partial(_draw_passages, slots), "lang string, slot bigint, lot bigint, passage binary")
     winners = drawn.groupBy("lang", "slot").agg(F.min(F.struct("lot", "passage")).alias("winner"))
     samples = winners.groupBy("lang").agg(F.sort_array(F.collect_list("winner"))["passage"]).take(MAX_LANGUAGES + 1)

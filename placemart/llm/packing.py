@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placemart.llm.frames import column_type, in_portions, store
+from placemart.llm.frames import column_type, in_portions, store, valid_text
 from placemart.llm.tokenization import ID_BYTES, Encoder
 from placemart.parameters import require_positive
 
@@ -130,7 +130,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     places = "length bigint, sequence_id bigint, offset bigint, merge bigint"
     schema = StructType.fromDDL(f"{column_type(docs, 'doc_id')}, doc_tokens bigint, start bigint, ids binary, {places}")
     layout, shared = to_arrow_schema(schema), docs.sparkSession.sparkContext.broadcast(encoder)
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select("doc_id", valid_text())
     # Emitted windows and leftovers must come from the same attempt of a task, so they are stored together.
     pieces = store(texts.mapInArrow(partial(_pack_partition, shared, packing, layout), schema))
     leftovers = pieces.where("merge IS NOT NULL").groupBy("merge")

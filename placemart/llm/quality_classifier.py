@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import Ragged, mix, run_starts
-from placemart.llm.frames import Store, in_portions, with_measures, working_tables
+from placemart.llm.frames import Store, in_portions, valid_text, with_measures, working_tables
 from placemart.llm.words import ngrams, split_words
 from placemart.parameters import require_positive
 
@@ -58,8 +58,10 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     require_positive(max_examples=training.max_examples, hashed_features=training.features - _FIRST_HASHED)
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr("doc_id", "int(label) AS label")
     lots = usable.distinct().withColumn("lot", F.xxhash64("doc_id", "label"))
-    drawn = F.broadcast(lots.orderBy("lot").limit(training.max_examples))
-    labelled = docs.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id")
+    # Lots are uniform, so the smallest lie among a thin share of them, and only that share is brought together.
+    thinned = lots.where(F.col("lot") / 2.0**64 + 0.5 <= (2 * training.max_examples + 100) / max(lots.count(), 1))
+    drawn = F.broadcast(thinned.orderBy("lot").limit(training.max_examples))
+    labelled = docs.select("doc_id", valid_text()).join(drawn, "doc_id")
     state = np.zeros((2, training.features))
     with working_tables(docs.sparkSession) as hold:
         examples = hold(labelled.selectExpr("xxhash64(lot, text) AS lot", "label", "text").distinct())

@@ -1,6 +1,7 @@
 """Each stage's decisions, on a corpus in which one kind of document is planted for each."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from placemart.llm.queries import DOCUMENT_COLUMNS
@@ -47,7 +48,9 @@ def test_the_whole_run_packs_exactly_the_clean_documents(spark, data_dir):
 
 def test_every_stage_takes_odd_rows_by_itself(spark, data_dir):
     rows = [*enumerate(ODD_TEXTS), (None, None, None), (None, None, None)]
-    kept = run_each_stage(spark, documents(spark, rows), data_dir)
+    # One text is deliberately corrupted with a byte that is no UTF-8.
+    corrupted = F.expr("if(text = 'two words', text || string(X'FF'), text)")
+    kept = run_each_stage(spark, documents(spark, rows).withColumn("text", corrupted), data_dir)
     assert all(row.text for row in kept["language_id"]) and not kept["quality_rules"]
     assert bag(row[:1] for row in kept["near_duplicates"]) == bag(row[:1] for row in rows[:-1] if row[1] != "ONE")
     assert len(kept["decontamination"]) == sum(piece.start == 0 for piece in kept["packing"]) == len(rows)
