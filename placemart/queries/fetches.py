@@ -5,13 +5,17 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placemart.fetching.recorded import recorded_searches, recorded_snapshots
+from placemart.functions.rules import OK
 from placemart.operators.changes import facility_gains
+from placemart.operators.relational import union_all
 from placemart.operators.request_items import rank_search_items
 from placemart.plans.extract import Fetch, run_extracts, run_searches
 from placemart.queries import defaults, relevance, views
 from placemart.sources.inputs import read_input, working_warehouse
+from placemart.sources.warehouse import Warehouse
 from placemart.tables import (
     DIM_FACILITIES,
     FACT_RANKS,
@@ -29,13 +33,15 @@ from placemart.tables import (
 def fetch_dataset_snapshots(spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.LOADED_AT) -> DataFrame:
     """Fetch, land and load a snapshot for each item of each valid run, and return every item's outcome."""
     fetch = _recorded(spark, data_dir, SNAPSHOT_REPLIES, recorded_snapshots, loaded_at)
-    return run_extracts(working_warehouse(spark), *_runs_and_files(spark, data_dir), fetch, rebuild=False)
+    warehouse = working_warehouse(spark)
+    return _with_payloads(warehouse, run_extracts(warehouse, *_runs_and_files(spark, data_dir), fetch, rebuild=False))
 
 
 def fetch_serp_responses(spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.LOADED_AT) -> DataFrame:
     """Fetch, land and load a search response for each recently reviewed facility, and return every target's outcome."""
     fetch = _recorded(spark, data_dir, SERP_REPLIES, recorded_searches, loaded_at)
-    return run_searches(working_warehouse(spark), {"recent": relevance.build_serp_targets(spark, data_dir)}, fetch)
+    warehouse, targets = working_warehouse(spark), relevance.build_serp_targets(spark, data_dir)
+    return _with_payloads(warehouse, run_searches(warehouse, {"recent": targets}, fetch))
 
 
 def fetch_runs_to_marts(spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.LOADED_AT) -> DataFrame:
@@ -62,6 +68,14 @@ def fetch_targets_to_ranks(
     return ranks.select(*FACT_RANKS.columns, "previous_position")
 
 
+def _with_payloads(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
+    """Each request with a ``status`` of ``ok`` or its reason to fail, and with what was loaded for it."""
+    raw = union_all(map(warehouse.read, RAW_TABLES.values()))
+    loaded = raw.selectExpr("source_run_id AS request_key", "extracted_at", "raw_payload AS payload")
+    judged = outcomes.withColumn("status", F.coalesce("error", F.lit(OK))).drop("error")
+    return judged.join(loaded, "request_key", "left")
+
+
 def _recorded(spark: SparkSession, data_dir: str, replies: Table, answer: Callable, loaded_at: datetime) -> Fetch:
     return Fetch(partial(answer, read_input(spark, data_dir, replies)), defaults.BUCKET_URI, loaded_at)
 
