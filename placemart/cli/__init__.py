@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except (GateFailed, ValueError, FileNotFoundError) as error:
+    except (GateFailed, ValueError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1 if isinstance(error, GateFailed) else 2
     return 0

@@ -35,7 +35,7 @@ def test_files_become_marts_that_pass_an_audit_against_their_own_export(spark, t
     ]
     assert run("export fact_reviews {0}/out.csv") == 0
     audit = "audit fact_reviews %s --keys review_id --report {0}/audit --fail-on-diff"
-    assert run(audit % current_output(spark, f"{tmp_path}/out.csv")) == 0
+    assert run(audit % "{0}/out.csv") == 0
     assert run(audit % "{0}/old.csv") == 1
     assert run("refresh --rank-limit 0") == 2
 

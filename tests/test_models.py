@@ -208,7 +208,7 @@ def test_negation_kana_opinions_and_topics_of_one_character(spark):
 
 def test_no_opinion_word_and_no_topic_is_cut(spark):
     names = ["".join(letters) for letters in itertools.product("bcdfghjklmnpq", repeat=3)]
-    subjects = [f"{name}ness" for name in names[:24]]
+    subjects = [f"{name}ness" for name in names[:30]]
     opinions = [(1 + 4 * (number % 2), f"{name}ful") for number, name in enumerate(names)]
     topics = topics_of(spark, [(stars, f"{subject} {word}") for stars, word in opinions for subject in subjects])
     assert {name: row["mention_count"] for name, row in topics.items()} == dict.fromkeys(subjects, 2197)
