@@ -224,10 +224,10 @@ def _count_shorter(length: int, bits: int, hop: Hop, batches: Iterator[pa.Record
     for batch in batches:
         for shard, table in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
             keys, occurrences, adjusted, _ = unpack_counts(table.as_py())
-            suffixes, *counts = sum_by_key(_suffixes(keys, length, bits), occurrences, np.sign(occurrences))
-            yield _dealt(shard, hop, suffixes, *counts, np.zeros_like(suffixes))
-            histories, following = sum_by_key(keys >> bits, adjusted)
-            yield _dealt(shard, hop, histories, *[np.zeros_like(histories)] * 2, following)
+            none = np.zeros_like(keys)
+            suffixes = sum_by_key(_suffixes(keys, length, bits), occurrences, np.sign(occurrences), none)
+            histories = sum_by_key(keys >> bits, none, none, adjusted)
+            yield _dealt(shard, hop, *sum_by_key(*map(np.append, suffixes, histories)))
 
 
 def _frequent_entries(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A shard is sized for so many entries, which a task merges in about 100 MB.
 SHARD_ENTRIES = 1_500_000
+# Shards are made smaller to keep all shuffle partitions busy, but not below this, or their messages would be tiny.
+_FEWEST_SHARD_ENTRIES = 150_000
 # A hop splits a shard into at most two to the power of this.
 FAN_OUT_BITS = 9
 
@@ -29,8 +31,9 @@ class Hop(NamedTuple):
 
 
 def plan_hops(spark: SparkSession, entries: int) -> list[Hop]:
-    """The last hop has one team, and enough shards to keep each small and every shuffle partition busy."""
-    shards = max(-(-entries // SHARD_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    """The last hop has one team, and enough shards to keep each within ``SHARD_ENTRIES``."""
+    busy = min(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // _FEWEST_SHARD_ENTRIES)
+    shards = max(-(-entries // SHARD_ENTRIES), busy, 2)
     all_bits = (shards - 1).bit_length()
     hops = -(-all_bits // FAN_OUT_BITS)
     return [Hop(bits, 2 ** (all_bits - bits)) for bits in (all_bits * done // hops for done in range(1, hops + 1))]

@@ -42,6 +42,7 @@ class PlainModel:
 
 @pytest.mark.parametrize(("order", "fan_out_bits"), [(1, 1), (2, 2), (3, 9), (4, 9)])
 def test_scores_equal_the_formula_however_texts_fall_into_blocks(spark, monkeypatch, order, fan_out_bits):
+    monkeypatch.setattr(routing, "SHARD_ENTRIES", 1500)
     monkeypatch.setattr(routing, "FAN_OUT_BITS", fan_out_bits)
     monkeypatch.setattr(blocks, "BLOCK_TOKENS", 500)
     docs = with_clashing_columns(documents(spark, ROWS, partitions=order + 1))
