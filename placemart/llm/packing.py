@@ -26,7 +26,7 @@ from placemart.llm.tokenization import ID_BYTES, Encoder
 from placemart.parameters import require_positive
 
 # So much text is encoded at once.
-_ENCODED_BYTES = 2**22
+_ENCODED_BYTES = 2**21
 # The leftovers of so many partitions are merged by one task.
 _MERGED_PARTITIONS = 8
 # Each partition, and each merge, numbers its sequences within a range of this size.

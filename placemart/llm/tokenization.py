@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words of up to so many characters, in about 80 MB.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers the ids of so many words of up to so many characters, in about 60 MB.
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_LENGTH = 32
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = ".,;:!?"
