@@ -24,6 +24,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
         # A payload can take a megabyte, which is too much for the default of 4096 rows per batch.
         "spark.sql.parquet.columnarReaderBatchSize": "512",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # Payloads are small on disk and costly to parse, so each row group is worth a task of its own.
+        "spark.sql.files.openCostInBytes": "512k",
         # A small batch still opens a file per partition of its table, so it is worth more than one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A table has a folder per day. Listing a few hundred is quicker than starting a task for each.
