@@ -33,7 +33,7 @@ def tokenizer_file(name: str) -> Path:
 
 
 class Encoder:
-    """Encodes with a ``tokenizers`` file, which only the driver needs to see, and closes each text with ``end_id``.
+    """Encodes with a ``tokenizers`` file, which executors need not see, and closes each text with ``end_id``.
 
     A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands, and encoding word
     by word is then several times faster. A probe text tells whether that holds; any other tokenizer gets whole texts.
