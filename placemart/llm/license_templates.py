@@ -13,29 +13,57 @@ class Template(NamedTuple):
     text: str
 
 
-# Identifier, terms, and the names that follow "licensed under" and its like.
-_NAMES = (
-    ("AGPL-3.0", COPYLEFT, "the GNU Affero General Public License, version 3"),
-    ("Apache-2.0", PERMISSIVE, "the Apache License, Version 2.0", "the Apache 2.0 License"),
-    ("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License"),
-    ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License"),
-    ("CC-BY-4.0", PERMISSIVE, "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    ("CC-BY-NC-4.0", RESTRICTED, "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    (
-        "CC-BY-NC-ND-4.0",
-        RESTRICTED,
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+class _License(NamedTuple):
+    """``names`` follow "licensed under" and its like, and ``address`` is where the licence is published."""
+
+    identifier: str
+    terms: str
+    address: str
+    names: tuple[str, ...]
+
+
+# The suffix of each Creative Commons licence, its terms, and that suffix spelled out.
+_CREATIVE_COMMONS_KINDS = (
+    ("BY", PERMISSIVE, "Attribution"),
+    ("BY-NC", RESTRICTED, "Attribution-NonCommercial"),
+    ("BY-NC-ND", RESTRICTED, "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-SA", RESTRICTED, "Attribution-NonCommercial-ShareAlike"),
+    ("BY-ND", RESTRICTED, "Attribution-NoDerivatives"),
+    ("BY-SA", COPYLEFT, "Attribution-ShareAlike"),
+)
+
+
+def _creative_commons(kind: str, terms: str, title: str, version: str) -> _License:
+    title = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+    names = f"CC {kind} {version}", *(f"{article} Creative Commons {title} {version}" for article in ("a", "the"))
+    return _License(f"CC-{kind}-{version}", terms, f"creativecommons.org/licenses/{kind.lower()}/{version}", names)
+
+
+def _gnu(kind: str, title: str, version: str) -> _License:
+    short = version.removesuffix(".0")
+    names = f"the GNU {title} Public License, version {short}", f"the {kind}v{short}"
+    return _License(f"{kind}-{version}", COPYLEFT, f"gnu.org/licenses/{kind.lower()}-{version}", names)
+
+
+_LICENSES = (
+    _License(
+        "Apache-2.0",
+        PERMISSIVE,
+        "apache.org/licenses/LICENSE-2.0",
+        ("the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"),
     ),
-    ("CC-BY-NC-SA-4.0", RESTRICTED, "CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    ("CC-BY-ND-4.0", RESTRICTED, "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
-    ("CC-BY-SA-4.0", COPYLEFT, "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
-    ("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0"),
-    ("GPL-2.0", COPYLEFT, "the GNU General Public License, version 2"),
-    ("GPL-3.0", COPYLEFT, "the GNU General Public License, version 3"),
-    ("LGPL-3.0", COPYLEFT, "the GNU Lesser General Public License, version 3"),
-    ("MIT", PERMISSIVE, "the MIT License"),
-    ("MPL-2.0", COPYLEFT, "the Mozilla Public License 2.0"),
+    _License("BSD-2-Clause", PERMISSIVE, "opensource.org/licenses/BSD-2-Clause", ("the BSD 2-Clause License",)),
+    _License("BSD-3-Clause", PERMISSIVE, "opensource.org/licenses/BSD-3-Clause", ("the BSD 3-Clause License",)),
+    _License("CC0-1.0", PUBLIC_DOMAIN, "creativecommons.org/publicdomain/zero/1.0", ("CC0 1.0",)),
+    _License("ISC", PERMISSIVE, "opensource.org/licenses/ISC", ("the ISC License",)),
+    _License("MIT", PERMISSIVE, "opensource.org/licenses/MIT", ("the MIT License",)),
+    _License("MPL-2.0", COPYLEFT, "mozilla.org/MPL/2.0", ("the Mozilla Public License 2.0",)),
+    _gnu("AGPL", "Affero General", "3.0"),
+    _gnu("GPL", "General", "2.0"),
+    _gnu("GPL", "General", "3.0"),
+    _gnu("LGPL", "Lesser General", "2.1"),
+    _gnu("LGPL", "Lesser General", "3.0"),
+    *(_creative_commons(*kind, number) for kind in _CREATIVE_COMMONS_KINDS for number in ("2.0", "2.5", "3.0", "4.0")),
 )
 
 _HEADERS = (
@@ -77,8 +105,11 @@ _HEADERS = (
 )
 
 COMMON_NOTICES = _HEADERS + tuple(
-    Template(identifier, terms, f"{verb} under {name}")
-    for identifier, terms, *names in _NAMES
-    for name in names
-    for verb in ("Licensed", "Released", "Distributed")
+    Template(identifier, terms, text)
+    for identifier, terms, address, names in _LICENSES
+    for text in (
+        *(f"{verb} under {name}" for name in names for verb in ("Licensed", "Released", "Distributed", "Available")),
+        f"SPDX-License-Identifier: {identifier}",
+        address,
+    )
 )

@@ -46,6 +46,21 @@ def test_bands_retrieve_every_damaged_notice_that_exact_containment_accepts(inde
     assert None in expected and sum(0.8 <= (share or 0) < 1 for share in expected) > 20
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("Licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"]),
+        ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License", ["CC-BY-NC-ND-2.5"]),
+        ('<a rel="license" href="https://creativecommons.org/licenses/by-nc/3.0/">', ["CC-BY-NC-3.0"]),
+        ("The MIT library is available under the terms of a driving license, version 3", []),
+    ],
+)
+def test_tags_links_and_older_versions_name_their_own_licence(index, text, expected):
+    assert [notice["license"] for notice in index.notices(pa.array([text]))[0]] == expected
+
+
 def test_bands_are_the_fewest_that_keep_the_promise():
     settings = ScanSettings()
     for jaccard in (0.1, 0.2, 0.5):
