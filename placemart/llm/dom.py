@@ -1,8 +1,11 @@
 """A web page as a tree of block elements with its runs of text, and the alignment of two such trees."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import escape, unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import xxhash
@@ -138,25 +141,59 @@ class Aligner:
         return self._matchings[shapes]
 
     def _match_children(self, ours: list[Element], theirs: list[Element]) -> tuple[int, dict[int, int]]:
-        if [child.shape for child in ours] == [child.shape for child in theirs]:
-            size = sum(self._match(child, child)[0] for child in ours)
-            return size + 1, {child.shape: number for number, child in enumerate(ours)}
-        best = [[0] * (len(theirs) + 1)]
-        for child in ours:
-            above, row = best[-1], [0]
-            for column, other in enumerate(theirs):
-                row.append(max(row[column], above[column + 1], above[column] + self._match(child, other)[0]))
-            best.append(row)
-        matched, row, column = {}, len(ours), len(theirs)
-        while row and column:
-            if best[row][column] == best[row - 1][column]:
-                row -= 1
-            elif best[row][column] == best[row][column - 1]:
-                column -= 1
-            else:
-                row, column = row - 1, column - 1
-                matched[ours[row].shape] = column
-        return best[-1][-1] + 1, matched
+        """No matching beats equal shapes at either end. Between them, only children of one label are compared."""
+        head = _equal_shapes(ours, theirs)
+        tail = _equal_shapes(ours[head:][::-1], theirs[head:][::-1])
+        ends = [*zip(ours, range(head)), *zip(ours[len(ours) - tail :], range(len(theirs) - tail, len(theirs)))]
+        by_label = defaultdict(list)
+        for number in reversed(range(head, len(theirs) - tail)):
+            by_label[theirs[number].label].append(number)
+        options = (
+            (child, number, self._match(child, theirs[number])[0])
+            for child in ours[head : len(ours) - tail]
+            for number in by_label[child.label]
+        )
+        pairs = [*ends, *_heaviest_chain(options, len(theirs))]
+        size = sum(self._match(child, theirs[number])[0] for child, number in pairs)
+        return size + 1, {child.shape: number for child, number in pairs}
+
+
+class _Chain(NamedTuple):
+    weight: int = 0
+    last: tuple[Element, int] | None = None
+    before: "_Chain | None" = None
+
+
+def _equal_shapes(ours: list[Element], theirs: list[Element]) -> int:
+    """How many elements from the start on have the same shape on both sides."""
+    return sum(takewhile(bool, (one.shape == other.shape for one, other in zip(ours, theirs))))
+
+
+def _heaviest_chain(options: Iterable[tuple[Element, int, int]], partners: int) -> Iterator[tuple[Element, int]]:
+    """The pairs of child and partner number that keep both orders and weigh most.
+
+    ``options`` come child by child, with falling numbers. A Fenwick tree holds the best chain that ends below each
+    number, so there is no table of all children by all partners.
+    """
+    tree = [_Chain()] * (partners + 1)
+
+    def best_below(number: int) -> _Chain:
+        best = tree[0]
+        while number:
+            best = tree[number] if tree[number].weight >= best.weight else best
+            number &= number - 1
+        return best
+
+    for child, number, weight in options:
+        before = best_below(number)
+        chain, node = _Chain(before.weight + weight, (child, number), before), number + 1
+        while node <= partners and chain.weight > tree[node].weight:
+            tree[node] = chain
+            node += node & -node
+    chain = best_below(partners)
+    while chain.last:
+        yield chain.last
+        chain = chain.before
 
 
 def _hash(*parts: object) -> int:
