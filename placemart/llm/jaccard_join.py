@@ -83,6 +83,21 @@ class JaccardJoin:
         links = self._links_across(self._records.withColumn("root", F.col("node")))
         return links.selectExpr("node AS class_id", "parent AS other_class_id", "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """The rows of ``members`` with ``n_links``: how many other rows each links with, its copies included.
+
+        Copies are counted by the size of their class, and never paired.
+        """
+        sizes = store(self._members.groupBy("node").count())
+        ends = store(self.pairs()).selectExpr(
+            "stack(2, class_id, other_class_id, other_class_id, class_id) AS (class_id, node)"
+        )
+        partners = lookup(ends, sizes, ["node"], "inner").select("class_id", "count")
+        copies = sizes.selectExpr("node AS class_id", "count - 1 AS count")
+        totals = partners.unionByName(copies).groupBy("class_id").agg(F.sum("count").alias("n_links"))
+        counted = lookup(self._members, totals.withColumnRenamed("class_id", "node"), ["node"])
+        return counted.selectExpr("row.*", "size AS n_shingles", "node AS class_id", "n_links")
+
     def components(self) -> DataFrame:
         """One row per input row: its keys, ``n_shingles``, and as ``first`` the least keys that links lead to.
 

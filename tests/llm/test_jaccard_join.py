@@ -1,6 +1,7 @@
 """The prefix join against comparing every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -51,19 +52,20 @@ def test_pairs_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
     texts = hard_texts()
     random.Random(width).shuffle(texts)
     sets = [shingle_set(text, width) for text in texts]
-    links, roots = {}, list(range(len(texts)))
+    links, roots, degrees = {}, list(range(len(texts))), Counter()
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if (common := len(a & b)) and common >= Fraction(threshold) * (len(a) + len(b) - common):
             links[frozenset([a, b])] = common / (len(a) + len(b) - common)
+            degrees.update([one, other])
             least, most = sorted([roots[one], roots[other]])
             roots = [least if root == most else root for root in roots]
 
     join = JaccardJoin(
         with_clashing_columns(documents(spark, enumerate(texts))), width=width, threshold=float(threshold)
     )
-    members, pairs, components = in_parallel(
-        spark, lambda: join.members().collect(), lambda: join.pairs().collect(), lambda: join.components().collect()
-    )
+    results = join.members, join.pairs, join.link_counts, join.components
+    members, pairs, counts, components = in_parallel(spark, *(lambda get=get: get().collect() for get in results))
+    assert sorted((row.doc_id, row.n_links) for row in counts) == [(n, degrees[n]) for n in range(len(texts))]
     assert sorted((row.doc_id, row.n_shingles, row.first.doc_id) for row in components) == [
         (number, len(own), root) for number, (own, root) in enumerate(zip(sets, roots, strict=True))
     ]
