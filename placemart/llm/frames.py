@@ -91,9 +91,13 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield partial(_store_in, f"{shared}/{name}")
 
 
-def _store_in(folder: str, rows: DataFrame) -> DataFrame:
-    """The shuffle files behind a written table are of no more use, and are released at once."""
-    spark, path = rows.sparkSession, f"{folder}/placemart-{uuid.uuid4().hex}"
+def store_at(path: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back. The shuffle files behind them are released at once."""
+    spark = rows.sparkSession
     with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    return store_at(f"{folder}/placemart-{uuid.uuid4().hex}", rows)

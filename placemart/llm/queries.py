@@ -28,9 +28,14 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 2
 FOLDS = 5
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def in_fold(fold: int) -> Column:
