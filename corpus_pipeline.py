@@ -17,9 +17,10 @@ from placemart.llm.jaccard_join import JaccardJoin
 from placemart.llm.language_id import fit_dictionaries, identify_languages
 from placemart.llm.packing import assemble_sequences, pack_documents
 from placemart.llm.perplexity_filter import judge_quality
-from placemart.llm.queries import DOCUMENT_COLUMNS, END_ID, production_encoder, read_table
+from placemart.llm.queries import DOCUMENT_COLUMNS, END_ID, production_encoder, read_table, table_path
+from placemart.llm.stages import Receipt, run_stages
 from placemart.operators.relational import lookup
-from placemart.session import build_session
+from placemart.session import build_session, scratch_folder
 
 # Together these tell a row from every row that is not its exact repeat.
 _ROW_KEYS = ("doc_id", "fingerprint")
@@ -74,10 +75,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return spark.read.parquet(run_in(spark, sf_dir, scratch_folder(spark))[-1].result)
+
+
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> list[Receipt]:
+    """Run the stages that are not finished in ``work_dir`` yet, and tell what each stage wrote."""
+    return run_stages(spark, STAGES, table_path(sf_dir, "documents"), sf_dir, work_dir)
 
 
 def main() -> None:
@@ -85,8 +88,13 @@ def main() -> None:
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work", help="a shared folder for the result of each stage; name it again to resume")
     options = parser.parse_args()
-    assemble_sequences(run(build_session(), options.tables), pad_id=END_ID).write.parquet(options.output)
+    spark = build_session()
+    receipts = run_in(spark, options.tables, options.work or scratch_folder(spark))
+    assemble_sequences(spark.read.parquet(receipts[-1].result), pad_id=END_ID).write.parquet(options.output)
+    for receipt in receipts:
+        print(f"{receipt.stage}: {receipt.rows} rows")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
