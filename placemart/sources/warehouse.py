@@ -1,5 +1,6 @@
 """A database of partitioned, sorted Parquet tables under one folder."""
 
+from collections import Counter
 from collections.abc import Collection
 from contextlib import suppress
 from typing import NamedTuple
@@ -166,6 +167,17 @@ class Warehouse:
         base = self.version(table)
         self.replace(table, self.read_stored(table), base=base)
 
+    def gather(self, table: Table, max_folders: int) -> None:
+        """Like ``repack``, but only for partitions of more than ``max_folders``. It gives way to any other writer."""
+        base = self.version(table)
+        sizes = Counter(map(_partition_of, base.folders))
+        scattered = {folder for folder in base.folders if sizes[_partition_of(folder)] > max_folders}
+        if scattered:
+            kept = [folder for folder in base.folders if folder not in scattered]
+            merged = self._write(table, self._read_files(table, Version(folders=sorted(scattered))), base)
+            with suppress(FileExistsError):
+                self._publish(table, base, folders=kept + merged)
+
     def byte_size(self, table: Table) -> int:
         """The size of the table's current files."""
         version = self.version(table)
