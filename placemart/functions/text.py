@@ -24,6 +24,11 @@ def has_content(text: Column | str) -> Column:
     return F.rlike(text, F.lit(NOT_SPACE)).eqNullSafe(True)
 
 
+def first_visible(text: Column | str) -> Column:
+    """The first character other than white space; empty if there is none."""
+    return F.regexp_extract(text, NOT_SPACE, 0)
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of empty text."""
     return F.nullif(text, F.lit(""))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemart.operators import history, reports
+from placemart.functions.text import first_visible
+from placemart.operators import history, marts, reports
 from placemart.queries import defaults, views
 from placemart.session import materialize
 
@@ -11,7 +12,10 @@ _DATED_RATING = ("rating", "review_date")
 
 def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per facility with its review count, stars and date range."""
-    return reports.scorecards(views.reviews(spark, data_dir), views.facilities(spark, data_dir))
+    # Texts are only counted, so one visible character of each is all that needs sorting and shuffling.
+    sightings = views.review_sightings(spark, data_dir).withColumn("review_text", first_visible("review_text"))
+    reviews = marts.fact_reviews(sightings, (*_DATED_RATING, "review_text"))
+    return reports.scorecards(reviews, views.facilities(spark, data_dir))
 
 
 def rating_rollup_by_type_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
