@@ -1,7 +1,7 @@
 """A web page as a tree of block elements with its runs of text, and the alignment of two such trees."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import escape, unescape
@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import xxhash
 
+from placemart.llm.furniture import is_furniture, is_hidden
+
 # Elements that start a new block of text. All others flow within one.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -17,6 +19,10 @@ _BLOCKS = frozenset(
 )
 # Elements whose content a reader does not see as text.
 _UNSEEN = frozenset("audio button iframe noscript object select svg template video".split())
+# Elements that have no content and no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements around the whole page, whose attributes say nothing about any part of it.
+_OUTERMOST = frozenset("body head html".split())
 # The open elements that the start of another ends, because their end tags are optional.
 _ENDS = {
     "li": {"li"},
@@ -31,13 +37,14 @@ _MAX_DEPTH = 200
 _DIGITS = re.compile(r"\d+")
 # Whatever is left open runs to the end of the page, so no text makes the search fail and start over.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|textarea|title)(?![^\s/>]).*?(?:</\1[^>]*+>?|\Z)
+    r"""<(?: !(?=--).*?(?:--!?>|\Z)
+           | (script|style|textarea|title(?!\s*+/>))(?![^\s/>]).*?(?:</\1[^>]*+>?|\Z)
            | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 # Eight digits are beyond any code point already, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
 
@@ -88,7 +95,11 @@ class Page(NamedTuple):
 
 
 def parse_page(html: str | None) -> Page:
-    """Read any text as HTML. Tags that are never closed end with their parent, and stray end tags are ignored."""
+    """Read any text as HTML. Tags that are never closed end with their parent, and stray end tags are ignored.
+
+    Inline elements are no part of the tree. The text of hidden ones is left out, and so is a block that lies wholly in
+    inline furniture, such as ``<span class="ad">``. Within a sentence or in preformatted text, such a mark is ignored.
+    """
     reader, position = _PageReader(), 0
     html = _LONG_REFERENCE.sub(r"&#\1", html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     for markup in _MARKUP.finditer(html):
@@ -200,53 +211,107 @@ def _hash(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest(repr(parts).encode())
 
 
+def _read_attributes(written: str) -> dict[str, str]:
+    return {name.lower(): unescape(value.strip("\"'")) for name, value in _ATTRIBUTE.findall(written)}
+
+
+class _OpenTags:
+    """A stack of tags in which closing one that is not open takes no search."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self._counts = Counter()
+
+    def open(self, tag: str) -> None:
+        self.tags.append(tag)
+        self._counts[tag] += 1
+
+    def close(self, tag: str) -> bool:
+        """End the innermost such element with all inside it, and tell whether there was one."""
+        before = self._counts[tag]
+        while before and self._counts[tag] == before:
+            self._counts[self.tags.pop()] -= 1
+        return before > 0
+
+    def clear(self) -> None:
+        self.tags.clear()
+        self._counts.clear()
+
+
 class _PageReader:
     def __init__(self):
         self.page = Page([Element("", {}, None)], [])
         self._open = self.page.elements[:1]
-        self._unseen: list[str] = []
+        self._unseen, self._furniture = _OpenTags(), _OpenTags()
         self._texts: list[str] = []
-        self._in_link, self._link_chars = False, 0
+        self._in_link, self._link_chars, self._has_content = False, 0, False
 
     def open_tag(self, tag: str, attributes: str) -> None:
-        if tag in _UNSEEN and not attributes.endswith("/"):
-            self._unseen.append(tag)
-        elif self._unseen:
-            return
-        elif tag == "a":
-            self._in_link = True
+        empty = tag in _VOID or attributes.endswith("/")
+        if self._unseen.tags and self._unseen.tags[0] not in _UNSEEN and tag in _BLOCKS and self._is_ended_by(tag):
+            self._unseen.clear()
+        if self._unseen.tags or tag in _UNSEEN:
+            if not empty:
+                self._unseen.open(tag)
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag in _BLOCKS:
-            self.end_block()
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()) or len(self._open) > _MAX_DEPTH:
-                self._open.pop()
-            given = {name.lower(): unescape(value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes)}
-            element = Element(tag, given, self._open[-1])
-            element.parent.children.append(element)
-            self.page.elements.append(element)
-            self._open.append(element)
+        elif tag in _BLOCKS or (_is_custom_furniture(tag) and not empty):
+            self._open_block(tag, attributes)
+        else:
+            self._in_link |= tag == "a"
+            if not empty and tag not in _OUTERMOST:
+                self._open_inline(tag, attributes)
 
     def close_tag(self, tag: str) -> None:
-        if self._unseen:
-            if tag in _UNSEEN and tag in self._unseen:
-                while self._unseen.pop() != tag:
-                    pass
-        elif tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS:
-            self.end_block()
-            self._in_link = False
-            if any(element.tag == tag for element in reversed(self._open)):
-                while self._open.pop().tag != tag:
-                    pass
+        if self._unseen.tags and self._unseen.close(tag):
+            return
+        if tag in _BLOCKS or _is_custom_furniture(tag):
+            self._close_block(tag)
+        elif not self._unseen.tags:
+            self._in_link &= tag != "a"
+            self._furniture.close(tag)
 
     def add_text(self, text: str) -> None:
-        if text and not self._unseen:
+        if text and not self._unseen.tags:
             self._texts.append(unescape(text))
             self._link_chars += len(self._texts[-1].strip()) if self._in_link else 0
+            self._has_content |= not self._furniture.tags and not self._texts[-1].isspace()
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
+        if self._has_content and (text := " ".join("".join(self._texts).split())):
             self.page.blocks.append(TextBlock(self._open[-1], text, 2 * self._link_chars > len(text)))
-        self._texts, self._link_chars = [], 0
+        self._texts, self._link_chars, self._has_content = [], 0, False
+
+    def _is_ended_by(self, block_tag: str) -> bool:
+        return self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(block_tag, ())
+
+    def _open_block(self, tag: str, attributes: str) -> None:
+        self.end_block()
+        self._furniture.clear()
+        while self._is_ended_by(tag) or len(self._open) > _MAX_DEPTH:
+            self._open.pop()
+        element = Element(tag, _read_attributes(attributes), self._open[-1])
+        element.parent.children.append(element)
+        self.page.elements.append(element)
+        self._open.append(element)
+
+    def _close_block(self, tag: str) -> None:
+        self.end_block()
+        self._furniture.clear()
+        self._in_link = False
+        if any(element.tag == tag for element in reversed(self._open)):
+            self._unseen.clear()
+            while self._open.pop().tag != tag:
+                pass
+
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        given = _read_attributes(attributes) if _TELLING_ATTRIBUTE.search(attributes) else {}
+        if given and is_hidden(given):
+            self._unseen.open(tag)
+        elif self._furniture.tags or (given and self._open[-1].tag != "pre" and is_furniture(tag, given, True)):
+            self._furniture.open(tag)
+
+
+def _is_custom_furniture(tag: str) -> bool:
+    """Whether this is a site's own element with a name like ``cookie-banner``. It is read as a block."""
+    return "-" in tag and is_furniture(tag, {}, False)

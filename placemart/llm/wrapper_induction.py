@@ -6,7 +6,6 @@ content. Adverts and comments vary too, and a host may have a single page, so wh
 page furniture is left out as well.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -19,20 +18,10 @@ from pyspark.sql import functions as F
 
 from placemart.llm.dom import Aligner, Element, Page, TextBlock, parse_page
 from placemart.llm.frames import store, unused_name, with_measures
+from placemart.llm.furniture import is_comment, is_furniture
 from placemart.llm.urls import url_host
 from placemart.operators.relational import lookup
 
-# Elements, ARIA roles, and words in ids and classes by which pages commonly mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu nav navbar navigation newsletter notice popup promo related share sidebar sponsor sponsored".split()
-)
-# Classes such as "has-sidebar" or "tag-cookies" describe an element, and do not say what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 
 @dataclass(frozen=True)
 class Induction:
@@ -160,40 +149,40 @@ def _declares_article(element: Element) -> bool:
 
 def _furniture(page: Page) -> set[Element]:
     """The elements that the markup sets apart from the content, with all that they hold except ``<main>``."""
-    furniture, in_article, frames = set(), set(), _frames(page)
+    furniture, in_article, frames, remarks = set(), set(), _frames(page), _remarks(page)
     for element in page.elements:
         if _declares_article(element) or element.parent in in_article:
             in_article.add(element)
-        marked = element not in frames and _is_furniture(element, element in in_article)
-        if element.tag != "main" and (marked or element.parent in furniture):
+        marked = element in remarks or is_furniture(element.tag, element.attributes, element in in_article)
+        if element.tag != "main" and ((marked and element not in frames) or element.parent in furniture):
             furniture.add(element)
     return furniture
 
 
+def _remarks(page: Page) -> set[Element]:
+    """The articles that follow a paragraph of the article around them, which is how HTML marks readers' comments."""
+    around, begun, remarks = {None: None}, set(), set()
+    for element in page.elements:
+        outer = around[element.parent]
+        around[element] = element if element.tag == "article" else outer
+        if element.tag == "p" and outer and element.parent.tag != "header":
+            begun.add(outer)
+        elif element.tag == "article" and outer in begun:
+            remarks.add(element)
+    return remarks
+
+
 def _frames(page: Page) -> set[Element]:
-    """The elements around a headline and most of the text. Some sites wrap that in a form or a "sidebar-layout"."""
-    chars, headed = Counter(), set()
+    """The elements around a headline and most of the text. Some sites wrap that in a form or a "sidebar-layout".
+
+    Comments can outweigh their article and have a headline too, so they are a frame only if they hold every headline.
+    """
+    chars, headlines, root = Counter(), Counter(), page.elements[0]
     for block in page.blocks:
         chars[block.element] += len(block.text)
     for element in reversed(page.elements[1:]):
         chars[element.parent] += chars[element]
-        if element.tag == "h1" or element in headed:
-            headed.add(element.parent)
-    return {element for element in headed if 2 * chars[element] > chars[page.elements[0]] and element.tag != "header"}
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    """A header inside the article is its headline."""
-    attributes = element.attributes
-    words = {element.tag}
-    if attributes:
-        names = _DESCRIPTIVE_CLASS.sub("", element.names())
-        words.update(word.lower() for word in _NAME_WORD.findall(names))
-    return (
-        element.tag in _FURNITURE_TAGS
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and not in_article)
-        or attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or "display:none" in attributes.get("style", "").replace(" ", "")
-    )
+        if element.tag == "h1" or element in headlines:
+            headlines[element.parent] += headlines[element] or 1
+    large = (element for element in headlines if 2 * chars[element] > chars[root] and element.tag != "header")
+    return {one for one in large if headlines[one] == headlines[root] or not is_comment(one.tag, one.attributes)}
