@@ -37,13 +37,16 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 class Vocabulary(NamedTuple):
     """Numbers the tokens of all languages; a word of two languages is two tokens.
 
-    ``languages`` and ``members``, the number of words that share a token, are indexed by token.
+    ``languages`` and ``members``, the number of words that share a token, are indexed by token. ``homes`` has, for each
+    of the sorted ``words``, the language that uses it most often.
     """
 
     hashes: np.ndarray
     tokens: np.ndarray
     languages: np.ndarray
     members: np.ndarray
+    words: np.ndarray
+    homes: np.ndarray
 
     @property
     def bits(self) -> int:
@@ -54,10 +57,16 @@ class Vocabulary(NamedTuple):
         """Which of these languages have tokens."""
         return find(self.hashes, languages ^ _BOUNDARY) >= 0
 
-    def encode(self, words: Ragged, languages: np.ndarray, order: int) -> tuple[Ragged, np.ndarray]:
-        """Texts of known languages as tokens between boundaries, and a mask of all tokens but the padding."""
-        places = find(self.hashes, words.values ^ words.spread(languages))
-        places = np.where(places >= 0, places, words.spread(find(self.hashes, languages ^ _RARE)))
+    def encode(
+        self, words: Ragged, languages: np.ndarray, order: int, by_word: np.ndarray | None = None
+    ) -> tuple[Ragged, np.ndarray]:
+        """Texts of known languages as tokens between boundaries, and a mask of all tokens but the padding.
+
+        ``by_word`` gives each word a known language of its own.
+        """
+        by_word = words.spread(languages) if by_word is None else by_word
+        places = find(self.hashes, words.values ^ by_word)
+        places[places < 0] = find(self.hashes, by_word[places < 0] ^ _RARE)
         sizes = words.sizes + order
         padded = Ragged.of_sizes(np.repeat(self.tokens[find(self.hashes, languages ^ _BOUNDARY)], sizes), sizes)
         padded.values[Ragged.ranges(padded.starts + order - 1, words.sizes).values] = self.tokens[places]
@@ -96,14 +105,16 @@ class KneserNeyModel(NamedTuple):
             in_context[rows >= 0] = table.probabilities[rows[rows >= 0]]
         return in_context, alone
 
-    def perplexities(self, words: Ragged, languages: np.ndarray) -> np.ndarray:
+    def perplexities(self, words: Ragged, languages: np.ndarray, by_word: np.ndarray | None = None) -> np.ndarray:
         """Two rows: each text's perplexity, and that under the unigrams alone. NaN for an unknown language.
 
-        A rare or new word gets an equal part of the probability of its language's class of rare words.
+        A rare or new word gets an equal part of the probability of its language's class of rare words. Where
+        ``by_word`` changes the language within a text, the model backs off to the unigrams of the new one.
         """
         known = self.vocabulary.knows(languages)
+        by_word = None if by_word is None else by_word[words.spread(known)]
         words = Ragged.of_sizes(words.values[words.spread(known)], words.sizes[known])
-        tokens, predicted = self.vocabulary.encode(words, languages[known], len(self.tables))
+        tokens, predicted = self.vocabulary.encode(words, languages[known], len(self.tables), by_word)
         shared = tokens.sums(np.log10(self.vocabulary.members[tokens.values]))
         perplexities = np.full((2, len(known)), np.nan)
         for row, weights in zip(perplexities, self.log_probabilities(tokens.values), strict=True):
@@ -180,7 +191,10 @@ def _vocabulary(words: DataFrame, min_count: int) -> Vocabulary:
     tokens = np.argsort(hashes[ranking])
     language_numbers = np.unique(entries["language"].to_numpy(), return_inverse=True)[1]
     members = entries["members"].to_numpy()
-    return Vocabulary(hashes[ranking][tokens], tokens.astype(np.uint64), language_numbers[ranking], members[ranking])
+    distinct, most_used = np.unique(_unsigned(entries["word"])[ranking], return_index=True)
+    homes = _unsigned(entries["language"])[ranking][most_used]
+    by_token = language_numbers[ranking], members[ranking]
+    return Vocabulary(hashes[ranking][tokens], tokens.astype(np.uint64), *by_token, distinct, homes)
 
 
 def _dealt(sender: int, hop: Hop, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:

@@ -10,8 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placemart.llm.arrays import Ragged
 from placemart.llm.frames import store, with_measures
 from placemart.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, language_key
+from placemart.llm.quotations import word_languages
 from placemart.llm.text_statistics import STATISTICS, SYMBOLS, text_statistics
 from placemart.llm.words import split_words
 from placemart.operators.relational import lookup
@@ -47,6 +49,8 @@ def judge_quality(
     too many repeated), ``kept``, the ``reason`` if not, the ``perplexity`` and its language's band. Medians are taken
     over all texts that pass the base rules. Many copies make any text predictable, and deduplication should keep one
     of them, so a text is too predictable only if its perplexity under the unigrams is as far below their median.
+    A good text may quote other languages, so the upper band is held against ``quoting_perplexity``, for which each such
+    passage is scored in its own language. It is never above ``perplexity``.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own. Where the model lacks a
     language, perplexity is null and the base rules decide. Repeated rows get equal verdicts; a perplexity on the edge
@@ -54,7 +58,7 @@ def judge_quality(
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or fit_kneser_ney(docs.where(is_prose())))
     texts = docs.select(F.struct(*keys).alias("keys"), "text", language_key().alias("language"))
-    schema = f"{STATISTICS}, perplexity double, unigram_perplexity double"
+    schema = f"{STATISTICS}, perplexity double, unigram_perplexity double, quoting_perplexity double"
     measured = with_measures(texts, partial(_measure, shared), schema, "text", F.col("language"))
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -68,13 +72,13 @@ def judge_quality(
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(F.expr("perplexity > upper_band"), "high_perplexity")
+        .when(F.expr("quoting_perplexity > upper_band"), "high_perplexity")
         .when(F.expr("perplexity < lower_band AND unigram_perplexity < lower_unigram_band"), "low_perplexity")
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = ["base_failed", reason.isNull().alias("kept"), reason.alias("reason")]
     banded = lookup(measured, bands, ["language"])
-    return banded.select("keys.*", *counts, *verdict, "perplexity", "lower_band", "upper_band")
+    return banded.select("keys.*", *counts, *verdict, "perplexity", "quoting_perplexity", "lower_band", "upper_band")
 
 
 def _median(perplexity: str) -> Column:
@@ -83,7 +87,19 @@ def _median(perplexity: str) -> Column:
 
 
 def _measure(model: Broadcast, texts: pa.Array, languages: pa.Array) -> dict:
-    words = split_words(texts, lower_case=False)
-    in_context, alone = model.value.perplexities(words, languages.to_numpy().view(np.uint64))
-    perplexities = {"perplexity": np.ma.masked_invalid(in_context), "unigram_perplexity": np.ma.masked_invalid(alone)}
-    return text_statistics(texts, words) | perplexities
+    words, keys = split_words(texts, lower_case=False), languages.to_numpy().view(np.uint64)
+    in_context, alone = model.value.perplexities(words, keys)
+    quoting = np.fmin(in_context, _quoting_perplexities(model.value, words, keys))
+    perplexities = {"perplexity": in_context, "unigram_perplexity": alone, "quoting_perplexity": quoting}
+    return text_statistics(texts, words) | {name: np.ma.masked_invalid(found) for name, found in perplexities.items()}
+
+
+def _quoting_perplexities(model: KneserNeyModel, words: Ragged, languages: np.ndarray) -> np.ndarray:
+    """Only the texts that quote another language are scored again. The others get NaN."""
+    spoken = word_languages(model.vocabulary, words, languages)
+    quoting = words.sums(spoken != words.spread(languages)) > 0
+    theirs = words.spread(quoting)
+    texts = Ragged.of_sizes(words.values[theirs], words.sizes[quoting])
+    perplexities = np.full(len(languages), np.nan)
+    perplexities[quoting] = model.perplexities(texts, languages[quoting], spoken[theirs])[0]
+    return perplexities
