@@ -71,7 +71,7 @@ class CountedCorpus:
         counters = range(len(self._answers))
 
         def measure_block(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            block = _open_block(stored, 0)
+            block = open_block(stored, 0)
             totals = [_totals(answers.filter(pc.field("counter") == counter)) for counter in counters]
             return pa.table({"row": block.rows, **function(block, totals)})
 
@@ -86,13 +86,13 @@ def _cut_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         parts.append(Block(pa.concat_arrays([portion["row"]]), split_words(portion["text"])))
         tokens += len(portion) + len(parts[-1].words.values)
         if tokens >= block_tokens:
-            yield _close_block(parts, tokens)
+            yield close_block(parts, tokens)
             parts, tokens = [], 0
     if parts:
-        yield _close_block(parts, tokens)
+        yield close_block(parts, tokens)
 
 
-def _close_block(parts: list[Block], tokens: int) -> pa.RecordBatch:
+def close_block(parts: list[Block], tokens: int) -> pa.RecordBatch:
     """Words are numbered by falling frequency, so that most numbers are small and pack tightly."""
     rows, words = pa.concat_arrays([part.rows for part in parts]), Ragged.concatenate([part.words for part in parts])
     numbers, vocabulary = pd.factorize(words.values)
@@ -108,7 +108,8 @@ def _close_block(parts: list[Block], tokens: int) -> pa.RecordBatch:
     )
 
 
-def _open_block(stored: pa.Table | pa.RecordBatch, index: int) -> Block:
+def open_block(stored: pa.Table | pa.RecordBatch, index: int) -> Block:
+    """The block that ``close_block`` made this row of."""
     vocabulary, numbers, sizes = (unpack(stored[name][index].as_py())[0] for name in ("vocabulary", "numbers", "sizes"))
     return Block(stored["rows"][index].values, Ragged.of_sizes(vocabulary[numbers.view(np.int64)], sizes))
 
@@ -116,7 +117,7 @@ def _open_block(stored: pa.Table | pa.RecordBatch, index: int) -> Block:
 def _ask(counter: Counter, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, block in enumerate(batch["block"].to_pylist()):
-            yield _requests(block, hop, *counter(_open_block(batch, index)))
+            yield _requests(block, hop, *counter(open_block(batch, index)))
 
 
 def _requests(sender: int, hop: Hop, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

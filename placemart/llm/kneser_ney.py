@@ -1,125 +1,102 @@
-"""An interpolated modified Kneser-Ney model per language, counted by Spark and kept in sorted hash arrays.
+"""An unpruned interpolated modified Kneser-Ney model per language, kept in sharded sorted hash arrays.
 
 The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-Every n-gram of every text is counted, and all of them enter the discounts, continuation counts and history totals.
-The arrays then hold the n-grams that make up at least ``min_share`` of the tokens. A rarer one leaves its probability
-to the backoff weight of its history, so each distribution still sums to one. That bounds the model by ``1 / min_share``
-entries per order for a corpus of any size, and lets texts be scored where they lie.
+Every word and n-gram keeps its exact count, and each language has its own discounts, so no language affects the model
+of another. No machine holds the whole model: blocks of texts send their n-grams to the shards that add them up, from
+the longest order down, and are told the totals of just those n-grams.
+
+Such a model knows its own texts by heart, junk included. So a token that it has learned is predicted by leaving one
+out: from the counts as they would be without that one occurrence, at the same discounts.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from placemart.llm.arrays import PARTS, Ragged, deal_counts, find, merge_counts, mix, sum_by_key, unpack_counts
-from placemart.llm.frames import in_portions, valid_text, working_tables
+from placemart.llm.arrays import PARTS, Ragged, mix, pack_counts, unpack, unpack_counts
+from placemart.llm.blocks import Block, close_block, open_block
+from placemart.llm.frames import Store, in_portions, valid_text, working_tables
+from placemart.llm.quotations import Homes, word_languages
 from placemart.llm.routing import Hop, plan_hops
+from placemart.llm.tallies import receive, send, tally
 from placemart.llm.words import split_words
 from placemart.operators.relational import union_all
 from placemart.parameters import require_positive
 
-# Stand-ins for word hashes: the token that pads the start of a text and ends it, and the class of all rare words.
-_BOUNDARY, _RARE = 1, 2
-# A task counts so much text before it sends counts on.
-_COUNTING_BYTES = 12 * 2**20
-# For counts of 0, 1, 2 and more, where a corpus is too small or too regular for the estimate.
+# A block is closed once it has so many words and texts.
+BLOCK_TOKENS = 800_000
+# Stand-ins for word hashes: the token that pads the start of a text and ends it, and a language's counts of counts.
+_BOUNDARY, _SPECTRUM = 1, 2
+# For counts of 0, 1, 2 and more, where a language is too small or too regular for the estimate.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+_WORDS = "tokens bigint, vocabulary binary, numbers binary, sizes binary"
+
+
+class Predictions(NamedTuple):
+    """The log10 probability of each word of some texts and of each text's end. NaN in a language without a model.
+
+    ``alone`` is that under the unigrams. ``quoted`` has the texts of the mask ``quoting`` once more, with each passage
+    in its own language.
+    """
 
+    in_context: Ragged
+    alone: Ragged
+    quoted: Ragged
+    quoting: np.ndarray
 
-class Vocabulary(NamedTuple):
-    """Numbers the tokens of all languages; a word of two languages is two tokens.
 
-    ``languages`` and ``members``, the number of words that share a token, are indexed by token. ``homes`` has, for each
-    of the sorted ``words``, the language that uses it most often.
+class KneserNeyCorpus:
+    """Rows of ``text``, ``language`` (see ``language_key``) and ``learned``, under the model of those that are learned.
+
+    Words lie between ASCII white space and keep their case. Null and empty texts add nothing; repeated rows count each
+    time. ``describe`` gets texts and their words while both are at hand, and adds the columns of ``described``.
     """
 
-    hashes: np.ndarray
-    tokens: np.ndarray
-    languages: np.ndarray
-    members: np.ndarray
-    words: np.ndarray
-    homes: np.ndarray
-
-    @property
-    def bits(self) -> int:
-        """The width of a token in the key of an n-gram."""
-        return len(self.tokens).bit_length()
-
-    def knows(self, languages: np.ndarray) -> np.ndarray:
-        """Which of these languages have tokens."""
-        return find(self.hashes, languages ^ _BOUNDARY) >= 0
-
-    def encode(
-        self, words: Ragged, languages: np.ndarray, order: int, by_word: np.ndarray | None = None
-    ) -> tuple[Ragged, np.ndarray]:
-        """Texts of known languages as tokens between boundaries, and a mask of all tokens but the padding.
-
-        ``by_word`` gives each word a known language of its own.
-        """
-        by_word = words.spread(languages) if by_word is None else by_word
-        places = find(self.hashes, words.values ^ by_word)
-        places[places < 0] = find(self.hashes, by_word[places < 0] ^ _RARE)
-        sizes = words.sizes + order
-        padded = Ragged.of_sizes(np.repeat(self.tokens[find(self.hashes, languages ^ _BOUNDARY)], sizes), sizes)
-        padded.values[Ragged.ranges(padded.starts + order - 1, words.sizes).values] = self.tokens[places]
-        predicted = np.ones(len(padded.values), bool)
-        predicted[padded.starts[:, None] + np.arange(order - 1)] = False
-        return padded, predicted
-
-
-class NgramTable(NamedTuple):
-    """The n-grams of one order, sorted by hash, with their log10 probabilities and backoff weights."""
-
-    hashes: np.ndarray
-    probabilities: np.ndarray
-    backoffs: np.ndarray
-
-
-class KneserNeyModel(NamedTuple):
-    """``tables[k]`` holds the n-grams of k + 1 tokens, and ``unigram_rows`` each token's row in the first."""
-
-    vocabulary: Vocabulary
-    tables: list[NgramTable]
-    unigram_rows: np.ndarray
-
-    def log_probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log10 probability of each token after those before it, and without regard to them."""
-        rows = self.unigram_rows[tokens]
-        alone = self.tables[0].probabilities[rows]
-        in_context = alone.copy()
-        keys = tokens
-        for shorter, table in zip(self.tables, self.tables[1:], strict=False):
-            keys, histories = np.roll(keys, 1) << self.vocabulary.bits | tokens, np.roll(rows, 1)
-            in_context[histories >= 0] += shorter.backoffs[histories[histories >= 0]]
-            possible = (rows >= 0) & (histories >= 0)
-            rows = np.full(len(tokens), -1)
-            rows[possible] = find(table.hashes, mix(keys[possible]))
-            in_context[rows >= 0] = table.probabilities[rows[rows >= 0]]
-        return in_context, alone
-
-    def perplexities(self, words: Ragged, languages: np.ndarray, by_word: np.ndarray | None = None) -> np.ndarray:
-        """Two rows: each text's perplexity, and that under the unigrams alone. NaN for an unknown language.
-
-        A rare or new word gets an equal part of the probability of its language's class of rare words. Where
-        ``by_word`` changes the language within a text, the model backs off to the unigrams of the new one.
-        """
-        known = self.vocabulary.knows(languages)
-        by_word = None if by_word is None else by_word[words.spread(known)]
-        words = Ragged.of_sizes(words.values[words.spread(known)], words.sizes[known])
-        tokens, predicted = self.vocabulary.encode(words, languages[known], len(self.tables), by_word)
-        shared = tokens.sums(np.log10(self.vocabulary.members[tokens.values]))
-        perplexities = np.full((2, len(known)), np.nan)
-        for row, weights in zip(perplexities, self.log_probabilities(tokens.values), strict=True):
-            row[known] = 10 ** ((shared - tokens.sums(weights * predicted)) / (words.sizes + 1))
-        return perplexities
+    def __init__(
+        self,
+        texts: DataFrame,
+        store: Store,
+        order: int = 3,
+        describe: Callable[[pa.Array, Ragged], dict] | None = None,
+        described: str | None = None,
+    ):
+        require_positive(order=order)
+        texts = texts.withColumns({"text": valid_text(), "learned": F.col("learned").eqNullSafe(True)})
+        added = StructType.fromDDL(described) if describe else []
+        self._order, self._fields = order, [*texts.drop("text").schema.toNullable(), *added]
+        schema = StructType([StructField("rows", ArrayType(StructType(self._fields))), *StructType.fromDDL(_WORDS)])
+        blocks = texts.mapInArrow(partial(_cut_blocks, BLOCK_TOKENS, describe), schema)
+        with working_tables(texts.sparkSession) as hold:
+            blocks = hold(blocks.withColumn("block", F.monotonically_increasing_id()))
+            self._blocks = store(_with_quotations(blocks, hold))
+
+        hops = plan_hops(texts.sparkSession, self._blocks.agg(F.sum("tokens")).first()[0] or 0)
+        parts, self._totals = self._blocks.mapInArrow(partial(_count_longest, order, hops[0]), PARTS), []
+        for length in range(order, -1, -1):
+            if length < order:
+                parts = self._with_totals(self._totals[-1], partial(_count_shorter, order, length, hops[0]), PARTS)
+            self._totals.append(store(tally(parts, hops)).withColumn("length", F.lit(length)))
+
+    def measure(self, function: Callable[[Predictions], dict], schema: str) -> DataFrame:
+        """Each row without its text, and with the columns of ``schema`` that ``function`` makes of its predictions."""
+        fields = StructType([*self._fields, *StructType.fromDDL(schema)])
+        return self._with_totals(union_all(self._totals), partial(_measure, self._order, function), fields)
+
+    def perplexities(self) -> DataFrame:
+        """Each text's perplexity, that under the unigrams, and the lower of the first and that with quotations."""
+        return self.measure(_perplexities, "perplexity double, unigram_perplexity double, quoting_perplexity double")
+
+    def _with_totals(self, totals: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+        answered = self._blocks.groupBy("block").cogroup(totals.groupBy("sender"))
+        return answered.applyInArrow(lambda stored, answers: function(stored, answers), schema)
 
 
 def language_key() -> Column:
@@ -127,176 +104,196 @@ def language_key() -> Column:
     return F.xxhash64(F.col("lang").cast("string"))
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 1e-6) -> KneserNeyModel:
-    """Count the ``text`` of all rows by ``lang``. Words lie between ASCII white space and keep their case.
+class _Level(NamedTuple):
+    """A block's sorted keys of one order, with the place of the n-gram that ends at each token and of its history.
 
-    A word or n-gram is rare if it occurs once or makes up less than ``min_share`` of all words, and a language that
-    is rare as a whole gets no model. Null and empty texts add nothing; repeated rows count each time.
-    """
-    require_positive(order=order)
-    if not 0 < min_share < 1:
-        raise ValueError(f"min_share must lie between 0 and 1, got {min_share}")
-    texts = docs.select(valid_text(), language_key().alias("language"))
-    with working_tables(docs.sparkSession) as hold:
-        counted = texts.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
-        words = hold(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
-        total = words.agg(F.sum("n")).first()[0] or 0
-        min_count = max(2, math.ceil(total * min_share))
-        vocabulary = _vocabulary(words, min_count)
-    if order * vocabulary.bits > 64:
-        raise ValueError(f"{len(vocabulary.tokens)} tokens are too many for order {order}; raise min_share")
-    entries = _count_ngrams(texts, vocabulary, order, min_count, plan_hops(docs.sparkSession, total))
-    return _estimate(vocabulary, entries, order)
-
-
-def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int, hops: list[Hop]) -> pa.Table:
-    """Count the longest n-grams, derive each shorter order from the one above, and gather what the model keeps.
-
-    An n-gram has three counts: its occurrences, its adjusted count, and the adjusted counts of all that follows it.
+    A key has five counts: its adjusted count, how many of its followers have one of 1, 2 and more, and the sum of what
+    they have beyond 3. Each language has a key in ``spectra``, whose last four tell how many n-grams of the next longer
+    order have the adjusted counts 1 to 4.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    parts, levels = texts.mapInArrow(partial(_count_longest, shared, order, hops[0]), PARTS), []
-    with working_tables(texts.sparkSession) as hold:
-        for length in range(order, 0, -1):
-            level = hold(_summed(parts, hops))
-            levels.append(level.withColumn("length", F.lit(length).cast("bigint")))
-            parts = level.mapInArrow(partial(_count_shorter, length, vocabulary.bits, hops[0]), PARTS)
-        schema = "length bigint, key bigint, adjusted bigint, following bigint, ngrams bigint"
-        entries = union_all(levels).mapInArrow(partial(_frequent_entries, min_count), schema)
-        return entries.groupBy("length", "key", "adjusted", "following").agg(F.sum("ngrams").alias("ngrams")).toArrow()
+
+    keys: np.ndarray
+    ngrams: np.ndarray
+    histories: np.ndarray
+    spectra: np.ndarray
+
+
+class _Tokens:
+    """The texts of a block between boundaries, and then those that quote once more, in the languages they quote."""
+
+    def __init__(self, stored: pa.Table | pa.RecordBatch, index: int, order: int):
+        rows, words = open_block(stored, index)
+        languages = _unsigned(rows.field("language"))
+        learned = rows.field("learned").to_numpy(zero_copy_only=False) & (words.sizes > 0)
+        places, quoted = unpack_counts(stored["quoted"][index].as_py())
+        spoken, self.quoting = words.spread(languages), np.zeros(len(rows), bool)
+        spoken[places], self.quoting[words.owners(places.view(np.int64))] = quoted, True
+        texts, again = np.append(np.arange(len(rows)), np.flatnonzero(self.quoting)), words.spread(self.quoting)
+
+        self.sizes = words.sizes[texts]
+        own = Ragged.of_sizes(np.repeat(languages[texts], self.sizes + order), self.sizes + order)
+        inner = Ragged.ranges(own.starts + order - 1, self.sizes).values
+        by_token = own.values.copy()
+        by_token[inner[len(spoken) :]] = spoken[again]
+        self.hashes = by_token ^ _BOUNDARY
+        self.hashes[inner] = np.append(words.values, words.values[again]) ^ by_token[inner]
+        self.languages, self.language_keys = pd.factorize(by_token)
+
+        self.predicted = np.ones(len(by_token), bool)
+        self.predicted[own.starts[:, None] + np.arange(order - 1)] = False
+        self.learned = self.predicted & own.spread(learned[texts])
+        self.counted = self.learned & own.spread(np.arange(len(texts)) < len(rows))
+        # An n-gram that reaches into a quoted passage is not the one that was learned from its text.
+        for back in range(order):
+            self.learned &= np.roll(by_token == own.values, back)
+
+    def level(self, length: int) -> _Level:
+        """The n-gram of no tokens is the language, which is the history of its unigrams."""
+        hashes = mix(self.hashes) if length else mix(self.language_keys)[self.languages]
+        for _ in range(length - 1):
+            hashes = mix(np.roll(hashes, 1) + self.hashes)
+        hashes = np.append(hashes, mix(self.language_keys ^ _SPECTRUM))
+        # A hash table beats sorting where few of the keys differ.
+        keys, places = np.unique(hashes, return_inverse=True) if length > 1 else pd.factorize(hashes, sort=True)[::-1]
+        ngrams, spectra = np.split(places, [len(self.hashes)])
+        return _Level(keys, ngrams, np.roll(ngrams, 1) if length else ngrams, spectra)
 
 
 def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
+def _cut_blocks(size: int, describe: Callable | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, tokens = [], 0
+    for portion in in_portions(batches):
+        words = split_words(portion["text"], lower_case=False)
+        columns = {name: portion[name] for name in portion.schema.names if name != "text"}
+        rows = pa.record_batch(columns | (describe(portion["text"], words) if describe else {}))
+        parts.append(Block(pa.concat_arrays([rows.to_struct_array()]), words))
+        tokens += len(portion) + len(words.values)
+        if tokens >= size:
+            yield close_block(parts, tokens)
+            parts, tokens = [], 0
+    if parts:
+        yield close_block(parts, tokens)
+
+
+def _with_quotations(blocks: DataFrame, hold: Store) -> DataFrame:
+    """Add ``quoted``: the places and languages of quoted words. A word that is used only once tells no language."""
+    counted = blocks.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
+    counts = counted.groupBy("language", "word").agg(F.sum("n").alias("n")).where("n > 1")
+    homes = hold(counts.groupBy("word").agg(F.max(F.struct("n", "language"))["language"].alias("home")))
+    used = blocks.select("block", "vocabulary").mapInArrow(_list_words, "sender bigint, word bigint")
+    answered = blocks.groupBy("block").cogroup(used.join(homes, "word").groupBy("sender"))
+    return answered.applyInArrow(_mark_quotations, StructType([*blocks.schema, *StructType.fromDDL("quoted binary")]))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in pc.unique(batch["language"]):
-            for share in in_portions([batch.filter(pc.equal(batch["language"], language))], _COUNTING_BYTES):
-                words = [split_words(portion["text"], lower_case=False).values for portion in in_portions([share])]
-                words, counts = np.unique(np.concatenate(words).view(np.int64), return_counts=True)
-                yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": words, "n": counts})
-
-
-def _vocabulary(words: DataFrame, min_count: int) -> Vocabulary:
-    """Frequent tokens get the small numbers, which pack best."""
-    frequent = words.where(F.col("n") >= min_count).withColumn("members", F.lit(1).cast("bigint"))
-    languages = words.groupBy("language").agg(F.sum("n").alias("n"), F.count_if(F.col("n") < min_count).alias("rare"))
-    classes = f"stack(2, {_BOUNDARY}L, 1L, {_RARE}L, rare + 1) AS (word, members)"
-    special = languages.where(F.col("n") >= min_count).selectExpr("language", "n", classes)
-    entries = frequent.unionByName(special).toArrow()
-    hashes = _unsigned(entries["word"]) ^ _unsigned(entries["language"])
-    ranking = np.lexsort((hashes, -entries["n"].to_numpy()))
-    tokens = np.argsort(hashes[ranking])
-    language_numbers = np.unique(entries["language"].to_numpy(), return_inverse=True)[1]
-    members = entries["members"].to_numpy()
-    distinct, most_used = np.unique(_unsigned(entries["word"])[ranking], return_index=True)
-    homes = _unsigned(entries["language"])[ranking][most_used]
-    by_token = language_numbers[ranking], members[ranking]
-    return Vocabulary(hashes[ranking][tokens], tokens.astype(np.uint64), *by_token, distinct, homes)
-
-
-def _dealt(sender: int, hop: Hop, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
-    """The whole n-gram decides the shard, so the n-grams after a frequent word do not gather in one."""
-    return deal_counts(sender, mix(keys) >> (64 - hop.bits), keys, *counts)
-
-
-def _summed(parts: DataFrame, hops: list[Hop]) -> DataFrame:
-    """One packed table per shard of the last hop."""
-    hop, *later = hops
-
-    def pass_on(team: pa.Table) -> pa.Table:
-        return pa.table(_dealt(team["team"][0].as_py(), later[0] if later else hop, *merge_counts(team["counts"])))
-
-    merged = hop.by_team(parts).applyInArrow(pass_on, PARTS)
-    return _summed(merged, later) if later else merged
-
-
-def _count_longest(
-    vocabulary: Broadcast, order: int, hop: Hop, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for share in in_portions(batches, _COUNTING_BYTES):
-        keys = np.concatenate([_longest_keys(vocabulary.value, order, portion) for portion in in_portions([share])])
-        keys, counts = np.unique(keys, return_counts=True)
-        yield _dealt(TaskContext.get().partitionId(), hop, keys, counts, counts, np.zeros_like(counts))
-
-
-def _longest_keys(vocabulary: Vocabulary, order: int, portion: pa.RecordBatch) -> np.ndarray:
-    words, languages = split_words(portion["text"], lower_case=False), _unsigned(portion["language"])
-    counted = vocabulary.knows(languages) & (words.sizes > 0)
-    words = Ragged.of_sizes(words.values[words.spread(counted)], words.sizes[counted])
-    tokens, predicted = vocabulary.encode(words, languages[counted], order)
-    keys = tokens.values
-    for _ in range(order - 1):
-        keys = np.roll(keys, 1) << vocabulary.bits | tokens.values
-    return keys[predicted]
-
-
-def _count_shorter(length: int, bits: int, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An n-gram is one more continuation of its suffix, and its adjusted count follows its history."""
+        for index in range(len(batch)):
+            rows, words = open_block(batch, index)
+            languages, learned = (rows.field(name).to_numpy(zero_copy_only=False) for name in ("language", "learned"))
+            for language in np.unique(languages[learned]):
+                texts = learned & (languages == language)
+                places = Ragged.ranges(words.starts[texts], words.sizes[texts]).values
+                hashes, counts = np.unique(words.values[places].view(np.int64), return_counts=True)
+                yield pa.record_batch({"language": np.full(len(hashes), language), "word": hashes, "n": counts})
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shard, table in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
-            keys, occurrences, adjusted, _ = unpack_counts(table.as_py())
-            none = np.zeros_like(keys)
-            suffixes = sum_by_key(_suffixes(keys, length, bits), occurrences, np.sign(occurrences), none)
-            histories = sum_by_key(keys >> bits, none, none, adjusted)
-            yield _dealt(shard, hop, *sum_by_key(*map(np.append, suffixes, histories)))
+        for block, vocabulary in zip(batch["block"], batch["vocabulary"], strict=True):
+            words = unpack(vocabulary.as_py())[0].view(np.int64)
+            yield pa.record_batch({"sender": pa.repeat(block, len(words)), "word": words})
 
 
-def _frequent_entries(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams to keep, and four rows without a key that tell how many of all have the adjusted counts 1 to 4.
+def _mark_quotations(stored: pa.Table, homes: pa.Table) -> pa.Table:
+    rows, words = open_block(stored, 0)
+    languages, order = _unsigned(rows.field("language")), np.argsort(_unsigned(homes["word"]))
+    spoken = word_languages(Homes(*(_unsigned(homes[name])[order] for name in ("word", "home"))), words, languages)
+    places = np.flatnonzero(spoken != words.spread(languages))
+    return stored.append_column("quoted", pa.array([pack_counts(places.view(np.uint64), spoken[places])]))
 
-    Padding never occurs as an n-gram, but is kept because it is the history of every first word.
-    """
+
+def _count_longest(order: int, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for level in batch.to_pylist():
-            keys, occurrences, adjusted, following = (part.view(np.int64) for part in unpack_counts(level["counts"]))
-            kept = np.flatnonzero((occurrences >= min_count) | (occurrences == 0) | (level["length"] == 1))
-            yield pa.record_batch(
-                {
-                    "length": np.full(len(kept) + 4, level["length"]),
-                    "key": pa.concat_arrays([pa.array(keys[kept]), pa.nulls(4, pa.int64())]),
-                    "adjusted": np.append(adjusted[kept], [1, 2, 3, 4]),
-                    "following": np.append(following[kept], [0] * 4),
-                    "ngrams": np.append(np.ones_like(kept), np.bincount(adjusted[adjusted <= 4], minlength=5)[1:]),
-                }
-            )
-
-
-def _estimate(vocabulary: Vocabulary, entries: pa.Table, order: int) -> KneserNeyModel:
-    """Interpolate from the unigrams up. The history of a unigram is its language, which backs off to uniform."""
-    tokens = np.arange(len(vocabulary.tokens), dtype=np.uint64)
-    keys, probabilities, backoffs, totals = [], [], [], None
-    for length in range(1, order + 1):
-        level = entries.filter(pc.field("length") == length)
-        ngrams, adjusted, following = _sorted_entries(level, tokens if length == 1 else tokens[:0])
-        if length == 1:
-            histories = vocabulary.languages
-            totals, lower = np.bincount(histories, adjusted), 1 / np.bincount(histories)[histories]
-        else:
-            histories = find(keys[-1], ngrams >> vocabulary.bits)
-            lower = probabilities[-1][find(keys[-1], _suffixes(ngrams, length, vocabulary.bits))]
-        own = (adjusted - _discounts(level)[np.minimum(adjusted, 3)]) / totals[histories]
-        keys.append(ngrams)
-        backoffs.append(1 - np.bincount(histories, own, len(totals)))
-        probabilities.append(own + backoffs[-1][histories] * lower)
-        totals = following
-    tables = [*map(_hashed, keys, probabilities, [*backoffs[1:], np.ones(len(totals))])]
-    return KneserNeyModel(vocabulary, tables, find(tables[0].hashes, mix(tokens)))
-
-
-def _sorted_entries(level: pa.Table, required: np.ndarray) -> list[np.ndarray]:
-    """The keys of one order, their adjusted counts and what follows them. ``required`` keys may have no counts."""
-    kept = level.drop_null()
-    counts = (np.pad(kept[name].to_numpy(), (0, len(required))) for name in ("adjusted", "following"))
-    return sum_by_key(np.append(_unsigned(kept["key"]), required), *counts)
-
-
-def _discounts(level: pa.Table) -> np.ndarray:
+        for index, block in enumerate(batch["block"].to_pylist()):
+            tokens = _Tokens(batch, index, order)
+            level = tokens.level(order)
+            yield send(block, hop, level.keys, np.bincount(level.ngrams[tokens.counted], minlength=len(level.keys)))
+
+
+def _count_shorter(order: int, length: int, hop: Hop, stored: pa.Table, answers: pa.Table) -> pa.Table:
+    """An n-gram is one more continuation of its suffix and follower of its history, in the block that came first."""
+    tokens = _Tokens(stored, 0, order)
+    first, adjusted = receive(answers)[:2]
+    ends = np.zeros(len(first), np.int64)
+    ends[tokens.level(length + 1).ngrams] = np.arange(len(tokens.hashes))
+    spoken_for = np.flatnonzero(first * adjusted)
+    ends, adjusted = ends[spoken_for], adjusted[spoken_for]
+
+    level = tokens.level(length)
+    count = partial(np.bincount, minlength=len(level.keys))
+    histories, spectra = level.histories[ends], level.spectra[tokens.languages[ends]]
+    followers = adjusted == 1, adjusted == 2, adjusted > 2, np.maximum(adjusted - 3, 0)
+    counts = (
+        count(histories, weights).astype(np.int64) + count(spectra[adjusted == times])
+        for times, weights in enumerate(followers, 1)
+    )
+    return pa.table(send(stored["block"][0].as_py(), hop, level.keys, count(level.ngrams[ends]), *counts))
+
+
+def _measure(order: int, function: Callable[[Predictions], dict], stored: pa.Table, answers: pa.Table) -> pa.Table:
+    rows, tokens = stored["rows"][0].values, _Tokens(stored, 0, order)
+    in_context, alone = (np.log10(found[tokens.predicted]) for found in _probabilities(tokens, order, answers))
+    plain, quoted = np.split(tokens.sizes + 1, [len(rows)])
+    predictions = Predictions(
+        Ragged.of_sizes(in_context[: plain.sum()], plain),
+        Ragged.of_sizes(alone[: plain.sum()], plain),
+        Ragged.of_sizes(in_context[plain.sum() :], quoted),
+        tokens.quoting,
+    )
+    return pa.table({field.name: rows.field(field.name) for field in rows.type} | function(predictions))
+
+
+def _probabilities(tokens: _Tokens, order: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each token after those before it, and without regard to them.
+
+    An occurrence that is left out lowers the count of its suffix only if it was the last of its n-gram. The unigrams
+    back off to equal parts for each token of the language and one more, which stands for any new word.
+    """
+    in_context, weight, left_out = 0.0, 1.0, tokens.learned
+    adjusted = receive(answers.filter(pc.field("length") == order))[1][tokens.level(order).ngrams]
+    for length in reversed(range(order)):
+        level = tokens.level(length)
+        shorter, *followers = receive(answers.filter(pc.field("length") == length))[1:]
+        own, backoff = _interpolation(level, tokens.languages, adjusted, left_out, followers)
+        in_context, weight = in_context + weight * own, weight * backoff
+        left_out, adjusted = left_out & (adjusted == 1), shorter[level.ngrams]
+    uniform = np.where(adjusted > 0, 1 / (adjusted - left_out + 1), np.nan)
+    return in_context + weight * uniform, own + backoff * uniform
+
+
+def _interpolation(
+    level: _Level, languages: np.ndarray, adjusted: np.ndarray, left_out: np.ndarray, followers: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's discounted share of its history, and the share that the history leaves to the shorter order."""
+    discounts = np.array([_discounts(row) for row in np.column_stack([part[level.spectra] for part in followers])])
+    discount = discounts[languages, np.minimum(adjusted - left_out, 3)]
+    freed = discount - discounts[languages, np.minimum(adjusted, 3)]
+    total = followers[3][level.histories] - left_out
+    for count in (1, 2, 3):
+        ngrams = followers[count - 1][level.histories]
+        total += count * ngrams
+        freed += discounts[:, count][languages] * ngrams
+    freed[total == 0] = 1
+    total[total == 0] = 1
+    return (adjusted - left_out - discount) / total, freed / total
+
+
+def _discounts(ngrams: np.ndarray) -> np.ndarray:
     """What is taken off an adjusted count of 0, 1, 2 and more, from how many n-grams have the counts 1 to 4."""
-    ngrams = level.filter(pc.field("key").is_null()).sort_by("adjusted")["ngrams"].to_numpy()
-    if len(ngrams) and ngrams.all():
+    if ngrams.all():
         counts = np.arange(1, 4)
         estimates = counts - (counts + 1) * ngrams[0] / (ngrams[0] + 2 * ngrams[1]) * ngrams[1:] / ngrams[:-1]
         if (estimates > 0).all():
@@ -304,10 +301,9 @@ def _discounts(level: pa.Table) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-def _suffixes(keys: np.ndarray, length: int, bits: int) -> np.ndarray:
-    return keys & (2 ** (bits * (length - 1)) - 1)
-
-
-def _hashed(keys: np.ndarray, probabilities: np.ndarray, backoffs: np.ndarray) -> NgramTable:
-    order = np.argsort(mix(keys))
-    return NgramTable(mix(keys)[order], np.log10(probabilities[order]), np.log10(backoffs[order]))
+def _perplexities(predictions: Predictions) -> dict:
+    in_context, alone, quoted = (10 ** (-logs.sums(logs.values) / logs.sizes) for logs in predictions[:3])
+    quoting = in_context.copy()
+    quoting[predictions.quoting] = np.fmin(in_context[predictions.quoting], quoted)
+    found = {"perplexity": in_context, "unigram_perplexity": alone, "quoting_perplexity": quoting}
+    return {name: pa.array(values, mask=np.isnan(values)) for name, values in found.items()}

@@ -2,20 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemart.llm.arrays import Ragged
-from placemart.llm.frames import store, with_measures
-from placemart.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, language_key
-from placemart.llm.quotations import word_languages
+from placemart.llm.frames import store, working_tables
+from placemart.llm.kneser_ney import KneserNeyCorpus, language_key
 from placemart.llm.text_statistics import STATISTICS, SYMBOLS, text_statistics
-from placemart.llm.words import split_words
 from placemart.operators.relational import lookup
 
 
@@ -41,9 +34,9 @@ def judge_quality(
     docs: DataFrame,
     keys: Sequence[str] = ("doc_id",),
     rules: QualityRules = QualityRules(),
-    model: KneserNeyModel | None = None,
+    learned: Column | None = None,
 ) -> DataFrame:
-    """Judge each row's ``text`` within its ``lang``, by ``model`` or else by a model of all the prose in ``docs``.
+    """Judge each row's ``text`` within its ``lang``, by a model of the ``learned`` rows, or else of all the prose.
 
     Returns one row per input row: its ``keys``, the counts of ``text_statistics``, ``base_failed`` (too few words or
     too many repeated), ``kept``, the ``reason`` if not, the ``perplexity`` and its language's band. Medians are taken
@@ -56,13 +49,11 @@ def judge_quality(
     language, perplexity is null and the base rules decide. Repeated rows get equal verdicts; a perplexity on the edge
     of its band is inside. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model or fit_kneser_ney(docs.where(is_prose())))
-    texts = docs.select(F.struct(*keys).alias("keys"), "text", language_key().alias("language"))
-    schema = f"{STATISTICS}, perplexity double, unigram_perplexity double, quoting_perplexity double"
-    measured = with_measures(texts, partial(_measure, shared), schema, "text", F.col("language"))
+    learned = (is_prose() if learned is None else learned).alias("learned")
+    texts = docs.select(F.struct(*keys).alias("keys"), "text", language_key().alias("language"), learned)
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = store(measured.drop("text")).withColumn("base_failed", too_short | repetitive)
+    measured = _measured(texts).withColumn("base_failed", too_short | repetitive)
 
     bands = measured.where("NOT base_failed").groupBy("language").agg(
         (_median("perplexity") / rules.lower_factor).alias("lower_band"),
@@ -86,20 +77,7 @@ def _median(perplexity: str) -> Column:
     return F.pow(10, F.median(F.round(F.log10(perplexity), 2)))
 
 
-def _measure(model: Broadcast, texts: pa.Array, languages: pa.Array) -> dict:
-    words, keys = split_words(texts, lower_case=False), languages.to_numpy().view(np.uint64)
-    in_context, alone = model.value.perplexities(words, keys)
-    quoting = np.fmin(in_context, _quoting_perplexities(model.value, words, keys))
-    perplexities = {"perplexity": in_context, "unigram_perplexity": alone, "quoting_perplexity": quoting}
-    return text_statistics(texts, words) | {name: np.ma.masked_invalid(found) for name, found in perplexities.items()}
-
-
-def _quoting_perplexities(model: KneserNeyModel, words: Ragged, languages: np.ndarray) -> np.ndarray:
-    """Only the texts that quote another language are scored again. The others get NaN."""
-    spoken = word_languages(model.vocabulary, words, languages)
-    quoting = words.sums(spoken != words.spread(languages)) > 0
-    theirs = words.spread(quoting)
-    texts = Ragged.of_sizes(words.values[theirs], words.sizes[quoting])
-    perplexities = np.full(len(languages), np.nan)
-    perplexities[quoting] = model.perplexities(texts, languages[quoting], spoken[theirs])[0]
-    return perplexities
+def _measured(texts: DataFrame) -> DataFrame:
+    with working_tables(texts.sparkSession) as hold:
+        corpus = KneserNeyCorpus(texts, hold, describe=text_statistics, described=STATISTICS)
+        return store(corpus.perplexities())

@@ -1,26 +1,34 @@
 """Find the passages of a text that are written in another language than the text itself."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from placemart.llm.arrays import Ragged, find, run_starts
-from placemart.llm.kneser_ney import Vocabulary
 
 PASSAGE_WORDS = 8
 # Fewer foreign words come about by chance. A text with more does not quote, but is filed under the wrong language.
 MIN_QUOTED_SHARE, MAX_QUOTED_SHARE = 0.05, 0.8
 
 
-def word_languages(vocabulary: Vocabulary, words: Ragged, languages: np.ndarray) -> np.ndarray:
+class Homes(NamedTuple):
+    """For each of the sorted ``words``, the language that uses it most often."""
+
+    words: np.ndarray
+    languages: np.ndarray
+
+
+def word_languages(homes: Homes, words: Ragged, languages: np.ndarray) -> np.ndarray:
     """The language of each word: that of its text, or that of the passage that the text quotes.
 
     Each word of a passage votes for the language that uses it most often, so the cost does not grow with the number of
-    languages. A word that is rare everywhere has no vote. A tie, or a single vote, leaves the text's own language.
+    languages. A word without a home has no vote. A tie, or a single vote, leaves the text's own language.
     """
     positions = np.arange(len(words.values)) - words.spread(words.starts)
     passages = Ragged(words.values, np.append(np.flatnonzero(positions % PASSAGE_WORDS == 0), len(positions)))
-    own, places = words.spread(languages), find(vocabulary.words, words.values)
+    own, places = words.spread(languages), find(homes.words, words.values)
     votes, voting = own.copy(), places >= 0
-    votes[voting] = vocabulary.homes[places[voting]]
+    votes[voting] = homes.languages[places[voting]]
     foreign = votes != own
     quoted = passages.sums(foreign) > np.maximum(passages.sums(voting & ~foreign), 1)
 
