@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -25,50 +26,76 @@ from placemart.operators.relational import lookup
 
 @dataclass(frozen=True)
 class Induction:
-    """A block is constant if at least two, and ``min_share``, of a host's different pages have its text in its slot.
+    """A block is constant if at least two, and ``min_share``, of the different pages with its slot have its text there.
 
-    Articles quote each other, so inside the article a block must reach ``article_share`` to count as template.
+    Many sections or languages may fill one slot, each with a menu of its own. So if the mean text of a slot is on
+    ``1 / min_share`` pages, all that are repeated there are constant. Articles quote each other, so inside the article
+    a block must be on ``article_share`` of the pages with that article's slot to count as template.
     """
 
     min_share: float = 0.05
     article_share: float = 0.8
 
 
-def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
-    """One row per ``host``, learned from the ``url`` and ``html`` of all its pages; repeated pages count once.
+class Wrappers(NamedTuple):
+    """``patterns`` has the markup of the ``pattern`` page of each ``host``.
 
-    It has the markup of the ``pattern`` page, the number of different ``pages``, and ``constants``: how many of them
-    have each constant block. There are at most ``1 / min_share`` times as many of those as a mean page has blocks.
+    ``counts`` has a row for the ``key`` of each constant block and repeated slot of a ``host``, with its ``pages``.
     """
-    pages = pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
-    chosen = pages.groupBy("host").agg(F.min(F.struct(F.xxhash64("html"), "html"))["html"].alias("html"))
+
+    patterns: DataFrame
+    counts: DataFrame
+
+
+def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Wrappers:
+    """Learn the wrapper of each host from the ``url`` and ``html`` of all its pages; repeated pages count once."""
+    chosen = _hosted(pages).groupBy("host").agg(F.min(F.struct(F.xxhash64("html"), "html"))["html"].alias("html"))
     patterns = store(with_measures(chosen, _skeletons, "pattern string", "html").drop("html"))
-    aligned = with_measures(pages.join(patterns, "host"), _fillings, "blocks array<bigint>", "html", F.col("pattern"))
-    different = store(aligned.select("host", "blocks").distinct())
+    different = store(_with_fillings(pages, patterns).select("host", "blocks", "slots").distinct())
 
-    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = different.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").count()
-    repeated = lookup(counts.where("count > 1"), sizes, ["host"], "inner")
-    constant = repeated.where(F.col("count") >= induction.min_share * F.col("pages"))
-    constants = constant.groupBy("host").agg(
-        F.expr("map_from_entries(collect_list(struct(block, count))) AS constants")
-    )
-    return store(patterns.join(sizes, "host").join(constants, "host", "left"))
+    slots = different.select("host", F.explode("slots").alias("slot")).groupBy("host", "slot")
+    sizes = slots.agg(F.count("*").alias("pages")).where("pages > 1")
+    counts = different.select("host", F.inline("blocks")).groupBy("host", "slot", "block").count()
+    means = counts.groupBy("host", "slot").agg(F.avg("count").alias("mean"))
+    repeated = lookup(counts.where("count > 1"), sizes.join(means, ["host", "slot"]), ["host", "slot"], "inner")
+    common = F.col("count") >= induction.min_share * F.col("pages")
+    constant = repeated.where(common | (F.col("mean") * induction.min_share >= 1)).select("host", "block", "count")
+    return Wrappers(patterns, store(constant.union(sizes).toDF("host", "key", "pages")))
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame, induction: Induction = Induction()) -> DataFrame:
+def extract_main_text(pages: DataFrame, wrappers: Wrappers, induction: Induction = Induction()) -> DataFrame:
     """Add the ``text`` of each page's article, and ``n_template_blocks``, the blocks that its wrapper removed.
 
     Blocks are in page order, one per line, with character references decoded and white space collapsed; ``<br>`` starts
     a block. A null or empty ``html`` gives an empty text. A page without a host, or whose host has no wrapper, is
     judged by its own markup. Repeated rows get equal texts. Columns of the same names are replaced.
     """
-    name = unused_name()
-    wrapper = F.col(name)
-    joined = pages.join(wrappers.select(F.struct("*").alias(name)), url_host("url") == wrapper["host"], "left")
-    inputs = wrapper["pattern"], wrapper["pages"], wrapper["constants"]
+    counted, patterned, host = unused_name(), unused_name(), url_host("url")
+    # A sort would spill the markup, and the counts pack so well that Spark would take them for small and broadcast.
+    counts = store(_page_counts(pages, wrappers)).select(F.struct("*").alias(counted)).hint("shuffle_hash")
+    joined = pages.join(counts, F.xxhash64(host, "html") == F.col(counted)["page"], "left")
+    patterns = wrappers.patterns.select(F.struct("*").alias(patterned))
+    joined = joined.join(patterns, host == F.col(patterned)["host"], "left")
+    inputs = F.col(patterned)["pattern"], F.col(counted)["counts"]
     schema = "text string, n_template_blocks bigint"
-    return with_measures(joined, partial(_extract, induction), schema, "html", *inputs).drop(name)
+    return with_measures(joined, partial(_extract, induction), schema, "html", *inputs).drop(counted, patterned)
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
+
+
+def _with_fillings(pages: DataFrame, patterns: DataFrame) -> DataFrame:
+    schema = "blocks array<struct<slot: bigint, block: bigint>>, slots array<bigint>"
+    return with_measures(_hosted(pages).join(patterns, "host"), _fillings, schema, "html", F.col("pattern"))
+
+
+def _page_counts(pages: DataFrame, wrappers: Wrappers) -> DataFrame:
+    """For each ``page``, a hash of host and markup, the ``counts`` of its own slots and constant blocks."""
+    filled = _with_fillings(pages, wrappers.patterns).withColumn("page", F.xxhash64("host", "html"))
+    keys = filled.select("host", "page", F.explode(F.concat("blocks.block", "slots")).alias("key"))
+    found = lookup(keys, wrappers.counts, ["host", "key"], "inner")
+    return found.groupBy("page").agg(F.expr("map_from_entries(collect_set(struct(key, pages))) AS counts"))
 
 
 def _skeletons(htmls: pa.Array) -> dict:
@@ -90,35 +117,49 @@ def _filling(block: TextBlock) -> int:
     return xxhash.xxh3_64_intdigest(block.text.encode(), seed=block.element.slot) >> 1
 
 
+def _slot(element: Element) -> int:
+    return element.slot % 2**63
+
+
+def _filled_slots(page: Page) -> list[int]:
+    """The slots of the elements that have any text inside."""
+    filled = {block.element for block in page.blocks}
+    for element in reversed(page.elements[1:]):
+        if element in filled:
+            filled.add(element.parent)
+    return sorted(set(map(_slot, filled)))
+
+
 def _fillings(htmls: pa.Array, patterns: pa.Array) -> dict:
-    return {"blocks": [sorted(set(map(_filling, page.blocks))) for page in _aligned(htmls, patterns)]}
+    blocks, slots = [], []
+    for page in _aligned(htmls, patterns):
+        blocks.append(sorted({(_slot(block.element), _filling(block)) for block in page.blocks}))
+        slots.append(_filled_slots(page))
+    return {"blocks": blocks, "slots": slots}
 
 
-def _extract(induction: Induction, htmls: pa.Array, patterns: pa.Array, sizes: pa.Array, constants: pa.Array) -> dict:
+def _extract(induction: Induction, htmls: pa.Array, patterns: pa.Array, counts: pa.Array) -> dict:
     texts, removed = [], []
-    for page, size, counts in zip(_aligned(htmls, patterns), sizes.to_pylist(), constants.to_pylist(), strict=True):
-        # Two pages are added to each host, so that a few pages that agree are weak evidence.
-        shares = {filling: count / (size + 2) for filling, count in counts or ()}
-        content, template_blocks = _main_blocks(page, shares, induction)
+    for page, own in zip(_aligned(htmls, patterns), counts.to_pylist(), strict=True):
+        content, template_blocks = _main_blocks(page, dict(own or ()), induction)
         texts.append("\n".join(block.text for block in content))
         removed.append(template_blocks)
     return {"text": texts, "n_template_blocks": removed}
 
 
-def _main_blocks(page: Page, constant_shares: Mapping[int, float], induction: Induction) -> tuple[list[TextBlock], int]:
+def _main_blocks(page: Page, counts: Mapping[int, int], induction: Induction) -> tuple[list[TextBlock], int]:
     """The blocks of the article, and the number of blocks that are template."""
-    shares = {block: constant_shares.get(_filling(block), 0.0) for block in page.blocks}
     furniture = _furniture(page)
     visible = [block for block in page.blocks if block.element not in furniture]
-    article = _article(page, visible, shares)
+    article = _article(page, visible, counts)
     inside = {article}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
 
-    template = {block for block, share in shares.items() if share and block.element not in inside}
+    template = {block for block in page.blocks if _filling(block) in counts and block.element not in inside}
     body = [block for block in visible if block.element in inside]
-    standing = [block for block in body if shares[block] >= induction.article_share]
+    standing = [block for block in body if _share(block, article, counts) >= induction.article_share]
     # An article that is mostly constant is one that the site publishes many times.
     if 2 * sum(len(block.text) for block in standing) < sum(len(block.text) for block in body):
         template.update(standing)
@@ -129,7 +170,15 @@ def _main_blocks(page: Page, constant_shares: Mapping[int, float], induction: In
     return [block for block in body if block not in template], sum(block in template for block in page.blocks)
 
 
-def _article(page: Page, blocks: list[TextBlock], shares: Mapping[TextBlock, float]) -> Element:
+def _share(block: TextBlock, around: Element, counts: Mapping[int, int]) -> float:
+    """How constant a block is on the pages with the slot of an element around it.
+
+    Two pages are added to those, so that a few pages that agree are weak evidence.
+    """
+    return counts.get(_filling(block), 0) / (counts.get(_slot(around), 0) + 2)
+
+
+def _article(page: Page, blocks: list[TextBlock], counts: Mapping[int, int]) -> Element:
     """The element whose children hold the most varying text, or the declared article around that text."""
     weights = Counter({page.elements[0]: 0.0})
     holders = defaultdict(lambda: None)
@@ -139,7 +188,7 @@ def _article(page: Page, blocks: list[TextBlock], shares: Mapping[TextBlock, flo
     for block in blocks:
         if not block.mostly_links:
             holder = holders[block.element] or block.element.parent or block.element
-            weights[holder] += len(block.text) * (1 - shares[block])
+            weights[holder] += len(block.text) * (1 - _share(block, holder, counts))
     return weights.most_common(1)[0][0]
 
 
