@@ -45,21 +45,17 @@ def judge_quality(
     A good text may quote other languages, so the upper band is held against ``quoting_perplexity``, for which each such
     passage is scored in its own language. It is never above ``perplexity``.
 
-    A null or empty text has no words and fails. A null ``lang`` is a language of its own. Where the model lacks a
-    language, perplexity is null and the base rules decide. Repeated rows get equal verdicts; a perplexity on the edge
-    of its band is inside. Other columns are ignored.
+    A language with nothing to learn from is judged by one model and band of all languages together, which takes a
+    second pass over ``docs``. If no language has anything to learn from, that model learns from every text.
+
+    A null or empty text has no words and fails. A null ``lang`` is a language of its own. Repeated rows get equal
+    verdicts; a perplexity on the edge of its band is inside. Other columns are ignored.
     """
     learned = (is_prose() if learned is None else learned).alias("learned")
     texts = docs.select(F.struct(*keys).alias("keys"), "text", language_key().alias("language"), learned)
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = _measured(texts).withColumn("base_failed", too_short | repetitive)
-
-    bands = measured.where("NOT base_failed").groupBy("language").agg(
-        (_median("perplexity") / rules.lower_factor).alias("lower_band"),
-        (_median("perplexity") * rules.upper_factor).alias("upper_band"),
-        (_median("unigram_perplexity") / rules.lower_factor).alias("lower_unigram_band"),
-    )
+    banded = _banded_or_pooled(texts, too_short | repetitive, rules)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
@@ -68,7 +64,6 @@ def judge_quality(
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = ["base_failed", reason.isNull().alias("kept"), reason.alias("reason")]
-    banded = lookup(measured, bands, ["language"])
     return banded.select("keys.*", *counts, *verdict, "perplexity", "quoting_perplexity", "lower_band", "upper_band")
 
 
@@ -77,7 +72,28 @@ def _median(perplexity: str) -> Column:
     return F.pow(10, F.median(F.round(F.log10(perplexity), 2)))
 
 
-def _measured(texts: DataFrame) -> DataFrame:
+def _banded_or_pooled(texts: DataFrame, base_failed: Column, rules: QualityRules) -> DataFrame:
+    texts = texts.withColumn("own_language", F.col("language"))
+    measured = _measured(texts, base_failed)
+    modelled, others = measured.where("perplexity IS NOT NULL"), measured.where("perplexity IS NULL")
+    if others.isEmpty():
+        return _banded(measured, rules)
+    pool = texts.withColumns({"language": F.lit(0).cast("bigint"), "learned": F.col("learned") | modelled.isEmpty()})
+    pooled = _banded(_measured(pool, base_failed), rules)
+    pooled = lookup(pooled, others.select("own_language").distinct(), ["own_language"], "left_semi")
+    return _banded(modelled, rules).unionByName(pooled)
+
+
+def _measured(texts: DataFrame, base_failed: Column) -> DataFrame:
     with working_tables(texts.sparkSession) as hold:
         corpus = KneserNeyCorpus(texts, hold, describe=text_statistics, described=STATISTICS)
-        return store(corpus.perplexities())
+        return store(corpus.perplexities()).withColumn("base_failed", base_failed)
+
+
+def _banded(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    bands = measured.where("NOT base_failed").groupBy("language").agg(
+        (_median("perplexity") / rules.lower_factor).alias("lower_band"),
+        (_median("perplexity") * rules.upper_factor).alias("upper_band"),
+        (_median("unigram_perplexity") / rules.lower_factor).alias("lower_unigram_band"),
+    )
+    return lookup(measured, bands, ["language"])
