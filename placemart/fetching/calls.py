@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placemart.functions.rules import OK
 from placemart.operators.relational import latest
 from placemart.parameters import require_positive
 from placemart.plans.ingest import ingest_files
@@ -78,22 +79,27 @@ def call_in_waves(requests: DataFrame, call: Callable[[dict[str, Any]], str | No
 def land_answers(
     warehouse: Warehouse, answers: DataFrame, bucket_uri: str, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Land and load each ``payload``, and add its ``object_name``, or an ``error`` if it was refused."""
+    """Land and load each ``payload``, and put its ``object_name`` in its place, or an ``error`` if it was refused.
+
+    Each request travels with its file, so that no join is needed to tell what became of it.
+    """
+    carried = answers.drop("payload", "answer", "response_json", "object_name").columns
     files = answers.where("payload IS NOT NULL").selectExpr(
         "concat(request_key, '.json') AS source_file",
         "source_run_id",
         "dataset_kind",
         "answered_at AS extracted_at",
         "binary(payload) AS file_bytes",
+        f"struct({', '.join(f'`{name}`' for name in carried)}) AS request",
     )
-    landed = ingest_files(warehouse, files, bucket_uri, loaded_at, rebuild=False)
-    names = landed.selectExpr("left(source_file, length(source_file) - length('.json')) AS request_key", "object_name")
-    refused = F.when(F.col("payload").isNotNull() & F.col("object_name").isNull(), "the answer was refused at landing")
-    joined = answers.drop("object_name").join(names, "request_key", "left")
-    return joined.withColumn("error", F.coalesce("error", refused))
+    judged = ingest_files(warehouse, files, bucket_uri, loaded_at, rebuild=False, with_refused=True)
+    named = judged.select("request.*", F.when(F.col("status") == OK, F.col("object_name")).alias("object_name"))
+    refused = F.when(F.col("object_name").isNull(), "the answer was refused at landing")
+    unanswered = answers.where("payload IS NULL").select(*carried)
+    return named.withColumn("error", F.coalesce("error", refused)).unionByName(unanswered, allowMissingColumns=True)
 
 
 def log_outcomes(warehouse: Warehouse, outcomes: DataFrame, status: Column) -> None:
     """Add one log entry per row."""
     entry_no = F.lit(warehouse.version(FETCH_LOG).number).cast("bigint")
-    warehouse.append(FETCH_LOG, outcomes.withColumns({"status": status, "entry_no": entry_no}))
+    warehouse.append(FETCH_LOG, outcomes.withColumns({"status": status, "entry_no": entry_no}), grouped=True)

@@ -52,4 +52,6 @@ def _answered(requests: DataFrame, replies: DataFrame, error: Column, body: str)
     judged = with_costly_column(newest, "error", error).selectExpr(
         "url", "snapshot_id", f"if(error IS NULL, {body}, NULL) AS answer", "error", "recorded_at AS answered_at"
     )
-    return lookup(requests, judged, ["url"]).withColumn("error", F.expr("if(answered_at IS NULL, 'no_reply', error)"))
+    # A merge join leaves the requests for one URL side by side, where the copies of their answer take next to no space.
+    answered = lookup(requests, judged.hint("merge"), ["url"])
+    return answered.withColumn("error", F.expr("if(answered_at IS NULL, 'no_reply', error)"))

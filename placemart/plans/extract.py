@@ -21,7 +21,7 @@ from placemart.operators.request_items import judge_runs, screened_items
 from placemart.parameters import require_bucket, require_positive
 from placemart.plans.ingest import append_new
 from placemart.plans.refresh import finalize_ranks, refresh
-from placemart.session import materialize_as_table
+from placemart.session import materialize_as_table, payload_splits
 from placemart.sources.warehouse import Warehouse
 from placemart.tables import REFUSED_RUNS, SERP_RELEVANCE
 
@@ -96,6 +96,7 @@ def _fetch_pending(
     pending = with_progress(warehouse, requests).where(~F.col("status").eqNullSafe(LANDED)).select(*requests.columns)
     answers = with_payload(fetch.answer(pending)).withColumn("source_run_id", F.col("request_key"))
     answers = materialize_as_table(answers.drop("answer", "response_json"))
-    outcomes = land_answers(warehouse, answers, fetch.bucket_uri, fetch.loaded_at)
-    log_outcomes(warehouse, outcomes, F.when(F.col("object_name").isNotNull(), LANDED).otherwise(FAILED))
+    with payload_splits(warehouse.spark):
+        outcomes = land_answers(warehouse, answers, fetch.bucket_uri, fetch.loaded_at)
+        log_outcomes(warehouse, outcomes, F.when(F.col("object_name").isNotNull(), LANDED).otherwise(FAILED))
     return with_progress(warehouse, requests).drop("entry_no")
