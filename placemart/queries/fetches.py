@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placemart.fetching.recorded import recorded_searches, recorded_snapshots
 from placemart.functions.rules import OK
 from placemart.operators.changes import facility_gains
-from placemart.operators.relational import union_all
+from placemart.operators.relational import lookup, union_all
 from placemart.operators.request_items import rank_search_items
 from placemart.plans.extract import Fetch, run_extracts, run_searches
 from placemart.queries import defaults, relevance, views
@@ -69,11 +69,16 @@ def fetch_targets_to_ranks(
 
 
 def _with_payloads(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
-    """Each request with a ``status`` of ``ok`` or its reason to fail, and with what was loaded for it."""
+    """Each request with a ``status`` of ``ok`` or its reason to fail, and with what was loaded for it.
+
+    Requests meet their raw rows by key and then their payloads by checksum, so that equal payloads travel once.
+    """
     raw = union_all(map(warehouse.read, RAW_TABLES.values()))
-    loaded = raw.selectExpr("source_run_id AS request_key", "extracted_at", "raw_payload AS payload")
+    raw = raw.withColumn("checksum", F.unhex("payload_sha256"))
+    loaded = raw.selectExpr("source_run_id AS request_key", "extracted_at", "checksum")
+    payloads = raw.selectExpr("checksum", "raw_payload AS payload").distinct()
     judged = outcomes.withColumn("status", F.coalesce("error", F.lit(OK))).drop("error")
-    return judged.join(loaded, "request_key", "left")
+    return lookup(judged.join(loaded, "request_key", "left"), payloads.hint("merge"), ["checksum"]).drop("checksum")
 
 
 def _recorded(spark: SparkSession, data_dir: str, replies: Table, answer: Callable, loaded_at: datetime) -> Fetch:

@@ -52,3 +52,17 @@ def test_an_extract_run_shuffles_neither_stored_objects_nor_staged_reviews(spark
     gains = fetches.fetch_runs_to_marts(spark, data_dir)
     assert tuples_of(gains, "facility_id", "review_count", "new_review_count") == [("f", 2, 1)]
     assert shuffled_for_writes & {"file_bytes", "object_bytes", "raw_review_json"} == {"file_bytes"}
+
+
+def test_equal_payloads_are_not_shuffled_once_per_request(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    outcomes = fetches.fetch_dataset_snapshots(session, data_dir)
+    with_payloads = [columns for columns in shuffles(outcomes) if "payload" in columns]
+    assert with_payloads and not any("request_key" in columns for columns in with_payloads)
+    payload = f'{{"snapshot_id":"s","data":{REVIEWS}}}'
+    assert tuples_of(outcomes, "request_key", "status", "payload") == [
+        ("1-1", "ok", payload),
+        ("1-2", "ok", payload),
+        ("1-3", "no_reply", None),
+    ]
