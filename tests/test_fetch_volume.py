@@ -66,3 +66,9 @@ def test_equal_payloads_are_not_shuffled_once_per_request(spark, data_dir):
         ("1-2", "ok", payload),
         ("1-3", "no_reply", None),
     ]
+
+
+def test_a_search_run_shuffles_neither_stored_objects_nor_staged_ranks(spark, data_dir, shuffled_for_writes):
+    ranks = fetches.fetch_targets_to_ranks(spark, data_dir)
+    assert tuples_of(ranks, "facility_id", "review_id", "rank_position") == [("f", "new", 1)]
+    assert shuffled_for_writes & {"file_bytes", "object_bytes", "raw_rank_json"} == {"file_bytes"}
