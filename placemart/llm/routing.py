@@ -17,6 +17,10 @@ SHARD_ENTRIES = 1_500_000
 _FEWEST_SHARD_ENTRIES = 150_000
 # A hop splits a shard into at most two to the power of this.
 FAN_OUT_BITS = 9
+# A shuffle of more entries than this is cut into waves, so that the disks hold the shuffle files of only one.
+WAVE_ENTRIES = 32_000_000
+# Each wave scans the whole table that it is cut from, so their number is bounded.
+MAX_WAVES = 4
 
 
 class Hop(NamedTuple):
@@ -37,3 +41,13 @@ def plan_hops(spark: SparkSession, entries: int) -> list[Hop]:
     all_bits = (shards - 1).bit_length()
     hops = -(-all_bits // FAN_OUT_BITS)
     return [Hop(bits, 2 ** (all_bits - bits)) for bits in (all_bits * done // hops for done in range(1, hops + 1))]
+
+
+def plan_waves(entries: int) -> int:
+    """In how many waves so many entries are shuffled."""
+    return min(entries // WAVE_ENTRIES + 1, MAX_WAVES)
+
+
+def in_waves(rows: DataFrame, key: str, waves: int) -> list[DataFrame]:
+    """All rows, in so many parts. Equal keys fall into the same part, in any table."""
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave) for wave in range(waves)] if waves > 1 else [rows]

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemart.llm.arrays import PARTS, Ragged, deal_counts, merge_counts, pack, run_starts, unpack, unpack_counts
-from placemart.llm.routing import Hop
+from placemart.llm.frames import Store, working_tables
+from placemart.llm.routing import Hop, in_waves
+from placemart.operators.relational import union_all
 
 _TALLIES = "sender bigint, shard bigint, totals binary"
 
@@ -36,6 +38,18 @@ def tally(parts: DataFrame, hops: Sequence[Hop]) -> DataFrame:
     return teams.cogroup(told).applyInArrow(_answer, _TALLIES)
 
 
+def tally_in_waves(parts: Sequence[DataFrame], hops: Sequence[Hop], waves: int, store: Store) -> DataFrame:
+    """The stored answers to all parts, worked out for some of the shards at a time.
+
+    Storing a wave releases its shuffle files. The parts are stored first, which releases those behind them.
+    """
+    if waves == 1:
+        return store(tally(union_all(parts), hops))
+    with working_tables(parts[0].sparkSession) as hold:
+        held = union_all(map(hold, parts))
+        return union_all(store(tally(wave, hops)) for wave in in_waves(held, "shard", waves))
+
+
 def receive(answers: pa.Table) -> list[np.ndarray]:
     """For the keys of one sender, in order: 1 where it came first, and then the sums of each count."""
     columns = zip(*(unpack(part.as_py()) for part in answers.sort_by("shard")["totals"]), strict=True)
