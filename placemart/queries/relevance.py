@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemart.operators.marts import RECENCY
-from placemart.operators.relational import latest
+from placemart.operators.marts import RECENCY, latest_sightings
 from placemart.operators.targets import recent_reviews, search_targets
 from placemart.parameters import require_positive
 from placemart.plans.relevance import run_relevance, write_targets
@@ -26,7 +25,8 @@ def build_serp_targets(
     require_positive(days_back=days_back, row_limit=row_limit)
     needed = (*FACT_REVIEWS.key, *RECENCY, "review_date", "review_url")
     sightings = materialize(views.review_sightings(spark, data_dir).select(*needed))
-    recent = recent_reviews(latest(sightings.drop("review_url"), FACT_REVIEWS.key, RECENCY), as_of, days_back)
+    reviews = latest_sightings(sightings.drop("review_url"), FACT_REVIEWS.key, RECENCY)
+    recent = recent_reviews(reviews, as_of, days_back)
     targets = search_targets(recent, views.facilities(spark, data_dir), sightings, row_limit)
     return write_targets(targets, scratch_folder(spark), row_limit).targets
 

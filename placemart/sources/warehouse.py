@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from placemart.functions.times import month_start, utc_date
 from placemart.operators.relational import latest, rows_with_keys
 from placemart.parameters import require_identifier, require_positive
-from placemart.session import COMPACT_PARQUET
+from placemart.session import COMPACT_PARQUET, RAW_PARQUET
 from placemart.sources.catalog import define_view
 from placemart.sources.filesystem import Folder
 from placemart.sources.versions import Version, VersionedFolder, new_write_name
-from placemart.tables import NULL_PARTITION, Partition, Table
+from placemart.tables import NULL_PARTITION, RAW_TABLES, Partition, Table
 
 FACILITY_SHARDS = 16
 
@@ -276,7 +276,8 @@ class Warehouse:
         elif not grouped:
             stored = stored.hint("rebalance", *by)
         clustered = stored.sortWithinPartitions(*by, *table.cluster_by)
-        clustered.write.options(**COMPACT_PARQUET).partitionBy(*by).parquet(f"{self._home(table).path}/{name}")
+        options = RAW_PARQUET if table in RAW_TABLES.values() else COMPACT_PARQUET
+        clustered.write.options(**options).partitionBy(*by).parquet(f"{self._home(table).path}/{name}")
         return self._folders_of(table, name)
 
     def _folders_of(self, table: Table, write: str) -> list[str]:

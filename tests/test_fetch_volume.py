@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from placemart import tables
+from placemart.plans.refresh import refresh
 from placemart.queries import fetches
 from tests.support import day, raw_row, tuples_of, write_tables
 
@@ -72,3 +74,20 @@ def test_a_search_run_shuffles_neither_stored_objects_nor_staged_ranks(spark, da
     ranks = fetches.fetch_targets_to_ranks(spark, data_dir)
     assert tuples_of(ranks, "facility_id", "review_id", "rank_position") == [("f", "new", 1)]
     assert shuffled_for_writes & {"file_bytes", "object_bytes", "raw_rank_json"} == {"file_bytes"}
+
+
+def test_a_large_load_of_one_day_is_not_staged_and_sorted_by_one_task(spark, warehouse):
+    responses = 60_000
+    load = spark.range(responses, numPartitions=1).select(
+        F.col("id").cast("string").alias("source_run_id"),
+        F.sha2(F.col("id").cast("string"), 512).alias("raw_object_uri"),
+        F.lit(f'{{"response":{REVIEWS}}}').alias("raw_payload"),
+        F.lit(tables.SERP_RELEVANCE).alias("dataset_kind"),
+        *(F.lit(day(2)).alias(name) for name in ("extracted_at", "loaded_at")),
+        *(F.lit("test").alias(name) for name in ("source_system", "payload_sha256", "origin")),
+    )
+    warehouse.append(tables.RAW_SERP_RESPONSES, load, grouped=True)
+    refresh(warehouse, tables.STAGED_RANKS.name)
+    by_task = warehouse.read(tables.STAGED_RANKS).groupBy(F.input_file_name()).count().collect()
+    staged = [row["count"] for row in by_task]
+    assert sum(staged) == responses and max(staged) <= responses * 2 // 3
