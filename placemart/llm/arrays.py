@@ -96,6 +96,13 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, quick for hashes: a plain sort with each place in the low bits leaves little to do."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    nearly = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, followed by the sums of each column per key."""
     order = np.argsort(keys, kind="stable")
@@ -104,13 +111,13 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [ordered[starts], *(np.add.reduceat(column[order], starts) for column in columns)]
 
 
-def pack(*columns: np.ndarray) -> bytes:
+def pack(*columns: np.ndarray, tuning: zstandard.ZstdCompressionParameters | None = None) -> bytes:
     """Equally long columns of non-negative integers, in little more space than their entropy.
 
     Each byte position of a column is compressed on its own, because high and low bytes are distributed unlike.
     """
     widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
+    stream = zstandard.ZstdCompressor(level=1, compression_params=tuning).compressobj(sum(widths) * len(columns[0]))
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths, strict=True):
         for plane in np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8).T[:width]:
@@ -133,6 +140,29 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return columns
 
 
+def pack_small(*columns: np.ndarray) -> bytes:
+    """Like ``pack``, for columns that are mostly 0 or 1. One code per row tells which are 0, 1 or more."""
+    codes = np.zeros(len(columns[0]), np.min_scalar_type(3 ** len(columns)))
+    for column in columns:
+        codes *= 3
+        codes += column > 0
+        codes += column > 1
+    # Among so few values, short repeats come about by chance, and naming them takes more space than spelling them.
+    tuning = zstandard.ZstdCompressionParameters(compression_level=1, min_match=7, hash_log=6)
+    head = pack(codes, tuning=tuning)
+    larger = pack(np.concatenate([column.compress(column > 1) for column in columns]), tuning=tuning)
+    return b"".join([bytes([len(columns)]), len(head).to_bytes(4), head, larger])
+
+
+def unpack_small(packed: bytes) -> list[np.ndarray]:
+    """The columns that ``pack_small`` was given, as signed 64-bit integers."""
+    width, end = packed[0], 5 + int.from_bytes(packed[1:5])
+    digits = np.indices([3] * width).reshape(width, -1)
+    columns = digits.take(unpack(packed[5:end])[0].view(np.int64), axis=1)
+    columns.put(np.flatnonzero(columns == 2), unpack(packed[end:])[0].view(np.int64))
+    return list(columns)
+
+
 def pack_counts(sorted_keys: np.ndarray, *counts: np.ndarray) -> bytes:
     """A table of counts by key. Only the gaps between its keys are stored."""
     return pack(np.diff(sorted_keys, prepend=np.uint64(0)), *counts)

@@ -91,10 +91,17 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield partial(_store_in, f"{shared}/{name}")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write in a ``with`` block release the shuffle files behind it at once."""
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
+
+
 def store_at(path: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new folder and read them back. The shuffle files behind them are released at once."""
     spark = rows.sparkSession
-    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

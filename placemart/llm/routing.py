@@ -8,6 +8,7 @@ tokens, and each further hop five hundred times as many.
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,19 @@ class Hop(NamedTuple):
         return parts.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(self.teams))).groupBy("shard", "team")
 
 
+class Wave(NamedTuple):
+    """The shards of a first ``hop`` that leave the remainder ``number`` among so many ``waves``."""
+
+    hop: Hop
+    number: int = 0
+    waves: int = 1
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where those of the hashes lie that travel in this wave."""
+        due = np.arange(2**self.hop.bits) % self.waves == self.number
+        return np.flatnonzero(due[(hashes >> (64 - self.hop.bits)).view(np.int64)])
+
+
 def plan_hops(spark: SparkSession, entries: int) -> list[Hop]:
     """The last hop has one team, and enough shards to keep each within ``SHARD_ENTRIES``."""
     busy = min(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // _FEWEST_SHARD_ENTRIES)
@@ -46,8 +60,3 @@ def plan_hops(spark: SparkSession, entries: int) -> list[Hop]:
 def plan_waves(entries: int) -> int:
     """In how many waves so many entries are shuffled."""
     return min(entries // WAVE_ENTRIES + 1, MAX_WAVES)
-
-
-def in_waves(rows: DataFrame, key: str, waves: int) -> list[DataFrame]:
-    """All rows, in so many parts. Equal keys fall into the same part, in any table."""
-    return [rows.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave) for wave in range(waves)] if waves > 1 else [rows]

@@ -3,17 +3,25 @@
 Exactly one sender of each key is also told that it came first, so that it can speak for the key in a further count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemart.llm.arrays import PARTS, Ragged, deal_counts, merge_counts, pack, run_starts, unpack, unpack_counts
-from placemart.llm.frames import Store, working_tables
-from placemart.llm.routing import Hop, in_waves
-from placemart.operators.relational import union_all
+from placemart.llm.arrays import (
+    PARTS,
+    Ragged,
+    deal_counts,
+    hash_order,
+    merge_counts,
+    pack_small,
+    run_starts,
+    unpack_counts,
+    unpack_small,
+)
+from placemart.llm.routing import Hop, Wave
 
 _TALLIES = "sender bigint, shard bigint, totals binary"
 
@@ -38,22 +46,18 @@ def tally(parts: DataFrame, hops: Sequence[Hop]) -> DataFrame:
     return teams.cogroup(told).applyInArrow(_answer, _TALLIES)
 
 
-def tally_in_waves(parts: Sequence[DataFrame], hops: Sequence[Hop], waves: int, store: Store) -> DataFrame:
-    """The stored answers to all parts, worked out for some of the shards at a time.
+def tally_in_waves(parts: Callable[[Wave], DataFrame], hops: Sequence[Hop], waves: int) -> Iterator[DataFrame]:
+    """The answers for some of the shards at a time.
 
-    Storing a wave releases its shuffle files. The parts are stored first, which releases those behind them.
+    Storing a wave releases its shuffle files. Its parts are made only when it is due, so the disks never hold them all.
     """
-    if waves == 1:
-        return store(tally(union_all(parts), hops))
-    with working_tables(parts[0].sparkSession) as hold:
-        held = union_all(map(hold, parts))
-        return union_all(store(tally(wave, hops)) for wave in in_waves(held, "shard", waves))
+    return (tally(parts(Wave(hops[0], number, waves)), hops) for number in range(waves))
 
 
 def receive(answers: pa.Table) -> list[np.ndarray]:
     """For the keys of one sender, in order: 1 where it came first, and then the sums of each count."""
-    columns = zip(*(unpack(part.as_py()) for part in answers.sort_by("shard")["totals"]), strict=True)
-    return [np.concatenate(column).view(np.int64) for column in columns]
+    columns = zip(*(unpack_small(part.as_py()) for part in answers.sort_by("shard")["totals"]), strict=True)
+    return [np.concatenate(column) for column in columns]
 
 
 def _answer(parts: pa.Table, told: pa.Table | None) -> pa.Table:
@@ -61,7 +65,7 @@ def _answer(parts: pa.Table, told: pa.Table | None) -> pa.Table:
     parts = parts.sort_by("sender")
     keys, *counts = zip(*(unpack_counts(part.as_py()) for part in parts["counts"]), strict=True)
     keys = Ragged.of_sizes(np.concatenate(keys), [len(part) for part in keys])
-    order = np.argsort(keys.values, kind="stable")
+    order = hash_order(keys.values)
     fresh = run_starts(keys.values[order])
     starts = np.flatnonzero(fresh)
     if told is None:
@@ -71,5 +75,5 @@ def _answer(parts: pa.Table, told: pa.Table | None) -> pa.Table:
     first, places = np.zeros(len(order), np.uint8), np.empty_like(order)
     first[order[starts]], places[order] = speaks, np.cumsum(fresh) - 1
     spans = map(keys.span, range(len(parts)))
-    totals = [pack(first[span], *(column[places[span]] for column in sums)) for span in spans]
+    totals = [pack_small(first[span], *(column[places[span]] for column in sums)) for span in spans]
     return pa.table({"sender": parts["sender"], "shard": parts["shard"], "totals": totals})

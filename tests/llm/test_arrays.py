@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placemart.llm.arrays import Ragged, deal_counts, pack, unpack, unpack_counts
+from placemart.llm.arrays import Ragged, deal_counts, hash_order, pack, pack_small, unpack, unpack_counts, unpack_small
 from placemart.llm.frames import portions
 from placemart.llm.routing import FAN_OUT_BITS, SHARD_ENTRIES, plan_hops
 from placemart.llm.text_statistics import text_statistics
@@ -123,3 +123,16 @@ def test_portions_cover_all_texts_and_cut_none():
         ["e"],
     ]
     assert not list(portions(texts[:0]))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 3) | st.integers(0, 2**63 - 1), min_size=6, max_size=6)), st.integers(1, 6))
+def test_mostly_small_counts_come_back_exactly(rows, width):
+    columns = np.array(rows, np.int64).reshape(-1, 6).T[:width]
+    assert [column.tolist() for column in unpack_small(pack_small(*columns))] == columns.tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ordered_stably_even_if_only_their_low_bits_differ(hashes):
+    assert hash_order(np.array(hashes, np.uint64)).tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
