@@ -1,7 +1,8 @@
 """Flat numpy arrays as tasks use them: lists of lists, 64-bit hashes, and a compact form for shuffles."""
 
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from functools import cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 import zstandard
 
 PARTS = "sender bigint, shard bigint, counts binary"
+# Among few different values, short repeats come about by chance, and naming them costs more than spelling them out.
+_NO_SHORT_REPEATS = zstandard.ZstdCompressionParameters(compression_level=1, min_match=7, hash_log=6)
 
 
 class Ragged(NamedTuple):
@@ -96,11 +99,46 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return fresh
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``, quick for hashes: a plain sort with each place in the low bits leaves little to do."""
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them, so that looking them up misses the processor's cache less often."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def hash_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort``, and the ``run_starts`` in that order.
+
+    It is quick for hashes: after a plain sort with each place in the low bits, only those that tie need a second look.
+    """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    nearly = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
-    return nearly[np.argsort(hashes[nearly], kind="stable")]
+    marked = hashes & ~low
+    marked |= np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    order = (marked & low).view(np.int64)
+    marked |= low
+    fresh = run_starts(marked)
+    ties = np.flatnonzero(~fresh)
+    if np.array_equal(hashes.take(order.take(ties)), hashes.take(order.take(ties - 1))):
+        return order, fresh
+    order = order.take(np.argsort(hashes.take(order), kind="stable"))
+    return order, run_starts(hashes.take(order))
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, quick for hashes."""
+    return hash_runs(hashes)[0]
+
+
+def run_numbers(order: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """For each hash that ``hash_runs`` was given, the number of its run."""
+    numbers = np.empty(len(order), np.min_scalar_type(len(order)))
+    numbers[order] = np.cumsum(fresh, dtype=numbers.dtype) - 1
+    return numbers.astype(np.int64)
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, and the place of each given one among them."""
+    order, fresh = hash_runs(hashes)
+    return hashes.take(order.compress(fresh)), run_numbers(order, fresh)
 
 
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -120,58 +158,80 @@ def pack(*columns: np.ndarray, tuning: zstandard.ZstdCompressionParameters | Non
     stream = zstandard.ZstdCompressor(level=1, compression_params=tuning).compressobj(sum(widths) * len(columns[0]))
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths, strict=True):
-        for plane in np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+        little = np.ascontiguousarray(column, np.min_scalar_type(256**width - 1).newbyteorder("<"))
+        for plane in little.view(np.uint8).reshape(-1, little.itemsize).T[:width]:
             parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The columns that ``pack`` was given, as unsigned 64-bit integers."""
+    return [column.astype(np.uint64, copy=False) for column in _unpack_narrow(packed)]
+
+
+def _unpack_narrow(packed: bytes) -> list[np.ndarray]:
     widths = packed[1 : 1 + packed[0]]
     content = np.frombuffer(zstandard.decompress(packed[1 + len(widths) :]), np.uint8)
-    length = len(content) // sum(widths)
-    planes = iter(content.reshape(sum(widths), length))
+    planes = content.reshape(sum(widths), len(content) // sum(widths))
     columns = []
-    for width in widths:
-        column = np.zeros((length, 8), np.uint8)
-        for position in range(width):
-            column[:, position] = next(planes)
-        columns.append(column.view("<u8").ravel())
+    for start, stop in pairwise(accumulate(widths, initial=0)):
+        column = planes[stop - 1].astype(np.min_scalar_type(256 ** (stop - start) - 1))
+        for plane in planes[start : stop - 1][::-1]:
+            column <<= 8
+            column |= plane
+        columns.append(column)
     return columns
 
 
 def pack_small(*columns: np.ndarray) -> bytes:
-    """Like ``pack``, for columns that are mostly 0 or 1. One code per row tells which are 0, 1 or more."""
-    codes = np.zeros(len(columns[0]), np.min_scalar_type(3 ** len(columns)))
+    """Like ``pack``, for columns that are mostly 0 or 1.
+
+    One code per row tells which are 0, 1 or more. Those that are more get a byte, and only what overflows it gets more.
+    """
+    codes, larger = np.zeros(len(columns[0]), np.min_scalar_type(3 ** len(columns))), []
     for column in columns:
+        more = column > 1
         codes *= 3
-        codes += column > 0
-        codes += column > 1
-    # Among so few values, short repeats come about by chance, and naming them takes more space than spelling them.
-    tuning = zstandard.ZstdCompressionParameters(compression_level=1, min_match=7, hash_log=6)
-    head = pack(codes, tuning=tuning)
-    larger = pack(np.concatenate([column.compress(column > 1) for column in columns]), tuning=tuning)
-    return b"".join([bytes([len(columns)]), len(head).to_bytes(4), head, larger])
+        codes += (column > 0).view(np.uint8)
+        codes += more.view(np.uint8)
+        larger.append(column.compress(more))
+    larger = np.concatenate(larger)
+    parts = codes, np.minimum(larger, 255).astype(np.uint8), larger.compress(larger >= 255)
+    head, middle, tail = (pack(part, tuning=_NO_SHORT_REPEATS) for part in parts)
+    return b"".join([bytes([len(columns)]), len(head).to_bytes(4), len(middle).to_bytes(4), head, middle, tail])
 
 
 def unpack_small(packed: bytes) -> list[np.ndarray]:
-    """The columns that ``pack_small`` was given, as signed 64-bit integers."""
-    width, end = packed[0], 5 + int.from_bytes(packed[1:5])
-    digits = np.indices([3] * width).reshape(width, -1)
-    columns = digits.take(unpack(packed[5:end])[0].view(np.int64), axis=1)
-    columns.put(np.flatnonzero(columns == 2), unpack(packed[end:])[0].view(np.int64))
+    """The columns that ``pack_small`` was given, as signed integers: of 32 bits if all are below 2**24, else of 64."""
+    bounds = accumulate([9, int.from_bytes(packed[1:5]), int.from_bytes(packed[5:9]), len(packed)])
+    codes, middle, tail = (_unpack_narrow(packed[start:stop])[0] for start, stop in pairwise(bounds))
+    larger = middle.astype(np.int32 if int(tail.max(initial=0)) < 2**24 else np.int64)
+    larger[np.flatnonzero(middle == 255)] = tail
+    digits = _ternary_digits(packed[0]).take(codes, axis=1)
+    columns = digits.astype(larger.dtype)
+    columns.ravel()[np.flatnonzero(digits == 2)] = larger
     return list(columns)
 
 
+@cache
+def _ternary_digits(width: int) -> np.ndarray:
+    return np.indices([3] * width, np.uint8).reshape(width, -1)
+
+
 def pack_counts(sorted_keys: np.ndarray, *counts: np.ndarray) -> bytes:
-    """A table of counts by key. Only the gaps between its keys are stored."""
-    return pack(np.diff(sorted_keys, prepend=np.uint64(0)), *counts)
+    """A table of counts by hash. Only the gaps between its keys are stored, and their random low halves as they are."""
+    gaps = sorted_keys.astype(np.uint64)
+    gaps[1:] -= sorted_keys[:-1]
+    rest = pack(gaps >> 32, *counts, tuning=_NO_SHORT_REPEATS)
+    return b"".join([len(gaps).to_bytes(4), gaps.astype("<u4").tobytes(), rest])
 
 
-def unpack_counts(packed: bytes) -> list[np.ndarray]:
-    """The keys and counts that ``pack_counts`` was given."""
-    gaps, *counts = unpack(packed)
-    return [np.cumsum(gaps), *counts]
+def unpack_counts(packed: bytes, narrow: bool = False) -> list[np.ndarray]:
+    """The keys and counts that ``pack_counts`` was given. Counts have 64 bits, or if ``narrow`` as few as will do."""
+    low = np.frombuffer(packed, "<u4", int.from_bytes(packed[:4]), 4)
+    high, *counts = _unpack_narrow(packed[4 + low.nbytes :])
+    keys = np.cumsum(high.astype(np.uint64) << 32 | low)
+    return [keys, *(column if narrow else column.astype(np.uint64) for column in counts)]
 
 
 def merge_counts(parts: Iterable[pa.BinaryScalar]) -> list[np.ndarray]:
@@ -182,14 +242,17 @@ def merge_counts(parts: Iterable[pa.BinaryScalar]) -> list[np.ndarray]:
 
 def deal_counts(sender: int, shards: np.ndarray, sorted_keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
     """Split a table of counts by the shard of each key: one row of ``PARTS`` for each shard that has any."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_starts(shards[order]))
-    pieces = (order[start:stop] for start, stop in pairwise([*starts, len(order)]))
-    packed = [pack_counts(sorted_keys[rows], *(column[rows] for column in counts)) for rows in pieces]
+    columns = [sorted_keys, *map(narrowed, counts)]
+    if (shards[1:] < shards[:-1]).any():
+        order = np.argsort(narrowed(shards), kind="stable")
+        shards, columns = shards[order], [column[order] for column in columns]
+    starts = np.flatnonzero(run_starts(shards))
+    pieces = (slice(start, stop) for start, stop in pairwise([*starts, len(shards)]))
+    packed = [pack_counts(*(column[rows] for column in columns)) for rows in pieces]
     return pa.record_batch(
         {
             "sender": np.full(len(starts), sender),
-            "shard": shards[order[starts]].astype(np.int64),
+            "shard": shards[starts].astype(np.int64),
             "counts": pa.array(packed, pa.binary()),
         }
     )

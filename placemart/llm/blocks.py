@@ -95,7 +95,7 @@ def _cut_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def close_block(parts: list[Block], tokens: int) -> pa.RecordBatch:
     """Words are numbered by falling frequency, so that most numbers are small and pack tightly."""
     rows, words = pa.concat_arrays([part.rows for part in parts]), Ragged.concatenate([part.words for part in parts])
-    numbers, vocabulary = pd.factorize(words.values)
+    numbers, vocabulary = pd.factorize(words.values, size_hint=len(words.values) // 4)
     by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
     return pa.record_batch(
         {

@@ -12,37 +12,44 @@ from placemart.llm.frames import releasing_shuffles
 from placemart.session import shared_folder
 from placemart.sources.filesystem import WorkingFolder
 
-# A table lies in so many folders, which is the most steps that it can be used up in.
+# The most steps that a table can be used up in. Fewer steps are equally large if their number divides this.
 LOTS = 12
+# The values are packed already and never repeat, so Parquet need not spend time on them.
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 class Lots:
-    """All ``pieces``, written one after the other and filed by the block that their column ``key`` names."""
+    """All ``pieces``, written one after the other and filed in so many ``lots`` by the block that ``key`` names."""
 
-    def __init__(self, folder: WorkingFolder, key: str, pieces: Iterable[DataFrame]):
-        self._folder, self._name = folder, uuid.uuid4().hex
+    def __init__(self, folder: WorkingFolder, key: str, pieces: Iterable[DataFrame], lots: int):
+        self._folder, self._name, self._lots = folder, uuid.uuid4().hex, lots
         self._path = f"{folder.path}/{self._name}"
         for piece in pieces:
-            filed = piece.withColumn("lot", _lot(key))
+            filed = piece.withColumn("lot", _lot(key) % lots)
             self._spark, self._schema = filed.sparkSession, filed.schema
             with releasing_shuffles(self._spark):
-                filed.write.parquet(self._path, mode="append", partitionBy="lot", compression="zstd")
+                writer = filed.write.options(**_PLAIN_PARQUET)
+                writer.parquet(self._path, mode="append", partitionBy="lot", compression="zstd")
 
     def read(self, step: int = 0, steps: int = 1) -> DataFrame:
-        """All rows, or those of one of so many steps."""
+        """All rows, or those of one of so many steps. Their number must divide that of the lots."""
         return self._spark.read.schema(self._schema).parquet(self._path).where(F.col("lot") % steps == step).drop("lot")
 
     def use_up(self, steps: int) -> Iterator[DataFrame]:
         """The rows of each step. Their files are removed as soon as the next step is asked for."""
         for step in range(steps):
             yield self.read(step, steps)
-            for lot in range(step, LOTS, steps):
+            for lot in range(step, self._lots, steps):
                 self._folder.discard(f"{self._name}/lot={lot}")
 
 
 @contextmanager
-def working_lots(spark: SparkSession) -> Iterator[Callable[[str, Iterable[DataFrame]], Lots]]:
-    """A function that makes ``Lots`` of a key and pieces. What is left of them is removed when the block ends."""
+def working_lots(spark: SparkSession) -> Iterator[Callable[[str, Iterable[DataFrame], int], Lots]]:
+    """A function that makes ``Lots`` of a key, pieces and a number. What is left is removed when the block ends."""
     with closing(WorkingFolder(spark, shared_folder(spark))) as folder:
         yield partial(Lots, folder)
 

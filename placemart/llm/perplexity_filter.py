@@ -27,7 +27,8 @@ class QualityRules:
 
 def is_prose(max_symbol_share: float = 0.02) -> Column:
     """Whether ``text`` has few enough symbols and exclamation marks to teach a model what is normal."""
-    return F.regexp_count("text", F.lit(f"[{SYMBOLS}!]")) <= max_symbol_share * F.octet_length("text")
+    symbols = F.regexp_replace("text", f"[^{SYMBOLS}!]+", "")
+    return F.octet_length(symbols) <= max_symbol_share * F.octet_length("text")
 
 
 def judge_quality(

@@ -1,36 +1,27 @@
 """Find the passages of a text that are written in another language than the text itself."""
 
-from typing import NamedTuple
-
 import numpy as np
 
-from placemart.llm.arrays import Ragged, find, run_starts
+from placemart.llm.arrays import Ragged, run_starts
 
 PASSAGE_WORDS = 8
 # Fewer foreign words come about by chance. A text with more does not quote, but is filed under the wrong language.
 MIN_QUOTED_SHARE, MAX_QUOTED_SHARE = 0.05, 0.8
 
 
-class Homes(NamedTuple):
-    """For each of the sorted ``words``, the language that uses it most often."""
-
-    words: np.ndarray
-    languages: np.ndarray
-
-
-def word_languages(homes: Homes, words: Ragged, languages: np.ndarray) -> np.ndarray:
+def word_languages(homes: np.ndarray, words: Ragged, languages: np.ndarray) -> np.ndarray:
     """The language of each word: that of its text, or that of the passage that the text quotes.
 
-    Each word of a passage votes for the language that uses it most often, so the cost does not grow with the number of
-    languages. A word without a home has no vote. A tie, or a single vote, leaves the text's own language.
+    Words and languages are numbered from 0. ``homes`` has the language that uses each word most often, or -1.
+    Each word of a passage votes for its home, so the cost does not grow with the number of languages.
+    A word without a home has no vote. A tie, or a single vote, leaves the text's own language.
     """
-    positions = np.arange(len(words.values)) - words.spread(words.starts)
-    passages = Ragged(words.values, np.append(np.flatnonzero(positions % PASSAGE_WORDS == 0), len(positions)))
-    own, places = words.spread(languages), find(homes.words, words.values)
-    votes, voting = own.copy(), places >= 0
-    votes[voting] = homes.languages[places[voting]]
-    foreign = votes != own
-    quoted = passages.sums(foreign) > np.maximum(passages.sums(voting & ~foreign), 1)
+    within = Ragged.ranges(np.zeros_like(words.starts), -(-words.sizes // PASSAGE_WORDS))
+    starts = within.spread(words.starts) + within.values * PASSAGE_WORDS
+    passages = Ragged(words.values, np.append(starts, len(words.values)))
+    own, votes = words.spread(languages), homes.take(words.values)
+    foreign = (votes >= 0) & (votes != own)
+    quoted = passages.sums(foreign) > np.maximum(passages.sums(votes == own), 1)
 
     voters, spoken = np.flatnonzero(foreign & passages.spread(quoted)), own.copy()
     winners = _most_common(passages.owners(voters), votes[voters])
@@ -41,6 +32,7 @@ def word_languages(homes: Homes, words: Ragged, languages: np.ndarray) -> np.nda
 
 def _most_common(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The most frequent value of each group, in the order of the groups. Of equally frequent ones, the least."""
-    pairs, counts = np.unique(np.column_stack([groups.astype(values.dtype), values]), axis=0, return_counts=True)
-    ranked = pairs[np.lexsort((-counts, pairs[:, 0]))]
-    return ranked[run_starts(ranked[:, 0]), 1]
+    width = int(values.max(initial=0)) + 1
+    pairs, counts = np.unique(groups * width + values, return_counts=True)
+    ranked = pairs[np.lexsort((-counts, pairs // width))]
+    return ranked[run_starts(ranked // width)] % width

@@ -22,6 +22,8 @@ FAN_OUT_BITS = 9
 WAVE_ENTRIES = 32_000_000
 # Each wave scans the whole table that it is cut from, so their number is bounded.
 MAX_WAVES = 4
+# A wave shares the disks with the answers to all earlier ones, so it is only so large beside the one before.
+_WAVE_RATIO = 0.8
 
 
 class Hop(NamedTuple):
@@ -36,7 +38,7 @@ class Hop(NamedTuple):
 
 
 class Wave(NamedTuple):
-    """The shards of a first ``hop`` that leave the remainder ``number`` among so many ``waves``."""
+    """One of so many ``waves``, each of which is a range of the shards of a first ``hop``."""
 
     hop: Hop
     number: int = 0
@@ -44,8 +46,9 @@ class Wave(NamedTuple):
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Where those of the hashes lie that travel in this wave."""
-        due = np.arange(2**self.hop.bits) % self.waves == self.number
-        return np.flatnonzero(due[(hashes >> (64 - self.hop.bits)).view(np.int64)])
+        shares = (1 - _WAVE_RATIO ** np.array([self.number, self.number + 1])) / (1 - _WAVE_RATIO**self.waves)
+        start, stop = (round(share * 2**self.hop.bits) << (64 - self.hop.bits) for share in shares)
+        return np.flatnonzero((hashes >= start) & (hashes < stop))
 
 
 def plan_hops(spark: SparkSession, entries: int) -> list[Hop]:

@@ -3,7 +3,7 @@
 Exactly one sender of each key is also told that it came first, so that it can speak for the key in a further count.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,11 @@ from placemart.llm.arrays import (
     PARTS,
     Ragged,
     deal_counts,
-    hash_order,
+    hash_runs,
     merge_counts,
+    narrowed,
     pack_small,
-    run_starts,
+    run_numbers,
     unpack_counts,
     unpack_small,
 )
@@ -31,19 +32,28 @@ def send(sender: int, hop: Hop, sorted_hashes: np.ndarray, *counts: np.ndarray)
     return deal_counts(sender, sorted_hashes >> (64 - hop.bits), sorted_hashes, *counts)
 
 
-def tally(parts: DataFrame, hops: Sequence[Hop]) -> DataFrame:
-    """One answer to each part. A team at an earlier hop asks the next for all its senders together."""
+def exchange(parts: DataFrame, hops: Sequence[Hop], merge: Callable, answer: Callable, schema: str) -> DataFrame:
+    """One answer to each part. A team at an earlier hop asks the next for all its senders together.
+
+    ``merge`` makes one table of a team's packed counts. ``answer`` gets the parts of a shard and what the next hop
+    told them, which is None at the last, and returns rows of ``schema`` with the parts' ``sender`` and ``shard``.
+    """
     hop, *later = hops
     if not later:
-        return parts.groupBy("shard").applyInArrow(lambda shard: _answer(shard, None), _TALLIES)
+        return parts.groupBy("shard").applyInArrow(lambda shard: answer(shard, None), schema)
 
     def pass_on(team: pa.Table) -> pa.Table:
-        return pa.table(send(team["team"][0].as_py(), later[0], *merge_counts(team["counts"])))
+        return pa.table(send(team["team"][0].as_py(), later[0], *merge(team["counts"])))
 
     teams = hop.by_team(parts)
-    told = tally(teams.applyInArrow(pass_on, PARTS), later)
+    told = exchange(teams.applyInArrow(pass_on, PARTS), later, merge, answer, schema)
     told = told.withColumn("coarse", F.shiftright("shard", later[0].bits - hop.bits)).groupBy("coarse", "sender")
-    return teams.cogroup(told).applyInArrow(_answer, _TALLIES)
+    return teams.cogroup(told).applyInArrow(lambda team, answers: answer(team, answers), schema)
+
+
+def tally(parts: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+    """For each part, a row with the sums of its keys' counts over all parts."""
+    return exchange(parts, hops, merge_counts, _answer, _TALLIES)
 
 
 def tally_in_waves(parts: Callable[[Wave], DataFrame], hops: Sequence[Hop], waves: int) -> Iterator[DataFrame]:
@@ -63,17 +73,28 @@ def receive(answers: pa.Table) -> list[np.ndarray]:
 def _answer(parts: pa.Table, told: pa.Table | None) -> pa.Table:
     """The least sender comes first, so a task that is run again gives the same answers."""
     parts = parts.sort_by("sender")
-    keys, *counts = zip(*(unpack_counts(part.as_py()) for part in parts["counts"]), strict=True)
+    keys, *counts = zip(*(unpack_counts(part.as_py(), narrow=True) for part in parts["counts"]), strict=True)
     keys = Ragged.of_sizes(np.concatenate(keys), [len(part) for part in keys])
-    order = hash_order(keys.values)
-    fresh = run_starts(keys.values[order])
-    starts = np.flatnonzero(fresh)
-    if told is None:
-        speaks, sums = 1, [np.add.reduceat(np.concatenate(column)[order], starts) for column in counts]
-    else:
-        speaks, *sums = receive(told)
-    first, places = np.zeros(len(order), np.uint8), np.empty_like(order)
-    first[order[starts]], places[order] = speaks, np.cumsum(fresh) - 1
-    spans = map(keys.span, range(len(parts)))
-    totals = [pack_small(first[span], *(column[places[span]] for column in sums)) for span in spans]
+    order, fresh = hash_runs(keys.values)
+    columns = _add_up(order, fresh, map(np.concatenate, counts)) if told is None else _hand_down(order, fresh, told)
+    columns[0][order.compress(~fresh)] = 0
+    totals = [pack_small(*(column[span] for column in columns)) for span in map(keys.span, range(len(parts)))]
     return pa.table({"sender": parts["sender"], "shard": parts["shard"], "totals": totals})
+
+
+def _add_up(order: np.ndarray, fresh: np.ndarray, counts: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """For each entry, a 1 and the sums of its key. A key that was sent only once has its sums already."""
+    columns, shared = [np.ones(len(order), np.uint8)], ~(fresh & np.roll(fresh, -1))
+    entries, fresh = order.compress(shared), fresh.compress(shared)
+    groups, ends = np.cumsum(fresh) - 1, np.flatnonzero(np.roll(fresh, -1))
+    for column in counts:
+        sums = narrowed(np.diff(np.cumsum(column.take(entries), dtype=np.int64).take(ends), prepend=0))
+        columns.append(column.astype(np.result_type(column, sums)))
+        columns[-1][entries] = sums.take(groups)
+    return columns
+
+
+def _hand_down(order: np.ndarray, fresh: np.ndarray, told: pa.Table) -> list[np.ndarray]:
+    """For each entry, what the next hop told of its key."""
+    places = run_numbers(order, fresh)
+    return [column.take(places) for column in receive(told)]

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from placemart.llm.arrays import Ragged, find, mix, run_starts
-from placemart.llm.words import WHITE_SPACE, encoded, ngrams
+from placemart.llm.words import WHITE_SPACE, encoded
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -38,8 +38,14 @@ def _duplicate_lines(text: bytes) -> int:
 
 
 def _repeated_words(words: Ragged) -> np.ndarray:
-    windows = ngrams(words, REPEAT_WINDOW)
-    keys = windows.values + windows.spread(mix(np.arange(len(words.sizes), dtype=np.uint64)))
-    ordered = np.sort(keys)
-    repeats = Ragged.ranges(words.starts, windows.sizes).only(find(ordered[~run_starts(ordered)], keys) >= 0)
+    """Words are marked with their text, so a window equals none of another text, nor one that reaches into another."""
+    windows, width = words.values + words.spread(mix(np.arange(len(words.sizes), dtype=np.uint64))), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        windows, width = mix(windows[:-step]) + windows[step:], width + step
+    ordered = np.sort(windows)
+    again, suspect = ordered[~run_starts(ordered)], np.zeros(2**16, bool)
+    suspect[again.astype(np.uint16)] = True
+    starts = np.flatnonzero(suspect.take(windows.astype(np.uint16)))
+    starts = starts[find(again, windows[starts]) >= 0]
+    repeats = Ragged(starts, np.searchsorted(starts, words.offsets))
     return repeats.sums(np.minimum(np.diff(repeats.values, prepend=-REPEAT_WINDOW), REPEAT_WINDOW))

@@ -1,39 +1,47 @@
 """Blocks of texts as a language model reads them: between boundaries, each token in its language, and packed tightly.
 
-Half of a block of words is the hashes of its vocabulary. A word that the corpus repeats is therefore named by its
-number in a table of such words, and only the others keep their hash.
+Half of a block of words is the hashes of its vocabulary. A word that the corpus repeats is therefore known by its
+short name, and only the others keep their hash.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placemart.llm.arrays import Ragged, mix, pack, pack_counts, unpack, unpack_counts
-from placemart.llm.quotations import Homes, word_languages
+from placemart.llm.arrays import Ragged, hash_order, mix, narrowed, pack, unpack
+from placemart.llm.quotations import word_languages
+from placemart.llm.word_names import FIRST_NAME, numbered_words, receive_names
 
-# The token that pads the start of a text and ends it. The numbers of words begin above it.
-_BOUNDARY = 1
+# The name of the token that pads the start of a text and ends it.
+_BOUNDARY = FIRST_NAME - 1
+# The hashes of words are well mixed already, so a polynomial in one odd number tells their sequences apart.
+_RADIX = 0x94D049BB133111EB
 _TOKENS = "languages binary, vocabulary binary, numbers binary, sizes binary"
 
 
-class Tokens:
+class Vocabulary:
+    """A block's ``vocabulary``, which has a hash for each word of each language. Its texts are not opened."""
+
+    def __init__(self, stored: pa.Table | pa.RecordBatch, index: int):
+        (self.language_keys,) = unpack(stored["languages"][index].as_py())
+        gaps, languages = unpack(stored["vocabulary"][index].as_py())
+        self.vocabulary_languages = languages.view(np.int64)
+        self.vocabulary = mix(mix(np.cumsum(gaps)) ^ self.language_keys.take(self.vocabulary_languages))
+
+
+class Tokens(Vocabulary):
     """The texts of a block between boundaries, and then those that quote once more, in the languages they quote.
 
-    Each token is one of ``numbers``: a place in ``vocabulary``, which has a hash for each word of each language.
+    Each token is one of ``numbers``: a place in ``vocabulary``.
     """
 
     def __init__(self, stored: pa.Table | pa.RecordBatch, index: int, order: int):
+        super().__init__(stored, index)
         self.rows, self._order = stored["rows"][index].values, order
-        (self.language_keys,) = unpack(stored["languages"][index].as_py())
-        names, languages = unpack_counts(stored["vocabulary"][index].as_py())
-        self.vocabulary_languages = languages.view(np.int64)
-        self.vocabulary = mix(mix(names) ^ self.language_keys[self.vocabulary_languages])
         self.numbers = unpack(stored["numbers"][index].as_py())[0].view(np.int64)
         sizes, quoting = unpack(stored["sizes"][index].as_py())
         self.quoting = quoting.astype(bool)
@@ -44,7 +52,7 @@ class Tokens:
     @cached_property
     def languages(self) -> np.ndarray:
         """The place of each token's language in ``language_keys``."""
-        return self.vocabulary_languages[self.numbers]
+        return narrowed(self.vocabulary_languages).take(self.numbers)
 
     @cached_property
     def predicted(self) -> np.ndarray:
@@ -66,9 +74,11 @@ class Tokens:
 
     def ngrams(self, length: int) -> np.ndarray:
         """The hash of so many tokens up to each place."""
-        hashes = words = self.vocabulary[self.numbers]
+        hashes = words = self.vocabulary.take(self.numbers)
         for _ in range(length - 1):
-            hashes = np.roll(mix(hashes), 1)
+            before, hashes = hashes, np.empty_like(words)
+            np.multiply(before[-1:], _RADIX, out=hashes[:1])
+            np.multiply(before[:-1], _RADIX, out=hashes[1:])
             hashes += words
         return hashes
 
@@ -77,58 +87,20 @@ class Tokens:
         return self.predicted & self._padded.spread(learned)
 
 
-def repeated_words(blocks: DataFrame) -> DataFrame:
-    """Each ``word`` that a language learns more than once, with a number as its ``name`` and its ``home`` language.
-
-    Store the result before using it, or the numbers may differ from one use to the next.
-    """
-    counted = blocks.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
-    counts = counted.groupBy("language", "word").agg(F.sum("n").alias("n")).where("n > 1")
-    homes = counts.groupBy("word").agg(F.max(F.struct("n", "language"))["language"].alias("home"))
-    return homes.withColumn("name", F.monotonically_increasing_id() + _BOUNDARY + 1)
-
-
-def as_tokens(blocks: DataFrame, words: DataFrame, order: int) -> DataFrame:
-    """Blocks of words as the rows that ``Tokens`` opens. ``words`` is the stored result of ``repeated_words``."""
-    used = blocks.select("block", "vocabulary").mapInArrow(_list_words, "sender bigint, place int, word bigint")
-    found = used.join(words.hint("shuffle_hash"), "word").drop("word")
-    answered = blocks.groupBy("block").cogroup(found.groupBy("sender"))
+def as_tokens(blocks: DataFrame, names: DataFrame, order: int) -> DataFrame:
+    """Blocks of words as the rows that ``Tokens`` opens. ``names`` has what ``name_words`` tells these blocks."""
+    answered = blocks.groupBy("block").cogroup(names.groupBy("sender"))
     schema = StructType([*blocks.select("block", "rows").schema, *StructType.fromDDL(_TOKENS)])
-    return answered.applyInArrow(lambda stored, known: _as_tokens(order, stored, known), schema)
-
-
-def _numbered_words(stored: pa.Table | pa.RecordBatch, index: int) -> tuple[np.ndarray, Ragged]:
-    vocabulary, numbers, sizes = (unpack(stored[name][index].as_py())[0] for name in ("vocabulary", "numbers", "sizes"))
-    return vocabulary, Ragged.of_sizes(numbers.view(np.int64), sizes)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(len(batch)):
-            rows, (vocabulary, words) = batch["rows"][index].values, _numbered_words(batch, index)
-            languages, learned = (rows.field(name).to_numpy(zero_copy_only=False) for name in ("language", "learned"))
-            for language in np.unique(languages[learned]):
-                texts = learned & (languages == language)
-                counts = np.bincount(words.values[Ragged.ranges(words.starts[texts], words.sizes[texts]).values])
-                used = np.flatnonzero(counts)
-                hashes = vocabulary[used].view(np.int64)
-                yield pa.record_batch({"language": np.full(len(used), language), "word": hashes, "n": counts[used]})
-
-
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, vocabulary in zip(batch["block"], batch["vocabulary"], strict=True):
-            words = unpack(vocabulary.as_py())[0].view(np.int64)
-            places = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"sender": pa.repeat(block, len(words)), "place": places, "word": words})
+    return answered.applyInArrow(lambda stored, told: _as_tokens(order, stored, told), schema)
 
 
-def _as_tokens(order: int, stored: pa.Table, known: pa.Table) -> pa.Table:
-    names, words = _numbered_words(stored, 0)
-    languages = stored["rows"][0].values.field("language").to_numpy().view(np.uint64)
-    places = known["place"].to_numpy().astype(np.int64)
-    names[places], by_place = known["name"].to_numpy(), np.argsort(places)
-    homes = Homes(places[by_place], known["home"].to_numpy().view(np.uint64)[by_place])
+def _as_tokens(order: int, stored: pa.Table, told: pa.Table) -> pa.Table:
+    (names, words), (short_names, home_keys) = numbered_words(stored, 0), receive_names(told)
+    own_keys, named = stored["rows"][0].values.field("language").to_numpy().view(np.uint64), short_names > 0
+    languages, language_keys = pd.factorize(np.append(own_keys, home_keys[named]), sort=True, size_hint=16)
+    languages = languages.astype(np.min_scalar_type(-len(language_keys)))
+    places, homes = hash_order(names)[named], np.full(len(names), -1, languages.dtype)
+    names[places], homes[places], languages = short_names[named], languages[len(own_keys) :], languages[: len(own_keys)]
     spoken = word_languages(homes, words, languages)
     quoting = words.sums(spoken != words.spread(languages)) > 0
 
@@ -138,18 +110,21 @@ def _as_tokens(order: int, stored: pa.Table, known: pa.Table) -> pa.Table:
     inner, numbers = Ragged.ranges(padded.starts + order - 1, sizes).values, np.full(len(padded.values), len(names))
     padded.values[inner[len(spoken) :]] = spoken[again]
     numbers[inner] = np.append(words.values, words.values[again])
-    packed = _pack_tokens(np.append(names, np.uint64(_BOUNDARY)), numbers, padded.values)
+    packed = _pack_tokens(np.append(names, np.uint64(_BOUNDARY)), numbers, language_keys, padded.values)
     return pa.table({"block": stored["block"], "rows": stored["rows"], **packed, "sizes": [pack(words.sizes, quoting)]})
 
 
-def _pack_tokens(names: np.ndarray, numbers: np.ndarray, languages: np.ndarray) -> dict:
+def _pack_tokens(names: np.ndarray, numbers: np.ndarray, language_keys: np.ndarray, languages: np.ndarray) -> dict:
     """Frequent words get small numbers, and those of like frequency lie in order, with small gaps between names."""
-    languages, language_keys = pd.factorize(languages)
-    numbers, pairs = pd.factorize(languages * len(names) + numbers)
-    languages, names = pairs // len(names), names[pairs % len(names)]
-    order = np.lexsort((names, languages, -np.frexp(np.bincount(numbers))[1]))
+    numbers, pairs = pd.factorize(languages.astype(np.int64) * len(names) + numbers, size_hint=len(names))
+    languages, places = np.divmod(pairs, len(names))
+    (languages, spoken), names = pd.factorize(languages, size_hint=len(language_keys)), names.take(places)
+    by_name, rarity = np.argsort(names), -np.frexp(np.bincount(numbers))[1].astype(np.int8)
+    order = by_name[np.lexsort((narrowed(languages)[by_name], rarity[by_name]))]
+    renumbered = np.empty_like(order)
+    renumbered[order] = np.arange(len(order))
     return {
-        "languages": [pack(language_keys)],
-        "vocabulary": [pack_counts(names[order], languages[order])],
-        "numbers": [pack(np.argsort(order)[numbers])],
+        "languages": [pack(language_keys[spoken])],
+        "vocabulary": [pack(np.diff(names[order], prepend=np.uint64(0)), languages[order])],
+        "numbers": [pack(narrowed(renumbered).take(numbers))],
     }

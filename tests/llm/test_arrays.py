@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from placemart.llm.arrays import Ragged, deal_counts, hash_order, pack, pack_small, unpack, unpack_counts, unpack_small
 from placemart.llm.frames import portions
-from placemart.llm.routing import FAN_OUT_BITS, SHARD_ENTRIES, plan_hops
+from placemart.llm.routing import FAN_OUT_BITS, SHARD_ENTRIES, Hop, Wave, plan_hops
 from placemart.llm.text_statistics import text_statistics
 from placemart.llm.words import NOT_ALPHANUMERIC, ngrams, sorted_sets, split_words
 from tests.llm.support import ODD_TEXTS, alphanumeric_words, ascii_lower, runs, spaced_words
@@ -115,6 +115,14 @@ def test_every_hop_has_bounded_groups_and_bounded_fan_out(spark):
     assert len(hops) == 3
 
 
+def test_each_hash_travels_in_one_wave_and_later_waves_are_smaller():
+    hashes = np.array([*range(0, 2**64, 2**54), 2**64 - 1], np.uint64)
+    for bits in (1, 2, 7):
+        waves = [Wave(Hop(bits, 1), number, 4).places(hashes) for number in range(4)]
+        assert sorted(np.concatenate(waves)) == [*range(len(hashes))]
+    assert len(waves[0]) > len(waves[1]) > len(waves[2]) > len(waves[3]) > 0
+
+
 def test_portions_cover_all_texts_and_cut_none():
     texts = pa.array(["a" * 30, None, "b" * 3, "c" * 3, "", "d" * 9, "e"])
     assert [texts[rows].to_pylist() for rows in portions(texts, 10)] == [
