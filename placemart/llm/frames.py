perplexity_quality: keep text blocks out of the shuffles

Symptom: Judging text quality shuffled eight times its input: 4,119 MB written and read for 0.51 GB of documents.
Evidence: About 1,650 MB of that were the stored blocks of texts, shuffled whole in four passes only to meet their word names and totals.
Fix: Blocks are stored in buckets by block id, so only names and totals travel to them. Bucket counts follow the token count once it is known, and the shuffle partitions before. Such a table has a catalog name while it is written.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 890 -> 977 s, shuffle 4.54 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 8.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6524 -> 6536 s, shuffle 61.02 -> 40.70 GB, spill 0.00 -> 0.00 GB, read 92.28 -> 92.79 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 486 -> 560 s, shuffle 1.34 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.92 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,7 +22,14 @@ from placemart.sources.filesystem import Folder
 # So much text is worked on at once. Its arrays then fit the processor's cache.
 PORTION_BYTES = 2**19
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
+
+
+class Buckets(NamedTuple):
+    """A table filed in so many buckets by the hash of ``key`` is grouped by that key without a shuffle."""
+
+    key: str
+    number: int
 
 
 def valid_text(name: str = "text") -> Column:
@@ -78,9 +85,9 @@ def column_type(rows: DataFrame, name: str) -> str:
     return rows.select(name).schema.toNullable().toDDL()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
-    return _store_in(shared_folder(rows.sparkSession), rows)
+    return _store_in(shared_folder(rows.sparkSession), rows, buckets)
 
 
 @contextmanager
@@ -106,5 +113,27 @@ def store_at(path: str, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _store_in(folder: str, rows: DataFrame) -> DataFrame:
-    return store_at(f"{folder}/placemart-{uuid.uuid4().hex}", rows)
+def write_buckets(spark: SparkSession, path: str, writers: Iterable[DataFrameWriter], buckets: Buckets) -> DataFrame:
+    """Let one writer after the other add Parquet files to a new folder, and read them back by bucket.
+
+    Spark knows of buckets only through its catalog, so the folder has a name there while it is written.
+    """
+    name = f"placemart_{uuid.uuid4().hex}"
+    # Subfolders are then found by listing, and the result does not depend on the name.
+    with settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        try:
+            for writer in writers:
+                with releasing_shuffles(spark):
+                    writer.bucketBy(buckets.number, buckets.key).saveAsTable(name, "parquet", "append", path=path)
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _store_in(folder: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/placemart-{uuid.uuid4().hex}"
+    if buckets is None:
+        return store_at(path, rows)
+    # A task that holds a single bucket then writes its rows without sorting them.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        return write_buckets(spark, path, [rows.write.option("compression", "zstd")], buckets)

@@ -5,6 +5,7 @@ Every word and n-gram keeps its exact count, and each language has its own disco
 of another. No machine holds the whole model: blocks of texts send their n-grams to the shards that add them up, from
 the longest order down, and are told the totals of just those n-grams. The n-grams of a large corpus travel in waves,
 and its blocks take in their totals a few at a time, so the disks hold little more than one copy of blocks and totals.
+Blocks are stored in buckets, so totals travel to them and they are never shuffled with their texts.
 
 Such a model knows its own texts by heart, junk included. So a token that it has learned is predicted by leaving one
 out: from the counts as they would be without that one occurrence, at the same discounts.
@@ -57,6 +58,8 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _FEW_STEPS = 3
 # A task that only sends counts reads up to so many tokens, since it has little to do for each.
 _SCAN_TOKENS = 32 * BLOCK_TOKENS
+# A task takes one bucket of a step's blocks. Hashing fills buckets unevenly, so their mean size is kept this small.
+_BUCKET_TOKENS = 3 * BLOCK_TOKENS
 # So many tokens are scored at once. Their arrays then fit the processor's cache.
 _PORTION_TOKENS = 2**14
 # Packed rows are large and unique, and lie in many small files. Starting a task costs far more than opening a file.
@@ -106,8 +109,10 @@ class KneserNeyCorpus:
         schema = StructType([StructField("rows", ArrayType(StructType(self._fields))), *StructType.fromDDL(_WORDS)])
         cut = texts.mapInArrow(partial(_cut_blocks, BLOCK_TOKENS, describe), schema)
         spark, self._store = texts.sparkSession, store
+        # The tokens are not counted yet, so the first blocks are divided as finely as a shuffle would divide them.
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         with working_lots(spark) as in_lots:
-            blocks = in_lots("block", [cut.withColumn("block", F.monotonically_increasing_id())], LOTS)
+            blocks = in_lots("block", [cut.withColumn("block", F.monotonically_increasing_id())], LOTS, buckets)
             with settings(spark, _PACKED_ROWS):
                 self._learn(blocks, in_lots)
 
@@ -137,13 +142,15 @@ class KneserNeyCorpus:
         for length in range(order, 1, -1):
             # Before their first totals, blocks leave room for larger lots and waves.
             lots = few_steps if length == order else steps
-            blocks = in_lots("block", pieces, lots)
+            blocks = in_lots("block", pieces, lots, max(cores, tokens // (lots * _BUCKET_TOKENS) + 1))
             totals = in_lots("sender", self._tally(blocks.read(), length, hops, min(waves, lots)), lots)
             pieces = _with_totals(blocks, totals, lots, order, length)
-        self._blocks = [store(piece) for piece in pieces]
+        self._blocks = [store(piece, blocks.buckets) for piece in pieces]
 
         words = union_all(map(store, self._tally(union_all(self._blocks), 1, word_hops, word_waves)))
         vocabularies = [union_all(self._blocks[step::few_steps]).select(*_VOCABULARY) for step in range(few_steps)]
+        # Buckets do not line up across the tables of a union, so these few columns are shuffled.
+        vocabularies = [piece.coalesce(self._scans) for piece in vocabularies]
         parts = self._in_steps(vocabularies, words, partial(_count_languages, Wave(word_hops[0])), PARTS)
         languages = store(tally(parts, word_hops))
         self._totals = words.withColumn("length", F.lit(1)).union(languages.withColumn("length", F.lit(0)))

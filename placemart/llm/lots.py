@@ -5,10 +5,10 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from placemart.llm.frames import releasing_shuffles
+from placemart.llm.frames import Buckets, releasing_shuffles, write_buckets
 from placemart.session import shared_folder
 from placemart.sources.filesystem import WorkingFolder
 
@@ -23,35 +23,55 @@ _PLAIN_PARQUET = {
 
 
 class Lots:
-    """All ``pieces``, written one after the other and filed in so many ``lots`` by the block that ``key`` names."""
+    """All ``pieces``, written one after the other and filed in so many ``lots`` by the block that ``key`` names.
 
-    def __init__(self, folder: WorkingFolder, key: str, pieces: Iterable[DataFrame], lots: int):
-        self._folder, self._name, self._lots = folder, uuid.uuid4().hex, lots
+    With a number of ``buckets``, each step of ``use_up`` is grouped by ``key`` in so many tasks, without a shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: WorkingFolder,
+        key: str,
+        pieces: Iterable[DataFrame],
+        lots: int,
+        buckets: int | None = None,
+    ):
+        self._spark, self._folder, self._name, self._lots = spark, folder, uuid.uuid4().hex, lots
         self._path = f"{folder.path}/{self._name}"
-        for piece in pieces:
-            filed = piece.withColumn("lot", _lot(key) % lots)
-            self._spark, self._schema = filed.sparkSession, filed.schema
-            with releasing_shuffles(self._spark):
-                writer = filed.write.options(**_PLAIN_PARQUET)
-                writer.parquet(self._path, mode="append", partitionBy="lot", compression="zstd")
-
-    def read(self, step: int = 0, steps: int = 1) -> DataFrame:
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self.buckets = Buckets(key, min(buckets, most)) if buckets else None
+        writers = (self._writer(piece, key) for piece in pieces)
+        if self.buckets:
+            self._bucketed = write_buckets(spark, self._path, writers, self.buckets)
+        else:
+            for writer in writers:
+                with releasing_shuffles(spark):
+                    writer.parquet(self._path, mode="append")
+
+    def read(self, step: int = 0, steps: int = 1, by_bucket: bool = False) -> DataFrame:
         """All rows, or those of one of so many steps. Their number must divide that of the lots."""
-        return self._spark.read.schema(self._schema).parquet(self._path).where(F.col("lot") % steps == step).drop("lot")
+        rows = self._bucketed if by_bucket else self._spark.read.schema(self._schema).parquet(self._path)
+        return rows.where(F.col("lot") % steps == step).drop("lot")
 
     def use_up(self, steps: int) -> Iterator[DataFrame]:
         """The rows of each step. Their files are removed as soon as the next step is asked for."""
         for step in range(steps):
-            yield self.read(step, steps)
+            yield self.read(step, steps, by_bucket=self.buckets is not None)
             for lot in range(step, self._lots, steps):
                 self._folder.discard(f"{self._name}/lot={lot}")
 
+    def _writer(self, piece: DataFrame, key: str) -> DataFrameWriter:
+        filed = piece.withColumn("lot", _lot(key) % self._lots)
+        self._schema = filed.schema
+        return filed.write.options(**_PLAIN_PARQUET, compression="zstd").partitionBy("lot")
+
 
 @contextmanager
-def working_lots(spark: SparkSession) -> Iterator[Callable[[str, Iterable[DataFrame], int], Lots]]:
-    """A function that makes ``Lots`` of a key, pieces and a number. What is left is removed when the block ends."""
+def working_lots(spark: SparkSession) -> Iterator[Callable[..., Lots]]:
+    """A function that makes ``Lots`` in a folder of their own. What is left is removed when the block ends."""
     with closing(WorkingFolder(spark, shared_folder(spark))) as folder:
-        yield partial(Lots, folder)
+        yield partial(Lots, spark, folder)
 
 
 def in_step(key: str, step: int, steps: int) -> Column:
