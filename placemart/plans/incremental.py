@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from placemart.functions.times import instant
 from placemart.operators import marts, staging
 from placemart.operators.payloads import of_kind
-from placemart.operators.relational import rows_with_keys, union_all
+from placemart.operators.relational import union_all
 from placemart.parameters import require_positive
 from placemart.session import materialize, materialize_as_table
 from placemart.sources.warehouse import Warehouse
@@ -47,12 +48,19 @@ class IncrementalMart:
 
     def merge(self, new_raw: DataFrame, batches_per_rewrite: int = BATCHES_PER_REWRITE) -> None:
         """Upsert raw rows. Merging the same rows again, or an older extract late, writes no row."""
-        upsert(self.warehouse, self.table, self.build(new_raw), self.combine, self.shelves, batches_per_rewrite)
+        require_positive(batches_per_rewrite=batches_per_rewrite)
+        self.warehouse.create(self.table)
+        rows, base = self.build(new_raw), self.warehouse.version(self.table)
+        if self.shelves or base.has_files:
+            upsert(self.warehouse, self.table, rows, self.combine, self.shelves, batches_per_rewrite)
+        else:
+            # The first rows meet nothing, so they need no working copy.
+            self.warehouse.replace(self.table, rows, base=base)
 
 
 def review_mart(warehouse: Warehouse) -> IncrementalMart:
     """The review fact. A review whose date changes moves to its new partition."""
-    return IncrementalMart(warehouse, FACT_REVIEWS, marts.reviews_from_raw, marts.fact_reviews)
+    return IncrementalMart(warehouse, FACT_REVIEWS, marts.reviews_from_raw, partial(marts.fact_reviews, also=["shelf"]))
 
 
 def facility_mart(warehouse: Warehouse) -> IncrementalMart:
@@ -83,20 +91,31 @@ def upsert(
     ``combine`` reduces the stored and the incoming rows of a key to one. It must not depend on their order or on
     repeats, and then a merge can be repeated safely after a stop. ``shelves`` divides the rows by a condition among
     several tables of the same layout. The table is scanned for the incoming keys, but not shuffled.
+
+    Rows reach ``combine`` with the name of their ``shelf``, which is null for incoming ones. If it picks one whole row
+    per key, and the stored one of two equals, it should keep that column: this spares a join with the stored rows.
     """
     require_positive(batches_per_rewrite=batches_per_rewrite)
     shelves = shelves or {table: F.lit(True)}
     warehouse.create(*shelves)
     bases = {shelf: warehouse.version(shelf) for shelf in shelves}
     incoming = materialize_as_table(warehouse.with_partition(table, incoming).selectExpr(*table.stored_fields))
-    if not any(base.folders or base.changes or base.attached for base in bases.values()):
+    if not any(base.has_files for base in bases.values()):
         for shelf, belongs in shelves.items():
             warehouse.replace(shelf, incoming.where(belongs), base=bases[shelf])
         return
 
-    stored = union_all(warehouse.read_stored(shelf).withColumn("shelf", F.lit(shelf.name)) for shelf in shelves)
-    rivals = materialize_as_table(rows_with_keys(stored, incoming, table.key))
-    winners = warehouse.with_partition(table, combine(rivals.drop("shelf").unionByName(incoming)))
+    def winners_against(stored: DataFrame) -> DataFrame:
+        # Keys are unique on either side, so there is nothing to reduce before the shuffle.
+        both = stored.unionByName(incoming, allowMissingColumns=True).repartition(*table.key)
+        return warehouse.with_partition(table, combine(both))
+
+    rivals = union_all(warehouse.read_keys(shelf, incoming).withColumn("shelf", F.lit(shelf.name)) for shelf in shelves)
+    winners = winners_against(rivals)
+    if len(shelves) > 1 or "shelf" not in winners.columns:
+        # The winners alone do not tell what changes, so the stored rows are needed again.
+        rivals = materialize_as_table(rivals)
+        winners = winners_against(rivals).drop("shelf")
     for shelf, belongs in shelves.items():
         changes = _changes(table, rivals.where(F.col("shelf") == shelf.name), winners.withColumn("deleted", ~belongs))
         warehouse.change(shelf, changes, bases[shelf])
@@ -125,6 +144,8 @@ def restage_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
 
 def _changes(table: Table, stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners that differ from their key's stored row, and those marked ``deleted`` that have such a row."""
+    if "shelf" in winners.columns:
+        return winners.where("shelf IS NULL")
     row = F.struct(*table.all_columns)
     compared = winners.join(stored.select(*table.key, row.alias("before")), list(table.key), "left")
     return compared.where(~F.when(~F.col("deleted"), row).eqNullSafe(F.col("before")))

@@ -32,6 +32,11 @@ class Version:
     in_catalog: bool = False
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def has_files(self) -> bool:
+        """Whether there is anything to read."""
+        return bool(self.folders or self.changes or self.attached)
+
 
 class VersionedFolder:
     """The home of one table or report. Of two writers that start from the same version, only one succeeds."""

@@ -84,6 +84,21 @@ class Warehouse:
             raise FileNotFoundError(f"table {table.name} does not exist in {self.path}")
         return self._read(table, version, partitions)
 
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of ``read_stored`` that have one of the ``wanted`` keys.
+
+        Files and changes are scanned once, and changes are laid only over the rows that were picked.
+        """
+        version = self.version(table)
+        rows = self._read_files(table, version)
+        if not version.changes:
+            return rows_with_keys(rows, wanted, table.key)
+        oldest = rows.selectExpr("*", "false AS deleted", "-1L AS change_no")
+        history = rows_with_keys(oldest.unionByName(self._read_changes(table, version.changes)), wanted, table.key)
+        # A key has at most one row per write, so the tasks of the join need not sort them to reduce them early.
+        current = latest(history.repartition(*table.key), table.key, ["change_no"])
+        return current.where("NOT deleted").selectExpr(*table.stored_fields)
+
     def read_grouped(self, table: Table) -> DataFrame:
         """Like ``read_stored``, with few partitions in each task. Only data that does not lie so is shuffled."""
         version, by = self.version(table), table.partition.column
