@@ -1,5 +1,6 @@
-"""What the fetch jobs send through shuffles. The lists and the recorded replies are made up for the tests."""
+"""What the fetch jobs scan and shuffle. The lists and the recorded replies are made up for the tests."""
 
+import json
 import re
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from placemart import tables
+from placemart.plans.ingest import ingest_files
 from placemart.plans.refresh import refresh
 from placemart.queries import fetches
-from tests.support import day, raw_row, tuples_of, write_tables
+from tests.support import day, frame, raw_row, tuples_of, write_tables
 
 REVIEWS = '[{"id":"new","fid":"f"}]'
 
@@ -56,6 +58,34 @@ def test_an_extract_run_shuffles_neither_stored_objects_nor_staged_reviews(spark
     assert shuffled_for_writes & {"file_bytes", "object_bytes", "raw_review_json"} == {"file_bytes"}
 
 
+def test_an_extract_run_scans_its_files_once_for_each_table(spark, data_dir, monkeypatch):
+    scans, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        scans[path.split("/")[-2]] = writer._df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    fetches.fetch_runs_to_marts(spark, data_dir)
+    assert [scans[table.name] for table in (tables.LANDED_OBJECTS, *tables.RAW_TABLES.values())] == [1, 1, 1, 1]
+    # The log also reads the requests that got no answer.
+    assert scans["fetch_log"] == 2
+
+
+def test_missing_empty_and_repeated_files_are_all_reported_and_land_at_most_once(spark, warehouse):
+    # Made-up files: one twice, its copy under another name, and two without content.
+    contents = [("a.json", b"[]"), ("a.json", b"[]"), ("b.json", b"[]"), ("c.json", None), ("d.json", b"")]
+    files = frame(spark, tables.EXTRACT_FILES.schema, [(name, "1", "reviews", day(1), own) for name, own in contents])
+    for _ in range(2):
+        judged = ingest_files(warehouse, files, "gs://bucket", day(2), rebuild=False, with_refused=True)
+        statuses = [status for _, status in tuples_of(judged, "source_file", "status")]
+        assert statuses == ["ok", "ok", "ok", "bad_encoding", "bad_json"]
+        ((uri, origin),) = tuples_of(warehouse.read_stored(tables.RAW_REVIEWS), "raw_object_uri", "origin")
+        payload, manifest = tuples_of(warehouse.read(tables.LANDED_OBJECTS), "object_uri", "object_bytes")
+        assert payload == (uri, b"[]") and manifest[0] == f"{uri}.manifest.json"
+        assert json.loads(manifest[1])["source_file"] == origin == "a.json"
+
+
 def test_equal_payloads_are_not_shuffled_once_per_request(spark, data_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
